@@ -1,0 +1,53 @@
+"""The dominant values of a table, from one pass and a shuffle of fixed size per task.
+
+Each task keeps a Misra-Gries summary. Such summaries add up without losing their guarantee
+(Agarwal et al., "Mergeable Summaries", 2012), so it holds for any order and split of the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.storage.scratch import materialize
+
+
+def heavy_hitters(rows: DataFrame, share: float, error: float) -> DataFrame:
+    """The rows, which must be free of nulls, that make up at least `share` of all rows.
+
+    Adds their `estimate` and the exact `total`. An estimate is never too high and at most
+    `error * total` too low, so rows down to `share - error` may be reported as well.
+    """
+    keys, capacity = rows.columns, math.ceil(1 / error)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, seen = [], 0
+        for batch in batches:
+            seen += batch.num_rows
+            merged = pa.concat_tables([*summary, pa.table(batch)]).group_by(keys, use_threads=False)
+            counts = merged.aggregate([("estimate", "sum")])
+            estimates = counts["estimate_sum"]
+            if len(estimates) > capacity:
+                estimates = pc.subtract(estimates, estimates.sort("descending")[capacity])
+            counters = pa.table([*counts.select(keys).columns, estimates], schema=batch.schema)
+            summary = [counters.filter(pc.greater(estimates, 0))]
+        for counters in summary:
+            yield from counters.to_batches()
+            # A row without keys carries the task's row count.
+            yield pa.RecordBatch.from_pylist([{"estimate": seen}], schema=counters.schema)
+
+    weighted = rows.withColumn("estimate", F.lit(1).cast("bigint"))
+    summaries = materialize(weighted.mapInArrow(summarise, weighted.schema.toNullable()))
+    total = summaries.where(F.isnull(keys[0])).select(F.sum("estimate")).scalar()
+    return (
+        summaries.dropna()
+        .groupBy(*keys)
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", total)
+        .where(F.col("estimate") >= (share - error) * F.col("total"))
+    )
