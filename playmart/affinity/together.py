@@ -15,6 +15,7 @@ from playmart.operators.cooccurrence import shared_groups
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_k
 from playmart.operators.set_similarity import similar_sets
+from playmart.operators.sizing import task_count
 from playmart.storage.scratch import materialize
 
 
@@ -63,11 +64,9 @@ def frequent_artist_sets(
         .select("items")
     )
     basket_count = baskets.count()
-    # FP-growth rounds its share up to a count; half a session less lands on `needed` exactly.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(basket_count, needed),
-        numPartitions=members.sparkSession.sparkContext.defaultParallelism,
-    )
+    # FP-growth takes the ceiling of share times count; half a session less lands on `needed`.
+    share = (needed - 0.5) / max(basket_count, needed)
+    miner = FPGrowth(minSupport=share, numPartitions=task_count(baskets))
     enough = baskets if basket_count >= needed else baskets.limit(0)
     return (
         miner.fit(enough)

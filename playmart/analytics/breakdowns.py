@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import play_counts
 from playmart.functions.numbers import coordinates
-from playmart.functions.time import month_start, weekday
+from playmart.functions.time import calendar_fields, month_start
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.plans.lookups import song_lookup
@@ -17,7 +17,8 @@ def by_weekday_and_hour(facts: DataFrame) -> DataFrame:
     """Plays and listeners per weekday, hour and tier, with their share of the tier's plays."""
     return (
         facts.where(F.isnotnull("start_time"))
-        .groupBy(weekday("start_time").alias("weekday"), F.hour("start_time").alias("hour"), "level")
+        .withColumns(calendar_fields("start_time"))
+        .groupBy("weekday", "hour", "level")
         .agg(*play_counts())
         .withColumn("share", _share_of("level"))
     )
@@ -65,7 +66,7 @@ def by_release_decade(facts: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def by_artist_origin(facts: DataFrame, catalog: DataFrame, cell_degrees: int = 5) -> DataFrame:
-    """Plays per grid cell of the artist's coordinates; artists without a place share a null cell."""
+    """Plays per grid cell of the artist's coordinates; unplaced artists share a null cell."""
     # The staged text is used, since rounding could move a place across the edge of a cell.
     place = coordinates("artist_latitude", "artist_longitude", "decimal(30,25)")
     cells = (

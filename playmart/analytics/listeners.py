@@ -108,7 +108,8 @@ def listening_profiles(facts: DataFrame) -> DataFrame:
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For each sign-up week, the share of its users who play music so many weeks later."""
     cohorts = materialize(
-        events.where(F.isnotnull("user_id") & F.col("registration").between(*PLAUSIBLE_REGISTRATION))
+        events.dropna(subset="user_id")
+        .where(F.col("registration").between(*PLAUSIBLE_REGISTRATION))
         .groupBy("user_id")
         .agg(week_start(utc_date(F.floor(F.min("registration")))).alias("cohort_week"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import breakdowns, charts, listeners, sessions, sketches
+from playmart.analytics import breakdowns, charts, listeners, royalties, sessions, sketches
 from playmart.functions.time import month_start
 from playmart.snapshot import Snapshot
 from playmart.storage.warehouse import Warehouse
@@ -33,6 +33,11 @@ def artist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.artist_shares(data.facts, data.songs)
 
 
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of paid listening, by play and by listener."""
+    return royalties.royalty_shares(Snapshot(spark, data_dir).facts)
+
+
 def unplayed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that nobody played, and whether their artist has any audience."""
     data = Snapshot(spark, data_dir)

@@ -40,7 +40,7 @@ def store_daily_audiences(
 
 
 def estimate_audiences(warehouse: Warehouse, period: Column) -> DataFrame:
-    """Each artist's listeners per `period`, an expression on `play_date`, from the sketches alone."""
+    """Each artist's listeners per `period`, an expression on `play_date`, from sketches alone."""
     sketches = warehouse.read(DAILY_AUDIENCES)
     return sketches.groupBy("artist_id", period).agg(
         F.size(F.collect_set("play_date")).alias("active_days"),
@@ -49,7 +49,7 @@ def estimate_audiences(warehouse: Warehouse, period: Column) -> DataFrame:
 
 
 def session_length_quantiles(events: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of session length per week, for paid and other sessions."""
+    """The 50th, 90th and 99th percentile of session length per week, paid sessions apart."""
     sessions = (
         session_events(events)
         .groupBy(*SESSION_KEY)

@@ -1,6 +1,7 @@
 WITH timed AS (
     SELECT *, min(ts) OVER (
-        PARTITION BY user_id, session_id ORDER BY ts RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+        PARTITION BY user_id, session_id ORDER BY ts
+        RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
     ) AS next_ts
     FROM unique_events
     WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL

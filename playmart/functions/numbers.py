@@ -19,11 +19,9 @@ def try_number(text: Column, sql_type: str) -> Column:
 
     A plain cast would also take `NaN`, `1d` and padded text. Decimals round half away from zero.
     """
-    number = text.try_cast(sql_type)
-    fits = text.rlike(INTEGER_TEXT if sql_type in INTEGER_TYPES else NUMBER_TEXT)
-    if sql_type == "double":
-        fits &= F.abs(number) <= sys.float_info.max
-    return F.when(fits, number)
+    pattern = INTEGER_TEXT if sql_type in INTEGER_TYPES else NUMBER_TEXT
+    number = F.when(text.rlike(pattern), text).try_cast(sql_type)
+    return F.when(F.abs(number) <= sys.float_info.max, number) if sql_type == "double" else number
 
 
 def required_number(name: str, sql_type: str) -> Column:

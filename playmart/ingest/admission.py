@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.schemas import TRACED_EVENTS, TableSpec
-from playmart.sources.feeds import LOG_MAPPING, judge_log_lines
+from playmart.sources.feeds import LOG_MAPPING, check_log_lines
 from playmart.sources.json_records import LOADED, JsonMapping, invalid_records, valid_records
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse, WriteMode
@@ -31,11 +31,11 @@ def stage_with_quarantine(
     mode: WriteMode = "overwrite",
 ) -> None:
     """Stage the valid numbered `lines`, and quarantine the others unchanged with their reason."""
-    judged = _judge_once(lines, mapping)
+    checked = _check_once(lines, mapping)
     warehouse.write_all(
         {
-            QUARANTINE: lambda: invalid_records(judged),
-            TRACED_EVENTS: lambda: valid_records(judged),
+            QUARANTINE: lambda: invalid_records(checked),
+            TRACED_EVENTS: lambda: valid_records(checked),
         },
         mode,
     )
@@ -57,11 +57,11 @@ def stage_flawless_files(
     mode: WriteMode = "overwrite",
 ) -> DataFrame:
     """Stage the files without any invalid line, and return the verdict on every file."""
-    judged = _judge_once(lines, mapping)
+    checked = _check_once(lines, mapping)
     invalid_line = F.when(F.col("outcome") != LOADED, F.col("line_no"))
-    # A file of nothing but blank lines has no judged line, and still gets a verdict.
+    # A file of nothing but blank lines has no checked line, and still gets a verdict.
     verdicts = materialize(
-        judged.unionByName(lines.select("file_path"), allowMissingColumns=True)
+        checked.unionByName(lines.select("file_path"), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.count("outcome").alias("records"),
@@ -71,11 +71,11 @@ def stage_flawless_files(
         .withColumn("accepted", F.col("invalid_records") == 0)
     )
     refused = verdicts.where("NOT accepted").select("file_path")
-    warehouse.write(TRACED_EVENTS, lookup_join(judged, refused, "file_path", "left_anti"), mode)
+    warehouse.write(TRACED_EVENTS, lookup_join(checked, refused, "file_path", "left_anti"), mode)
     return verdicts
 
 
-def _judge_once(lines: DataFrame, mapping: JsonMapping) -> DataFrame:
+def _check_once(lines: DataFrame, mapping: JsonMapping) -> DataFrame:
     """Parse `lines` once for several readers, keeping the raw text of invalid lines only."""
     raw_if_invalid = F.when(F.col("outcome") != LOADED, F.col("line_text"))
-    return materialize(judge_log_lines(lines, mapping).withColumn("line_text", raw_if_invalid))
+    return materialize(check_log_lines(lines, mapping).withColumn("line_text", raw_if_invalid))

@@ -20,15 +20,12 @@ def compact_documents(documents: DataFrame, target: str) -> DataFrame:
     The lines go to `packed/` and gain the key `source_path`. Bodies that are not one object go to
     the Parquet table `set_aside/`. The job fails if it cannot read back as many lines as it wrote.
     """
-    line = F.when(F.isnotnull("members"), _line_with_source())
-    judged = materialize(
-        with_members(documents, "body").select(
-            "file_path", line.alias("line"), F.when(F.isnull("members"), F.col("body")).alias("body")
-        )
-    )
-    objects = judged.where(F.isnotnull("line")).select("line")
+    line = F.when(F.isnotnull("members"), _line_with_source()).alias("line")
+    rejected_body = F.when(F.isnull("members"), F.col("body")).alias("body")
+    checked = materialize(with_members(documents, "body").select("file_path", line, rejected_body))
+    objects = checked.where(F.isnotnull("line")).select("line")
     objects.hint("rebalance").write.text(f"{target}/packed", lineSep=LINE_SEPARATOR)
-    judged.where(F.isnull("line")).drop("line").write.parquet(f"{target}/set_aside")
+    checked.where(F.isnull("line")).drop("line").write.parquet(f"{target}/set_aside")
 
     packed = documents.sparkSession.read.text(f"{target}/packed", lineSep=LINE_SEPARATOR)
     expected, found = objects.count(), packed.count()

@@ -9,7 +9,7 @@ from playmart.functions.events import delivery_date, is_play
 from playmart.functions.text import is_blank
 from playmart.functions.time import utc_date
 from playmart.operators.frames import stack
-from playmart.sources.feeds import judge_log_lines
+from playmart.sources.feeds import check_log_lines
 from playmart.sources.folders import DOCUMENT_SEPARATOR, LINE_SEPARATOR, scan_text
 from playmart.sources.json_records import valid_records
 
@@ -54,7 +54,7 @@ def lateness_by_delivery(log_lines: DataFrame) -> DataFrame:
     """
     delivered = F.sum("records").over(Window.partitionBy("delivery_date"))
     return (
-        valid_records(judge_log_lines(log_lines))
+        valid_records(check_log_lines(log_lines))
         .groupBy("file_path", utc_date("ts").alias("event_date"))
         .agg(F.count("*").alias("records"), F.count_if(is_play()).alias("plays"))
         .withColumn("delivery_date", delivery_date())

@@ -4,7 +4,7 @@ WITH objects AS (
         'location', 'method', 'page', 'registration', 'sessionId', 'song', 'status', 'ts',
         'userAgent', 'userId'
     ] AS declared_keys
-    FROM judged_lines
+    FROM checked_lines
     WHERE feed = 'log' AND j IS NOT NULL
     UNION ALL
     SELECT 'song', file_path, j, [

@@ -6,5 +6,5 @@ SELECT
     invalid_records = 0 AS accepted,
     if(accepted, records, 0) AS staged_rows
 FROM suspect_lines
-LEFT JOIN (SELECT * FROM judged_lines WHERE feed = 'suspect') USING (file_path, line_no)
+LEFT JOIN (SELECT * FROM checked_lines WHERE feed = 'suspect') USING (file_path, line_no)
 GROUP BY file_path

@@ -28,7 +28,7 @@ def merge_users(warehouse: Warehouse, events: DataFrame) -> None:
     """Give each user the profile of their newest event so far; a late event overwrites nothing."""
     warehouse.create(CURRENT_USERS)
     delivered = (
-        events.where(F.isnotnull("user_id")).groupBy("user_id").agg(latest_user_state().alias("new"))
+        events.dropna(subset="user_id").groupBy("user_id").agg(latest_user_state().alias("new"))
     )
     state = F.struct(*delivered.schema["new"].dataType.names)
     stored = warehouse.read(CURRENT_USERS).select("user_id", state.alias("old"))

@@ -11,7 +11,7 @@ from playmart.functions.events import CLOSE_ACCOUNT_PAGE
 from playmart.operators.frames import stack
 from playmart.operators.joins import lookup_join
 from playmart.plans.star import plays
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TRACED_EVENTS, USERS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ from playmart.storage.warehouse import Warehouse
 _PERSONAL_TABLES = {
     "songplays_deleted": SONGPLAYS,
     "users_deleted": USERS,
-    "events_deleted": TRACED_EVENTS,
+    "events_deleted": STAGING_EVENTS,
 }
 
 
@@ -47,7 +47,7 @@ def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
     warehouse.write_all(
         {
             table: partial(lookup_join, warehouse.read(table), erased, "user_id", "left_anti")
-            for table in _PERSONAL_TABLES.values()
+            for table in map(warehouse.as_stored, _PERSONAL_TABLES.values())
         }
     )
     left = personal_rows().groupBy("user_id").agg(F.count("*").alias("rows_left"))
@@ -64,4 +64,5 @@ def copy_sample(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id"), 11) / 2.0**53
     target.write(STAGING_EVENTS, events.where(F.isnotnull("user_id") & (draw < fraction)))
     played = plays(target.read(STAGING_EVENTS)).selectExpr("artist AS artist_name", "song AS title")
-    target.write(STAGING_SONGS, lookup_join(catalog, played.distinct(), played.columns, "left_semi"))
+    songs = lookup_join(catalog, played.distinct(), played.columns, "left_semi")
+    target.write(STAGING_SONGS, songs)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import artists, diagnostics, fuzzy, rules
-from playmart.operators.dedup import once_per_row
-from playmart.plans.star import MATCH_KEY, plays
+from playmart.plans.star import plays
 from playmart.snapshot import Snapshot
 
 
@@ -25,9 +24,7 @@ def ambiguous_catalog_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play exactly once, with the catalog song closest in duration, or none."""
     data = Snapshot(spark, data_dir)
-    columns = ("ts", "user_id", "session_id", "item_in_session", *MATCH_KEY, "length")
-    distinct_plays = once_per_row(plays(data.events), *columns)
-    return rules.match_closest_duration(distinct_plays, data.catalog).drop("length")
+    return rules.match_closest_duration(plays(data.events), data.catalog)
 
 
 def songplays_loose_match(spark: SparkSession, data_dir: str) -> DataFrame:

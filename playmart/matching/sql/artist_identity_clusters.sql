@@ -1,5 +1,7 @@
 WITH RECURSIVE credits AS (
-    SELECT DISTINCT artist_id, nullif(n_artist, '') AS name FROM normal_catalog WHERE artist_id <> ''
+    SELECT DISTINCT artist_id, nullif(n_artist, '') AS name
+    FROM normal_catalog
+    WHERE artist_id <> ''
 ), reachable (artist_id, other_id) AS (
     SELECT artist_id, artist_id FROM credits
     UNION

@@ -65,9 +65,9 @@ def account_signals(events: DataFrame) -> DataFrame:
     )
     for name in MATCH_KEY:
         counts = timeline.groupBy("user_id", name).agg(F.count(name).alias("count"))
-        share = F.col("top") / (F.col("plays") + PRIOR_PLAYS)
-        accounts = accounts.join(counts.groupBy("user_id").agg(F.max("count").alias("top")), "user_id")
-        accounts = accounts.withColumn(f"top_{name}_share", share).drop("top")
+        tops = counts.groupBy("user_id").agg(F.max("count").alias(f"top_{name}"))
+        share = F.col(f"top_{name}") / (F.col("plays") + PRIOR_PLAYS)
+        accounts = accounts.join(tops, "user_id").withColumn(f"top_{name}_share", share)
     return accounts.select("user_id", "plays", *SIGNALS)
 
 

@@ -59,7 +59,7 @@ def predict_lapse(
 def predict_upgrade(
     warehouse: Warehouse, events: DataFrame, cutoff: date, horizon_days: int = 28
 ) -> DataFrame:
-    """For each user on the free tier at `cutoff`, the probability of upgrading in the days from it."""
+    """For each free user at `cutoff`, the probability of upgrading in the days from it."""
     users = _users_at_cutoffs(events, cutoff, horizon_days).where(F.col("level") == FREE_LEVEL)
     users = users.withColumn("label", F.col("later_upgrades") > 0)
     scored = _fit(warehouse, "upgrade", users, UPGRADE_FEATURES)
@@ -72,7 +72,9 @@ def predict_upgrade(
     return scored.selectExpr("user_id", "events AS past_events", "label AS upgraded", "probability")
 
 
-def _fit(warehouse: Warehouse, name: str, users: DataFrame, features: Mapping[str, str]) -> DataFrame:
+def _fit(
+    warehouse: Warehouse, name: str, users: DataFrame, features: Mapping[str, str]
+) -> DataFrame:
     described = materialize(users.withColumns({key: F.expr(sql) for key, sql in features.items()}))
     examples, cases = described.where("lag > 0"), described.where("lag = 0")
     return materialize(fit_and_score(warehouse, name, examples, cases, list(features)))

@@ -1,8 +1,8 @@
 """Song recommendations from favourite artists, likely next songs and overall popularity.
 
-The model is three tables: songs by popularity, the best songs of each artist, and each song's likely
-successors. Candidates are looked up from what a user has heard, so their number grows with the
-user's history and never with the size of the catalog.
+The model is three tables: songs by popularity, the best songs of each artist, and each song's
+likely successors. Candidates are looked up from what a user has heard, so their number grows with
+the user's history and never with the size of the catalog.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ SUCCESSOR_PICKS = TableSpec(
 )
 
 # The size of the model: how many songs it knows for each artist and after each song.
-PICKS_PER_ARTIST = 25
-PICKS_PER_SONG = 10
+PICKS_PER_ARTIST = 15
+PICKS_PER_SONG = 5
 # Successors count for less than a liked artist, and rarely seen ones for less still.
 SUCCESSOR_WEIGHT = 0.3
-SUCCESSOR_SHRINKAGE = 5
+PRIOR_TRANSITIONS = 5
 POPULARITY_WEIGHT = 0.05
 
 
@@ -54,16 +54,14 @@ def train(warehouse: Warehouse, matched_plays: DataFrame) -> None:
         {
             SONG_POPULARITY: lambda: with_surrogate_key(songs, "place", most_heard, start=1),
             ARTIST_PICKS: lambda: _picks(by_artist, "artist_id", PICKS_PER_ARTIST, 0),
-            SUCCESSOR_PICKS: lambda: _picks(by_song, "song_id", PICKS_PER_SONG, SUCCESSOR_SHRINKAGE),
+            SUCCESSOR_PICKS: lambda: _picks(by_song, "song_id", PICKS_PER_SONG, PRIOR_TRANSITIONS),
         }
     )
 
 
 def listening_history(matched_plays: DataFrame) -> DataFrame:
     """Each user's `plays` per song, which is what `recommend` needs to know about them."""
-    return matched_plays.groupBy("user_id", "song_id", "artist_id").agg(
-        F.count_distinct("ts").alias("plays")
-    )
+    return matched_plays.groupBy("user_id", "song_id", "artist_id").agg(F.count("*").alias("plays"))
 
 
 def recommend(warehouse: Warehouse, history: DataFrame, k: int = 10) -> DataFrame:
@@ -83,7 +81,9 @@ def recommend_popular(warehouse: Warehouse, history: DataFrame, k: int = 10) ->
     return _best_unheard([_popular(warehouse, history, k)], history, k)
 
 
-def backtest(warehouse: Warehouse, matched_plays: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
+def backtest(
+    warehouse: Warehouse, matched_plays: DataFrame, cutoff: date, k: int = 10
+) -> DataFrame:
     """Recommend from the plays before `cutoff`, and report how many picks were played after it."""
     plays = materialize(
         matched_plays.dropna(subset=["user_id", "song_id", "ts"]).select(
@@ -121,7 +121,7 @@ def _popular(warehouse: Warehouse, history: DataFrame, k: int) -> DataFrame:
         history.groupBy("user_id")
         .agg((F.count("*") + k).alias("depth"))
         .selectExpr("*", f"explode(sequence(1, depth, {block})) AS first")
-        .selectExpr("user_id", f"explode(sequence(first, least(first + {block - 1}, depth))) AS place")
+        .selectExpr("*", f"explode(sequence(first, least(first + {block - 1}, depth))) AS place")
     )
     return lookup_join(places, warehouse.read(SONG_POPULARITY), "place").select(
         "user_id", "song_id", (POPULARITY_WEIGHT / F.col("place")).alias("score")

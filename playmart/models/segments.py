@@ -17,6 +17,7 @@ from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 HOURS = range(24)
+PROFILES_PER_TASK = 50_000
 SEGMENT_PROFILES = TableSpec("segment_profiles", {"segment": "int", "profile": "array<double>"})
 
 Centres = list[list[float]]
@@ -55,8 +56,8 @@ def _find_centres(profiles: DataFrame, k: int) -> Centres:
     """Up to `k` centres, in order of their busiest hour."""
     centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)]
     if len(centres) > k:
-        # Seeding samples by partition, so a fixed arrangement of the rows makes it repeatable.
-        tasks = profiles.sparkSession.sparkContext.defaultParallelism
+        # Seeding samples by partition, so the rows are arranged in a way that only they decide.
+        tasks = profiles.count() // PROFILES_PER_TASK + 1
         arranged = profiles.repartition(tasks, "user_id").sortWithinPartitions("user_id")
         learner = KMeans(k=k, seed=0, initSteps=5, maxIter=100, tol=1e-4)
         model = learner.fit(arranged.select(array_to_vector("profile").alias("features")))

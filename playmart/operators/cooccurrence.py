@@ -69,7 +69,10 @@ def _add_set_aside(
     min_shared: int,
 ) -> DataFrame:
     """Add the groups that hold both items of a pair but that one of them had set aside."""
-    lists = materialize(set_aside.groupBy("id").agg(F.collect_list(F.struct(*group)).alias("aside")))
+    # Each item has set aside fewer than `min_shared` groups.
+    lists = materialize(
+        set_aside.groupBy("id").agg(F.collect_list(F.struct(*group)).alias("aside"))
+    )
     for side in "ab":
         pairs = lookup_join(pairs, lists.toDF(side, f"aside_{side}"), side, "left")
     unchecked = F.coalesce(F.array_union("aside_a", "aside_b"), "aside_a", "aside_b", F.array())

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import fits_broadcast
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,7 +25,22 @@ def lookup_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark `lookup` for broadcast if the scan it condenses, `source`, measures as small enough.
+
+    That spares the other side its shuffle well beyond Spark's own limit. Otherwise `lookup_join`
+    shuffles both sides and splits hot keys.
+    """
+    return F.broadcast(lookup) if fits_broadcast(source) else lookup
+
+
 def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `rows` that `stored` lacks, comparing all columns of `rows` with nulls equal."""
-    same = " AND ".join(f"new.`{name}` <=> old.`{name}`" for name in rows.columns)
-    return rows.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+    """The different `rows` that `stored` lacks, comparing all columns of `rows` with nulls equal.
+
+    One grouping both merges copies, before they are shuffled, and finds the stored rows.
+    """
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(
+        stored.select(*rows.columns, F.lit(True).alias("_stored"))
+    )
+    found = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return found.where("NOT _stored").drop("_stored")

@@ -6,38 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import task_count
 from playmart.storage.scratch import LoopState, materialize
 
+# The links that leave one node are split into shards of about this many.
+LINKS_PER_SHARD = 50_000
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+
+def pagerank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    links_per_shard: int = LINKS_PER_SHARD,
+) -> DataFrame:
     """From rows of (source, target, weight), each `node` with `score`, `weight_in`, `weight_out`.
 
     A node without successors passes its score to all nodes evenly, so the scores add up to 1.
+    The links are partitioned once and stay put; an iteration moves only scores.
     """
-    edges = materialize(edges.toDF("node", "target", "weight"))
+    edges = materialize(edges.toDF("source", "target", "weight"))
     nodes = materialize(
-        edges.selectExpr("stack(2, node, 0L, bigint(weight), target, bigint(weight), 0L) AS (node, i, o)")
+        edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)", "weight")
         .groupBy("node")
-        .agg(F.sum("i").alias("weight_in"), F.sum("o").alias("weight_out"))
+        .agg(
+            F.expr("sum(IF(leaves, 0, weight))").alias("weight_in"),
+            F.expr("sum(IF(leaves, weight, 0))").alias("weight_out"),
+            (F.floor(F.count_if("leaves") / links_per_shard) + 1).alias("shards"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
     )
     node_count = max(nodes.count(), 1)
-    # An empty link from each node to itself keeps nodes that receive nothing in the result.
-    links = materialize(
-        lookup_join(edges, nodes, "node")
-        .select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("part"))
-        .unionByName(nodes.selectExpr("node", "node AS target", "0d AS part"))
-    )
+    links = _sharded_links(edges, nodes, damping).persist()
+    state = LoopState(nodes.select("id", "shards", F.lit(0.0).alias("received")))
+    score = F.lit(1 / node_count)
+    try:
+        for _ in range(iterations):
+            shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+            state.advance(
+                links.join(state.rows.select("id", shard, score.alias("score")), ["id", "shard"])
+                .groupBy(F.col("target_id").alias("id"))
+                .agg(F.max("shards").alias("shards"), F.expr("sum(score * part)").alias("received"))
+            )
+            # Whatever did not travel along a link is what every node gets an even share of.
+            passed = state.rows.agg(F.sum("received")).first()[0] or 0.0
+            score = F.col("received") + (1 - passed) / node_count
+    finally:
+        links.unpersist()
+    scored = state.rows.withColumn("score", score).join(nodes, "id")
+    return scored.select("node", "score", "weight_in", "weight_out")
 
-    def scores(received: DataFrame) -> DataFrame:
-        # Whatever did not travel along a link is what every node gets an even share of.
-        unassigned = 1 - received.select(F.sum("received")).scalar()
-        return received.select("node", (F.col("received") + unassigned / node_count).alias("score"))
-
-    state = LoopState(nodes.select("node", F.lit(0.0).alias("received")))
-    for _ in range(iterations):
-        state.advance(
-            lookup_join(links, scores(state.rows), "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * part)").alias("received"))
-        )
-    return scores(state.rows).join(nodes, "node")
+
+def _sharded_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `part` of its score that node `id` passes to `target_id`, partitioned by id and shard."""
+    sources = lookup_join(edges, nodes.withColumnRenamed("node", "source"), "source")
+    links = lookup_join(sources, nodes.selectExpr("node AS target", "id AS target_id"), "target")
+    links = links.select(
+        "id",
+        F.pmod(F.xxhash64("target_id"), "shards").alias("shard"),
+        "target_id",
+        (damping * F.col("weight") / F.col("weight_out")).alias("part"),
+    )
+    # An empty link from each node to itself carries the node, and its shards, into the next step.
+    loops = nodes.selectExpr("id", "0L AS shard", "id AS target_id", "0d AS part", "shards")
+    links = materialize(links.unionByName(loops, allowMissingColumns=True))
+    key = ("id", "shard")
+    return links.repartition(task_count(links), *key).sortWithinPartitions(*key)

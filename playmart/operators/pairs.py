@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import task_count
 from playmart.storage.scratch import materialize
 
 CHUNK_SIZE = 256
@@ -38,9 +39,9 @@ def chunked(
 def candidate_pairs(
     rows: DataFrame, group: Sequence[str], item: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """A row (`a`, `b`) with `a < b` for each group that two items share; `rows` must be distinct."""
+    """From distinct `rows`, the items `a < b` once for each group that they share."""
     pieces = materialize(chunked(rows, group, item, chunk_size).where("size(items) * chunks > 1"))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(pieces)
     inside = (
         pieces.repartition(tasks)
         .selectExpr("items", "posexplode(items) AS (place, a)")

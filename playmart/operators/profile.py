@@ -14,7 +14,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     types = dict(rows.dtypes)
     # One slot per type lets values keep their type, which is cheaper than turning all into text.
-    slots = {sql_type: f"slot_{i}" for i, sql_type in enumerate(sorted({"string", *types.values()}))}
+    slots = {kind: f"slot_{i}" for i, kind in enumerate(sorted({"string", *types.values()}))}
 
     def cell(place: int, name: str) -> str:
         values = (

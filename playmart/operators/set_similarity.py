@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.pairs import candidate_pairs, chunked
+from playmart.operators.sizing import task_count
 from playmart.storage.scratch import materialize
 
 # Sets are compared in pieces of this many elements.
@@ -22,7 +23,7 @@ def similar_sets(
     recall: float = 0.98,
     hashes_per_band: int = 4,
 ) -> DataFrame:
-    """From rows of (owner, element), the owners `a < b` with Jaccard similarity `threshold` or more.
+    """From rows of (owner, element), the owners `a < b` whose Jaccard index reaches `threshold`.
 
     Each pair has its exact `shared` and `similarity`. Equal sets are always found, a pair right at
     the threshold with probability `recall`, and closer pairs with more. More `hashes_per_band` mean
@@ -42,7 +43,8 @@ def similar_sets(
     searched = lookup_join(members, originals, "owner")
 
     bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.99) ** hashes_per_band))
-    candidates = candidate_pairs(_band_keys(searched, bands, hashes_per_band), ["key"], "set")
+    keys = _band_keys(searched, bands, hashes_per_band, task_count(members))
+    candidates = candidate_pairs(keys, ["key"], "set")
     plausible = candidates.where(F.col("a.size") >= threshold * F.col("b.size")).distinct()
     similar = _measure(plausible, searched).where(F.col("similarity") >= threshold)
     for side in "ab":
@@ -50,14 +52,15 @@ def similar_sets(
         similar = lookup_join(similar, copies, side).drop(side).withColumnRenamed("owner", side)
 
     sized = owners.select("first", F.struct("owner", "size").alias("set"))
-    equal = candidate_pairs(sized, ["first"], "set").selectExpr("a.owner", "b.owner", "a.size", "1d")
+    equal = candidate_pairs(sized, ["first"], "set").selectExpr(
+        "a.owner AS a", "b.owner AS b", "a.size AS shared", "1d AS similarity"
+    )
     ordered = similar.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity")
-    return ordered.union(equal)
+    return ordered.unionByName(equal)
 
 
-def _band_keys(members: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+def _band_keys(members: DataFrame, bands: int, hashes_per_band: int, tasks: int) -> DataFrame:
     """One `key` per `set` and band, equal for two sets if all the band's smallest hashes are."""
-    tasks = members.sparkSession.sparkContext.defaultParallelism
     # Bringing each piece of a set together first lets tasks reduce it before bands are shuffled.
     piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / PIECE_SIZE))
     smallest = (F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band))

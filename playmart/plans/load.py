@@ -40,7 +40,7 @@ class LoadRun:
     song_folder: str
     log_paths: list[str]
     mode: WriteMode
-    buckets: int
+    buckets: int | None
 
 
 def reset(warehouse: Warehouse) -> None:

@@ -45,7 +45,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a staged warehouse twice; return each table's columns and rows before and after."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     load.store(warehouse, data.events, data.catalog, *STAGING_TABLES)
-    before = {table: warehouse.read(table).count() for table in filter(warehouse.exists, ALL_TABLES)}
+    before = {t: warehouse.read(t).count() for t in ALL_TABLES if warehouse.exists(t)}
     load.reset(warehouse)
     load.reset(warehouse)
 
@@ -208,7 +208,7 @@ def sorted_time_range_read(
     start: datetime = datetime(2019, 12, 28),
     end: datetime = datetime(2020, 1, 4),
 ) -> DataFrame:
-    """Store the time dimension in order, verify it, and count active seconds per hour of a range."""
+    """Store the time dimension in order, verify it, and count the active seconds of a range."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     warehouse.write(TIME, star.build_time(data.events))
     stored_reads.verify_sorted(warehouse, TIME)

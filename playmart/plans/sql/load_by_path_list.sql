@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT list(regexp_replace(json_path, '\[''([^'']*)''\]', '."\1"', 'g') ORDER BY column_no) AS paths
+    SELECT list(regexp_replace(json_path, '\[''([^'']*)''\]', '."\1"', 'g') ORDER BY column_no)
+        AS paths
     FROM path_list
 ), found AS (
     SELECT [json_extract_string(line_text, path) FOR path IN paths] AS v

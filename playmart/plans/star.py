@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.numbers import required_number
 from playmart.functions.time import calendar_fields, epoch_ms_to_timestamp
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_if_small, lookup_join
 from playmart.operators.numbering import with_surrogate_key
 from playmart.schemas import FACT_COLUMNS, SONGS, USERS
 
@@ -39,13 +39,15 @@ def match_catalog(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     Plays without such a song are dropped and those with several are repeated. Copies of a catalog
     row are merged first, so they never multiply plays.
     """
-    songs = by_match_key(catalog, "song_id", "artist_id").distinct()
-    return lookup_join(play_events, songs, MATCH_KEY)
+    songs = by_match_key(catalog, "song_id", "artist_id")
+    return lookup_join(play_events, broadcast_if_small(songs.distinct(), songs), MATCH_KEY)
 
 
 def unmatched(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that `match_catalog` drops."""
-    return lookup_join(play_events, by_match_key(catalog).distinct(), MATCH_KEY, "left_anti")
+    songs = by_match_key(catalog)
+    known = broadcast_if_small(songs.distinct(), songs)
+    return lookup_join(play_events, known, MATCH_KEY, "left_anti")
 
 
 def with_start_time(events: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from playmart.operators.diff import diff_tables
 from playmart.operators.frames import stack
 from playmart.operators.profile import profile_columns
 from playmart.plans import star
-from playmart.quality import completeness, keys
+from playmart.quality import completeness, deliveries, keys
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.snapshot import Snapshot
-from playmart.sources.feeds import parse_events, parse_songs
+from playmart.sources.feeds import check_log_lines, parse_events, parse_songs
+from playmart.sources.json_records import valid_records
 from playmart.storage.scratch import materialize
 
 
@@ -57,6 +58,17 @@ def daily_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.reconcile_by_day(data.events, data.catalog, data.facts)
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events against its weekday's recent level, to catch missed or doubled loads."""
+    return deliveries.daily_volume(Snapshot(spark, data_dir).events)
+
+
+def resent_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file of the log delivery, the records that are new, repeated or already staged."""
+    data = Snapshot(spark, data_dir)
+    return deliveries.resent_events(valid_records(check_log_lines(data.log_lines)), data.events)
+
+
 def _dimensions(data: Snapshot) -> keys.Tables:
     return {
         USERS: star.build_users(data.events),

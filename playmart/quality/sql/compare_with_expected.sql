@@ -13,6 +13,10 @@ WITH proposed AS (
 ), expected AS (
     SELECT start_time::DATE AS play_date, user_id, song_id FROM facts
 )
-SELECT *, 'missing' AS side, count(*) AS copies FROM (FROM expected EXCEPT ALL FROM actual) GROUP BY ALL
+SELECT *, 'missing' AS side, count(*) AS copies
+FROM (FROM expected EXCEPT ALL FROM actual)
+GROUP BY ALL
 UNION ALL
-SELECT *, 'extra', count(*) FROM (FROM actual EXCEPT ALL FROM expected) GROUP BY ALL
+SELECT *, 'extra', count(*)
+FROM (FROM actual EXCEPT ALL FROM expected)
+GROUP BY ALL

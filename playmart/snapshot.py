@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.sizing import spread
 from playmart.plans import star
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from playmart.sources.json_records import JsonMapping
 from playmart.storage.warehouse import Warehouse
 
-_LINES = "file_path string, line_no bigint, line_text string"
-
 
 @dataclass
 class Snapshot:
     """The staged history and the archived raw deliveries, each stored as `<name>.parquet`.
 
-    `folder` may also be a loaded warehouse, whose staging tables then are the history.
+    `folder` may also be a loaded warehouse, whose stored tables then are the history.
     """
 
     spark: SparkSession
@@ -43,37 +43,39 @@ class Snapshot:
     @cached_property
     def facts(self) -> DataFrame:
         """The history's fact rows, without ids."""
-        return star.distinct_facts(self.matched_plays)
+        facts = self._stored_or(SONGPLAYS, lambda: star.distinct_facts(self.matched_plays))
+        return facts.drop("songplay_id")
 
     @property
     def songs(self) -> DataFrame:
         """The song dimension of the catalog."""
-        return star.build_songs(self.catalog)
+        return self._stored_or(SONGS, lambda: star.build_songs(self.catalog))
 
     @property
     def artists(self) -> DataFrame:
         """The artist dimension of the catalog."""
-        return star.build_artists(self.catalog)
+        return self._stored_or(ARTISTS, lambda: star.build_artists(self.catalog))
 
     @property
     def log_lines(self) -> DataFrame:
         """The next delivery of log files, one row per line."""
-        return self._read("log_lines", _LINES)
+        return self._lines("log_lines")
 
     @property
     def suspect_lines(self) -> DataFrame:
         """Log files that may be damaged, one row per line."""
-        return self._read("suspect_lines", _LINES)
+        return self._lines("suspect_lines")
 
     @property
     def nested_lines(self) -> DataFrame:
         """Log files whose values lie in nested objects and arrays, one row per line."""
-        return self._read("nested_lines", _LINES)
+        return self._lines("nested_lines")
 
     @property
     def song_files(self) -> DataFrame:
         """The next delivery of song files, one row per file."""
-        return self._read("song_files", "file_path string, modified_at timestamp_ntz, body string")
+        schema = "file_path string, modified_at timestamp_ntz, body string"
+        return spread(self._read("song_files", schema), "file_path")
 
     def nested_mapping(self) -> JsonMapping:
         """`path_list`: where each column lies in a record of `nested_lines`."""
@@ -83,8 +85,15 @@ class Snapshot:
         return JsonMapping(STAGING_EVENTS, [row.json_path for row in rows])
 
     def _history(self, name: str, table: TableSpec) -> DataFrame:
+        return self._stored_or(table, lambda: self._read(name, table.ddl))
+
+    def _stored_or(self, table: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
         warehouse = Warehouse(self.spark, self.folder)
-        return warehouse.read(table) if warehouse.exists(table) else self._read(name, table.ddl)
+        return warehouse.read(table) if warehouse.exists(table) else derive()
+
+    def _lines(self, name: str) -> DataFrame:
+        schema = "file_path string, line_no bigint, line_text string"
+        return spread(self._read(name, schema), "file_path", "line_no")
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -19,7 +19,10 @@ def single_line(text: Column | str) -> Column:
 
 def restore_log_files(lines: DataFrame, folder: str) -> str:
     """Write archived log lines below their year and month folders, and return `folder`."""
-    return _restore(lines, single_line("line_text"), folder, 2, LINE_SEPARATOR)
+    levels = _folder_levels(2)
+    placed = lines.withColumns(levels).select(*levels, single_line("line_text"))
+    placed.write.partitionBy(*levels).text(folder, lineSep=LINE_SEPARATOR)
+    return folder
 
 
 def restore_song_files(documents: DataFrame, folder: str) -> str:
@@ -30,12 +33,13 @@ def restore_song_files(documents: DataFrame, folder: str) -> str:
     """
     # A stray separator makes a body invalid; another control character keeps it so, in one piece.
     body = F.replace("body", F.lit(DOCUMENT_SEPARATOR), F.lit("\x1f"))
-    return _restore(documents, body, folder, 3, DOCUMENT_SEPARATOR)
+    levels = _folder_levels(3)
+    placed = documents.withColumns(levels).select(*levels, body).hint("rebalance", *levels)
+    placed.write.partitionBy(*levels).text(folder, lineSep=DOCUMENT_SEPARATOR)
+    return folder
 
 
-def _restore(rows: DataFrame, text: Column, folder: str, depth: int, separator: str) -> str:
-    parents = F.split(F.regexp_replace("file_path", r"/?[^/]*\z", ""), "/")
-    levels = {f"level_{level}": F.get(parents, level) for level in range(1, depth + 1)}
-    placed = rows.withColumns(levels).select(*levels, text).hint("rebalance", *levels)
-    placed.write.partitionBy(*levels).text(folder, lineSep=separator)
-    return folder
+def _folder_levels(depth: int) -> dict[str, Column]:
+    """The names of the first `depth` folders below the feed's own in `file_path`."""
+    parents = F.split(F.regexp_extract("file_path", r"\A(.*)/", 1), "/")
+    return {f"level_{level}": F.get(parents, level) for level in range(1, depth + 1)}

@@ -45,21 +45,21 @@ def read_log_mapping(spark: SparkSession, path: str) -> JsonMapping:
     return JsonMapping(STAGING_EVENTS, json.loads(text)["jsonpaths"])
 
 
-def judge_log_lines(lines: DataFrame, mapping: JsonMapping = LOG_MAPPING) -> DataFrame:
-    """Type and judge each `line_text`; see `parse_records` for the added columns."""
+def check_log_lines(lines: DataFrame, mapping: JsonMapping = LOG_MAPPING) -> DataFrame:
+    """Type and check each `line_text`; see `parse_records` for the added columns."""
     return parse_records(lines, "line_text", mapping)
 
 
-def judge_song_files(documents: DataFrame) -> DataFrame:
-    """Type and judge each `body`; see `parse_records` for the added columns."""
+def check_song_files(documents: DataFrame) -> DataFrame:
+    """Type and check each `body`; see `parse_records` for the added columns."""
     return parse_records(documents, "body", SONG_MAPPING)
 
 
 def parse_events(lines: DataFrame, mapping: JsonMapping = LOG_MAPPING) -> DataFrame:
     """Log lines as rows of `staging_events`; one invalid line fails the job."""
-    return require_valid(judge_log_lines(lines, mapping), list(STAGING_EVENTS.columns))
+    return require_valid(check_log_lines(lines, mapping), list(STAGING_EVENTS.columns))
 
 
 def parse_songs(documents: DataFrame, *keep: str) -> DataFrame:
-    """Song files as rows of `staging_songs` plus the columns `keep`; an invalid one fails the job."""
-    return require_valid(judge_song_files(documents), [*STAGING_SONGS.columns, *keep])
+    """Song files as rows of `staging_songs`, plus columns to `keep`; one invalid file fails."""
+    return require_valid(check_song_files(documents), [*STAGING_SONGS.columns, *keep])

@@ -73,7 +73,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_lines` for files as they arrive; `options` such as `maxBytesPerTrigger` size batches."""
+    """`read_lines` for files as they arrive, with `options` such as `maxBytesPerTrigger`."""
     return _stream_text(spark, folder, LINE_SEPARATOR, options).selectExpr(*_LINES)
 
 

@@ -67,33 +67,20 @@ class JsonMapping:
         """Fill each column from the top-level key of exactly its name."""
         return cls(table, [f"$['{name}']" for name in table.columns])
 
-    @cached_property
-    def values(self) -> Column:
-        """From `_text`: a struct of each path's text and the place of the first object or array."""
-        keys = [_TOP_LEVEL_PATH.fullmatch(path) for path in self.paths]
-        exact = _exact_values(F.col("_text"), self.paths)
-        if not all(keys):
-            return exact
-        names = [key[1] or key[2] for key in keys]
-        return F.coalesce(_plain_values(F.col("_text"), names, self.table), exact)
-
     @cached_property
     def record(self) -> Column:
-        """From `_values`: a struct of the typed columns and `bad_column`."""
-        typed, unfit = [], []
-        for place, (name, sql_type) in enumerate(self.table.columns.items()):
-            value = text = F.col("_values.texts")[place]
-            bad = F.col("_values.first_nested") == place + 1
-            if sql_type != "string":
-                value = try_number(text, sql_type)
-                bad |= value.isNull() & (text != "")
-            typed.append(value.alias(name))
-            unfit.append(F.when(bad, name))
-        return F.struct(*typed, F.coalesce(*unfit).alias("bad_column"))
+        """Column `_text` as a struct of the typed `values`, `malformed` and `bad_column`."""
+        text = F.col("_text")
+        found = _exact_values(text, self.paths)
+        keys = [_TOP_LEVEL_PATH.fullmatch(path) for path in self.paths]
+        if all(keys):
+            names = [key[1] or key[2] for key in keys]
+            found = F.coalesce(_plain_values(text, names, self.table), found)
+        return _let(found, lambda bound: _typed_record(bound, self.table))
 
 
 def parse_records(raw: DataFrame, text: str, mapping: JsonMapping) -> DataFrame:
-    """Judge every non-blank value of column `text`, keeping the columns of `raw`.
+    """Check every non-blank value of column `text`, keeping the columns of `raw`.
 
     Adds the table's typed columns, which are meaningful for loaded records only, and:
 
@@ -104,19 +91,16 @@ def parse_records(raw: DataFrame, text: str, mapping: JsonMapping) -> DataFrame:
     Text columns take strings, and numbers and booleans as written. Numeric columns take numbers,
     quoted or not, and read '' as null. Objects and arrays fit no column.
     """
-    _let_last_key_win(raw)
     outcome = (
-        F.when(F.isnull("_values"), MALFORMED)
-        .when(F.isnotnull("bad_column"), BAD_VALUE)
+        F.when(F.col("_record.malformed"), MALFORMED)
+        .when(F.isnotnull("_record.bad_column"), BAD_VALUE)
         .otherwise(LOADED)
     )
     return (
-        raw.where(~is_blank(text))
+        _records(raw, text)
         .withColumn("_text", F.col(text))
-        .select("*", _computed_once(mapping.values).alias("_values"))
-        .select("*", F.inline(F.array(mapping.record)))
-        .withColumn("outcome", outcome)
-        .drop("_text", "_values")
+        .select("*", _computed_once(mapping.record).alias("_record"))
+        .select(*raw.columns, "_record.values.*", "_record.bad_column", outcome.alias("outcome"))
     )
 
 
@@ -143,9 +127,8 @@ def with_members(raw: DataFrame, text: str) -> DataFrame:
     It maps each top-level key to its value as a variant, and is null unless the text is exactly
     one strict JSON object.
     """
-    _let_last_key_win(raw)
     members = _single_object(F.col(text)).cast("map<string,variant>")
-    return raw.where(~is_blank(text)).select("*", _computed_once(members).alias("members"))
+    return _records(raw, text).select("*", _computed_once(members).alias("members"))
 
 
 def _computed_once(value: Column) -> Column:
@@ -153,9 +136,36 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _let_last_key_win(rows: DataFrame) -> None:
-    """Have the session's variant parser keep the last of a repeated key, as `from_json` does."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _records(raw: DataFrame, text: str) -> DataFrame:
+    """The rows that hold something to parse."""
+    # Has the variant parser keep the last value of a repeated key, as `from_json` does.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return raw.where(~is_blank(text))
+
+
+def _typed_record(found: Column, table: TableSpec) -> Column:
+    """Type the `texts` that were `found`; `first_nested` is the place of the first non-scalar."""
+    texts = {name: found["texts"][place] for place, name in enumerate(table.columns)}
+    numbers = {
+        name: try_number(texts[name], sql_type)
+        for name, sql_type in table.columns.items()
+        if sql_type != "string"
+    }
+
+    def check(values: Column) -> Column:
+        unfit = []
+        for place, name in enumerate(table.columns, start=1):
+            bad = found["first_nested"] == place
+            if name in numbers:
+                bad |= values[name].isNull() & (texts[name] != "")
+            unfit.append(F.when(bad, name))
+        return F.struct(
+            values.alias("values"),
+            found.isNull().alias("malformed"),
+            F.coalesce(*unfit).alias("bad_column"),
+        )
+
+    return _let(F.struct(*(value.alias(name) for name, value in (texts | numbers).items())), check)
 
 
 def _single_object(text: Column) -> Column:

@@ -39,7 +39,8 @@ SELECT
     feed, file_path, line_no, j, bad_column,
     CASE WHEN j IS NULL THEN 'malformed' WHEN bad_column IS NULL THEN 'loaded' ELSE 'bad_value' END
         AS outcome,
-    try_cast(regexp_extract(file_path, '(?:^|/)(\d{4}-\d\d-\d\d)[^/]*$', 1) AS DATE) AS delivery_date,
+    try_cast(regexp_extract(file_path, '(?:^|/)(\d{4}-\d\d-\d\d)[^/]*$', 1) AS DATE)
+        AS delivery_date,
     j ->> 'artist' AS artist,
     j ->> 'auth' AS auth,
     j ->> 'firstName' AS first_name,

@@ -1,4 +1,4 @@
 -- The valid events of the log delivery.
 SELECT *, make_timestamp(ts // 1000 * 1000000) AS start_time
-FROM judged_lines
+FROM checked_lines
 WHERE feed = 'log' AND outcome = 'loaded'

@@ -16,7 +16,7 @@ import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, get_args
 
 from pyspark import inheritable_thread_target
@@ -55,12 +55,15 @@ class PreparedWrite:
 
 
 class Warehouse:
-    """The tables below `root`; `buckets` defaults to the number of cores in the cluster."""
+    """The tables below `root`.
+
+    Without `buckets`, a table keeps the number it has and a new one gets a bucket per core.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -84,6 +87,10 @@ class Warehouse:
         """Whether the table is present, with or without rows."""
         return bool(self.last_commit(table).folders)
 
+    def as_stored(self, table: TableSpec) -> TableSpec:
+        """`table` with every column that its writers have stored, for rewriting it without loss."""
+        return replace(table, columns={**table.columns, **self.last_commit(table).columns})
+
     def paths(self, table: TableSpec) -> list[str]:
         """The folders whose Parquet files make up the table, oldest first."""
         folders = self.last_commit(table).folders
@@ -154,14 +161,20 @@ class Warehouse:
         for write in prepared:
             self.commit(write, note)
 
+    def compact(self, table: TableSpec) -> None:
+        """Rewrite a table that many appends have fragmented as one segment in its layout."""
+        stored = self.as_stored(table)
+        self.write(stored, self.read(stored))
+
     def prepare(self, table: TableSpec, rows: DataFrame, mode: WriteMode) -> PreparedWrite:
         """Write `rows` into a new segment that stays invisible until it is committed."""
         if mode not in get_args(WriteMode):
             raise ValueError(f"mode must be one of {get_args(WriteMode)}, not {mode!r}")
         if mode == "replace_partitions" and not table.partition_by:
             raise ValueError(f"{table.name} has no partitions to replace")
-        inherited = 0 if mode == "overwrite" else self.last_commit(table).buckets
-        buckets = inherited or self.buckets
+        stored = self.last_commit(table).buckets
+        choices = (self.buckets, stored) if mode == "overwrite" else (stored, self.buckets)
+        buckets = next(filter(None, choices), self.spark.sparkContext.defaultParallelism)
         folder = files.fresh_folder(self.folder(table), f"{SEGMENT}=s")
         write_parquet(rows, table, folder, buckets)
         return PreparedWrite(table, folder.rpartition("/")[2], mode, buckets)
@@ -180,7 +193,7 @@ class Warehouse:
         after = Commit(
             version=before.version + 1,
             folders=[*kept, write.segment],
-            columns=table.columns,
+            columns={**(before.columns if kept else {}), **table.columns},
             buckets=write.buckets,
             note={**before.note, **(note or {})},
         )

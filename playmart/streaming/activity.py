@@ -15,14 +15,21 @@ from playmart.functions.time import (
     utc_date,
     whole_periods,
 )
-from playmart.operators.days import on_days_of
+from playmart.operators.days import TouchedDays
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_k
 from playmart.plans.star import MATCH_KEY, plays
 from playmart.schemas import USERS, TableSpec
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import AppendSink, UpsertSink, for_each_batch
+from playmart.streaming.sinks import (
+    Batch,
+    UpsertTable,
+    dated_table,
+    for_each_batch,
+    read_days,
+    with_day,
+)
 
 USER_TOTALS = TableSpec(
     "user_totals", {**USERS.columns, "last_ts": "bigint", "events": "bigint", "plays": "bigint"}
@@ -39,11 +46,7 @@ HOURLY_ACTIVITY = TableSpec(
     },
 )
 # What each event adds to its hour, remembered so that a copy of the event adds nothing.
-COUNTED_EVENTS = TableSpec(
-    "counted_events",
-    {**HOURLY_ACTIVITY.columns, **FINGERPRINT_COLUMNS, "event_date": "date"},
-    partition_by=("event_date",),
-)
+COUNTED_EVENTS = dated_table("counted_events", {**HOURLY_ACTIVITY.columns, **FINGERPRINT_COLUMNS})
 TRENDING_SONGS = TableSpec(
     "trending_songs",
     {
@@ -55,16 +58,14 @@ TRENDING_SONGS = TableSpec(
     },
 )
 # Who heard what in each step of the sliding window.
-SLOT_LISTENERS = TableSpec(
-    "slot_listeners",
-    {"slot": "bigint", "artist": "string", "song": "string", "user_id": "bigint", "day": "date"},
-    partition_by=("day",),
+SLOT_LISTENERS = dated_table(
+    "slot_listeners", {"slot": "bigint", "artist": "string", "song": "string", "user_id": "bigint"}
 )
 
 
-def user_totals(warehouse: Warehouse) -> UpsertSink:
+def user_totals(warehouse: Warehouse) -> UpsertTable:
     """The table that `track_users` keeps."""
-    return UpsertSink(warehouse, USER_TOTALS, ["user_id"])
+    return UpsertTable(warehouse, USER_TOTALS, ["user_id"])
 
 
 def track_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -85,24 +86,24 @@ def track_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
     table = user_totals(warehouse)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if table.has_taken(batch_id):
+    def handle(batch: Batch) -> None:
+        if batch.is_committed(USER_TOTALS):
             # Spark saves the state as the batch is read, so even a repeated batch must be.
-            changed.write.format("noop").mode("append").save()
+            batch.rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch_id)
+            table.upsert(batch, batch.rows)
 
     return for_each_batch(totals, warehouse, "track_users", handle).outputMode("update")
 
 
-def hourly_activity(warehouse: Warehouse) -> UpsertSink:
+def hourly_activity(warehouse: Warehouse) -> UpsertTable:
     """The table that `count_hours` keeps."""
-    return UpsertSink(warehouse, HOURLY_ACTIVITY, ["hour_start", "level"])
+    return UpsertTable(warehouse, HOURLY_ACTIVITY, ["hour_start", "level"])
 
 
 def count_hours(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep requests, plays, errors and track time per hour and tier, however late events come."""
-    counted, hours = AppendSink(warehouse, COUNTED_EVENTS), hourly_activity(warehouse)
+    hours = hourly_activity(warehouse)
     amounts = {
         "events": F.lit(1),
         "plays": F.when(is_play(), 1).otherwise(0),
@@ -110,28 +111,29 @@ def count_hours(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         "track_seconds": F.when(is_play() & (F.col("length") > 0), F.col("length")).otherwise(0),
     }
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = counted.append_unseen(batch, batch_id)
+    def handle(batch: Batch) -> None:
+        new = batch.append_unseen(COUNTED_EVENTS, batch.rows)
         updated = (
             new.unionByName(hours.read(), allowMissingColumns=True)
             .groupBy("hour_start", "level")
-            .agg(F.count("event_date").alias("added"), *(F.sum(n).alias(n) for n in amounts))
+            .agg(F.count("day").alias("added"), *(F.sum(n).alias(n) for n in amounts))
         )
-        hours.upsert(updated.where("added > 0"), batch_id)
+        hours.upsert(batch, updated.where("added > 0"))
 
-    contributions = events.where(F.isnotnull("ts")).select(
+    contributions = with_day(events.dropna(subset="ts"), utc_date("ts")).select(
         hour_start("ts").alias("hour_start"),
         "level",
         *(amount.alias(name) for name, amount in amounts.items()),
         *fingerprint(events),
-        utc_date("ts").alias("event_date"),
+        "day",
+        "week",
     )
     return for_each_batch(contributions, warehouse, "count_hours", handle)
 
 
-def trending_songs(warehouse: Warehouse) -> UpsertSink:
+def trending_songs(warehouse: Warehouse) -> UpsertTable:
     """The table that `chart_trends` keeps."""
-    return UpsertSink(warehouse, TRENDING_SONGS, ["window_start", "rank"])
+    return UpsertTable(warehouse, TRENDING_SONGS, ["window_start", "rank"])
 
 
 def chart_trends(
@@ -142,17 +144,17 @@ def chart_trends(
     A window starts at every slot. A batch recounts only the windows in which it brings a new
     listener to some song.
     """
-    heard, chart = AppendSink(warehouse, SLOT_LISTENERS), trending_songs(warehouse)
+    chart = trending_songs(warehouse)
     slot_ms = slot_hours * HOUR_MS
     slot, window = F.col("slot"), F.col("window")
-    slot_day = utc_date(slot * slot_ms).alias("day")
+    slot_day = utc_date(slot * slot_ms)
     windows_of_slot = F.explode(F.sequence(slot - slots + 1, slot)).alias("window")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = heard.append_unseen(batch, batch_id)
+    def handle(batch: Batch) -> None:
+        new = batch.append_unseen(SLOT_LISTENERS, batch.rows)
         changed = new.select(slot).distinct().select(windows_of_slot).distinct()
         needed = changed.select(F.explode(F.sequence(window, window + slots - 1)).alias("slot"))
-        nearby = heard.read().where(on_days_of(needed.select(slot_day), "day"))
+        nearby = read_days(warehouse, SLOT_LISTENERS, TouchedDays(needed, slot_day))
         counts = (
             lookup_join(nearby.select("*", windows_of_slot), changed, "window", "left_semi")
             .groupBy(window, *MATCH_KEY)
@@ -160,7 +162,8 @@ def chart_trends(
         )
         start = seconds_to_timestamp(window * (slot_ms // SECOND_MS))
         leaders = top_k(counts, ["window"], [F.desc("listeners"), *MATCH_KEY], k)
-        chart.upsert(leaders.withColumn("window_start", start), batch_id)
+        chart.upsert(batch, leaders.withColumn("window_start", start))
 
-    listens = plays(events).select(whole_periods("ts", slot_ms).alias("slot"), *MATCH_KEY, "user_id")
-    return for_each_batch(listens.dropna().select("*", slot_day), warehouse, "chart_trends", handle)
+    slotted = plays(events).withColumn("slot", whole_periods("ts", slot_ms))
+    listens = slotted.select(slot, *MATCH_KEY, "user_id").dropna()
+    return for_each_batch(with_day(listens, slot_day), warehouse, "chart_trends", handle)

@@ -14,14 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.events import delivery_date, is_play
 from playmart.ingest.admission import QUARANTINE
-from playmart.maintenance.facts import DAILY_SONGPLAYS
 from playmart.operators.frames import union_all
 from playmart.schemas import FACT_COLUMNS, TRACED_EVENTS
 from playmart.snapshot import Snapshot
 from playmart.storage.scratch import temporary_folder
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import activity, songplays, staging, visits
-from playmart.streaming.replay import Replay, play
+from playmart.streaming.replay import Replay, file_key, play, replayed_file_key
 
 
 def stream_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +30,15 @@ def stream_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
         log = Replay.of_log_files(data.log_lines, folder)
         play(staging.stage_lines(log.stream, warehouse), log)
     stored = union_all([warehouse.read(TRACED_EVENTS), warehouse.read(QUARANTINE)])
-    return stored.groupBy("file_path").agg(
+    per_file = stored.groupBy(replayed_file_key("file_path").alias("key")).agg(
         F.count_if(F.isnull("outcome")).alias("staged_rows"),
         F.count("outcome").alias("rejected_rows"),
         F.count_if(is_play()).alias("play_rows"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
+    names = data.log_lines.select("file_path").distinct().withColumn("key", file_key("file_path"))
+    return names.join(per_file, "key").drop("key")
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from the event stream; return the stored fact."""
     data = Snapshot(spark, data_dir)
     warehouse = _replay_events(data, partial(songplays.append_songplays, catalog=data.catalog))
-    return warehouse.read(DAILY_SONGPLAYS).select(*FACT_COLUMNS)
+    return warehouse.read(songplays.LIVE_SONGPLAYS).select(*FACT_COLUMNS)
 
 
 def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

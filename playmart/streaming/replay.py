@@ -7,6 +7,7 @@ restart before it goes live.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ DELIVERIES = 3
 
 
 class Replay:
-    """Deliveries held back in `<folder>/held`, and a `stream` of those moved to `<folder>/inbox`."""
+    """Deliveries held in `<folder>/held`, and a `stream` of those moved to `<folder>/inbox`."""
 
     def __init__(self, spark: SparkSession, folder: str, read: Callable[[str], DataFrame]):
         self._spark, self._folder = spark, folder
@@ -39,22 +40,15 @@ class Replay:
 
     @classmethod
     def of_log_files(cls, lines: DataFrame, folder: str) -> Replay:
-        """Replay archived log lines as text files; the stream has their archived `file_path`."""
-        spark = lines.sparkSession
-        # In hexadecimal, any path survives being a folder name and then part of a URI.
+        """Replay archived log lines as text files, each file in a folder named by `file_key`."""
         placed = lines.select(
             F.pmod(F.hash("file_path"), F.lit(DELIVERIES)).alias("delivery"),
-            F.concat(F.lit("0x"), F.hex("file_path")).alias("source"),
+            file_key("file_path").alias("file_key"),
             single_line("line_text"),
         )
-        writer = placed.write.partitionBy("delivery", "source")
+        writer = placed.hint("rebalance", "file_key").write.partitionBy("delivery", "file_key")
         writer.text(f"{folder}/held", lineSep=LINE_SEPARATOR)
-
-        def read(inbox: str) -> DataFrame:
-            source = F.regexp_extract("file_path", r"/source=0x(\w*)/[^/]*\z", 1)
-            return stream_lines(spark, inbox).withColumn("file_path", F.unhex(source).cast("string"))
-
-        return cls(spark, folder, read)
+        return cls(lines.sparkSession, folder, partial(stream_lines, lines.sparkSession))
 
     def release(self, delivery: str) -> None:
         """Let one delivery arrive, all at once."""
@@ -80,6 +74,16 @@ def play(job: DataStreamWriter, *feeds: Replay) -> None:
             query.stop()
 
 
+def file_key(archived_path: str) -> Column:
+    """A digest of an archived file's path, which unlike the path is a valid folder name."""
+    return F.sha1(archived_path)
+
+
+def replayed_file_key(replayed_path: str) -> Column:
+    """The `file_key` of the archived file that a file of `Replay.of_log_files` came from."""
+    return F.regexp_extract(replayed_path, r"/file_key=(\w+)/[^/]*\z", 1)
+
+
 def _stored_part(rows: DataFrame) -> Column:
     """Which of `DELIVERIES` roughly equal, consecutive parts of `rows` a row lies in."""
     place = F.monotonically_increasing_id()

@@ -1,89 +1,104 @@
 """Warehouse tables that take each micro-batch exactly once.
 
-Spark repeats a batch after a failure. Each table records the last batch it took in the same commit
-as the batch's rows, and ignores a repeat. A table must therefore be fed by one query, which keeps
-one checkpoint.
+Spark repeats a batch after a failure. Each table records the last batch it took from a query in the
+same commit as the batch's rows, and ignores a repeat.
 
 The jobs may not drop late events, so they cannot use watermarks, and without watermarks a state
-store would grow forever. Their memory of past events is kept in these tables instead, partitioned
-by day, where a batch reads only the days it touches.
+store would grow forever. Their memory of past events is kept in dated tables instead, of which
+a batch reads only the days it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.operators.days import on_days_of
+from playmart.functions.time import week_start
+from playmart.operators.days import TouchedDays
 from playmart.operators.joins import missing_from
 from playmart.schemas import TableSpec
-from playmart.storage.warehouse import Note, Warehouse, WriteMode
+from playmart.storage.warehouse import Warehouse, WriteMode
 
-BatchHandler = Callable[[DataFrame, int], None]
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of a streaming query: its `rows`, and the means to store its results."""
+
+    warehouse: Warehouse
+    query_id: str
+    number: int
+    rows: DataFrame
+
+    def is_committed(self, table: TableSpec) -> bool:
+        """Whether `table` took this batch before a failure made Spark repeat it."""
+        return self.warehouse.last_commit(table).note.get(self.query_id, -1) >= self.number
+
+    def commit(
+        self, outputs: Mapping[TableSpec, DataFrame], mode: WriteMode = "append", **note: int | None
+    ) -> None:
+        """Commit rows, with `note`, to each table that lacks this batch, in the given order."""
+        builders = {
+            table: lambda rows=rows: rows
+            for table, rows in outputs.items()
+            if not self.is_committed(table)
+        }
+        self.warehouse.write_all(builders, mode, {self.query_id: self.number, **note})
+
+    def append_unseen(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+        """Add those `rows` that a `dated_table` lacks, once each, and return them as stored."""
+        if not self.warehouse.exists(table):
+            self.commit({table: rows.distinct()})
+        elif not self.is_committed(table):
+            with cached(rows):
+                stored = read_days(self.warehouse, table, TouchedDays(rows, "day"))
+                self.commit({table: missing_from(rows, stored)})
+        return self.warehouse.read_last_append(table)
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None]
 ) -> DataStreamWriter:
     """A writer that passes each batch to `handle` and saves its progress in the warehouse."""
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
+    def run(rows: DataFrame, number: int) -> None:
+        # The id survives restarts but not a new checkpoint, whose batches count from 0 again.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(Batch(warehouse, query_id or name, number, rows))
 
-def with_cached_batch(handle: BatchHandler) -> BatchHandler:
-    """Decorate a handler that reads its batch several times, so that it is computed once."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 
-    return handle_cached
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for a block that reads them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
-class AppendSink:
-    """A table that batches add rows to."""
 
-    def __init__(self, warehouse: Warehouse, table: TableSpec):
-        self.warehouse, self.table = warehouse, table
-        warehouse.create(table)
+def dated_table(name: str, columns: Mapping[str, str]) -> TableSpec:
+    """A table of `columns` and a `day`, kept in a folder per week."""
+    return TableSpec(name, {**columns, "day": "date", "week": "date"}, partition_by=("week",))
 
-    @property
-    def note(self) -> Note:
-        """What was recorded along with the batches so far."""
-        return self.warehouse.last_commit(self.table).note
 
-    def has_taken(self, batch_id: int) -> bool:
-        """Whether the batch is already committed."""
-        return self.note.get("batch_id", -1) >= batch_id
+def with_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Add the columns by which a `dated_table` is laid out."""
+    return rows.withColumn("day", day).withColumn("week", week_start("day"))
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        return self.warehouse.read(self.table)
 
-    def write(
-        self, rows: DataFrame, batch_id: int, mode: WriteMode = "append", **note: int | None
-    ) -> None:
-        """Commit the batch's `rows` together with `note`, unless that has been done."""
-        if not self.has_taken(batch_id):
-            self.warehouse.write(self.table, rows, mode, {"batch_id": batch_id, **note})
+def read_days(warehouse: Warehouse, table: TableSpec, days: TouchedDays) -> DataFrame:
+    """The rows of a `dated_table` on `days`; folders and then file statistics rule out the rest."""
+    return warehouse.read(table).where(days.lie_in_week("week") & days.hold("day"))
 
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add those `rows` that a table partitioned by date lacks, once each, and return them."""
-        if not self.has_taken(batch_id):
-            (day,) = self.table.partition_by
-            stored = self.read().where(on_days_of(rows, day))
-            self.write(missing_from(rows.distinct(), stored), batch_id)
-        return self.warehouse.read_last_append(self.table)
 
-
-class UpsertSink:
+class UpsertTable:
     """A table with one current row per `key`, which batches replace or delete.
 
     A batch appends only its changes, so its cost does not grow with the table. Readers take each
@@ -93,35 +108,34 @@ class UpsertSink:
     def __init__(
         self, warehouse: Warehouse, table: TableSpec, key: Sequence[str], compact_every: int = 16
     ):
-        versioned = {**table.columns, "batch_id": "bigint", "deleted": "boolean"}
-        self._versions = AppendSink(warehouse, replace(table, columns=versioned))
-        self._columns, self._key, self._compact_every = list(table.columns), key, compact_every
-
-    def has_taken(self, batch_id: int) -> bool:
-        """Whether the batch is already committed."""
-        return self._versions.has_taken(batch_id)
+        self._warehouse, self._columns = warehouse, list(table.columns)
+        self._key, self._compact_every = key, compact_every
+        versioned = {**table.columns, "version": "bigint", "deleted": "boolean"}
+        self._versions = replace(table, columns=versioned)
+        warehouse.create(self._versions)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows; a `where` on key columns is applied to the scan itself."""
-        versions = self._versions.read()
-        return self._current(versions if where is None else versions.where(where)).select(
-            *self._columns
-        )
+        versions = self._warehouse.read(self._versions)
+        if where is not None:
+            versions = versions.where(where)
+        return self._current(versions).select(*self._columns)
 
-    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+    def upsert(self, batch: Batch, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Delete the keys of `deleted`, then insert or replace `rows`, as one commit."""
         changes = rows.select(*self._columns, F.lit(False).alias("deleted"))
         if deleted is not None:
             tombstones = deleted.select(*self._key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("batch_id", F.lit(batch_id))
-        if (batch_id + 1) % self._compact_every:
-            self._versions.write(changes, batch_id)
+        last = self._warehouse.last_commit(self._versions)
+        changes = changes.withColumn("version", F.lit(last.version))
+        if len(last.folders) < self._compact_every:
+            batch.commit({self._versions: changes})
         else:
-            everything = changes.unionByName(self._versions.read())
-            self._versions.write(self._current(everything), batch_id, "overwrite")
+            current = self._current(changes.unionByName(self._warehouse.read(self._versions)))
+            batch.commit({self._versions: current}, "overwrite")
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch_id"), "deleted")
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "deleted")
         ranked = versions.withColumn("age", F.row_number().over(newest_first))
         return ranked.where("age = 1 AND NOT deleted")

@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.maintenance.facts import DAILY_SONGPLAYS, with_play_date
+from playmart.functions.time import week_start
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, TableSpec
-from playmart.sources.feeds import judge_log_lines, judge_song_files
+from playmart.sources.feeds import check_log_lines, check_song_files
 from playmart.sources.json_records import valid_records
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import AppendSink, for_each_batch, with_cached_batch
+from playmart.streaming.sinks import Batch, cached, dated_table, for_each_batch, with_day
 
 _SONG_IDS = {"song_id": "string", "artist_id": "string"}
 _TEXTS = dict.fromkeys(star.MATCH_KEY, "string")
 _PLAY = {name: sql_type for name, sql_type in FACT_COLUMNS.items() if name not in _SONG_IDS}
 
+LIVE_SONGPLAYS = dated_table("live_songplays", FACT_COLUMNS)
 ARRIVED_SONGS = TableSpec("arrived_songs", {**_TEXTS, **_SONG_IDS, "modified_at": "timestamp_ntz"})
-ARRIVED_PLAYS = TableSpec(
-    "arrived_plays", {**_TEXTS, **_PLAY, "play_date": "date"}, partition_by=("play_date",)
-)
+ARRIVED_PLAYS = dated_table("arrived_plays", {**_TEXTS, **_PLAY})
 FEED_MATCHES = TableSpec("feed_matches", {**FACT_COLUMNS, "modified_at": "timestamp_ntz"})
 
 
 def append_songplays(
     events: DataFrame, warehouse: Warehouse, catalog: DataFrame
 ) -> DataStreamWriter:
-    """Match a stream of events to a fixed catalog, adding new fact rows to `daily_songplays`."""
-    facts = AppendSink(warehouse, DAILY_SONGPLAYS)
+    """Match a stream of events to a fixed catalog, adding new fact rows to `live_songplays`."""
+    warehouse.create(LIVE_SONGPLAYS)
 
-    def handle(plays: DataFrame, batch_id: int) -> None:
-        facts.append_unseen(star.match_catalog(plays, catalog).drop(*star.MATCH_KEY), batch_id)
+    def handle(batch: Batch) -> None:
+        facts = star.match_catalog(batch.rows, catalog).select(*LIVE_SONGPLAYS.columns)
+        batch.append_unseen(LIVE_SONGPLAYS, facts)
 
     return for_each_batch(_dated_plays(events), warehouse, "append_songplays", handle)
 
@@ -49,8 +49,7 @@ def match_feeds(
     be still waiting. Unlike a stream-stream join, these are batch joins, so a hit song is split
     over tasks, and a late play is never dropped.
     """
-    songs, plays = AppendSink(warehouse, ARRIVED_SONGS), AppendSink(warehouse, ARRIVED_PLAYS)
-    matches = AppendSink(warehouse, FEED_MATCHES)
+    warehouse.create(ARRIVED_SONGS, ARRIVED_PLAYS, FEED_MATCHES)
 
     def pair(some_plays: DataFrame, some_songs: DataFrame) -> DataFrame:
         first_arrivals = some_songs.groupBy(*_TEXTS, *_SONG_IDS).agg(
@@ -62,23 +61,22 @@ def match_feeds(
             .select(*FEED_MATCHES.columns)
         )
 
-    @with_cached_batch
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_songs = batch.dropna(subset="modified_at").select(*ARRIVED_SONGS.columns)
-        new_plays = batch.dropna(subset="start_time").select(*ARRIVED_PLAYS.columns)
-        oldest_waiting = new_songs.select(F.date_sub(F.min("modified_at"), wait_days)).scalar()
-        waiting = plays.read().where(F.col("play_date") >= oldest_waiting)
-        songs.write(new_songs, batch_id)
-        found = pair(new_plays, songs.read()).unionByName(pair(waiting, new_songs))
-        matches.write(found.distinct(), batch_id)
-        plays.write(new_plays, batch_id)
-
-    both_feeds = union_all(
-        [
-            _dated_plays(valid_records(judge_log_lines(log_lines))),
-            star.by_match_key(valid_records(judge_song_files(song_files)), *_SONG_IDS, "modified_at"),
-        ]
-    )
+    def new_matches(new_plays: DataFrame, new_songs: DataFrame) -> DataFrame:
+        first_day = new_songs.select(F.date_sub(F.min("modified_at"), wait_days)).first()[0]
+        waiting = warehouse.read(ARRIVED_PLAYS).where(F.col("week") >= week_start(F.lit(first_day)))
+        all_songs = new_songs.unionByName(warehouse.read(ARRIVED_SONGS))
+        return pair(new_plays, all_songs).unionByName(pair(waiting, new_songs)).distinct()
+
+    def handle(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            new_songs = rows.dropna(subset="modified_at").select(*ARRIVED_SONGS.columns)
+            new_plays = rows.dropna(subset="start_time").select(*ARRIVED_PLAYS.columns)
+            found = new_matches(new_plays, new_songs)
+            batch.commit({FEED_MATCHES: found, ARRIVED_SONGS: new_songs, ARRIVED_PLAYS: new_plays})
+
+    plays = _dated_plays(valid_records(check_log_lines(log_lines)))
+    songs = valid_records(check_song_files(song_files))
+    both_feeds = union_all([plays, star.by_match_key(songs, *_SONG_IDS, "modified_at")])
     return for_each_batch(both_feeds, warehouse, "match_feeds", handle)
 
 
@@ -89,4 +87,5 @@ def matched_feeds(warehouse: Warehouse) -> DataFrame:
 
 
 def _dated_plays(events: DataFrame) -> DataFrame:
-    return with_play_date(star.with_start_time(star.plays(events))).select(*ARRIVED_PLAYS.columns)
+    plays = star.with_start_time(star.plays(events))
+    return with_day(plays, F.to_date("start_time")).select(*ARRIVED_PLAYS.columns)

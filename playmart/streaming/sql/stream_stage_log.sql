@@ -5,6 +5,6 @@ SELECT
     count(*) FILTER (outcome = 'loaded' AND page = 'NextSong') AS play_rows,
     min(ts) FILTER (outcome = 'loaded') AS min_ts,
     max(ts) FILTER (outcome = 'loaded') AS max_ts
-FROM judged_lines
+FROM checked_lines
 WHERE feed = 'log'
 GROUP BY file_path

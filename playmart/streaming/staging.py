@@ -10,12 +10,17 @@ from playmart.functions.events import delivery_date
 from playmart.functions.time import DAY_MS
 from playmart.ingest.admission import QUARANTINE
 from playmart.schemas import STAGING_EVENTS, TRACED_EVENTS, TableSpec
-from playmart.sources.feeds import LOG_MAPPING, judge_log_lines
+from playmart.sources.feeds import LOG_MAPPING, check_log_lines
 from playmart.sources.json_records import JsonMapping, invalid_records, valid_records
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import AppendSink, for_each_batch, with_cached_batch
+from playmart.streaming.sinks import Batch, cached, for_each_batch
 
-_ROUTED = {**STAGING_EVENTS.columns, "delivery_date": "date", "route": "string", "cutoff_ts": "bigint"}
+_ROUTED = {
+    **STAGING_EVENTS.columns,
+    "delivery_date": "date",
+    "route": "string",
+    "cutoff_ts": "bigint",
+}
 ON_TIME_EVENTS = TableSpec(STAGING_EVENTS.name, _ROUTED)
 DIVERTED_EVENTS = TableSpec("diverted_events", _ROUTED)
 
@@ -24,16 +29,15 @@ def stage_lines(
     lines: DataFrame, warehouse: Warehouse, mapping: JsonMapping = LOG_MAPPING
 ) -> DataStreamWriter:
     """Append each valid line to `staging_events` with its file, and quarantine the others."""
-    staging, quarantine = AppendSink(warehouse, TRACED_EVENTS), AppendSink(warehouse, QUARANTINE)
+    warehouse.create(TRACED_EVENTS, QUARANTINE)
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
 
-    @with_cached_batch
-    def handle(judged: DataFrame, batch_id: int) -> None:
-        quarantine.write(invalid_records(judged), batch_id)
-        staging.write(valid_records(judged), batch_id)
+    def handle(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            batch.commit({QUARANTINE: invalid_records(rows), TRACED_EVENTS: valid_records(rows)})
 
-    return for_each_batch(judge_log_lines(lines, mapping), warehouse, "stage_lines", handle)
+    return for_each_batch(check_log_lines(lines, mapping), warehouse, "stage_lines", handle)
 
 
 def route_late_events(
@@ -49,25 +53,33 @@ def route_late_events(
     arrive whole and in order, but a batch may hold several, as it does after an outage. Invalid
     lines and files without a date in their name are skipped.
     """
-    staging, side = AppendSink(warehouse, ON_TIME_EVENTS), AppendSink(warehouse, DIVERTED_EVENTS)
+    warehouse.create(ON_TIME_EVENTS, DIVERTED_EVENTS)
 
-    @with_cached_batch
-    def handle(events: DataFrame, batch_id: int) -> None:
-        newest = staging.note.get("newest_ts")
-        cutoff = F.lit(None).cast("bigint")
-        for day, newest_of_day in sorted(events.groupBy("delivery_date").max("ts").collect()):
-            if newest is not None:
-                on_day = F.col("delivery_date") == day
-                cutoff = F.when(on_day, newest - allowance_ms).otherwise(cutoff)
-            newest = max((ts for ts in (newest, newest_of_day) if ts is not None), default=None)
-        route = (
-            F.when(F.isnull("ts"), "undated").when(F.col("ts") < cutoff, "late").otherwise("on_time")
-        )
-        routed = events.withColumns({"cutoff_ts": cutoff, "route": route})
-        side.write(routed.where("route != 'on_time'"), batch_id)
-        # The cutoff moves with the batch's last commit, so a repeated batch is routed the same.
-        staging.write(routed.where("route = 'on_time'"), batch_id, newest_ts=newest)
+    def handle(batch: Batch) -> None:
+        newest_before = warehouse.last_commit(ON_TIME_EVENTS).note.get("newest_ts")
+        with cached(batch.rows) as rows:
+            routed, newest = _route(rows, newest_before, allowance_ms)
+            # The cutoff moves with the last commit, so a repeated batch is routed the same.
+            outputs = {
+                DIVERTED_EVENTS: routed.where("route != 'on_time'"),
+                ON_TIME_EVENTS: routed.where("route = 'on_time'"),
+            }
+            batch.commit(outputs, newest_ts=newest)
 
     dated = lines.withColumn("delivery_date", delivery_date()).dropna(subset="delivery_date")
-    events = valid_records(judge_log_lines(dated, mapping)).drop("line_text")
+    events = valid_records(check_log_lines(dated, mapping)).drop("line_text")
     return for_each_batch(events, warehouse, "route_late_events", handle)
+
+
+def _route(
+    events: DataFrame, newest: int | None, allowance_ms: int
+) -> tuple[DataFrame, int | None]:
+    """Add `cutoff_ts` and `route`, given the `newest` time so far; also return the newest after."""
+    cutoff = F.lit(None).cast("bigint")
+    for day, newest_of_day in sorted(events.groupBy("delivery_date").max("ts").collect()):
+        if newest is not None:
+            cutoff = F.when(F.col("delivery_date") == day, newest - allowance_ms).otherwise(cutoff)
+        newest = max((ts for ts in (newest, newest_of_day) if ts is not None), default=None)
+    ts = F.col("ts")
+    route = F.when(ts.isNull(), "undated").when(ts < cutoff, "late").otherwise("on_time")
+    return events.withColumns({"cutoff_ts": cutoff, "route": route}), newest

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.events import is_play
 from playmart.functions.time import utc_date, whole_periods
-from playmart.operators.days import near_days_of
+from playmart.operators.days import TouchedDays
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
 from playmart.schemas import TableSpec
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import AppendSink, UpsertSink, for_each_batch
+from playmart.streaming.sinks import Batch, UpsertTable, dated_table, for_each_batch, with_day
 
 IDLE_MS = 30 * 60 * 1_000
 
@@ -26,36 +26,36 @@ VISITS = TableSpec(
         "plays": "bigint",
     },
 )
-VISIT_EVENTS = TableSpec(
-    "visit_events",
-    {"user_id": "bigint", "ts": "bigint", "play": "boolean", **FINGERPRINT_COLUMNS, "day": "date"},
-    partition_by=("day",),
+VISIT_EVENTS = dated_table(
+    "visit_events", {"user_id": "bigint", "ts": "bigint", "play": "boolean", **FINGERPRINT_COLUMNS}
 )
 
 
-def stored_visits(warehouse: Warehouse) -> UpsertSink:
+def stored_visits(warehouse: Warehouse) -> UpsertTable:
     """The table that `track_visits` keeps."""
-    return UpsertSink(warehouse, VISITS, ["user_id", "first_ts", "last_ts"])
+    return UpsertTable(warehouse, VISITS, ["user_id", "first_ts", "last_ts"])
 
 
-def track_visits(events: DataFrame, warehouse: Warehouse, idle_ms: int = IDLE_MS) -> DataStreamWriter:
+def track_visits(
+    events: DataFrame, warehouse: Warehouse, idle_ms: int = IDLE_MS
+) -> DataStreamWriter:
     """Keep one row per visit: a user's run of events that are at most `idle_ms` apart.
 
     A batch merges its new events with the stored visits close to them and replaces those.
     """
-    seen, visits = AppendSink(warehouse, VISIT_EVENTS), stored_visits(warehouse)
+    visits = stored_visits(warehouse)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = seen.append_unseen(batch, batch_id)
-        nearby = visits.read(near_days_of(new, "day", "first_ts", "last_ts", idle_ms))
+    def handle(batch: Batch) -> None:
+        new = batch.append_unseen(VISIT_EVENTS, batch.rows)
+        nearby = visits.read(TouchedDays(new, "day").come_near("first_ts", "last_ts", idle_ms))
         affected = nearby.join(new.select("user_id").distinct(), "user_id", "left_semi")
         merged = merge_spans(event_spans(new, idle_ms).unionByName(affected), idle_ms)
-        visits.upsert(merged, batch_id, deleted=affected)
+        visits.upsert(batch, merged, deleted=affected)
 
     activity = events.dropna(subset=["user_id", "ts"]).select(
-        "user_id", "ts", is_play().alias("play"), *fingerprint(events), utc_date("ts").alias("day")
+        "user_id", "ts", is_play().alias("play"), *fingerprint(events)
     )
-    return for_each_batch(activity, warehouse, "track_visits", handle)
+    return for_each_batch(with_day(activity, utc_date("ts")), warehouse, "track_visits", handle)
 
 
 def event_spans(activity: DataFrame, idle_ms: int) -> DataFrame:
