@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from playmart.plain_sql import with_shared_definitions
 
-SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,8 +32,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """Check that `result` has the column names, types and rows that `statement` gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        types = [str(sql_type).lower() for sql_type in expected.types]
-        assert result.dtypes == [(c, SPARK_TYPES.get(t, t)) for c, t in zip(expected.columns, types)]
+        types = [SPARK_TYPES.get(name, name.lower()) for name in map(str, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
 
 
