@@ -136,7 +136,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "salvage": (_salvage, "--target --log --paths --mode"),
     "append": (_append, "--target --log --paths"),
     "erase": (_erase, "--target --output"),
-    "compact": (_compact, "--target --buckets"),
+    "compact": (_compact, "--target"),
     "audit": (_audit, "--target"),
     "inventory": (_inventory, "--log --songs --output"),
     "publish": (_publish, "--target --database"),

@@ -1,7 +1,9 @@
 """Next week's plays per hour and tier.
 
 A single past hour is mostly noise. The model multiplies three steadier things instead: the tier's
-recent weekly volume, the weekday's share of a week, and the hour's share of a day.
+recent weekly volume, the weekday's share of a week, and the hour's share of a day. That gives
+the hour's mean. Plays come in sessions, so a quiet hour is usually below its mean and now and then
+far above it; the forecast is the median, which has the smallest absolute error.
 """
 
 from __future__ import annotations
@@ -31,7 +33,26 @@ def forecast_week(warehouse: Warehouse, events: DataFrame, first_day: date) -> D
     Also returns the actual plays and, as a baseline, those of a week before, and reports the total
     absolute error of forecast and baseline.
     """
-    start = epoch_ms(first_day)
+    start, hour = epoch_ms(first_day), F.col("hour")
+    forecast = materialize(
+        _hours_of_week(events, start).select(
+            "level",
+            hour_start(start + hour * HOUR_MS).alias("hour_start"),
+            "actual_plays",
+            "baseline_plays",
+            F.round(_median_plays(), 6).alias("forecast_plays"),
+        )
+    )
+    errors = forecast.selectExpr(
+        "sum(abs(forecast_plays - actual_plays)) AS error",
+        "sum(abs(baseline_plays - actual_plays)) AS baseline_error",
+    )
+    report(warehouse, "hourly_plays", **errors.first().asDict())
+    return forecast
+
+
+def _hours_of_week(events: DataFrame, start: int) -> DataFrame:
+    """A row for each tier and `hour` of the week from `start`, summing up that hour's history."""
     since_start = F.col("ts") - start
     counts = materialize(
         once_per_row(plays(events).where(F.col("level").isin(LEVELS)), "level", "ts")
@@ -51,32 +72,25 @@ def forecast_week(warehouse: Warehouse, events: DataFrame, first_day: date) -> D
         F.sum(F.when(week == 0, count)).alias("actual_plays"),
         F.sum(F.when(week == -1, count)).alias("baseline_plays"),
         F.sum(F.when(week < 0, count)).alias("past"),
-        F.sum(F.when(week < 0, count * weight)).alias("recent"),
+        F.sum(F.when(week < 0, weight * count)).alias("recent"),
+        F.sum(F.when(week < 0, weight * count * count)).alias("recent_square"),
     )
     hours = events.sparkSession.range(WEEK_HOURS, numPartitions=1).select(
         F.explode(F.lit(LEVELS)).alias("level"), F.col("id").alias("hour")
     )
+    return hours.join(observed, ["level", "hour"], "left").fillna(0)
 
-    hour, everything = F.col("hour"), F.sum("past").over(Window.partitionBy())
-    volume = F.sum("recent").over(Window.partitionBy("level"))
+
+def _median_plays() -> Column:
+    """The model, as windows over the 336 rows of `_hours_of_week`."""
+    hour, tier = F.col("hour"), Window.partitionBy("level")
+    everything = F.sum("past").over(Window.partitionBy())
     day_share, hour_share = (
-        F.zeroifnull(F.try_divide(F.sum("past").over(Window.partitionBy(part)), everything))
+        F.try_divide(F.sum("past").over(Window.partitionBy(part)), everything)
         for part in (F.floor(hour / 24), hour % 24)
     )
-    forecast = materialize(
-        hours.join(observed, ["level", "hour"], "left")
-        .fillna(0)
-        .select(
-            "level",
-            hour_start(start + hour * HOUR_MS).alias("hour_start"),
-            "actual_plays",
-            "baseline_plays",
-            F.round(volume * day_share * hour_share, 6).alias("forecast_plays"),
-        )
-    )
-    errors = forecast.selectExpr(
-        "sum(abs(forecast_plays - actual_plays)) AS error",
-        "sum(abs(baseline_plays - actual_plays)) AS baseline_error",
-    )
-    report(warehouse, "hourly_plays", **errors.first().asDict())
-    return forecast
+    volume = F.sum("recent").over(tier)
+    variance = F.sum(F.col("recent_square") - F.col("recent") ** 2).over(tier)
+    # As in a gamma distribution, the median lies a third of variance / mean below the mean.
+    median = volume * day_share * hour_share - F.try_divide(variance, volume) / 3
+    return F.greatest(median, F.lit(0.0))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast
+from playmart.storage.scratch import materialize
+
+# The share of rows in which `salted_join` looks for hot keys.
+HOT_KEY_SAMPLE = 0.001
 
 
 def lookup_join(
@@ -25,13 +28,28 @@ def lookup_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
-    """Mark `lookup` for broadcast if the scan it condenses, `source`, measures as small enough.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """A `lookup_join` that finds the hot keys up front and deals their rows out by `spread_by`.
 
-    That spares the other side its shuffle well beyond Spark's own limit. Otherwise `lookup_join`
-    shuffles both sides and splits hot keys.
+    A key gets as many salts as it would fill shuffle partitions, and only its own lookup rows are
+    copied that often. A sample decides which keys those are; it affects balance, never the result.
     """
-    return F.broadcast(lookup) if fits_broadcast(source) else lookup
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*on)
+    counts = materialize(rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key.alias("_key")).count())
+    salts = F.ceil(F.col("count") * partitions / counts.select(F.sum("count")).scalar())
+    # Fewer keys than there are partitions can each fill more than one, and a row is two numbers.
+    hot = F.broadcast(counts.select("_key", salts.alias("_salts")).where("_salts > 1"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
+        return known.select(*side.columns, salt.alias("_salt"))
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), "_salts"))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return lookup_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:

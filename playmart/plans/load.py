@@ -22,8 +22,8 @@ from playmart.schemas import (
     USERS,
     TableSpec,
 )
-from playmart.sources.feeds import LOG_MAPPING, parse_events, parse_songs
-from playmart.sources.folders import read_documents, read_lines
+from playmart.sources.feeds import LOG_MAPPING
+from playmart.sources.folders import read_json_auto, read_json_paths
 from playmart.sources.json_records import JsonMapping
 from playmart.storage import files
 from playmart.storage.warehouse import Warehouse, WriteMode
@@ -58,14 +58,13 @@ def stage_events(
     mode: WriteMode = "overwrite",
 ) -> None:
     """Load every log file below `log_folder`; one invalid record stores nothing."""
-    lines = read_lines(warehouse.spark, log_folder)
-    warehouse.write(STAGING_EVENTS, parse_events(lines, mapping), mode)
+    warehouse.write(STAGING_EVENTS, read_json_paths(warehouse.spark, log_folder, mapping), mode)
 
 
 def stage_songs(warehouse: Warehouse, song_folder: str, mode: WriteMode = "overwrite") -> None:
     """Load every song file below `song_folder`; one invalid record stores nothing."""
-    documents = read_documents(warehouse.spark, song_folder)
-    warehouse.write(STAGING_SONGS, parse_songs(documents), mode)
+    songs = read_json_auto(warehouse.spark, song_folder, STAGING_SONGS)
+    warehouse.write(STAGING_SONGS, songs, mode)
 
 
 def stage(
@@ -169,8 +168,8 @@ def _staging_builders(
     warehouse: Warehouse, log_folder: str, song_folder: str, mapping: JsonMapping
 ) -> Builders:
     return {
-        STAGING_EVENTS: lambda: parse_events(read_lines(warehouse.spark, log_folder), mapping),
-        STAGING_SONGS: lambda: parse_songs(read_documents(warehouse.spark, song_folder)),
+        STAGING_EVENTS: lambda: read_json_paths(warehouse.spark, log_folder, mapping),
+        STAGING_SONGS: lambda: read_json_auto(warehouse.spark, song_folder, STAGING_SONGS),
     }
 
 

@@ -7,7 +7,7 @@ before joining it (see `playmart.plans.lookups`).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.numbers import required_number
 from playmart.functions.time import calendar_fields, epoch_ms_to_timestamp
-from playmart.operators.joins import broadcast_if_small, lookup_join
+from playmart.operators.joins import salted_join
 from playmart.operators.numbering import with_surrogate_key
+from playmart.operators.sizing import fits_broadcast
 from playmart.schemas import FACT_COLUMNS, SONGS, USERS
 
 # The log knows a song only by these two texts.
 MATCH_KEY = ("artist", "song")
+# All that the fact needs to know of a play.
+FACT_INPUTS = (*MATCH_KEY, "ts", "user_id", "level", "session_id", "location", "user_agent")
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -33,6 +36,20 @@ def by_match_key(catalog: DataFrame, *columns: str) -> DataFrame:
     return catalog.selectExpr("artist_name AS artist", "title AS song", *columns)
 
 
+def join_catalog(
+    events: DataFrame, songs: DataFrame, how: str = "inner", on: Sequence[str] = MATCH_KEY
+) -> DataFrame:
+    """Join events to the different rows of `songs`, a catalog scan, counted in `catalog_rows`.
+
+    A catalog that measures as small is broadcast, which spares the log its shuffle. A larger one
+    is joined with the hit songs salted.
+    """
+    lookup = songs.groupBy(*songs.columns).agg(F.count("*").alias("catalog_rows"))
+    if fits_broadcast(songs):
+        return events.join(F.broadcast(lookup), list(on), how)
+    return salted_join(events, lookup, on, how, spread_by="ts")
+
+
 def match_catalog(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give plays the `song_id` and `artist_id` of each song with exactly their artist and title.
 
@@ -40,14 +57,12 @@ def match_catalog(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     row are merged first, so they never multiply plays.
     """
     songs = by_match_key(catalog, "song_id", "artist_id")
-    return lookup_join(play_events, broadcast_if_small(songs.distinct(), songs), MATCH_KEY)
+    return join_catalog(play_events, songs).drop("catalog_rows")
 
 
 def unmatched(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that `match_catalog` drops."""
-    songs = by_match_key(catalog)
-    known = broadcast_if_small(songs.distinct(), songs)
-    return lookup_join(play_events, known, MATCH_KEY, "left_anti")
+    return join_catalog(play_events, by_match_key(catalog), "left_anti")
 
 
 def with_start_time(events: DataFrame) -> DataFrame:

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import SESSION_KEY, is_play
 from playmart.operators.dedup import once_per_row
-from playmart.operators.joins import broadcast_if_small, lookup_join
 from playmart.operators.scans import with_preceding
-from playmart.plans.star import MATCH_KEY, by_match_key, with_start_time
+from playmart.plans.star import by_match_key, join_catalog, with_start_time
 
 
 def reconcile_by_day(events: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, the rows at each step from staging to the fact: staged, played, joined, distinct."""
     event_date = F.to_date("start_time").alias("event_date")
-    songs = by_match_key(catalog)
-    copies = songs.groupBy(*MATCH_KEY).agg(F.count("*").alias("catalog_rows"))
     staged = (
-        lookup_join(with_start_time(events), broadcast_if_small(copies, songs), MATCH_KEY, "left")
+        join_catalog(with_start_time(events), by_match_key(catalog), "left")
         .groupBy(event_date)
         .agg(
             F.count("*").alias("staged_rows"),

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Adaptive execution sizes shuffles and splits the join partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import task_count
 from playmart.sources.folders import DOCUMENT_SEPARATOR, LINE_SEPARATOR
 
 
@@ -34,7 +35,8 @@ def restore_song_files(documents: DataFrame, folder: str) -> str:
     # A stray separator makes a body invalid; another control character keeps it so, in one piece.
     body = F.replace("body", F.lit(DOCUMENT_SEPARATOR), F.lit("\x1f"))
     levels = _folder_levels(3)
-    placed = documents.withColumns(levels).select(*levels, body).hint("rebalance", *levels)
+    by_path = documents.repartitionByRange(task_count(documents), "file_path")
+    placed = by_path.withColumns(levels).select(*levels, body)
     placed.write.partitionBy(*levels).text(folder, lineSep=DOCUMENT_SEPARATOR)
     return folder
 

@@ -1,4 +1,4 @@
-"""Reading folder trees of raw files as rows of text."""
+"""Reading folder trees of raw files, as typed rows or as text."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.schemas import TableSpec
+from playmart.sources.json_records import JsonMapping, parse_records, require_valid
 from playmart.storage import files
 from playmart.storage.scratch import materialize
 
@@ -33,6 +35,24 @@ def scan_text(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     return spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
 
 
+def read_json_paths(spark: SparkSession, folder: str, mapping: JsonMapping) -> DataFrame:
+    """The JSON lines below `folder` as typed rows, each column filled from its path.
+
+    An invalid record fails the job that reads them.
+    """
+    parsed = parse_records(read_lines(spark, folder), "line_text", mapping)
+    return require_valid(parsed, list(mapping.table.columns))
+
+
+def read_json_auto(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    """The JSON documents below `folder` as typed rows, each column filled from its own name.
+
+    An invalid document fails the job that reads them.
+    """
+    parsed = parse_records(read_documents(spark, folder), "body", JsonMapping.by_name(table))
+    return require_valid(parsed, list(table.columns))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` and `line_text` for each line of the files below `folder`."""
     return scan_text(spark, folder, LINE_SEPARATOR).selectExpr(*_LINES)

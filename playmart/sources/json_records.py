@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -67,17 +67,6 @@ class JsonMapping:
         """Fill each column from the top-level key of exactly its name."""
         return cls(table, [f"$['{name}']" for name in table.columns])
 
-    @cached_property
-    def record(self) -> Column:
-        """Column `_text` as a struct of the typed `values`, `malformed` and `bad_column`."""
-        text = F.col("_text")
-        found = _exact_values(text, self.paths)
-        keys = [_TOP_LEVEL_PATH.fullmatch(path) for path in self.paths]
-        if all(keys):
-            names = [key[1] or key[2] for key in keys]
-            found = F.coalesce(_plain_values(text, names, self.table), found)
-        return _let(found, lambda bound: _typed_record(bound, self.table))
-
 
 def parse_records(raw: DataFrame, text: str, mapping: JsonMapping) -> DataFrame:
     """Check every non-blank value of column `text`, keeping the columns of `raw`.
@@ -97,9 +86,9 @@ def parse_records(raw: DataFrame, text: str, mapping: JsonMapping) -> DataFrame:
         .otherwise(LOADED)
     )
     return (
-        _records(raw, text)
+        _non_blank(raw, text)
         .withColumn("_text", F.col(text))
-        .select("*", _computed_once(mapping.record).alias("_record"))
+        .select("*", _computed_once(_record(mapping.table, *mapping.paths)).alias("_record"))
         .select(*raw.columns, "_record.values.*", "_record.bad_column", outcome.alias("outcome"))
     )
 
@@ -128,7 +117,7 @@ def with_members(raw: DataFrame, text: str) -> DataFrame:
     one strict JSON object.
     """
     members = _single_object(F.col(text)).cast("map<string,variant>")
-    return _records(raw, text).select("*", _computed_once(members).alias("members"))
+    return _non_blank(raw, text).select("*", _computed_once(members).alias("members"))
 
 
 def _computed_once(value: Column) -> Column:
@@ -136,13 +125,24 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _records(raw: DataFrame, text: str) -> DataFrame:
+def _non_blank(raw: DataFrame, text: str) -> DataFrame:
     """The rows that hold something to parse."""
     # Has the variant parser keep the last value of a repeated key, as `from_json` does.
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return raw.where(~is_blank(text))
 
 
+@cache
+def _record(table: TableSpec, *paths: str) -> Column:
+    """Column `_text` as a struct of the typed `values`, `malformed` and `bad_column`."""
+    text = F.col("_text")
+    found = _exact_values(text, paths)
+    keys = [_TOP_LEVEL_PATH.fullmatch(path) for path in paths]
+    if all(keys):
+        found = F.coalesce(_plain_values(text, [key[1] or key[2] for key in keys], table), found)
+    return _let(found, lambda bound: _typed_record(bound, table))
+
+
 def _typed_record(found: Column, table: TableSpec) -> Column:
     """Type the `texts` that were `found`; `first_nested` is the place of the first non-scalar."""
     texts = {name: found["texts"][place] for place, name in enumerate(table.columns)}

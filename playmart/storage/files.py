@@ -27,7 +27,8 @@ def discard(spark: SparkSession, path: str) -> None:
     if path in _made_by_this_run:
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
-        _made_by_this_run.discard(path)
+        gone = [made for made in _made_by_this_run.copy() if made.startswith(path)]
+        _made_by_this_run.difference_update(gone)
 
 
 def fresh_folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -9,6 +9,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from playmart.storage import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,12 +32,16 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new shared folder that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = files.fresh_folder_until_exit(spark, shared, "playmart-")
-    return files.fresh_folder(_application_folders[shared], f"{purpose}-")
+    return _application_folders[shared]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new shared folder that lasts until the application, or a `scratch_scope`, ends."""
+    return files.fresh_folder(_scope.get() or _application_folder(spark), f"{purpose}-")
 
 
 @contextmanager
@@ -48,10 +54,24 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.discard(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever this thread puts into scratch space during the block, at the block's end.
+
+    A long-lived application wraps each unit of work in one, so that its scratch does not pile up.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give MLlib's iterative learners a shared folder in which to cut their lineage."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

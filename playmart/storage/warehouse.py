@@ -16,6 +16,7 @@ import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, get_args
 
@@ -52,6 +53,7 @@ class PreparedWrite:
     segment: str
     mode: WriteMode
     buckets: int
+    base_version: int
 
 
 class Warehouse:
@@ -147,11 +149,9 @@ class Warehouse:
         def prepare(table: TableSpec) -> PreparedWrite:
             return self.prepare(table, builders[table](), mode)
 
+        in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(prepare), table)
-                for table in builders
-            ]
+            writes = [pool.submit(copy_context().run, in_this_job(prepare), t) for t in builders]
         try:
             prepared = [write.result() for write in writes]
         except Exception:
@@ -161,10 +161,12 @@ class Warehouse:
         for write in prepared:
             self.commit(write, note)
 
-    def compact(self, table: TableSpec) -> None:
-        """Rewrite a table that many appends have fragmented as one segment in its layout."""
+    def compact(self, table: TableSpec, keep: int = 0, note: Note | None = None) -> None:
+        """Rewrite all but the `keep` oldest folders of a table as one segment in its layout."""
         stored = self.as_stored(table)
-        self.write(stored, self.read(stored))
+        write = self.prepare(stored, self._scan(stored, self.paths(table)[keep:]), "append")
+        before = self.last_commit(table)
+        self._commit_after(before, before.folders[:keep], write, note)
 
     def prepare(self, table: TableSpec, rows: DataFrame, mode: WriteMode) -> PreparedWrite:
         """Write `rows` into a new segment that stays invisible until it is committed."""
@@ -172,12 +174,13 @@ class Warehouse:
             raise ValueError(f"mode must be one of {get_args(WriteMode)}, not {mode!r}")
         if mode == "replace_partitions" and not table.partition_by:
             raise ValueError(f"{table.name} has no partitions to replace")
-        stored = self.last_commit(table).buckets
-        choices = (self.buckets, stored) if mode == "overwrite" else (stored, self.buckets)
-        buckets = next(filter(None, choices), self.spark.sparkContext.defaultParallelism)
+        base = self.last_commit(table)
+        buckets = self.buckets or base.buckets or self.spark.sparkContext.defaultParallelism
+        if base.folders and mode != "overwrite":
+            buckets = base.buckets
         folder = files.fresh_folder(self.folder(table), f"{SEGMENT}=s")
         write_parquet(rows, table, folder, buckets)
-        return PreparedWrite(table, folder.rpartition("/")[2], mode, buckets)
+        return PreparedWrite(table, folder.rpartition("/")[2], mode, buckets, base.version)
 
     def commit(self, write: PreparedWrite, note: Note | None = None) -> None:
         """Make a prepared segment part of its table and add `note` to the table's notes."""
@@ -190,14 +193,7 @@ class Warehouse:
             replaced = {_partition(leaf) for leaf in self.leaf_folders(table, [write.segment])}
             leaves = self.leaf_folders(table, before.folders)
             kept = [leaf for leaf in leaves if _partition(leaf) not in replaced]
-        after = Commit(
-            version=before.version + 1,
-            folders=[*kept, write.segment],
-            columns={**(before.columns if kept else {}), **table.columns},
-            buckets=write.buckets,
-            note={**before.note, **(note or {})},
-        )
-        self._record(table, before, after)
+        self._commit_after(before, kept, write, note)
 
     def leaf_folders(self, table: TableSpec, folders: list[str]) -> list[str]:
         """Expand folders of a commit into the innermost partition folders below them."""
@@ -232,6 +228,20 @@ class Warehouse:
         # Two records take turns, so a torn write always leaves the previous one intact.
         return f"{self.folder(table)}/_commit-{version % 2}.json"
 
+    def _commit_after(
+        self, before: Commit, kept: list[str], write: PreparedWrite, note: Note | None
+    ) -> None:
+        if before.version != write.base_version and kept != before.folders:
+            raise RuntimeError(f"another writer changed {write.table.name} during its rewrite")
+        after = Commit(
+            version=before.version + 1,
+            folders=[*kept, write.segment],
+            columns={**(before.columns if kept else {}), **write.table.columns},
+            buckets=write.buckets,
+            note={**before.note, **(note or {})},
+        )
+        self._record(write.table, before, after)
+
     def _record(self, table: TableSpec, before: Commit, after: Commit) -> None:
         path = self._commit_path(table, after.version)
         files.write_note(self.spark, path, json.dumps(asdict(after)))

@@ -128,7 +128,7 @@ def count_hours(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         "day",
         "week",
     )
-    return for_each_batch(contributions, warehouse, "count_hours", handle)
+    return for_each_batch(contributions, warehouse, "count_hours", handle, [COUNTED_EVENTS])
 
 
 def trending_songs(warehouse: Warehouse) -> UpsertTable:
@@ -165,5 +165,5 @@ def chart_trends(
         chart.upsert(batch, leaders.withColumn("window_start", start))
 
     slotted = plays(events).withColumn("slot", whole_periods("ts", slot_ms))
-    listens = slotted.select(slot, *MATCH_KEY, "user_id").dropna()
-    return for_each_batch(with_day(listens, slot_day), warehouse, "chart_trends", handle)
+    listens = with_day(slotted.select(slot, *MATCH_KEY, "user_id").dropna(), slot_day)
+    return for_each_batch(listens, warehouse, "chart_trends", handle, [SLOT_LISTENERS])

@@ -22,8 +22,12 @@ from playmart.functions.time import week_start
 from playmart.operators.days import TouchedDays
 from playmart.operators.joins import missing_from
 from playmart.schemas import TableSpec
+from playmart.storage.scratch import scratch_scope
 from playmart.storage.warehouse import Warehouse, WriteMode
 
+# The small segments of this many batches are merged into one, so each row is rewritten once.
+MERGE_EVERY = 64
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -51,9 +55,7 @@ class Batch:
 
     def append_unseen(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         """Add those `rows` that a `dated_table` lacks, once each, and return them as stored."""
-        if not self.warehouse.exists(table):
-            self.commit({table: rows.distinct()})
-        elif not self.is_committed(table):
+        if not self.is_committed(table):
             with cached(rows):
                 stored = read_days(self.warehouse, table, TouchedDays(rows, "day"))
                 self.commit({table: missing_from(rows, stored)})
@@ -61,14 +63,29 @@ class Batch:
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[Batch], None],
+    appends_to: Sequence[TableSpec] = (),
 ) -> DataStreamWriter:
-    """A writer that passes each batch to `handle` and saves its progress in the warehouse."""
+    """A writer that passes each batch to `handle` and saves its progress in the warehouse.
+
+    The tables it `appends_to` are created if absent, and kept from fragmenting.
+    """
+    warehouse.create(*appends_to)
 
     def run(rows: DataFrame, number: int) -> None:
         # The id survives restarts but not a new checkpoint, whose batches count from 0 again.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(warehouse, query_id or name, number, rows))
+        batch = Batch(warehouse, query_id or name, number, rows)
+        for table in appends_to:
+            last = warehouse.last_commit(table)
+            merged = last.note.get("merged_segments", 0)
+            if len(last.folders) - merged >= MERGE_EVERY and not batch.is_committed(table):
+                warehouse.compact(table, merged, {"merged_segments": merged + 1})
+        with scratch_scope(warehouse.spark):
+            handle(batch)
 
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -30,13 +30,13 @@ def append_songplays(
     events: DataFrame, warehouse: Warehouse, catalog: DataFrame
 ) -> DataStreamWriter:
     """Match a stream of events to a fixed catalog, adding new fact rows to `live_songplays`."""
-    warehouse.create(LIVE_SONGPLAYS)
 
     def handle(batch: Batch) -> None:
-        facts = star.match_catalog(batch.rows, catalog).select(*LIVE_SONGPLAYS.columns)
+        facts = _dated(star.match_catalog(batch.rows, catalog)).select(*LIVE_SONGPLAYS.columns)
         batch.append_unseen(LIVE_SONGPLAYS, facts)
 
-    return for_each_batch(_dated_plays(events), warehouse, "append_songplays", handle)
+    plays = star.plays(events).select(*star.FACT_INPUTS)
+    return for_each_batch(plays, warehouse, "append_songplays", handle, [LIVE_SONGPLAYS])
 
 
 def match_feeds(
@@ -49,7 +49,6 @@ def match_feeds(
     be still waiting. Unlike a stream-stream join, these are batch joins, so a hit song is split
     over tasks, and a late play is never dropped.
     """
-    warehouse.create(ARRIVED_SONGS, ARRIVED_PLAYS, FEED_MATCHES)
 
     def pair(some_plays: DataFrame, some_songs: DataFrame) -> DataFrame:
         first_arrivals = some_songs.groupBy(*_TEXTS, *_SONG_IDS).agg(
@@ -74,10 +73,12 @@ def match_feeds(
             found = new_matches(new_plays, new_songs)
             batch.commit({FEED_MATCHES: found, ARRIVED_SONGS: new_songs, ARRIVED_PLAYS: new_plays})
 
-    plays = _dated_plays(valid_records(check_log_lines(log_lines)))
+    events = valid_records(check_log_lines(log_lines))
+    plays = _dated(star.plays(events)).select(*ARRIVED_PLAYS.columns)
     songs = valid_records(check_song_files(song_files))
     both_feeds = union_all([plays, star.by_match_key(songs, *_SONG_IDS, "modified_at")])
-    return for_each_batch(both_feeds, warehouse, "match_feeds", handle)
+    tables = [FEED_MATCHES, ARRIVED_SONGS, ARRIVED_PLAYS]
+    return for_each_batch(both_feeds, warehouse, "match_feeds", handle, tables)
 
 
 def matched_feeds(warehouse: Warehouse) -> DataFrame:
@@ -86,6 +87,5 @@ def matched_feeds(warehouse: Warehouse) -> DataFrame:
     return matches.groupBy(*FACT_COLUMNS).agg(F.min("modified_at").alias("song_arrived_at"))
 
 
-def _dated_plays(events: DataFrame) -> DataFrame:
-    plays = star.with_start_time(star.plays(events))
-    return with_day(plays, F.to_date("start_time")).select(*ARRIVED_PLAYS.columns)
+def _dated(plays: DataFrame) -> DataFrame:
+    return with_day(star.with_start_time(plays), F.to_date("start_time"))

@@ -29,7 +29,6 @@ def stage_lines(
     lines: DataFrame, warehouse: Warehouse, mapping: JsonMapping = LOG_MAPPING
 ) -> DataStreamWriter:
     """Append each valid line to `staging_events` with its file, and quarantine the others."""
-    warehouse.create(TRACED_EVENTS, QUARANTINE)
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
 
@@ -37,7 +36,8 @@ def stage_lines(
         with cached(batch.rows) as rows:
             batch.commit({QUARANTINE: invalid_records(rows), TRACED_EVENTS: valid_records(rows)})
 
-    return for_each_batch(check_log_lines(lines, mapping), warehouse, "stage_lines", handle)
+    checked = check_log_lines(lines, mapping)
+    return for_each_batch(checked, warehouse, "stage_lines", handle, [TRACED_EVENTS, QUARANTINE])
 
 
 def route_late_events(
@@ -53,7 +53,6 @@ def route_late_events(
     arrive whole and in order, but a batch may hold several, as it does after an outage. Invalid
     lines and files without a date in their name are skipped.
     """
-    warehouse.create(ON_TIME_EVENTS, DIVERTED_EVENTS)
 
     def handle(batch: Batch) -> None:
         newest_before = warehouse.last_commit(ON_TIME_EVENTS).note.get("newest_ts")
@@ -68,7 +67,8 @@ def route_late_events(
 
     dated = lines.withColumn("delivery_date", delivery_date()).dropna(subset="delivery_date")
     events = valid_records(check_log_lines(dated, mapping)).drop("line_text")
-    return for_each_batch(events, warehouse, "route_late_events", handle)
+    tables = [ON_TIME_EVENTS, DIVERTED_EVENTS]
+    return for_each_batch(events, warehouse, "route_late_events", handle, tables)
 
 
 def _route(
@@ -76,9 +76,10 @@ def _route(
 ) -> tuple[DataFrame, int | None]:
     """Add `cutoff_ts` and `route`, given the `newest` time so far; also return the newest after."""
     cutoff = F.lit(None).cast("bigint")
-    for day, newest_of_day in sorted(events.groupBy("delivery_date").max("ts").collect()):
+    delivery_day = F.unix_date("delivery_date")
+    for day, newest_of_day in sorted(events.groupBy(delivery_day).max("ts").collect()):
         if newest is not None:
-            cutoff = F.when(F.col("delivery_date") == day, newest - allowance_ms).otherwise(cutoff)
+            cutoff = F.when(delivery_day == day, newest - allowance_ms).otherwise(cutoff)
         newest = max((ts for ts in (newest, newest_of_day) if ts is not None), default=None)
     ts = F.col("ts")
     route = F.when(ts.isNull(), "undated").when(ts < cutoff, "late").otherwise("on_time")

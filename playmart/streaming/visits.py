@@ -55,7 +55,8 @@ def track_visits(
     activity = events.dropna(subset=["user_id", "ts"]).select(
         "user_id", "ts", is_play().alias("play"), *fingerprint(events)
     )
-    return for_each_batch(with_day(activity, utc_date("ts")), warehouse, "track_visits", handle)
+    dated = with_day(activity, utc_date("ts"))
+    return for_each_batch(dated, warehouse, "track_visits", handle, [VISIT_EVENTS])
 
 
 def event_spans(activity: DataFrame, idle_ms: int) -> DataFrame:

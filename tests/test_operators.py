@@ -10,12 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
-from playmart.operators import days, sizing
+from playmart.operators import days, joins, sizing
 from playmart.operators.dedup import once_per_row
 from playmart.operators.diff import diff_tables
 from playmart.operators.edit_join import join_within_edits
 from playmart.operators.heavy_hitters import heavy_hitters
-from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_surrogate_key
 from playmart.operators.profile import profile_columns
 from playmart.operators.ranking import top_k
@@ -70,11 +69,24 @@ def test_lookup_join_splits_a_hot_key_even_between_groupings_on_it(spark, how):
     rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, 0, id) key", "md5(string(id)) text")
     lookup = spark.range(3_000).groupBy((F.col("id") % 1_000).alias("key")).count()
     with session_settings(spark, EAGER_SKEW_HANDLING):
-        joined = lookup_join(rows, lookup, "key", how)
+        joined = joins.lookup_join(rows, lookup, "key", how)
         summed = joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)).alias("sum"))
         assert "skew=true" in executed_plan(summed.agg(F.max("sum")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_equals_a_plain_join_and_evens_out_hot_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.1)
+    rows = spark.range(30_000).selectExpr("get(array(0, NULL, id % 999), int(id % 3)) key", "id")
+    lookup = spark.range(1_000).selectExpr("id div 2 AS key", "id AS value")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    with session_settings(spark, NO_BROADCASTS | fixed):
+        salted = joins.salted_join(rows, lookup, ["key"], how, spread_by="id")
+        found = salted.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in found], rows.join(lookup, "key", how).collect())
+    assert max(Counter(row.task for row in found).values()) < 0.15 * len(found)
+
+
 def test_broadcasts_are_decided_on_the_measured_size(spark, tmp_path, monkeypatch):
     spark.range(1_000).select(F.lit("x" * 1_000)).write.parquet(str(tmp_path / "t"))
     stored = spark.read.parquet(str(tmp_path / "t")).toDF("text")

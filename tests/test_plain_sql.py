@@ -5,6 +5,7 @@ import pytest
 from playmart.plain_sql import plain_sql
 from playmart.queries import all_queries
 from tests.compare import assert_matches_sql
+from tests.settings import NO_BROADCASTS, session_settings
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -12,3 +13,12 @@ STATED = {name: query for name, query in all_queries().items() if plain_sql(quer
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 def test_query_matches_its_statement(spark, snapshot_dir, query):
     assert_matches_sql(query(spark, snapshot_dir), snapshot_dir, plain_sql(query))
+
+
+@pytest.mark.parametrize(
+    "name", ["stable_songplay_ids", "daily_fact_reconciliation", "songplays_loose_match"]
+)
+def test_results_are_the_same_when_the_catalog_cannot_be_broadcast(spark, snapshot_dir, name):
+    with session_settings(spark, NO_BROADCASTS):
+        query = STATED[name]
+        assert_matches_sql(query(spark, snapshot_dir), snapshot_dir, plain_sql(query))

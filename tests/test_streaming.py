@@ -14,7 +14,7 @@ from playmart.ingest.admission import QUARANTINE
 from playmart.operators.frames import stack
 from playmart.schemas import TRACED_EVENTS, TableSpec
 from playmart.sources.folders import stream_documents, stream_lines
-from playmart.streaming import activity, songplays, staging, visits
+from playmart.streaming import activity, sinks, songplays, staging, visits
 from playmart.streaming.replay import Replay
 from playmart.streaming.sinks import Batch, UpsertTable
 from tests.compare import assert_rows
@@ -23,6 +23,11 @@ from tests.rows import events, frame, play, track, write_file, write_json_lines
 IDLE = visits.IDLE_MS
 
 
+@pytest.fixture(autouse=True)
+def merge_segments_often(monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+
+
 def drain(job):
     job.trigger(availableNow=True).start().awaitTermination()
 

@@ -9,7 +9,7 @@ from playmart.schemas import TableSpec
 from playmart.storage import files
 from playmart.storage.catalog import publish
 from playmart.storage.layout import unsorted_files
-from playmart.storage.scratch import scratch_folder
+from playmart.storage.scratch import materialize, scratch_folder, scratch_scope
 from playmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.rows import frame, write_file
@@ -66,6 +66,26 @@ def test_a_torn_commit_record_leaves_the_earlier_table(spark, warehouse):
     assert ids(warehouse) == [0, 0]
 
 
+def test_a_rewrite_refuses_to_lose_rows_appended_meanwhile(spark, warehouse):
+    warehouse.write(PLAIN, spark.range(1))
+    rewrite = warehouse.prepare(PLAIN, warehouse.read(PLAIN), "overwrite")
+    warehouse.write(PLAIN, spark.range(1, 2), "append")
+    with pytest.raises(RuntimeError, match="another writer"):
+        warehouse.commit(rewrite)
+    assert ids(warehouse) == [0, 1]
+
+
+def test_compaction_keeps_the_columns_of_every_writer(spark, warehouse):
+    wider = TableSpec(PLAIN.name, {"id": "bigint", "source": "string"})
+    warehouse.write(PLAIN, spark.range(1))
+    warehouse.write(wider, frame(spark, [(1, "a.json")], **wider.columns), "append")
+    warehouse.write(PLAIN, spark.range(2, 3), "append")
+    oldest = warehouse.paths(PLAIN)[0]
+    warehouse.compact(PLAIN, keep=1)
+    assert warehouse.paths(PLAIN)[:-1] == [oldest]
+    assert_rows(warehouse.read(wider), [(0, None), (1, "a.json"), (2, None)])
+
+
 def test_one_failing_table_commits_none(spark, warehouse):
     failing = spark.range(1).select(F.raise_error(F.lit("broken")).alias("id"))
     with pytest.raises(Exception, match="broken"):
@@ -134,6 +154,16 @@ def test_publishing_replaces_only_its_own_catalog_entry(spark, warehouse):
         publish(warehouse, SORTED, "published_plain")
 
 
+def test_scratch_lies_in_the_configured_folder_and_is_freed_with_its_scope(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with scratch_scope(session):
+        assert materialize(session.range(3)).count() == 3
+        assert list(tmp_path.rglob("*.parquet"))
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
