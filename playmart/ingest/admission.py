@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_or_salt
 from playmart.schemas import TRACED_EVENTS, TableSpec
 from playmart.sources.feeds import LOG_MAPPING, check_log_lines
 from playmart.sources.json_records import LOADED, JsonMapping, invalid_records, valid_records
@@ -71,7 +71,8 @@ def stage_flawless_files(
         .withColumn("accepted", F.col("invalid_records") == 0)
     )
     refused = verdicts.where("NOT accepted").select("file_path")
-    warehouse.write(TRACED_EVENTS, lookup_join(checked, refused, "file_path", "left_anti"), mode)
+    admitted = broadcast_or_salt(checked, refused, ["file_path"], "left_anti")
+    warehouse.write(TRACED_EVENTS, admitted, mode)
     return verdicts
 
 

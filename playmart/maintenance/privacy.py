@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE
 from playmart.operators.frames import stack
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_or_salt, lookup_join
 from playmart.plans.star import plays
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.storage.scratch import materialize
@@ -36,22 +36,20 @@ def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("ts").alias("closed_ts"))
         .transform(materialize)
     )
-    erased = closed.select("user_id")
 
-    def personal_rows() -> DataFrame:
+    def rows_per_user(*counts: Column) -> DataFrame:
         ids = {name: warehouse.read(t).select("user_id") for name, t in _PERSONAL_TABLES.items()}
-        return lookup_join(stack("counter", ids), erased, "user_id", "left_semi")
+        return stack("counter", ids).groupBy("user_id").agg(*counts)
+
+    def remaining(table: TableSpec) -> DataFrame:
+        return broadcast_or_salt(warehouse.read(table), closed, ["user_id"], "left_anti")
 
     counters = (F.count_if(F.col("counter") == n).alias(n) for n in sorted(_PERSONAL_TABLES))
-    deleted = materialize(personal_rows().groupBy("user_id").agg(*counters))
-    warehouse.write_all(
-        {
-            table: partial(lookup_join, warehouse.read(table), erased, "user_id", "left_anti")
-            for table in map(warehouse.as_stored, _PERSONAL_TABLES.values())
-        }
-    )
-    left = personal_rows().groupBy("user_id").agg(F.count("*").alias("rows_left"))
-    return closed.join(deleted, "user_id").join(left, "user_id", "left").fillna({"rows_left": 0})
+    receipt = materialize(closed.join(rows_per_user(*counters), "user_id"))
+    tables = map(warehouse.as_stored, _PERSONAL_TABLES.values())
+    warehouse.write_all({table: partial(remaining, table) for table in tables})
+    left = rows_per_user(F.count("*").alias("rows_left"))
+    return receipt.join(left, "user_id", "left").fillna({"rows_left": 0})
 
 
 def copy_sample(

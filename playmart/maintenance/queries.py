@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.maintenance import dimensions, facts, privacy
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
 from playmart.plans import load, star
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.snapshot import Snapshot
@@ -86,12 +85,12 @@ def sample_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a tenth of the listeners; return their events and matched plays as the copy has them."""
     data, copy = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     privacy.copy_sample(copy, data.events, data.catalog)
-    songs = star.by_match_key(copy.read(STAGING_SONGS), "true AS known").distinct()
+    songs = star.by_match_key(copy.read(STAGING_SONGS))
     return (
-        lookup_join(copy.read(STAGING_EVENTS), songs, star.MATCH_KEY, "left")
+        star.join_catalog(copy.read(STAGING_EVENTS), songs, "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(is_play() & F.col("known")).alias("matched_plays"),
+            F.count_if(is_play() & F.isnotnull("catalog_rows")).alias("matched_plays"),
         )
     )

@@ -10,7 +10,8 @@ from playmart.functions.text import null_if_empty
 from playmart.matching.rules import NORMAL_KEY, with_normal_key
 from playmart.operators.dedup import once_per_row
 from playmart.operators.joins import lookup_join
-from playmart.plans.star import MATCH_KEY, by_match_key, unmatched
+from playmart.plans.star import MATCH_KEY, by_match_key, join_catalog, unmatched
+from playmart.storage.scratch import materialize
 
 
 def unmatched_spellings(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,8 +54,9 @@ def ambiguous_pairs(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
             (F.max("duration") - F.min("duration")).cast("decimal(18,5)").alias("duration_spread"),
         )
         .where("candidates > 1")
+        .transform(materialize)
     )
-    affected = lookup_join(play_events, pairs.select(*MATCH_KEY), MATCH_KEY, "left_semi")
+    affected = join_catalog(play_events, pairs.select(*MATCH_KEY), "left_semi")
     played = once_per_row(affected, *MATCH_KEY).groupBy(*MATCH_KEY).count()
     return pairs.join(played, list(MATCH_KEY), "left").selectExpr(
         "artist AS artist_name",

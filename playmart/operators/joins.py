@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import fits_broadcast
 from playmart.storage.scratch import materialize
 
 # The share of rows in which `salted_join` looks for hot keys.
@@ -28,13 +29,29 @@ def lookup_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+def broadcast_or_salt(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
-    """A `lookup_join` that finds the hot keys up front and deals their rows out by `spread_by`.
+    """Join raw `rows` to `lookup`: by broadcast if it measures as small, else with hot keys salted.
+
+    If `lookup` is costly to compute, pass the scan that it condenses as `size_bound`.
+    """
+    if fits_broadcast(lookup if size_bound is None else size_bound):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `lookup_join` that finds the hot keys up front and deals their rows out over many tasks.
 
     A key gets as many salts as it would fill shuffle partitions, and only its own lookup rows are
     copied that often. A sample decides which keys those are; it affects balance, never the result.
+    A row's salt follows from the partition it is read in, which spreads even identical rows and,
+    unlike a random number, is the same when a task is retried.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*on)
@@ -47,7 +64,7 @@ def salted_join(
         known = side.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
         return known.select(*side.columns, salt.alias("_salt"))
 
-    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), "_salts"))
+    dealt = with_salt(rows, F.pmod(F.spark_partition_id(), "_salts"))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return lookup_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 

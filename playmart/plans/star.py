@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.numbers import required_number
 from playmart.functions.time import calendar_fields, epoch_ms_to_timestamp
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import broadcast_or_salt
 from playmart.operators.numbering import with_surrogate_key
-from playmart.operators.sizing import fits_broadcast
 from playmart.schemas import FACT_COLUMNS, SONGS, USERS
 
 # The log knows a song only by these two texts.
@@ -45,9 +44,7 @@ def join_catalog(
     is joined with the hit songs salted.
     """
     lookup = songs.groupBy(*songs.columns).agg(F.count("*").alias("catalog_rows"))
-    if fits_broadcast(songs):
-        return events.join(F.broadcast(lookup), list(on), how)
-    return salted_join(events, lookup, on, how, spread_by="ts")
+    return broadcast_or_salt(events, lookup, on, how, size_bound=songs)
 
 
 def match_catalog(play_events: DataFrame, catalog: DataFrame) -> DataFrame:

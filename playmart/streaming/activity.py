@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -155,10 +155,14 @@ def chart_trends(
         changed = new.select(slot).distinct().select(windows_of_slot).distinct()
         needed = changed.select(F.explode(F.sequence(window, window + slots - 1)).alias("slot"))
         nearby = read_days(warehouse, SLOT_LISTENERS, TouchedDays(needed, slot_day))
+        # A slot stands for its listener only in windows that their previous slot is not in.
+        previous = F.lag(slot).over(Window.partitionBy(*MATCH_KEY, "user_id").orderBy(slot))
+        nearby = nearby.withColumn("first_window", F.greatest(previous, slot - slots) + 1)
+        first_heard_in = F.explode(F.sequence("first_window", slot)).alias("window")
         counts = (
-            lookup_join(nearby.select("*", windows_of_slot), changed, "window", "left_semi")
+            lookup_join(nearby.select("*", first_heard_in), changed, "window", "left_semi")
             .groupBy(window, *MATCH_KEY)
-            .agg(F.count_distinct("user_id").alias("listeners"))
+            .agg(F.count("*").alias("listeners"))
         )
         start = seconds_to_timestamp(window * (slot_ms // SECOND_MS))
         leaders = top_k(counts, ["window"], [F.desc("listeners"), *MATCH_KEY], k)

@@ -19,6 +19,7 @@ from playmart.sources.folders import LINE_SEPARATOR, stream_lines
 from playmart.storage import files
 
 DELIVERIES = 3
+MIN_ROWS_PER_FILE = 20_000
 
 
 class Replay:
@@ -34,7 +35,11 @@ class Replay:
     def of_rows(cls, rows: DataFrame, folder: str, delivery: Column | None = None) -> Replay:
         """Replay `rows` in the text order of `delivery`, or else in parts of their stored order."""
         labelled = rows.withColumn("delivery", _stored_part(rows) if delivery is None else delivery)
-        labelled.write.partitionBy("delivery").parquet(f"{folder}/held")
+        # Enough files for every batch to keep all cores busy.
+        files_wanted = DELIVERIES * rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = max(MIN_ROWS_PER_FILE, rows.count() // files_wanted)
+        writer = labelled.write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(f"{folder}/held")
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return cls(rows.sparkSession, folder, reader.option("recursiveFileLookup", True).parquet)
 

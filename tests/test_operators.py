@@ -77,11 +77,13 @@ def test_lookup_join_splits_a_hot_key_even_between_groupings_on_it(spark, how):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_join_and_evens_out_hot_keys(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.1)
-    rows = spark.range(30_000).selectExpr("get(array(0, NULL, id % 999), int(id % 3)) key", "id")
+    # A third of the rows are copies of one row, and another third have no key.
+    key = F.expr("get(array(0, NULL, id % 999), int(id % 3))").alias("key")
+    rows = spark.range(30_000, numPartitions=32).select(key)
     lookup = spark.range(1_000).selectExpr("id div 2 AS key", "id AS value")
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with session_settings(spark, NO_BROADCASTS | fixed):
-        salted = joins.salted_join(rows, lookup, ["key"], how, spread_by="id")
+        salted = joins.salted_join(rows, lookup, ["key"], how)
         found = salted.withColumn("task", F.spark_partition_id()).collect()
     assert_rows([row[:-1] for row in found], rows.join(lookup, "key", how).collect())
     assert max(Counter(row.task for row in found).values()) < 0.15 * len(found)
