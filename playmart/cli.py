@@ -32,6 +32,7 @@ _OPTIONS = {
     "--paths": {"help": "a JSON file that lists the path of each log column"},
     "--mode": {"choices": ("overwrite", "append"), "default": "overwrite"},
     "--buckets": {"type": int, "help": "buckets of songplays and users (default: one per core)"},
+    "--whole-numbers": {"action": "store_true", "help": "no decimals in durations and coordinates"},
     "--database": {"required": True, "help": "the catalog database to publish to"},
     "--data": {"required": True, "help": "a snapshot folder or a loaded warehouse"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
@@ -51,7 +52,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the star schema from the staging tables."""
-    load.transform(_warehouse(spark, args), args.mode)
+    load.transform(_warehouse(spark, args), args.mode, args.whole_numbers)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +131,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "reset": (_reset, "--target --buckets"),
     "stage": (_stage, "--target --log --songs --paths --mode"),
-    "transform": (_transform, "--target --mode --buckets"),
+    "transform": (_transform, "--target --mode --buckets --whole-numbers"),
     "load": (_load, "--target --log --songs --paths --mode --buckets"),
     "resume": (_resume, "--target"),
     "salvage": (_salvage, "--target --log --paths --mode"),

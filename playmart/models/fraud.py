@@ -30,8 +30,10 @@ SIGNALS = {
 }
 # A play that is left within this time looks cut off as soon as it counts for royalties.
 SHORT_PLAY_MS = 45 * SECOND_MS
-# Shares are taken as if each account had this many more ordinary plays, so a few prove nothing.
+# Rates are taken as if each account had this many more ordinary plays and idle days, so that
+# neither a handful of plays nor one long party proves anything.
 PRIOR_PLAYS = 20
+PRIOR_DAYS = 2
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
@@ -55,7 +57,7 @@ def account_signals(events: DataFrame) -> DataFrame:
         F.count_if(F.col("next_ts") - F.col("ts") < SHORT_PLAY_MS).alias("short_plays"),
         F.sum("length").cast("double").alias("seconds"),
     )
-    days = F.count_distinct(F.floor(F.col("hour") / 24))
+    days = F.count_distinct(F.floor(F.col("hour") / 24)) + PRIOR_DAYS
     accounts = hours.groupBy("user_id").agg(
         F.sum("plays").alias("plays"),
         (F.sum("plays") / days).alias("plays_per_day"),

@@ -1,10 +1,11 @@
 """Exact counts of the groups that two items share, for pairs that share at least a few.
 
-Short groups are counted directly, at a bounded cost per row. Long ones are not expanded. A pair
+Short groups are counted directly, at a bounded cost per row. Long ones are thinned out. A pair
 that shares n groups still meets when each item leaves out its n - 1 longest, so those memberships
 are set aside and merely looked up afterwards for the pairs that were found (prefix filtering;
 Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", ICDE 2006). A group that
-holds a third of all rows therefore yields no pairs of its own, yet counts in full.
+holds a third of all rows therefore yields no pairs of its own, yet counts in full. Only items
+that occur in n or more long groups are paired within one, in tiles of bounded size.
 """
 
 from __future__ import annotations

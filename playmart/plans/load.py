@@ -28,7 +28,7 @@ from playmart.sources.json_records import JsonMapping
 from playmart.storage import files
 from playmart.storage.warehouse import Warehouse, WriteMode
 
-Builders = dict[TableSpec, Callable[[], DataFrame]]
+Builders = dict[TableSpec, Callable[[], DataFrame | None]]
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,16 @@ def stage(
     warehouse.write_all(_staging_builders(warehouse, log_folder, song_folder, mapping), mode)
 
 
-def transform(warehouse: Warehouse, mode: WriteMode = "overwrite") -> None:
+def transform(
+    warehouse: Warehouse, mode: WriteMode = "overwrite", whole_numbers: bool = False
+) -> None:
     """Fill the fact and its four dimensions from the stored staging tables.
 
     An append adds everything that staging gives, without looking at the rows already there, and
     continues the fact's ids. `playmart.maintenance.facts` adds only what is new.
+    `whole_numbers` drops the decimals of durations and coordinates.
     """
-    warehouse.write_all(_stored_star_builders(warehouse, mode), mode)
+    warehouse.write_all(_stored_star_builders(warehouse, mode, whole_numbers), mode)
 
 
 def run(
@@ -137,13 +140,15 @@ def next_songplay_id(warehouse: Warehouse) -> int:
     return 0 if last is None else last + 1
 
 
-def star_builders(events: DataFrame, catalog: DataFrame, first_id: int = 0) -> Builders:
+def star_builders(
+    events: DataFrame, catalog: DataFrame, first_id: int = 0, whole_numbers: bool = False
+) -> Builders:
     """How to build each table of the star schema, in the order they are committed."""
     return {
         SONGPLAYS: lambda: star.build_songplays(events, catalog, first_id),
         USERS: lambda: star.build_users(events),
-        SONGS: lambda: star.build_songs(catalog),
-        ARTISTS: lambda: star.build_artists(catalog),
+        SONGS: lambda: star.build_songs(catalog, whole_numbers),
+        ARTISTS: lambda: star.build_artists(catalog, whole_numbers),
         TIME: lambda: star.build_time(events),
     }
 
@@ -173,9 +178,12 @@ def _staging_builders(
     }
 
 
-def _stored_star_builders(warehouse: Warehouse, mode: WriteMode) -> Builders:
+def _stored_star_builders(
+    warehouse: Warehouse, mode: WriteMode, whole_numbers: bool = False
+) -> Builders:
     first_id = next_songplay_id(warehouse) if mode == "append" else 0
-    return star_builders(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS), first_id)
+    events, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    return star_builders(events, catalog, first_id, whole_numbers)
 
 
 def _only(tables: Collection[TableSpec], builders: Builders) -> Builders:

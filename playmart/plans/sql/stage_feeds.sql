@@ -1,3 +1,4 @@
+-- Holds for tables with rows; for an empty one the query gives a row of zeros per column.
 WITH cells AS (
     SELECT 'staging_events' AS table_name, *
     FROM (

@@ -1,3 +1,4 @@
+-- Holds for tables with rows; for an empty one the query gives a row of zeros per column.
 WITH stored (table_name, record) AS (
     SELECT 'songplays', to_json(t) FROM (SELECT row_number() OVER () AS songplay_id, * FROM facts) t
     UNION ALL

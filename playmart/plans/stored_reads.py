@@ -13,29 +13,30 @@ from playmart.storage.catalog import publish
 from playmart.storage.layout import unsorted_files
 from playmart.storage.warehouse import Warehouse
 
-# A bucketed scan gives each bucket to one task, so it pays only while no bucket is larger.
-MAX_BUCKET_BYTES = 2**30
+# A bucket is hot if it has this many times the bytes of the others, and is not small anyway.
+HOT_BUCKET_FACTOR = 4
+HOT_BUCKET_MIN_BYTES = 8 * 2**20
 
 
-def largest_bucket_bytes(warehouse: Warehouse, table: TableSpec) -> int:
-    """The size on disk of the fullest bucket, from the file listing alone."""
+def has_hot_bucket(warehouse: Warehouse, table: TableSpec) -> bool:
+    """Whether one bucket dwarfs the others, going by the file listing alone."""
     listing = warehouse.spark.read.load(
         warehouse.paths(table), format="binaryFile", recursiveFileLookup=True
     )
     bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
     sizes = listing.groupBy(bucket).agg(F.sum("length").alias("bytes"))
-    return sizes.agg(F.max("bytes")).first()[0] or 0
+    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).fillna(0).first()
+    typical = (total - largest) / max(warehouse.last_commit(table).buckets - 1, 1)
+    return largest > max(HOT_BUCKET_FACTOR * typical, HOT_BUCKET_MIN_BYTES)
 
 
-def read_colocated(
-    warehouse: Warehouse, table: TableSpec, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
+def read_colocated(warehouse: Warehouse, table: TableSpec) -> DataFrame:
     """Read a bucketed table so that joins and groups on its bucket key need no shuffle.
 
-    If a hot key has made one bucket too large for a single task, the table is read in even splits
-    instead, and Spark shuffles as usual.
+    Such a scan gives each bucket to one task. If a key has made one bucket hot, the table is read
+    in even splits instead, and Spark shuffles as usual.
     """
-    if largest_bucket_bytes(warehouse, table) > max_bucket_bytes:
+    if has_hot_bucket(warehouse, table):
         return warehouse.read(table)
     entry = f"playmart_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.root).hex}_{table.name}"
     return publish(warehouse, table, entry)

@@ -14,7 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a hot key from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # The default of 4 MB would give a task only 32 of the tiny song files.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

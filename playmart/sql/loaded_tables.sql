@@ -1,4 +1,4 @@
--- The size of each table after one full load of the delivery, in the order they are committed.
+-- The size of each non-empty table after one full load of the delivery, in commit order.
 WITH events AS (
     SELECT * EXCLUDE (file_path, line_no, j, delivery_date) FROM delivered_events
 ), songs AS (

@@ -16,8 +16,8 @@ import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from contextvars import copy_context
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any, Literal, get_args
 
 from pyspark import inheritable_thread_target
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schemas import TableSpec
 from playmart.storage import files
 from playmart.storage.layout import write_parquet
-from playmart.storage.scratch import scratch_folder
+from playmart.storage.scratch import scratch_folder, scratch_scope
 
 WriteMode = Literal["overwrite", "append", "replace_partitions"]
 Note = Mapping[str, Any]
@@ -110,11 +110,14 @@ class Warehouse:
 
     def create(self, *tables: TableSpec) -> None:
         """Create those of `tables` that are absent, typed and empty."""
-
-        def no_rows(table: TableSpec) -> Callable[[], DataFrame]:
-            return lambda: self.spark.range(0).selectExpr(*(f"NULL `{c}`" for c in table.columns))
-
-        self.write_all({table: no_rows(table) for table in tables if not self.exists(table)})
+        nothing = self.spark.range(0).limit(0)
+        self.write_all(
+            {
+                table: partial(nothing.selectExpr, *(f"NULL AS `{name}`" for name in table.columns))
+                for table in tables
+                if not self.exists(table)
+            }
+        )
 
     def drop(self, table: TableSpec) -> None:
         """Drop the table and its rows, if it is present."""
@@ -137,28 +140,30 @@ class Warehouse:
 
     def write_all(
         self,
-        builders: Mapping[TableSpec, Callable[[], DataFrame]],
+        builders: Mapping[TableSpec, Callable[[], DataFrame | None]],
         mode: WriteMode = "overwrite",
         note: Note | None = None,
     ) -> None:
         """Build and write independent tables side by side, then commit each in the given order.
 
-        If one of them fails, none is committed.
+        A builder that returns None leaves its table alone. If one fails, nothing is committed.
         """
 
-        def prepare(table: TableSpec) -> PreparedWrite:
-            return self.prepare(table, builders[table](), mode)
+        def prepare(table: TableSpec) -> PreparedWrite | None:
+            with scratch_scope(self.spark):
+                rows = builders[table]()
+                return None if rows is None else self.prepare(table, rows, mode)
 
         in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(copy_context().run, in_this_job(prepare), t) for t in builders]
+            writes = [pool.submit(in_this_job(prepare), table) for table in builders]
         try:
             prepared = [write.result() for write in writes]
         except Exception:
             for table in builders:
                 self.discard_unused(table)
             raise
-        for write in prepared:
+        for write in filter(None, prepared):
             self.commit(write, note)
 
     def compact(self, table: TableSpec, keep: int = 0, note: Note | None = None) -> None:

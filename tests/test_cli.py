@@ -1,8 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from playmart.cli import main
+from playmart.queries import all_queries
 from playmart.sources.feeds import LOG_KEYS
 from tests.compare import assert_rows
 from tests.feeds import EVENTS, write_feeds
@@ -43,6 +45,12 @@ def test_damaged_files_are_salvaged(spark, tmp_path, capsys):
     assert "|bad_value|    status|    1|" in capsys.readouterr().out
 
 
+def test_the_documentation_describes_every_query():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in text
+
+
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     main(["list"])
     assert "top_songs" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from playmart.schemas import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, TIME, USERS,
 from playmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows, fetch
 from tests.feeds import FACTS, TABLE_SIZES, write_feeds
-from tests.rows import catalog, track, write_file
+from tests.rows import catalog, events, play, track, write_file
 from tests.settings import NO_BROADCASTS, executed_plan, session_settings
 
 
@@ -86,15 +86,27 @@ def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse, feeds):
         load.resume(warehouse)
 
 
-def test_fact_and_users_join_unshuffled_unless_a_bucket_is_too_large(spark, warehouse, feeds):
+@pytest.mark.parametrize(("heavy_plays", "shuffles"), [(1, False), (20_000, True)])
+def test_fact_and_users_join_without_a_shuffle_unless_a_bucket_is_hot(
+    spark, warehouse, monkeypatch, heavy_plays, shuffles
+):
+    monkeypatch.setattr(stored_reads, "HOT_BUCKET_MIN_BYTES", 0)
+    history = [play(user, 0, level="free") for user in range(50)]
+    history += [play(0, second * 1_000, level="paid") for second in range(heavy_plays)]
+    load.store(warehouse, events(spark, history), catalog(spark, [track("S1")]), SONGPLAYS, USERS)
+    with session_settings(spark, NO_BROADCASTS):
+        sides = (stored_reads.read_colocated(warehouse, table) for table in (SONGPLAYS, USERS))
+        joined = stored_reads.user_join_inflation(*sides)
+        assert ("Exchange" in executed_plan(joined)) == shuffles
+    rows = heavy_plays + 1
+    assert_rows(joined, [(0, rows, 2, 2 * rows, rows), *((n, 1, 1, 1, 1) for n in range(1, 50))])
+
+
+def test_the_transform_can_drop_decimals(warehouse, feeds):
     load.stage(warehouse, *feeds)
-    load.transform(warehouse)
-    for limit, shuffles in ((stored_reads.MAX_BUCKET_BYTES, False), (10, True)):
-        with session_settings(spark, NO_BROADCASTS):
-            sides = (stored_reads.read_colocated(warehouse, t, limit) for t in (SONGPLAYS, USERS))
-            joined = stored_reads.user_join_inflation(*sides)
-            assert ("Exchange" in executed_plan(joined)) == shuffles
-        assert_rows(joined, [(1, 3, 2, 6, 3), (2, 1, 1, 1, 1)])
+    load.transform(warehouse, whole_numbers=True)
+    assert_rows(warehouse.read(SONGS).where("song_id = 'SO1'").select("duration"), [(200,)])
+    assert_rows(warehouse.read(ARTISTS).select("latitude", "longitude").dropna(), [(41, -9)])
 
 
 def test_unordered_fact_ids_are_gapless_too(spark, snapshot_dir):

@@ -188,9 +188,10 @@ def test_scripts_stand_out_from_ordinary_listeners(spark, small):
         for n in range(900)
     ]
     clipper = [play(-13, start + n * 31_000, str(n), artist=str(n)) for n in range(200)]
-    history = small.events.unionByName(events(spark, looper + farm + clipper))
+    party = [play(-14, start + n * 240_000, str(n), artist=str(n), length=240) for n in range(120)]
+    history = small.events.unionByName(events(spark, looper + farm + clipper + party))
     scored = {row.user_id: row for row in fraud.score_accounts(history).collect()}
 
-    signals = {user: scored[user].main_signal for user in (-11, -12, -13) if scored[user].flagged}
+    signals = {user: scored[user].main_signal for user in range(-14, -10) if scored[user].flagged}
     assert signals == {-11: "top_song_share", -12: "peak_load", -13: "short_play_share"}
     assert sum(row.flagged for row in scored.values()) < 0.06 * len(scored)
