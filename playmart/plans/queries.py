@@ -29,7 +29,7 @@ from playmart.schemas import (
 )
 from playmart.snapshot import Snapshot
 from playmart.sources.archive import restore_log_files, restore_song_files
-from playmart.storage.scratch import materialize, temporary_folder
+from playmart.storage.scratch import temporary_folder
 from playmart.storage.warehouse import Warehouse
 
 
@@ -79,23 +79,23 @@ def rerun_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with _raw_folders(Snapshot(spark, data_dir)) as folders:
         load.run(warehouse, *folders, mode="append")
-        first = materialize(_row_counts(warehouse, "rows_first"))
+        first = dict(_row_counts(warehouse).collect())
         load.run(warehouse, *folders, mode="append")
 
-    def repeats(table: TableSpec) -> DataFrame:
-        rows = warehouse.read(table).drop("songplay_id")
-        copies = rows.groupBy(*rows.columns).count()
-        return copies.agg(
-            F.zeroifnull(F.sum("count")).alias("rows_second"), F.count("*").alias("distinct_rows")
+    def growth(table: TableSpec) -> DataFrame:
+        rows = warehouse.read(table)
+        copies = rows.groupBy(*rows.drop("songplay_id").columns).count()
+        counts = copies.agg(
+            F.lit(first[table.name]).cast("bigint").alias("rows_first"),
+            F.zeroifnull(F.sum("count")).alias("rows_second"),
+            F.count("*").alias("distinct_rows"),
         )
+        if table is not SONGPLAYS:
+            return counts
+        ids = {"distinct_ids": F.count_distinct("songplay_id"), "max_id": F.max("songplay_id")}
+        return counts.withColumns({name: rows.select(ids[name]).scalar() for name in ids})
 
-    second = stack("table_name", {table.name: repeats(table) for table in ALL_TABLES})
-    ids = warehouse.read(SONGPLAYS).agg(
-        F.lit(SONGPLAYS.name).alias("table_name"),
-        F.count_distinct("songplay_id").alias("distinct_ids"),
-        F.max("songplay_id").alias("max_id"),
-    )
-    return first.join(second, "table_name").join(ids, "table_name", "left")
+    return stack("table_name", {table.name: growth(table) for table in ALL_TABLES})
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, stopped.root)
     finished = [table.name for table in load.resume(restarted)]
     name, steps = F.col("table_name"), F.lit([table.name for table in ALL_TABLES])
-    return _row_counts(restarted, "row_count").select(
+    return _row_counts(restarted).select(
         name,
         F.array_position(steps, name).cast("int").alias("step_no"),
         F.when(name.isin(finished), "restart").otherwise("first").alias("written_by"),
@@ -233,8 +233,8 @@ def _raw_folders(data: Snapshot) -> Iterator[tuple[str, str]]:
         )
 
 
-def _row_counts(warehouse: Warehouse, name: str) -> DataFrame:
-    count = F.count("*").alias(name)
+def _row_counts(warehouse: Warehouse) -> DataFrame:
+    count = F.count("*").alias("row_count")
     return stack("table_name", {t.name: warehouse.read(t).agg(count) for t in ALL_TABLES})
 
 

@@ -105,5 +105,6 @@ def stream_documents(spark: SparkSession, folder: str, **options: str) -> DataFr
 def _stream_text(
     spark: SparkSession, folder: str, separator: str, options: dict[str, str]
 ) -> DataFrame:
-    reader = spark.readStream.options(**options)
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
     return reader.text(folder, lineSep=separator, recursiveFileLookup=True)

@@ -3,6 +3,10 @@
 Spark's JSON reader is too forgiving for a load that must account for every record: it drops a
 second object on a line, accepts single quotes, turns nested objects into text and passes decimals
 through a double. The expressions here keep its parsers but close those gaps.
+
+A record takes one of two ways. `_plain_values` reads the ordinary one with a single `from_json`.
+Whatever it cannot vouch for, about one log line in a hundred, and every record of a mapping with
+nested paths, goes through the slower `_exact_values`, which alone decides what is malformed.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ BAD_VALUE = "bad_value"
 _PATH = re.compile(r"\$(\.[^.\[\]'\"*\s]+|\['[^']*']|\[[0-9]{1,9}])*")
 _TOP_LEVEL_PATH = re.compile(r"\$(?:\.(\w+)|\['(\w+)'])")
 
-# Skips from one number to the next, stepping over whole strings so that their digits are left be.
+# Skips from one number to the next, stepping over whole strings to leave their digits alone.
 _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"

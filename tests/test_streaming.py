@@ -100,6 +100,8 @@ def test_log_files_are_staged_exactly_once(spark, warehouse, tmp_path, monkeypat
     job = staging.stage_lines(stream_lines(spark, str(tmp_path / "log")), warehouse)
     drain_with_failure(job, warehouse, QUARANTINE, monkeypatch)
     write_file(tmp_path / "log/2020/03/b.json", '{"ts":2}\n')
+    # A file that is moved in keeps the date on which it was written, however long ago.
+    os.utime(tmp_path / "log/2020/03/b.json", (0, 1_583_020_800))
     drain(job)
     staged = warehouse.read(TRACED_EVENTS).select(F.substring_index("file_path", "/", -1), "ts")
     assert_rows(staged, [("a.json", 1), ("a.json", 1), ("b.json", 2)])
