@@ -16,7 +16,7 @@ SELECT
     sum(events)::BIGINT AS events,
     sum(plays)::BIGINT AS plays
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY ts) AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts) AS visit
     FROM moments
 )
 GROUP BY user_id, visit

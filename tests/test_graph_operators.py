@@ -82,3 +82,14 @@ def test_communities_separate_loosely_linked_cliques(spark):
     communities = {row.node: row.community for row in found}
     assert communities == {node: node // 10 * 10 for node, _, _ in edges}
     assert found[0].modularity == pytest.approx(modularity(edges, communities))
+
+
+def test_communities_do_not_depend_on_the_order_of_the_edges(spark):
+    random = Random(0)
+    edges = [(a, b, 3) for a, b in combinations(range(30), 2) if random.random() < 0.15]
+    edges += [(b, a, weight) for a, b, weight in edges]
+    first, second = (
+        detect_communities(frame(spark, rows, a="int", b="int", weight="int"), max_sweeps=3)
+        for rows in (edges, random.sample(edges, len(edges)))
+    )
+    assert sorted(first.collect()) == sorted(second.collect())

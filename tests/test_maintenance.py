@@ -7,16 +7,18 @@ import pytest
 
 from playmart.functions.time import DAY_MS
 from playmart.maintenance import dimensions, facts, privacy, queries
+from playmart.plain_sql import plain_sql
 from playmart.plans import load, star
 from playmart.plans.export import WIDE_SONGPLAYS, export_wide_songplays
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.sources.feeds import parse_songs
 from playmart.storage import files
-from tests.compare import assert_rows, fetch
+from tests.compare import assert_matches_sql, assert_rows, fetch
 from tests.rows import SONG_FILE_COLUMNS, catalog, events, frame, play, track
 
 
-def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, warehouse):
+def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(facts, "ID_BLOCK", 1)
     songs = catalog(spark, [track("S1")])
     history = [play(1, 5_000), play(None, None)]
     load.store(warehouse, events(spark, history), songs, SONGPLAYS, USERS, TIME)
@@ -31,6 +33,12 @@ def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, ware
     assert warehouse.read(TIME).count() == 4
 
 
+def test_locating_days_by_id_does_not_change_what_is_appended(spark, snapshot_dir, monkeypatch):
+    monkeypatch.setattr(facts, "ID_BLOCK", 50)
+    query = queries.append_new_songplays
+    assert_matches_sql(query(spark, snapshot_dir), snapshot_dir, plain_sql(query))
+
+
 def test_backfill_leaves_only_still_unmatched_plays_pending(spark, warehouse):
     history = events(spark, [play(1, 0), play(2, 0, "Echo"), play(3, 0, "Lost"), play(4, 0, None)])
     facts.store_with_pending_plays(warehouse, history, catalog(spark, [track("S1")]))

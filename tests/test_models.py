@@ -89,6 +89,12 @@ def test_recommendations_are_unheard_and_beat_popularity(warehouse, large):
         assert len(set(songs) - heard[user]) == 10
 
 
+def test_recommendations_ignore_the_future_and_the_order_of_plays(warehouse, small):
+    past = before(small.matched_plays, CUTOFF).repartition(5)
+    picks = [recommender.backtest(warehouse, rows, CUTOFF) for rows in (small.matched_plays, past)]
+    assert sorted(picks[0].collect()) == sorted(picks[1].collect())
+
+
 def test_recommendations_run_out_only_with_the_songs_played_before_the_cutoff(spark, warehouse):
     songs = catalog(spark, [track(f"S{n:02}", str(n), artist_id=None) for n in range(14)])
     history = [play(1, 0, str(n)) for n in range(12)]
