@@ -23,8 +23,10 @@ def fresh_folder(parent: str, prefix: str) -> str:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Remove `path` if this run got it from `fresh_folder`; leave any other path alone."""
-    if path in _made_by_this_run:
+    """Remove `path` if it is, or lies in, a `fresh_folder` of this run; leave any other alone."""
+    names = path.split("/")
+    enclosing = ("/".join(names[: depth + 1]) for depth in range(len(names)))
+    if ".." not in names and not _made_by_this_run.isdisjoint(enclosing):
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
         gone = [made for made in _made_by_this_run.copy() if made.startswith(path)]

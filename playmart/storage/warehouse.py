@@ -199,6 +199,8 @@ class Warehouse:
             leaves = self.leaf_folders(table, before.folders)
             kept = [leaf for leaf in leaves if _partition(leaf) not in replaced]
         self._commit_after(before, kept, write, note)
+        if write.mode == "replace_partitions":
+            self.discard_unused(table)
 
     def leaf_folders(self, table: TableSpec, folders: list[str]) -> list[str]:
         """Expand folders of a commit into the innermost partition folders below them."""
@@ -221,7 +223,7 @@ class Warehouse:
         return [f"{self.folder(table)}/{name}" for name in unused]
 
     def discard_unused(self, table: TableSpec) -> None:
-        """Remove the unused segments that this run wrote; those of other runs stay on disk."""
+        """Remove the unused folders that this run wrote; those of other runs stay on disk."""
         for folder in self.unused_folders(table):
             files.discard(self.spark, folder)
 

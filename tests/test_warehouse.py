@@ -104,6 +104,15 @@ def test_folders_of_an_earlier_run_are_reported_but_never_removed(spark, warehou
     assert warehouse.unused_folders(PLAIN) == earlier
 
 
+def test_only_folders_that_this_run_made_can_be_discarded(spark, tmp_path):
+    write_file(tmp_path / "theirs/data.txt", "keep")
+    own = files.fresh_folder(str(tmp_path), "own-")
+    write_file(Path(own) / "inner/data.txt", "scratch")
+    for path in (str(tmp_path), f"{tmp_path}/theirs", f"{own}/../theirs", f"{own}/inner"):
+        files.discard(spark, path)
+    assert [path.read_text() for path in tmp_path.rglob("*.txt")] == ["keep"]
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     first, second = date(2020, 1, 1), date(2020, 1, 2)
     warehouse.write(DATED, frame(spark, [(1, first), (2, second), (3, None)], **DATED.columns))
@@ -114,6 +123,7 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     expected = [(1, first), (4, second), (5, None)]
     assert_rows(warehouse.read(DATED), expected)
     assert untouched < set(warehouse.read(DATED).inputFiles())
+    assert warehouse.unused_folders(DATED) == []
     assert_rows(publish(warehouse, DATED, "published_days"), expected)
 
 
