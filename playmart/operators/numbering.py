@@ -1,4 +1,4 @@
-"""Gapless row numbers without passing the rows through one task."""
+"""Gapless row numbers and running totals, without passing the rows through one task."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.storage.scratch import materialize
@@ -39,8 +39,35 @@ def with_surrogate_key(
             "*",
         )
     )
-    sizes = dict(local.groupBy("_part").count().collect())
-    parts = range(max(sizes, default=0))
-    offsets = list(accumulate((sizes.get(part, 0) for part in parts), initial=0))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_part")]
-    return local.select((start + (offset + F.col("_place")) * step).alias(name), *rows.columns)
+    place = _earlier_partitions(local, F.count("*")) + F.col("_place")
+    return local.select((start + place * step).alias(name), *rows.columns)
+
+
+def with_running_totals(
+    rows: DataFrame, order_by: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add, under each name, the sum of a whole, non-null amount over a row and all before it.
+
+    Each range partition sums its own rows and is then shifted by the totals of those before it.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order_by).select(F.spark_partition_id().alias("_part"), "*")
+    )
+    so_far = (
+        Window.partitionBy("_part")
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {
+        name: _earlier_partitions(ranged, F.sum(amount)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return ranged.withColumns(totals).drop("_part")
+
+
+def _earlier_partitions(stored: DataFrame, total: Column) -> Column:
+    """For each row, the sum of `total` over the partitions before its own."""
+    totals = dict(stored.groupBy("_part").agg(total).collect())
+    parts = range(max(totals, default=0))
+    offsets = list(accumulate((totals.get(part, 0) for part in parts), initial=0))
+    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_part")]

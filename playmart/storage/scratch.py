@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from playmart.storage import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,7 +34,8 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder of this application, which is removed when the application ends."""
     shared = _shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = files.fresh_folder_until_exit(spark, shared, "playmart-")
@@ -41,7 +44,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new shared folder that lasts until the application, or a `scratch_scope`, ends."""
-    return files.fresh_folder(_scope.get() or _application_folder(spark), f"{purpose}-")
+    return files.fresh_folder(_scope.get() or application_folder(spark), f"{purpose}-")
 
 
 @contextmanager
@@ -71,12 +74,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give MLlib's iterative learners a shared folder in which to cut their lineage."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        spark.sparkContext.setCheckpointDir(f"{application_folder(spark)}/checkpoints")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -85,18 +83,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, Parquet lets later readers skip columns and tells the optimiser
     the true size, so that it broadcasts the result only when that is safe.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of `materialize` whose last reader has finished."""
+    for table in tables:
+        files.discard(table.sparkSession, _table_folders.pop(table))
 
 
 class LoopState:
     """The rows an iterative job carries from step to step; only the newest stay on disk."""
 
     def __init__(self, rows: DataFrame):
-        self._folder = scratch_folder(rows.sparkSession, "step")
-        self.rows = _write_and_read(rows, self._folder)
+        self.rows = materialize(rows)
 
     def advance(self, rows: DataFrame) -> None:
         """Replace the state with `rows`, which may be derived from it."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "step")
-        self.rows = _write_and_read(rows, self._folder)
-        files.discard(rows.sparkSession, previous)
+        previous, self.rows = self.rows, materialize(rows)
+        release(previous)
