@@ -13,18 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from playmart.llm.documents import spare_name, text_bytes
 from playmart.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, logistic
-from playmart.llm.tasks import Batches, batch_function, map_batches, settle
-from playmart.llm.word_features import FEATURE_BITS, SIGNALS, Words, split_words
-from playmart.storage.scratch import release
+from playmart.llm.linear_scorer import SparseRows, fit_soft_labels
+from playmart.llm.tasks import Batches, batch_function, map_batches
+from playmart.llm.word_features import FEATURE_BITS, SIGNALS, split_words
 
 # From the struct of `SIGNALS`, and any column of the documents: true for good, false for bad, or
 # null to abstain.
@@ -90,26 +86,30 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame,
     labellers: Mapping[str, Labeller] = LABELLERS,
-    max_training_rows: int = 10_000,
+    max_training_words: int = 2_000_000,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from the votes of `labellers` on `docs` which documents are good.
 
-    The label model counts every row, repeated ones too. The scorer is fitted on a seeded sample of
-    about `max_training_rows` weakly labelled rows, or on all if they are fewer. A labeller that
-    gives null, for a null in any column, abstains. Texts without words teach nothing, and a model
-    trained on no words at all, as on an empty table, keeps every text that has one.
+    The label model counts every row, repeated ones too. The scorer is fitted in one place, on a
+    seeded sample of whole, weakly labelled documents with about `max_training_words` words, or on
+    all if they have fewer. A labeller that gives null, for a null in any column, abstains. Texts
+    without words teach nothing, and a model trained on no words at all, as on an empty table,
+    keeps every text that has one.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there must be from 1 to {MAX_LABELLERS} labellers")
-    patterns = _votes(docs, labellers).groupBy("votes").count().toArrow()
-    counts = patterns["count"].to_numpy()
-    label_model = LabelModel.fit(_unpack(patterns["votes"].to_numpy(), len(labellers)), counts)
-    sample = docs.sample(min(1.0, max_training_rows / max(int(counts.sum()), 1)), seed)
-    examples = settle(_examples(_votes(sample, labellers).where("words > 0"), label_model))
-    weights, bias = _fit_scorer(examples)
-    release(examples)
-    return QualityModel(weights, bias, tuple(labellers), label_model)
+    tally = _votes(docs, labellers).groupBy("votes").agg(F.count("*"), F.sum("words")).toArrow()
+    patterns, counts, words = (column.to_numpy() for column in tally.sort_by("votes").columns)
+    label_model = LabelModel.fit(_unpack(patterns, len(labellers)), counts)
+
+    sample = docs.sample(min(1.0, max_training_words / max(float(words.sum()), 1)), seed)
+    examples = _features(_votes(sample, labellers).where("words > 0")).toArrow()
+    weights = np.append(np.zeros(2**FEATURE_BITS), 1.0)
+    if len(examples):
+        beliefs = label_model.posterior(_unpack(examples["votes"].to_numpy(), len(labellers)))
+        weights = fit_soft_labels(_matrix(examples), beliefs, _PENALTY)
+    return QualityModel(weights[:-1], float(weights[-1]), tuple(labellers), label_model)
 
 
 def _votes(docs: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame:
@@ -135,42 +135,31 @@ def _unpack(patterns: np.ndarray, labellers: int) -> np.ndarray:
     return patterns[:, None] // 3 ** np.arange(labellers) % 3 + BAD
 
 
-def _examples(voted: DataFrame, label_model: LabelModel) -> DataFrame:
-    """Each document's hashed `features` and its posterior probability `belief` of being good."""
+def _features(voted: DataFrame) -> DataFrame:
+    """Each document's `votes`, and the `indices` and `values` of its hashed features."""
 
-    def featurise(batches: Batches) -> Batches:
+    def hash_features(batches: Batches) -> Batches:
         for batch in batches:
-            votes = _unpack(batch["votes"].to_numpy(), len(label_model.accuracy_on_good))
-            beliefs = label_model.posterior(votes)
+            votes = batch["votes"].to_numpy()
             for words in split_words(batch["text"]):
-                yield pa.record_batch({"features": _vectors(words), "belief": beliefs[: words.texts]})
-                beliefs = beliefs[words.texts :]
-
-    schema = StructType().add("features", VectorUDT()).add("belief", "double")
-    return map_batches(voted, featurise, schema)
-
-
-def _vectors(words: Words) -> pa.Array:
-    """Sparse MLlib vectors in their Arrow form: kind 0, size, indices and values."""
-    bounds, indices, values = words.sparse_features()
-    fields = [
-        np.zeros(words.texts, np.int8),
-        np.full(words.texts, 2**FEATURE_BITS, np.int32),
-        pa.ListArray.from_arrays(bounds.astype(np.int32), indices.astype(np.int32)),
-        pa.ListArray.from_arrays(bounds.astype(np.int32), values),
-    ]
-    vector_type = to_arrow_type(VectorUDT.sqlType())
-    return pa.StructArray.from_arrays(fields, vector_type.names).cast(vector_type)
-
-
-def _fit_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:
-    """Minimise the cross-entropy to soft labels: an example is both classes, weighted by belief."""
-    if examples.isEmpty():
-        return np.zeros(2**FEATURE_BITS), 1.0
-    both = examples.selectExpr("features", "stack(2, 1d, belief, 0d, 1 - belief) AS (label, weight)")
-    weighted = both.withColumn("weight", F.greatest("weight", F.lit(1e-9)))
-    learner = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY, standardization=False, tol=1e-4
+                bounds, indices, values = words.sparse_features()
+                yield pa.record_batch(
+                    {
+                        "votes": votes[: words.texts],
+                        "indices": pa.ListArray.from_arrays(bounds, indices.astype(np.int32)),
+                        "values": pa.ListArray.from_arrays(bounds, values.astype(np.float32)),
+                    }
+                )
+                votes = votes[words.texts :]
+
+    return map_batches(voted, hash_features, "votes int, indices array<int>, values array<float>")
+
+
+def _matrix(examples: pa.Table) -> SparseRows:
+    indices, values = (examples[name].combine_chunks() for name in ("indices", "values"))
+    return SparseRows(
+        shape=(len(examples), 2**FEATURE_BITS),
+        rows=indices.value_parent_indices().to_numpy(),
+        columns=indices.flatten().to_numpy().astype(np.int64),
+        values=values.flatten().to_numpy(),
     )
-    fitted = learner.fit(weighted.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
-    return fitted.coefficients.toArray(), fitted.intercept
