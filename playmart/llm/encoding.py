@@ -8,12 +8,13 @@ The result is the library's own, several times sooner. Other tokenizers get whol
 from __future__ import annotations
 
 import json
-from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.arrays import flat_bytes
 
@@ -38,37 +39,62 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _encodes_words_alone(json.loads(definition))
-        self._id_type = "H" if max(self._tokenizer.get_vocab().values()) < 2**16 else "I"
+        self._by_words = _encodes_words_alone(json.loads(self._tokenizer.to_str()))
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.values()))
+        # In a byte-level vocabulary, each character of a token stands for one byte of text.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(added.content.encode())
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null UTF-8 `texts` end to end, and where those of each text end."""
+        """The ids of non-null, valid UTF-8 `texts` end to end, and where those of each text end."""
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if self._by_words else np.unique(bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary), pa.large_binary())
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = self._look_up(different) if self._by_words else map(self._encode_whole, different)
+        encoded = pa.array(found, pa.large_binary())
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
         ids = id_bytes.view(self._id_type)
         return ids, piece_bounds[np.searchsorted(cuts, bounds[1:])] // ids.itemsize
 
-    def _look_up(self, different: pa.Array) -> list[bytes]:
-        words = different.to_numpy(zero_copy_only=False).tolist()
+    def _encode_whole(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return np.array(ids, self._id_type).tobytes()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = array(self._id_type, result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
+            new_words = [words[place] for place in places]
+            for place, word, ids in zip(places, new_words, self._encode_words(new_words)):
+                encoded[place] = ids
+                if len(word) <= _LONGEST_REMEMBERED:
+                    self._known[word] = ids
             if len(self._known) > _REMEMBERED_WORDS:
                 self._forget_newest()
         return encoded
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one pre-split input, and cut the ids where their bytes add up to a word.
+
+        Separate inputs would each cost a result object, and wake the library's own threads.
+        """
+        (result,) = self._tokenizer.encode_batch_fast(
+            [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(result.ids, self._id_type)
+        word_ends = np.cumsum([0, *map(len, words)])
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ids.itemsize
+        content = ids.tobytes()
+        return [content[low:high] for low, high in pairwise(cuts.tolist())]
+
     def _forget_newest(self) -> None:
         """Make room; frequent words turn up early, so the newest entries are the rare ones."""
         for _ in range(len(self._known) // 4):
@@ -78,16 +104,17 @@ class Encoder:
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether cutting a text at `_word_cuts` cannot change what the tokenizer makes of it."""
     splitter = settings["pre_tokenizer"] or {}
+    model, added = settings["model"], settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*" \n.,"}
-            for token in settings["added_tokens"]
-        )
+        and model["type"] == "BPE"
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        and not any(mark in token["content"] for token in added for mark in " \n.,")
     )
 
 

@@ -69,7 +69,7 @@ def write_token_store(
         F.col("doc_id").cast("bigint"),
         F.xxhash64(text_bytes()).alias("text_hash"),
         F.spark_partition_id().alias("input_partition"),
-        text_bytes().alias("text"),
+        F.make_valid_utf8(text_bytes().cast("string")).alias("text"),
     )
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = settle(map_batches(ordered, write_shards, "file string, n_docs bigint, n_tokens bigint"))
