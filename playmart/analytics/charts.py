@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from playmart.functions.events import play_counts
 from playmart.functions.time import week_start
 from playmart.operators.joins import lookup_join
-from playmart.operators.numbering import with_surrogate_key
+from playmart.operators.numbering import with_running_totals
 from playmart.operators.ranking import top_k
-from playmart.operators.scans import with_preceding
 from playmart.plans.lookups import artist_lookup, song_lookup
 from playmart.storage.scratch import materialize
 
@@ -85,15 +84,16 @@ def artist_shares(facts: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy("artist_id")
         .agg(F.sum("count").alias("plays"), seconds.alias("track_seconds"))
     )
-    ranked = with_surrogate_key(by_artist, "rank", [F.desc("plays"), "artist_id"], start=1)
-    plays, total = F.col("plays"), ranked.select(F.sum("plays")).scalar()
-    return with_preceding(ranked, [], F.col("rank"), {"ahead": (F.sum, plays)}).select(
+    plays = F.col("plays")
+    ranked = with_running_totals(by_artist, [plays.desc(), "artist_id"], rank=F.lit(1), so_far=plays)
+    total = ranked.select(F.sum("plays")).scalar()
+    return ranked.select(
         "artist_id",
         "rank",
         "plays",
         "track_seconds",
         (plays / total).alias("share"),
-        ((F.zeroifnull("ahead") + plays) / total).alias("cumulative_share"),
+        (F.col("so_far") / total).alias("cumulative_share"),
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import session_events
 from playmart.functions.events import PAID_LEVEL, SESSION_KEY
 from playmart.functions.time import utc_date, week_start
-from playmart.operators.heavy_hitters import heavy_hitters
 from playmart.plans.star import MATCH_KEY, plays
 from playmart.schemas import TableSpec
 from playmart.storage.warehouse import Warehouse, WriteMode
@@ -68,9 +67,17 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
 
 
 def heavy_songs(events: DataFrame, share: float = 0.001) -> DataFrame:
-    """The artist and title pairs with at least `share` of all plays, to within a quarter of it."""
-    songs = plays(events).select(*MATCH_KEY).dropna()
-    return heavy_hitters(songs, share, share / 4).toDF(*MATCH_KEY, "estimated_plays", "total_plays")
+    """The artist and title pairs with at least `share` of all plays.
+
+    Every task counts its own plays before the one shuffle, which makes exact counts as cheap as a
+    sketch of them.
+    """
+    counts = plays(events).dropna(subset=MATCH_KEY).groupBy(*MATCH_KEY).count()
+    return (
+        counts.withColumn("total", counts.select(F.sum("count")).scalar())
+        .where(F.col("count") / F.col("total") >= share)
+        .toDF(*MATCH_KEY, "estimated_plays", "total_plays")
+    )
 
 
 def audience_overlaps(matched_plays: DataFrame, k: int = 50) -> DataFrame:

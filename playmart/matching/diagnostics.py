@@ -26,7 +26,7 @@ def explain_unmatched(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     That is 'missing_text', 'spelling' (the catalog has it in normal form), 'unknown_title' (it has
     the artist) or 'unknown_artist'.
     """
-    known = with_normal_key(by_match_key(catalog))
+    known = materialize(with_normal_key(by_match_key(catalog).distinct()).select(*NORMAL_KEY))
     titles = known.select(*NORMAL_KEY, F.lit(True).alias("title_known")).distinct()
     artists = known.select("normal_artist", F.lit(True).alias("artist_known")).distinct()
     lost = lookup_join(unmatched_spellings(play_events, catalog), titles, NORMAL_KEY, "left")

@@ -10,6 +10,7 @@ from playmart.matching.rules import NORMAL_KEY, with_normal_key
 from playmart.operators.edit_join import join_within_edits
 from playmart.operators.joins import lookup_join
 from playmart.plans.star import MATCH_KEY, by_match_key
+from playmart.storage.scratch import materialize
 
 
 def suggest_titles(play_events: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -17,7 +18,7 @@ def suggest_titles(play_events: DataFrame, catalog: DataFrame, max_edits: int =
 
     Titles with no song within `max_edits` are left out. Ties go to the smallest song id and title.
     """
-    songs = with_normal_key(by_match_key(catalog, "song_id", "title"))
+    songs = materialize(with_normal_key(by_match_key(catalog, "song_id", "title").distinct()))
     spellings = unmatched_spellings(play_events, catalog).where(
         "normal_artist != '' AND normal_song != ''"
     )

@@ -46,9 +46,9 @@ def item_gaps(events: DataFrame) -> DataFrame:
         .groupBy(*SESSION_KEY, "item_in_session")
         .agg(F.count("*").alias("versions"))
     )
-    expected = F.zeroifnull("expected_item")
+    successor, expected = {"expected_item": (F.max, item + 1)}, F.zeroifnull("expected_item")
     return (
-        with_preceding(items, SESSION_KEY, item, {"expected_item": (F.max, item + 1)})
+        with_preceding(items, SESSION_KEY, item, successor, slice_bits=14)
         .groupBy(*SESSION_KEY)
         .agg(
             F.max("item_in_session").alias("last_item"),

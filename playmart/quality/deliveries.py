@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.time import utc_date
+from playmart.functions.time import DAY_MS, epoch_ms, utc_date
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
 
 
-def daily_volume(events: DataFrame, weeks: int = 4, tolerance: float = 2.0) -> DataFrame:
-    """Each day's events against the median of the same weekday in the `weeks` before.
+def daily_volume(
+    events: DataFrame, first_day: date, last_day: date, weeks: int = 4, tolerance: float = 2.0
+) -> DataFrame:
+    """Every day of a period, with its events against those of that weekday in the `weeks` before.
 
-    `verdict` is 'low' or 'high' if they differ by more than the factor `tolerance`, and 'unknown'
-    with fewer than two such days to go by. A day that should have had events but has none gets a
-    row too, since that is what a missed delivery looks like.
+    `expected_events` is the median over those earlier days that had events, if at least two did.
+    `verdict` is 'missing' for a day without events, however long the outage, and otherwise 'low' or
+    'high' beyond the factor `tolerance`, 'normal' within it, or 'unknown' with nothing to go by.
     """
-    counts = materialize(events.dropna(subset="ts").groupBy(utc_date("ts").alias("day")).count())
+    since = epoch_ms(first_day) - 7 * weeks * DAY_MS
+    in_reach = F.col("ts").between(since, epoch_ms(last_day) + DAY_MS - 1)
+    compared = (
+        events.where(in_reach)
+        .groupBy(utc_date("ts").alias("day"))
+        .count()
+        .selectExpr("*", f"explode(sequence(0, {weeks:d})) AS weeks_later")
+        .selectExpr("date_add(day, 7 * weeks_later) AS event_date", "weeks_later", "count")
+    )
+    calendar = events.sparkSession.range((last_day - first_day).days + 1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("event_date")
+    )
     earlier = F.when(F.col("weeks_later") > 0, F.col("count"))
     events_seen, expected = F.col("events"), F.col("expected_events")
     verdict = (
-        F.when(expected.isNull(), "unknown")
+        F.when(events_seen == 0, "missing")
+        .when(expected.isNull(), "unknown")
         .when(events_seen * tolerance < expected, "low")
         .when(events_seen > expected * tolerance, "high")
         .otherwise("normal")
     )
     return (
-        counts.selectExpr("*", f"explode(sequence(0, {weeks:d})) AS weeks_later")
-        .groupBy(F.expr("date_add(day, 7 * weeks_later) AS event_date"))
+        calendar.unionByName(compared, allowMissingColumns=True)
+        .where(F.col("event_date").between(first_day, last_day))
+        .groupBy("event_date")
         .agg(
             F.expr("sum(IF(weeks_later = 0, count, 0))").alias("events"),
             F.when(F.count(earlier) > 1, F.median(earlier)).alias("expected_events"),
         )
-        .where(F.col("event_date") <= counts.select(F.max("day")).scalar())
-        .where((events_seen > 0) | expected.isNotNull())
         .withColumn("verdict", verdict)
     )
 

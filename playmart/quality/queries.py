@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,14 @@ def daily_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.reconcile_by_day(data.events, data.catalog, data.facts)
 
 
-def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2019, 11, 18),
+    last_day: date = date(2020, 2, 23),
+) -> DataFrame:
     """Each day's events against its weekday's recent level, to catch missed or doubled loads."""
-    return deliveries.daily_volume(Snapshot(spark, data_dir).events)
+    return deliveries.daily_volume(Snapshot(spark, data_dir).events, first_day, last_day)
 
 
 def resent_events_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,15 @@ WITH counts AS (
             WHERE event_date - day IN (7, 14, 21, 28)
         ) AS expected_events
     FROM (
-        SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date
-        FROM counts
+        SELECT day::DATE AS event_date
+        FROM generate_series(DATE '2019-11-18', DATE '2020-02-23', INTERVAL 1 DAY) AS calendar(day)
     )
 )
 SELECT *, CASE
+    WHEN events = 0 THEN 'missing'
     WHEN expected_events IS NULL THEN 'unknown'
     WHEN events * 2 < expected_events THEN 'low'
     WHEN events > expected_events * 2 THEN 'high'
     ELSE 'normal'
 END AS verdict
 FROM days
-WHERE events > 0 OR expected_events IS NOT NULL
