@@ -37,10 +37,11 @@ def compact_documents(documents: DataFrame, target: str) -> DataFrame:
 def _line_with_source() -> Column:
     """The body with the source key spliced in, so that all else stays exactly as delivered."""
     source = F.create_map(F.lit(SOURCE_KEY), F.col("file_path").cast("variant"))
-    others = F.map_filter("members", lambda key, _: key != SOURCE_KEY)
+    parsed = F.try_parse_json("body").cast("map<string, variant>")
+    others = F.map_filter(parsed, lambda key, _: key != SOURCE_KEY)
     body = single_line(F.btrim("body", F.lit(JSON_WHITE_SPACE)))
     spliced = F.concat(
         F.left(body, F.length(body) - 1), F.lit(","), F.substr(F.to_json(source), F.lit(2))
     )
     cannot_splice = (F.size("members") == 0) | F.map_contains_key("members", SOURCE_KEY)
-    return F.when(cannot_splice, F.to_json(F.map_concat(others, source))).otherwise(spliced)
+    return F.coalesce(F.when(cannot_splice, F.to_json(F.map_concat(others, source))), spliced)

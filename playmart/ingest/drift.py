@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.json_records import with_members
-
-
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type."""
-    sql_type = F.schema_of_variant(value)
-    names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(by_prefix[F.left(sql_type, F.lit(4))], F.lit("number"))
+from playmart.sources.json_records import member_type, with_members
 
 
 def key_types(raw: DataFrame, text: str, declared: Sequence[str]) -> DataFrame:
@@ -27,7 +19,7 @@ def key_types(raw: DataFrame, text: str, declared: Sequence[str]) -> DataFrame:
     members, declared_keys = F.col("members"), F.lit(list(declared))
     absent = F.array_except(declared_keys, F.map_keys(members))
     types = F.map_concat(
-        F.transform_values(members, lambda _, value: json_type(value)),
+        F.transform_values(members, lambda _, value: member_type(value)),
         F.map_from_arrays(absent, F.array_repeat(F.lit("missing"), F.size(absent))),
     )
     return (

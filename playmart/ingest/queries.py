@@ -12,7 +12,7 @@ from playmart.operators.frames import stack
 from playmart.schemas import TRACED_EVENTS
 from playmart.snapshot import Snapshot
 from playmart.sources.feeds import LOG_KEYS, SONG_KEYS
-from playmart.sources.json_records import with_members
+from playmart.sources.json_records import member_text, with_members
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def compact_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = compact_documents(song_files, scratch_folder(spark, "compacted"))
     members = F.col("members")
     return with_members(packed, "line_text").select(
-        *(members[key].cast("string").alias(key) for key in (SOURCE_KEY, "song_id", "title")),
+        *(member_text(members[key]).alias(key) for key in (SOURCE_KEY, "song_id", "title")),
         F.size(members).alias("key_count"),
     )
 

@@ -4,15 +4,19 @@ Spark's JSON reader is too forgiving for a load that must account for every reco
 second object on a line, accepts single quotes, turns nested objects into text and passes decimals
 through a double. The expressions here keep its parsers but close those gaps.
 
-A record takes one of two ways. `_plain_values` reads the ordinary one with a single `from_json`.
-Whatever it cannot vouch for, about one log line in a hundred, and every record of a mapping with
-nested paths, goes through the slower `_exact_values`, which alone decides what is malformed.
+Every record is parsed once by `from_json`, and checked and typed in ordinary projections. That
+parser gives numbers, objects and arrays as text that it has rewritten. So a record in which this
+may matter, about one log line in a hundred, is parsed again in *marked* form, as is every record of
+a mapping with nested paths: `"abc"` is turned into `"=abc"` and `1.50` into `"1.50="` first.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+import secrets
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -21,24 +25,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import try_number
-from playmart.functions.text import JSON_WHITE_SPACE, is_blank
+from playmart.functions.text import is_blank
 from playmart.schemas import TableSpec
 
 LOADED = "loaded"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 
-_PATH = re.compile(r"\$(\.[^.\[\]'\"*\s]+|\['[^']*']|\[[0-9]{1,9}])*")
-_TOP_LEVEL_PATH = re.compile(r"\$(?:\.(\w+)|\['(\w+)'])")
+# The keys and array indices that a path goes through.
+Route = tuple[str | int, ...]
 
-# Skips from one number to the next, stepping over whole strings to leave their digits alone.
-_NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+_STEP = re.compile(r"\.([^.\[\]'\"*\s]+)|\['([^']*)']|\[([0-9]{1,9})]")
+_PATH = re.compile(rf"\$(?:{_STEP.pattern})*")
+
+_STRING = r'(?:[^"\\]++|\\.)*+'
+# Skips keys and punctuation up to the next string or number. It stops for good at anything else
+# that starts like one, which leaves a damaged record damaged.
+_NEXT_VALUE = (
+    rf'\G((?:[^"\d-]++|"{_STRING}"(?=\s*+:))*+)'
+    rf'(?:"({_STRING})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}}]))'
 )
+# Spark's parser ignores whatever follows the first value. So a record is parsed as the first
+# element of an array whose second is this secret, which only a complete, lone value leaves there.
+_SEAL = secrets.token_hex(8)
 
-# How `from_json` starts the text of a value that was a number, an object or an array.
-_MAYBE_NOT_A_STRING = r'\A([-0-9{\[]|"-?Infinity)'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -84,17 +94,13 @@ def parse_records(raw: DataFrame, text: str, mapping: JsonMapping) -> DataFrame:
     Text columns take strings, and numbers and booleans as written. Numeric columns take numbers,
     quoted or not, and read '' as null. Objects and arrays fit no column.
     """
-    outcome = (
-        F.when(F.col("_record.malformed"), MALFORMED)
-        .when(F.isnotnull("_record.bad_column"), BAD_VALUE)
-        .otherwise(LOADED)
-    )
-    return (
-        _non_blank(raw, text)
-        .withColumn("_text", F.col(text))
-        .select("*", _computed_once(_record(mapping.table, *mapping.paths)).alias("_record"))
-        .select(*raw.columns, "_record.values.*", "_record.bad_column", outcome.alias("outcome"))
-    )
+    rows = raw.where(~is_blank(text)).withColumn("_text", F.col(text))
+    *steps, record = _parsing_steps(mapping.table, *mapping.paths)
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    # As generated columns, these are not copied into later filters by the optimiser.
+    fields = F.struct(*(value.alias(name) for name, value in record.items()))
+    return rows.select(*raw.columns, F.inline(F.array(fields)))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -117,132 +123,150 @@ def require_valid(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_members(raw: DataFrame, text: str) -> DataFrame:
     """Add `members` to the rows whose `text` is not blank.
 
-    It maps each top-level key to its value as a variant, and is null unless the text is exactly
-    one strict JSON object.
+    It maps each top-level key to its last value, for `member_type` and `member_text` to read, and
+    is null unless the text is exactly one strict JSON object.
     """
-    members = _single_object(F.col(text)).cast("map<string,variant>")
-    return _non_blank(raw, text).select("*", _computed_once(members).alias("members"))
+    found = _unsealed(F.col("_pair"), "seal")
+    keys, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
+    different = F.array_distinct(keys)
+    last_values = F.transform(different, lambda key: values[F.array_position(keys, key) - 1])
+    members = F.when(F.size(different) < F.size(keys), F.map_from_arrays(different, last_values))
+    pair = _parse_sealed(_marked(F.col(text)), "map<string, string>", "seal")
+    return (
+        raw.where(~is_blank(text))
+        .withColumn("_pair", pair)
+        .select(*raw.columns, F.explode(F.array(members.otherwise(found))).alias("members"))
+    )
 
 
-def _computed_once(value: Column) -> Column:
-    """`value` as a generated column, which the optimiser will not copy into later filters."""
-    return F.explode(F.array(value))
+def member_type(marked: Column) -> Column:
+    """The JSON name of the type of a marked value."""
+    names = {"=": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    by_start = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    other = F.when(marked.isNull(), "null").otherwise("number")
+    return F.coalesce(by_start[F.left(marked, F.lit(1))], other)
 
 
-def _non_blank(raw: DataFrame, text: str) -> DataFrame:
-    """The rows that hold something to parse."""
-    # Has the variant parser keep the last value of a repeated key, as `from_json` does.
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return raw.where(~is_blank(text))
+def member_text(marked: Column) -> Column:
+    """A marked string unescaped, or a number or boolean as written; null for anything else."""
+    return (
+        F.when(marked.startswith("="), F.substr(marked, F.lit(2)))
+        .when(~_is_nested(marked), F.rtrim(marked, F.lit("=")))
+    )
 
 
-@cache
-def _record(table: TableSpec, *paths: str) -> Column:
-    """Column `_text` as a struct of the typed `values`, `malformed` and `bad_column`."""
-    text = F.col("_text")
-    found = _exact_values(text, paths)
-    keys = [_TOP_LEVEL_PATH.fullmatch(path) for path in paths]
-    if all(keys):
-        found = F.coalesce(_plain_values(text, [key[1] or key[2] for key in keys], table), found)
-    return _let(found, lambda bound: _typed_record(bound, table))
-
-
-def _typed_record(found: Column, table: TableSpec) -> Column:
-    """Type the `texts` that were `found`; `first_nested` is the place of the first non-scalar."""
-    texts = {name: found["texts"][place] for place, name in enumerate(table.columns)}
-    numbers = {
-        name: try_number(texts[name], sql_type)
-        for name, sql_type in table.columns.items()
-        if sql_type != "string"
-    }
-
-    def check(values: Column) -> Column:
-        unfit = []
-        for place, name in enumerate(table.columns, start=1):
-            bad = found["first_nested"] == place
-            if name in numbers:
-                bad |= values[name].isNull() & (texts[name] != "")
-            unfit.append(F.when(bad, name))
-        return F.struct(
-            values.alias("values"),
-            found.isNull().alias("malformed"),
-            F.coalesce(*unfit).alias("bad_column"),
-        )
-
-    return _let(F.struct(*(value.alias(name) for name, value in (texts | numbers).items())), check)
-
-
-def _single_object(text: Column) -> Column:
-    """`text` as a variant if it is exactly one strict JSON object, else null.
-
-    Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
-    element of an array whose second is its own hash: only a complete, lone value leaves the hash
-    in second place.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+def _is_nested(marked: Column) -> Column:
+    return marked.startswith("{") | marked.startswith("[")
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{"), _let(sealed, unseal))
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_VALUE, '$1"$3=$2"')
 
 
-def _exact_values(text: Column, paths: Sequence[str]) -> Column:
-    """Extract any paths from any record; numbers are quoted first, to keep them as written."""
+def _parse_sealed(text: Column, element_type: str, seal_key: str) -> Column:
+    closing = F.lit(f",{json.dumps({seal_key: _SEAL})}]}}")
+    sealed = F.concat(F.lit('{"pair":['), text, closing)
+    return F.from_json(sealed, f"pair array<{element_type}>, damage string", _STRICT)
 
-    def extract(record: Column) -> Column:
-        found = F.array(*(F.try_variant_get(record, path, "variant") for path in paths))
-        return F.when(record.isNotNull(), _let(found, describe))
 
-    def describe(found: Column) -> Column:
-        nested = F.transform(found, lambda value: F.schema_of_variant(value).contains("<"))
-        return F.struct(
-            found.cast("array<string>").alias("texts"),
-            F.array_position(nested, True).alias("first_nested"),
-        )
+def _unsealed(parsed: Column, seal_key: str) -> Column:
+    """The record in a result of `_parse_sealed`; null unless it was exactly one strict object."""
+    intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[seal_key] == _SEAL)
+    return F.when(intact, F.get(parsed["pair"], 0))
 
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    return _let(_let(quoted, _single_object), extract)
 
+def _struct_types(keys: Sequence[str]) -> tuple[str, str]:
+    """A struct of texts by key, and the same by place, as names would not tell `id` from `ID`."""
+    by_key = ", ".join(f"`{key.replace('`', '``')}` string" for key in keys)
+    by_place = ", ".join(f"key_{place} string" for place in range(len(keys)))
+    return f"struct<{by_key}>", f"struct<{by_place}>"
 
-def _plain_values(text: Column, keys: Sequence[str], table: TableSpec) -> Column:
-    """Extract top-level keys several times faster; null for a record that needs a closer look."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{keys[0]}":"'), seal, F.lit('"}]}'))
-    unique = list(dict.fromkeys(keys))
-    by_key = ", ".join(f"`{key}` string" for key in unique)
-    parsed = F.from_json(sealed, f"pair array<struct<{by_key}>>, damage string", _STRICT)
-    # Keys that differ only in case could not be told apart as field names.
-    by_place = ", ".join(f"key_{place} string" for place in range(len(unique)))
-    renamed = parsed.cast(f"struct<pair array<struct<{by_place}>>, damage string>")
 
-    def extract(result: Column) -> Column:
-        record, end = F.get(result["pair"], 0), F.get(result["pair"], 1)
-        texts = [record[f"key_{unique.index(key)}"] for key in keys]
-        doubts = map(_may_be_altered, texts, table.columns.values())
-        intact = result["damage"].isNull() & record.isNotNull() & (end["key_0"] == seal)
-        values = F.struct(
-            F.array(*texts).alias("texts"), F.lit(0).cast("bigint").alias("first_nested")
-        )
-        return F.when(reduce(or_, doubts), None).when(intact, values)
+def _parse_top_level(text: Column, keys: Sequence[str]) -> Column:
+    by_key, by_place = _struct_types(keys)
+    parsed = _parse_sealed(text, by_key, keys[0])
+    return parsed.cast(f"struct<pair array<{by_place}>, damage string>")
 
-    return _let(renamed, extract)
+
+@cache
+def _parsing_steps(table: TableSpec, *paths: str) -> list[dict[str, Column]]:
+    """Projections that lead from column `_text` to the columns that `parse_records` adds."""
+    routes = [
+        tuple(int(index) if index else name or quoted for name, quoted, index in _STEP.findall(path))
+        for path in paths
+    ]
+    firsts = (route[0] for route in routes if route and isinstance(route[0], str))
+    keys = list(dict.fromkeys(firsts)) or ["seal"]
+    is_flat = all(len(route) == 1 and route[0] in keys for route in routes)
+    text, plain, steps = F.col("_text"), F.col("_plain"), []
+    plain_texts, trusted = [F.lit(None)] * len(routes), F.lit(False)
+    if is_flat:
+        plain_texts, trusted = [plain[f"key_{keys.index(key)}"] for (key,) in routes], F.col("_ok")
+        doubt = reduce(or_, map(_may_be_altered, plain_texts, table.columns.values()))
+        steps += [
+            {"_pair": _parse_top_level(text, keys)},
+            {"_plain": _unsealed(F.col("_pair"), "key_0")},
+            {"_ok": plain.isNotNull() & ~doubt.eqNullSafe(True)},
+        ]
+    descent, marked = _follow(routes, F.col("_marked"), keys)
+    steps += [
+        {"_pair": F.when(~trusted, _parse_top_level(_marked(text), keys))},
+        {"_marked": _unsealed(F.col("_pair"), "key_0")},
+        *descent,
+    ]
+
+    texts, numbers, record, unfit = {}, {}, {}, []
+    for place, (name, sql_type) in enumerate(table.columns.items()):
+        as_text, as_number = f"_text_{place}", f"_number_{place}"
+        texts[as_text] = F.when(trusted, plain_texts[place]).otherwise(member_text(marked[place]))
+        record[name], bad = F.col(as_text), _is_nested(marked[place])
+        if sql_type != "string":
+            numbers[as_number], record[name] = try_number(F.col(as_text), sql_type), F.col(as_number)
+            bad |= F.isnull(as_number) & (F.col(as_text) != "")
+        unfit.append(F.when(bad, name))
+    record["bad_column"] = F.col("_bad")
+    record["outcome"] = (
+        F.when(~trusted & F.isnull("_marked"), MALFORMED)
+        .when(F.isnotnull("_bad"), BAD_VALUE)
+        .otherwise(LOADED)
+    )
+    return [*steps, texts, numbers, {"_bad": F.coalesce(*unfit)}, record]
+
+
+def _follow(
+    routes: Sequence[Route], record: Column, keys: Sequence[str]
+) -> tuple[list[dict[str, Column]], list[Column]]:
+    """Projections that parse each branch on the `routes` once, and the marked value at each end."""
+    values = {(key,): record[f"key_{place}"] for place, key in enumerate(keys)}
+    values[()], absent, steps = F.when(record.isNotNull(), "{"), F.lit(None).cast("string"), []
+    for depth in range(1, max(map(len, routes))):
+        branches, columns = defaultdict(list), {}
+        for *parent, step in dict.fromkeys(r[: depth + 1] for r in routes if len(r) > depth):
+            branches[tuple(parent), isinstance(step, int)].append(step)
+        for number, ((parent, by_index), children) in enumerate(branches.items()):
+            name, branch = f"_branch_{depth}_{number}", values.get(parent, absent)
+            if by_index:
+                columns[name] = F.from_json(F.when(branch.startswith("["), branch), "array<string>")
+                found = [F.get(name, index) for index in children]
+            else:
+                by_key, by_place = _struct_types(children)
+                parsed = F.from_json(F.when(branch.startswith("{"), branch), by_key)
+                columns[name] = parsed.cast(by_place)
+                found = [F.col(name)[f"key_{place}"] for place in range(len(children))]
+            values.update(zip(((*parent, child) for child in children), found))
+        steps.append(columns)
+    return steps, [values.get(route, absent) for route in routes]
 
 
 def _may_be_altered(text: Column, sql_type: str) -> Column:
     """Whether `from_json` may have changed a value in a way that matters to its column."""
     if sql_type == "string":
-        return text.rlike(_MAYBE_NOT_A_STRING)
+        # How its text for a number, an object or an array can start; ':' follows the digits.
+        is_infinite = text.isin('"Infinity"', '"-Infinity"', "Infinity")
+        return ((text >= "-") & (text < ":")) | _is_nested(text) | is_infinite
     decimal = re.fullmatch(r"decimal\(\d+,(\d+)\)", sql_type)
     if not decimal:
         return F.lit(False)
     # A double carries fourteen digits safely, provided none of them has to be rounded away.
     scale = min(int(decimal[1]), 13)
     return ~text.rlike(rf"\A-?\d{{0,{14 - scale}}}(\.\d{{0,{scale}}})?\z")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
