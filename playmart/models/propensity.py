@@ -18,6 +18,7 @@ from playmart.functions.events import (
     OFFER_PAGE,
     PAID_LEVEL,
     UPGRADE_PAGE,
+    has_plausible_time,
 )
 from playmart.functions.time import DAY_MS, epoch_ms, whole_periods
 from playmart.models.classifier import area_under_roc, fit_and_score
@@ -95,6 +96,7 @@ def _users_at_cutoffs(events: DataFrame, cutoff: date, horizon_days: int) -> Dat
         .groupBy("user_id", whole_periods("ts", DAY_MS).alias("day"))
         .agg(
             F.max("ts").alias("last_ts"),
+            F.bool_and(has_plausible_time()).alias("plausible"),
             F.max(F.when(F.isnotnull("level"), F.struct("ts", "level"))).alias("tier"),
             *(counter.alias(name) for name, counter in counters.items()),
         )
@@ -108,7 +110,7 @@ def _users_at_cutoffs(events: DataFrame, cutoff: date, horizon_days: int) -> Dat
         "level": f"(max(tier) {past}).level",
         "idle_days": f"min(age) {past}",
         # A device clock that was reset must not make a user look fifty years old.
-        "known_days": f"coalesce(max(age) FILTER (WHERE age BETWEEN 1 AND 365), min(age) {past})",
+        "known_days": f"coalesce(max(age) FILTER (WHERE age > 0 AND plausible), min(age) {past})",
         "active_days": "count_if(age > 0)",
         "recent_days": f"round(sum(exp(-age / 14)) {past}, 6)",
         "later_events": "sum(IF(age <= 0, events, 0))",

@@ -1,8 +1,9 @@
 """Song recommendations from favourite artists, likely next songs and overall popularity.
 
-The model is three tables: songs by popularity, the best songs of each artist, and each song's
-likely successors. Candidates are looked up from what a user has heard, so their number grows with
-the user's history and never with the size of the catalog.
+The model is three kinds of complete, ranked list: all songs by popularity, the songs of each
+artist, and each song's successors. A song's score is the best that any list of the user gives it.
+Each list is read only as deep as could still matter, so the result is that of scoring every song,
+while the candidates grow with the user's history and never with the size of the catalog.
 """
 
 from __future__ import annotations
@@ -24,16 +25,10 @@ from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 SONG_POPULARITY = TableSpec("song_popularity", {"place": "bigint", "song_id": "string"})
-ARTIST_PICKS = TableSpec(
-    "artist_picks", {"artist_id": "string", "pick": "string", "weight": "double"}
-)
-SUCCESSOR_PICKS = TableSpec(
-    "successor_picks", {"song_id": "string", "pick": "string", "weight": "double"}
-)
-
-# The size of the model: how many songs it knows for each artist and after each song.
-PICKS_PER_ARTIST = 15
-PICKS_PER_SONG = 5
+_RANKED = {"place": "bigint", "pick": "string", "weight": "double"}
+ARTIST_PICKS = TableSpec("artist_picks", {"artist_id": "string", **_RANKED})
+SUCCESSOR_PICKS = TableSpec("successor_picks", {"song_id": "string", **_RANKED})
+
 # Successors count for less than a liked artist, and rarely seen ones for less still.
 SUCCESSOR_WEIGHT = 0.3
 PRIOR_TRANSITIONS = 5
@@ -42,38 +37,46 @@ POPULARITY_WEIGHT = 0.05
 
 def train(warehouse: Warehouse, matched_plays: DataFrame) -> None:
     """Learn and store the model's tables."""
-    songs = materialize(
-        matched_plays.groupBy("song_id").agg(
-            F.min("artist_id").alias("artist_id"), F.count_distinct("user_id").alias("listeners")
-        )
-    )
-    by_artist = songs.selectExpr("artist_id", "song_id AS pick", "listeners AS count")
+    listeners = F.count_distinct("user_id").alias("count")
+    songs = matched_plays.groupBy("song_id").agg(listeners)
+    by_artist = matched_plays.groupBy("artist_id", F.col("song_id").alias("pick")).agg(listeners)
     by_song = count_transitions(matched_plays).toDF("song_id", "pick", "count")
-    most_heard = [F.desc("listeners"), "song_id"]
+    most_heard = [F.desc("count"), "song_id"]
     warehouse.write_all(
         {
             SONG_POPULARITY: lambda: with_surrogate_key(songs, "place", most_heard, start=1),
-            ARTIST_PICKS: lambda: _picks(by_artist, "artist_id", PICKS_PER_ARTIST, 0),
-            SUCCESSOR_PICKS: lambda: _picks(by_song, "song_id", PICKS_PER_SONG, PRIOR_TRANSITIONS),
+            ARTIST_PICKS: lambda: _picks(by_artist, "artist_id", 0),
+            SUCCESSOR_PICKS: lambda: _picks(by_song, "song_id", PRIOR_TRANSITIONS),
         }
     )
 
 
 def listening_history(matched_plays: DataFrame) -> DataFrame:
     """Each user's `plays` per song, which is what `recommend` needs to know about them."""
-    return matched_plays.groupBy("user_id", "song_id", "artist_id").agg(F.count("*").alias("plays"))
+    return matched_plays.groupBy("user_id", "song_id").agg(F.count("*").alias("plays"))
 
 
 def recommend(warehouse: Warehouse, history: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best songs that each user has not heard, with `rank` and `score`."""
-    artists = history.groupBy("user_id", "artist_id").agg(F.sum("plays").alias("plays"))
-    from_artists = lookup_join(artists, warehouse.read(ARTIST_PICKS), "artist_id").selectExpr(
+    # Past the songs that a user knows of an artist, k more are enough.
+    credits = warehouse.read(ARTIST_PICKS).selectExpr("artist_id", "pick AS song_id")
+    artists = (
+        lookup_join(history, credits, "song_id")
+        .groupBy("user_id", "artist_id")
+        .agg(F.sum("plays").alias("plays"), (F.count("*") + k).alias("depth"))
+    )
+    from_artists = _read_lists(artists, warehouse.read(ARTIST_PICKS), "artist_id").selectExpr(
         "user_id", "pick AS song_id", "plays * weight AS score"
     )
-    from_songs = lookup_join(history, warehouse.read(SUCCESSOR_PICKS), "song_id").selectExpr(
+    so_far = materialize(_best_unheard([from_artists, _popular(warehouse, history, k)], history, k))
+    # Weights add up to at most 1, so the successor at place p has at most 1/p. Beyond some place
+    # none can reach the user's k-th score so far.
+    depths = so_far.groupBy("user_id").agg(F.ceil(SUCCESSOR_WEIGHT / F.min("score")).alias("depth"))
+    songs = lookup_join(history.select("user_id", "song_id"), depths, "user_id")
+    from_songs = _read_lists(songs, warehouse.read(SUCCESSOR_PICKS), "song_id").selectExpr(
         "user_id", "pick AS song_id", f"{SUCCESSOR_WEIGHT} * weight AS score"
     )
-    return _best_unheard([from_artists, from_songs, _popular(warehouse, history, k)], history, k)
+    return _best_unheard([so_far.drop("rank"), from_songs], history, k)
 
 
 def recommend_popular(warehouse: Warehouse, history: DataFrame, k: int = 10) -> DataFrame:
@@ -104,39 +107,44 @@ def backtest(
     return picks
 
 
-def _picks(counts: DataFrame, key: str, size: int, shrinkage: int) -> DataFrame:
-    totals = counts.groupBy(key).agg((F.sum("count") + shrinkage).alias("total"))
-    best = top_k(counts, [key], [F.desc("count"), "pick"], size)
-    return best.join(totals, key).selectExpr(key, "pick", "count / total AS weight")
-
+def _picks(counts: DataFrame, key: str, shrinkage: int) -> DataFrame:
+    """Rank each key's picks; numbering them all in one order keeps a long list out of one task."""
+    ranked = with_surrogate_key(counts.dropna(subset=key), "row", [key, F.desc("count"), "pick"])
+    lists = ranked.groupBy(key).agg(F.min("row").alias("first"), F.sum("count").alias("total"))
+    return lookup_join(ranked, lists, key).selectExpr(
+        key, "row - first + 1 AS place", "pick", f"count / (total + {shrinkage}) AS weight"
+    )
 
-def _popular(warehouse: Warehouse, history: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most popular songs to include `k` that they have not heard.
 
-    That is `k` more than they have heard. The places are listed in blocks, so that a long history
-    never needs one long array.
-    """
+def _places(readers: DataFrame) -> DataFrame:
+    """Each row once per `place` from 1 to its `depth`, in blocks so that no array gets long."""
     block = 1_000
-    places = (
-        history.groupBy("user_id")
-        .agg((F.count("*") + k).alias("depth"))
-        .selectExpr("*", f"explode(sequence(1, depth, {block})) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {block - 1}, depth))) AS place")
+    return readers.selectExpr("*", f"explode(sequence(1, depth, {block})) AS first").selectExpr(
+        "*", f"explode(sequence(first, least(first + {block - 1}, depth))) AS place"
     )
-    return lookup_join(places, warehouse.read(SONG_POPULARITY), "place").select(
+
+
+def _read_lists(readers: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Join each of `readers` to the first `depth` entries of the list of its `key`."""
+    lengths = lists.groupBy(key).agg(F.max("place").alias("length"))
+    bounded = lookup_join(readers, lengths, key).withColumn("depth", F.least("depth", "length"))
+    return lookup_join(_places(bounded), lists, [key, "place"])
+
+
+def _popular(warehouse: Warehouse, history: DataFrame, k: int) -> DataFrame:
+    """For each user, enough of the most popular songs to include `k` that they have not heard."""
+    users = history.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
+    return lookup_join(_places(users), warehouse.read(SONG_POPULARITY), "place").select(
         "user_id", "song_id", (POPULARITY_WEIGHT / F.col("place")).alias("score")
     )
 
 
 def _best_unheard(candidates: list[DataFrame], history: DataFrame, k: int) -> DataFrame:
     heard = history.select("user_id", "song_id", F.lit(True).alias("heard"))
-    # Whole-number sums do not depend on the order of the rows, so ties fall the same every time.
-    unit = 1e-9
-    score = F.sum((F.col("score") / unit).cast("bigint")) * unit
     scored = (
         union_all([*candidates, heard])
         .groupBy("user_id", "song_id")
-        .agg(score.alias("score"), F.count("heard").alias("heard"))
+        .agg(F.max("score").alias("score"), F.count("heard").alias("heard"))
         .where("heard = 0")
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "song_id"], k)

@@ -7,51 +7,61 @@ joins and sums over the edges, and no step gathers a node's neighbours or a comm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import LoopState, materialize, release
 
-# One node in this many sits out each sweep; if all moved at once, neighbours could swap forever.
-RESTING = 4
+# The share of nodes that may move in one sweep; if all did, neighbours could swap forever. It
+# shrinks by the same factor whenever simultaneous moves have done harm.
+MOVING_SHARE = 0.75
+# A gain below this share of a node's strength is rounding error.
+NEGLIGIBLE_GAIN = 1e-12
 
 
-def detect_communities(edges: DataFrame, max_sweeps: int = 30, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(edges: DataFrame, max_sweeps: int = 1_000) -> DataFrame:
     """From rows of (node, neighbour, whole-number weight) in both directions, a row per `node`.
 
     Adds its `strength`, the smallest node of its `community`, and the graph's `modularity`. Sweeps
-    end once the moves that nodes still want would gain less than `min_gain` in all, and the best
-    division seen is returned. The result depends on the edges alone.
+    go on until no node can gain by moving; `max_sweeps` is a safety limit that raises an error.
+    The result depends on the edges alone.
     """
     edges = materialize(edges.toDF("node", "neighbour", "weight"))
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    labels = best = materialize(strengths.withColumn("community", F.col("node")))
-    total = labels.agg(F.sum("strength")).first()[0]
+    alone = materialize(strengths.withColumn("community", F.col("node")))
+    total = alone.agg(F.sum("strength")).first()[0]
     if not total:
-        return labels.withColumn("modularity", F.lit(0.0))
+        return alone.withColumn("modularity", F.lit(0.0))
 
-    best_modularity = -1.0
+    options = LoopState(_weigh_moves(edges, alone, total))
+    moving_share, previous = MOVING_SHARE, -1.0
     for sweep in range(max_sweeps):
-        options = materialize(_weigh_moves(edges, labels, total))
-        modularity, gain = _assess(options, total)
-        if modularity > best_modularity:
-            best, best_modularity = labels, modularity
-        if gain < min_gain:
-            break
-        rests = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(RESTING)) == 0
-        community = F.when(rests, F.col("community")).otherwise(F.col("move.community"))
-        labels = options.select("node", "strength", community.alias("community"))
-
-    names = best.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup_join(best, names, "community").select(
-        "node",
-        "strength",
-        F.col("name").alias("community"),
-        F.lit(best_modularity).alias("modularity"),
+        modularity, restless = _assess(options.rows, total)
+        if not restless:
+            release(edges, alone)
+            return _named(options.rows, modularity)
+        if modularity < previous:
+            moving_share *= MOVING_SHARE
+        previous = modularity
+        has_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**20)) < moving_share * 2**20
+        moved = F.when(has_turn & _would_gain(), F.col("move.community"))
+        labels = options.rows.withColumn("community", F.coalesce(moved, "community"))
+        options.advance(_weigh_moves(edges, labels.select(*alone.columns), total))
+    raise RuntimeError(f"the communities did not settle within {max_sweeps} sweeps")
+
+
+def _named(labels: DataFrame, modularity: float) -> DataFrame:
+    names = labels.groupBy("community").agg(F.min("node").alias("name"))
+    return lookup_join(labels, names, "community").select(
+        "node", "strength", F.col("name").alias("community"), F.lit(modularity).alias("modularity")
     )
 
 
+def _would_gain() -> Column:
+    return F.col("move.fit") - F.col("fit") > NEGLIGIBLE_GAIN * F.col("strength")
+
+
 def _weigh_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """For each node, the `fit` of its own community and its best `move`.
 
@@ -79,10 +89,9 @@ def _weigh_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _assess(options: DataFrame, total: int) -> tuple[float, float]:
-    """The modularity of the current division, and the gains of all wanted moves added up."""
+def _assess(options: DataFrame, total: int) -> tuple[float, int]:
+    """The modularity of the current division, and how many nodes would gain by moving."""
     own_share = F.col("fit") - F.pow("strength", 2) / total
-    gain = 2 * (F.col("move.fit") - F.col("fit"))
     # Decimal sums do not depend on the order of the rows.
-    sums = options.agg(*(F.sum(part.cast("decimal(38,15)")) for part in (own_share, gain))).first()
-    return float(sums[0]) / total, float(sums[1]) / total
+    sums = options.agg(F.sum(own_share.cast("decimal(38,15)")), F.count_if(_would_gain())).first()
+    return float(sums[0]) / total, sums[1]

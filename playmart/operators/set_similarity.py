@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,25 @@ from playmart.storage.scratch import materialize
 
 # Sets are compared in pieces of this many elements.
 PIECE_SIZE = 4_096
+# Unrelated sets that share only popular elements are taken to reach this share of the threshold.
+CHANCE_SIMILARITY = 0.4
+
+
+class BandShape(NamedTuple):
+    """`short_bands` bands of `hashes` hashes each, and `long_bands` of one more."""
+
+    hashes: int
+    short_bands: int
+    long_bands: int
 
 
 def similar_sets(
-    rows: DataFrame,
-    threshold: float,
-    min_size: int = 1,
-    recall: float = 0.98,
-    hashes_per_band: int = 4,
+    rows: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.98
 ) -> DataFrame:
     """From rows of (owner, element), the owners `a < b` whose Jaccard index reaches `threshold`.
 
     Each pair has its exact `shared` and `similarity`. Equal sets are always found, a pair right at
-    the threshold with probability `recall`, and closer pairs with more. More `hashes_per_band` mean
-    more hashing and fewer false candidates, which pays as the number of sets grows.
+    the threshold with probability `recall`, and closer pairs with more.
     """
     members = materialize(rows.toDF("owner", "element").dropna().distinct())
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (0, 1)))
@@ -42,9 +48,8 @@ def similar_sets(
     originals = owners.where("owner = first").select("owner", "size")
     searched = lookup_join(members, originals, "owner")
 
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.99) ** hashes_per_band))
-    keys = _band_keys(searched, bands, hashes_per_band, task_count(members))
-    candidates = candidate_pairs(keys, ["key"], "set")
+    shape = band_shape(originals.count(), threshold, recall)
+    candidates = colliding_sets(searched, shape, task_count(members))
     plausible = candidates.where(F.col("a.size") >= threshold * F.col("b.size")).distinct()
     similar = _measure(plausible, searched).where(F.col("similarity") >= threshold)
     for side in "ab":
@@ -59,19 +64,35 @@ def similar_sets(
     return ordered.unionByName(equal)
 
 
-def _band_keys(members: DataFrame, bands: int, hashes_per_band: int, tasks: int) -> DataFrame:
-    """One `key` per `set` and band, equal for two sets if all the band's smallest hashes are."""
+def band_shape(sets: int, threshold: float, recall: float) -> BandShape:
+    """Bands so long that a set meets about one unrelated set in each, and enough for `recall`.
+
+    Candidates then grow like the sets times the bands, as sets^1.43 at a threshold of one half,
+    and not with the square of the sets as they do for bands of a fixed length.
+    """
+    threshold = min(threshold, 0.99)
+    length = max(math.log(max(sets, 1)) / -math.log(CHANCE_SIMILARITY * threshold), 1)
+    hashes, longer_share = math.floor(length), length % 1
+    short, long = (math.log1p(-recall) / math.log1p(-(threshold**n)) for n in (hashes, hashes + 1))
+    return BandShape(hashes, math.ceil(short * (1 - longer_share)), math.ceil(long * longer_share))
+
+
+def colliding_sets(members: DataFrame, shape: BandShape, tasks: int) -> DataFrame:
+    """From (owner, element, size), the sets `a < b` once per band whose smallest hashes they share."""
     # Bringing each piece of a set together first lets tasks reduce it before bands are shuffled.
     piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / PIECE_SIZE))
-    smallest = (F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band))
-    return materialize(
+    extra, *smallest = (
+        F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(shape.hashes + 1)
+    )
+    keys = materialize(
         members.withColumn("element", F.xxhash64("element"))
         .repartition(tasks, "owner", piece)
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
+        .selectExpr("*", f"explode(sequence(1, {shape.short_bands + shape.long_bands})) AS band")
         .groupBy("size", "owner", "band")
-        .agg(F.xxhash64(*smallest).alias("key"))
+        .agg(F.xxhash64(*smallest, F.when(F.col("band") > shape.short_bands, extra)).alias("key"))
         .select(F.struct("size", "owner").alias("set"), "key")
     )
+    return candidate_pairs(keys, ["key"], "set")
 
 
 def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
