@@ -7,11 +7,15 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.ingest.admission import QUARANTINE, stage_with_quarantine
 from playmart.ingest.inventory import folder_inventory
+from playmart.maintenance.compaction import compact_tables
 from playmart.maintenance.facts import append_delivery
+from playmart.maintenance.nightly import load_new_files
 from playmart.maintenance.privacy import erase_closed_accounts
+from playmart.maintenance.retraction import retract_files
 from playmart.plans import load
 from playmart.quality.keys import audit_foreign_keys, audit_primary_keys
 from playmart.queries import all_queries
@@ -20,7 +24,7 @@ from playmart.session import build_session
 from playmart.sources.feeds import LOG_MAPPING, read_log_mapping
 from playmart.sources.folders import read_numbered_lines
 from playmart.sources.json_records import JsonMapping
-from playmart.storage.catalog import publish
+from playmart.storage import files
 from playmart.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -33,6 +37,8 @@ _OPTIONS = {
     "--mode": {"choices": ("overwrite", "append"), "default": "overwrite"},
     "--buckets": {"type": int, "help": "buckets of songplays and users (default: one per core)"},
     "--whole-numbers": {"action": "store_true", "help": "no decimals in durations and coordinates"},
+    "--prefix": {"required": True, "help": "how the paths of the files to withdraw begin"},
+    "--file-mib": {"type": int, "default": 128, "help": "the file size to aim at"},
     "--database": {"required": True, "help": "the catalog database to publish to"},
     "--data": {"required": True, "help": "a snapshot folder or a loaded warehouse"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
@@ -42,7 +48,7 @@ _OPTIONS = {
 
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop and recreate the seven tables."""
-    load.reset(_warehouse(spark, args))
+    _require_deleted("the reset", load.reset(_warehouse(spark, args)))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +63,20 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage and transform in one run that can be resumed."""
-    load.run(_warehouse(spark, args), args.log, args.songs, _mapping(spark, args), args.mode)
+    feeds = args.log, args.songs, _mapping(spark, args)
+    load.run(_warehouse(spark, args), *feeds, args.mode, whole_numbers=args.whole_numbers)
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the files that are not loaded yet, and bring all seven tables up to date."""
+    feeds = args.log, args.songs, _mapping(spark, args)
+    _deliver(load_new_files(_warehouse(spark, args), *feeds), args.output)
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw wrongly loaded log files, and the rows that only they gave."""
+    withdrawn = F.col("file_path").startswith(files.as_uri(spark, args.prefix))
+    _deliver(retract_files(_warehouse(spark, args), withdrawn), args.output)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,17 +103,16 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the listeners who closed their account."""
-    _deliver(erase_closed_accounts(_warehouse(spark, args)), args.output)
-    print("to complete the erasure, delete these folders of earlier runs:")
-    _unused(spark, args)
+    warehouse = _warehouse(spark, args)
+    receipt = erase_closed_accounts(warehouse)
+    _deliver(receipt, args.output)
+    if not receipt.where("rows_left > 0").isEmpty():
+        _require_deleted("the erasure", _unused_folders(warehouse))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the segments that appends have left, restoring each table's order."""
-    warehouse = _warehouse(spark, args)
-    for table in ALL_TABLES:
-        if len(warehouse.last_commit(table).folders) > 1:
-            warehouse.compact(table)
+    """Rewrite the star tables that appends have fragmented, restoring their order."""
+    _deliver(compact_tables(_warehouse(spark, args), args.file_mib * 2**20), args.output)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,17 +128,14 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register the seven tables in the Spark catalog, for use from SQL."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": args.database})
-    for table in ALL_TABLES:
-        publish(_warehouse(spark, args), table, f"{args.database}.{table.name}")
+    """Give the seven tables SQL names that follow every later commit."""
+    load.publish(_warehouse(spark, args), args.database)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that earlier runs left behind and that are safe to delete."""
-    for table in ALL_TABLES:
-        for folder in _warehouse(spark, args).unused_folders(table):
-            print(folder)
+    for folder in _unused_folders(_warehouse(spark, args)):
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,12 +147,14 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "reset": (_reset, "--target --buckets"),
     "stage": (_stage, "--target --log --songs --paths --mode"),
     "transform": (_transform, "--target --mode --buckets --whole-numbers"),
-    "load": (_load, "--target --log --songs --paths --mode --buckets"),
+    "load": (_load, "--target --log --songs --paths --mode --buckets --whole-numbers"),
+    "nightly": (_nightly, "--target --log --songs --paths --buckets --output"),
+    "retract": (_retract, "--target --prefix --output"),
     "resume": (_resume, "--target"),
     "salvage": (_salvage, "--target --log --paths --mode"),
     "append": (_append, "--target --log --paths"),
     "erase": (_erase, "--target --output"),
-    "compact": (_compact, "--target"),
+    "compact": (_compact, "--target --file-mib --output"),
     "audit": (_audit, "--target"),
     "inventory": (_inventory, "--log --songs --output"),
     "publish": (_publish, "--target --database"),
@@ -176,6 +193,16 @@ def _mapping(spark: SparkSession, args: argparse.Namespace) -> JsonMapping:
     return read_log_mapping(spark, args.paths) if args.paths else LOG_MAPPING
 
 
+def _unused_folders(warehouse: Warehouse) -> list[str]:
+    return [folder for table in ALL_TABLES for folder in warehouse.unused_folders(table)]
+
+
+def _require_deleted(job: str, folders: Sequence[str]) -> None:
+    """End with an error status if data that `job` should free is still on disk."""
+    if folders:
+        raise SystemExit("\n".join([f"{job} is incomplete until you delete:", *folders]))
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

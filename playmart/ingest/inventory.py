@@ -10,14 +10,14 @@ from playmart.functions.text import is_blank
 from playmart.functions.time import utc_date
 from playmart.operators.frames import stack
 from playmart.sources.feeds import check_log_lines
-from playmart.sources.folders import DOCUMENT_SEPARATOR, LINE_SEPARATOR, scan_text
+from playmart.sources.folders import LINE_SEPARATOR, scan_text
 from playmart.sources.json_records import valid_records
 
 
 def folder_inventory(spark: SparkSession, log_folder: str, song_folder: str) -> DataFrame:
     """The size and number of records of every non-empty file in both feeds' folders."""
 
-    def files_below(folder: str, separator: str) -> DataFrame:
+    def files_below(folder: str, separator: str | None) -> DataFrame:
         return (
             scan_text(spark, folder, separator)
             .groupBy("_metadata.file_path", F.col("_metadata.file_size").alias("size_bytes"))
@@ -28,7 +28,7 @@ def folder_inventory(spark: SparkSession, log_folder: str, song_folder: str) ->
         "feed",
         {
             "log": files_below(log_folder, LINE_SEPARATOR),
-            "song": files_below(song_folder, DOCUMENT_SEPARATOR),
+            "song": files_below(song_folder, None),
         },
     )
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE
+from playmart.maintenance.loaded_files import remember_staged_files
+from playmart.maintenance.removal import remove_rows
 from playmart.operators.frames import stack
-from playmart.operators.joins import broadcast_or_salt, lookup_join
+from playmart.operators.joins import lookup_join
 from playmart.plans.star import plays
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, TableSpec
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
@@ -26,30 +28,38 @@ _PERSONAL_TABLES = {
 def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
     """Remove everyone who closed their account from staging, the fact and `users`.
 
-    All other rows keep their values and ids. Returns a receipt per erased user: when they closed
-    the account, the rows removed from each table, and the rows found afterwards.
+    Only folders that hold such users are rewritten, and all other rows keep their values and ids.
+    Returns a receipt per user: when they closed the account, the rows removed from each table, and
+    `rows_left`, their rows in any file of the three tables. A run deletes only what it wrote
+    itself, so rows in superseded folders of earlier runs count as left, and the user stays on the
+    receipt of every further erasure until those folders are deleted.
     """
+
+    def on_disk(table: TableSpec) -> DataFrame:
+        reader = warehouse.spark.read.schema(table.ddl)
+        return reader.parquet(warehouse.folder(table), recursiveFileLookup=True)
+
     closed = (
-        warehouse.read(STAGING_EVENTS)
+        on_disk(STAGING_EVENTS)
         .where((F.col("page") == CLOSE_ACCOUNT_PAGE) & F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(F.min("ts").alias("closed_ts"))
         .transform(materialize)
     )
 
-    def rows_per_user(*counts: Column) -> DataFrame:
-        ids = {name: warehouse.read(t).select("user_id") for name, t in _PERSONAL_TABLES.items()}
+    def rows_per_user(read: Callable[[TableSpec], DataFrame], *counts: Column) -> DataFrame:
+        ids = {name: read(table).select("user_id") for name, table in _PERSONAL_TABLES.items()}
         return stack("counter", ids).groupBy("user_id").agg(*counts)
 
-    def remaining(table: TableSpec) -> DataFrame:
-        return broadcast_or_salt(warehouse.read(table), closed, ["user_id"], "left_anti")
-
-    counters = (F.count_if(F.col("counter") == n).alias(n) for n in sorted(_PERSONAL_TABLES))
-    receipt = materialize(closed.join(rows_per_user(*counters), "user_id"))
-    tables = map(warehouse.as_stored, _PERSONAL_TABLES.values())
-    warehouse.write_all({table: partial(remaining, table) for table in tables})
-    left = rows_per_user(F.count("*").alias("rows_left"))
-    return receipt.join(left, "user_id", "left").fillna({"rows_left": 0})
+    names = sorted(_PERSONAL_TABLES)
+    counters = (F.count_if(F.col("counter") == name).alias(name) for name in names)
+    receipt = materialize(closed.join(rows_per_user(warehouse.read, *counters), "user_id", "left"))
+    remember_staged_files(warehouse)
+    for table in _PERSONAL_TABLES.values():
+        remove_rows(warehouse, table, closed.select("user_id"))
+    warehouse.report_leftovers("the erasure", _PERSONAL_TABLES.values())
+    left = rows_per_user(on_disk, F.count("*").alias("rows_left"))
+    return materialize(receipt.join(left, "user_id", "left").fillna(0, [*names, "rows_left"]))
 
 
 def copy_sample(

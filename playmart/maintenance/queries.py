@@ -2,25 +2,93 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
-from playmart.maintenance import dimensions, facts, privacy
+from playmart.maintenance import compaction, dimensions, facts, nightly, privacy, retraction
 from playmart.operators.frames import union_all
 from playmart.plans import load, star
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.schemas import (
+    SONGPLAYS,
+    SOURCED_EVENTS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    TIME,
+    USERS,
+)
 from playmart.snapshot import Snapshot
+from playmart.sources.archive import restore_each_file
 from playmart.sources.feeds import parse_events, parse_songs
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import materialize, temporary_folder
 from playmart.storage.warehouse import Warehouse
 
 
+def run_incremental_load(
+    spark: SparkSession, data_dir: str, second_run_from: date = date(2020, 3, 13)
+) -> DataFrame:
+    """Run the nightly load three times as the delivery arrives; return how each table grew."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+    load.store(warehouse, data.events, data.catalog, *STAGING_TABLES)
+    load.transform(warehouse)
+    early_log = F.col("file_path") < f"log_data/{second_run_from:%Y/%m/%Y-%m-%d}"
+    early_song = F.col("modified_at") < F.lit(second_run_from.isoformat()).cast("timestamp_ntz")
+    arrivals = [
+        (data.log_lines.where(early_log), data.song_files.where(early_song)),
+        (data.log_lines.where(~early_log), data.song_files.where(~early_song)),
+        (),
+    ]
+    reports = []
+    with temporary_folder(spark, "feeds") as inbox:
+        folders = f"{inbox}/log", f"{inbox}/songs"
+        for run_no, feeds in enumerate(arrivals, start=1):
+            for archive, folder in zip(feeds, folders):
+                restore_each_file(archive, folder)
+            report = nightly.load_new_files(Warehouse(spark, warehouse.root), *folders)
+            reports.append(report.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(reports)
+
+
+def retract_log_delivery(
+    spark: SparkSession, data_dir: str, prefix: str = "log_data/2020/02/2020-02-29"
+) -> DataFrame:
+    """Load the log delivery and withdraw one day's files; return the star rows that went."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.write(SOURCED_EVENTS, parse_events(data.log_lines, "file_path"))
+    events = warehouse.read(STAGING_EVENTS)
+    warehouse.write_all(
+        {
+            STAGING_SONGS: lambda: data.catalog,
+            SONGPLAYS: lambda: star.build_songplays(events, data.catalog),
+            USERS: lambda: star.build_users(events),
+            TIME: lambda: star.build_time(events),
+        }
+    )
+    return retraction.retract_files(warehouse, F.col("file_path").startswith(prefix))
+
+
+def compact_star_tables(spark: SparkSession, data_dir: str, appends: int = 8) -> DataFrame:
+    """Store the star schema in many appends and compact it; return rows and files of each table."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+    builders = load.star_builders(data.events, data.catalog)
+    builders[SONGPLAYS] = lambda: star.number_facts(data.facts, reproducible=False)
+    tables = {table: materialize(build()) for table, build in builders.items()}
+    for number in range(appends):
+        in_share = F.pmod(F.xxhash64("*"), F.lit(appends)) == number
+        shares = {table: partial(rows.where, in_share) for table, rows in tables.items()}
+        warehouse.write_all(shares, "append")
+    return compaction.compact_tables(warehouse)
+
+
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log delivery to the stored fact twice; return all the rows that it gained."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     load.store(warehouse, data.events, data.catalog, SONGPLAYS, USERS, TIME)
-    first_new_id = load.next_songplay_id(warehouse)
+    first_new_id = warehouse.last_commit(SONGPLAYS).next_id
     delivery = materialize(parse_events(data.log_lines))
     facts.append_delivery(warehouse, delivery, data.catalog)
     facts.append_delivery(warehouse, delivery, data.catalog)

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import MAX_BROADCAST_BYTES, fits_broadcast
 from playmart.storage.scratch import materialize
 
 # The share of rows in which `salted_join` looks for hot keys.
 HOT_KEY_SAMPLE = 0.001
+# A key takes at most 64 bytes in the hash table that `related_rows` broadcasts.
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 64
 
 
 def lookup_join(
@@ -69,13 +71,31 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return lookup_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def related_rows(stored: DataFrame, batch: DataFrame, *on: Column | str) -> DataFrame:
+    """Thin `stored` out, before any shuffle, to about the rows that agree with `batch` in `on`.
+
+    Every such row is kept, nulls being equal, and others may be. `batch` is read twice. If it
+    counts too many rows for their hashes to be broadcast, `stored` is returned as it is.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    keys = batch.select(F.xxhash64(*on).alias("_batch_key")).distinct()
+    keyed = stored.withColumn("_batch_key", F.xxhash64(*on))
+    return keyed.join(F.broadcast(keys), "_batch_key", "left_semi").drop("_batch_key")
+
+
 def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The different `rows` that `stored` lacks, comparing all columns of `rows` with nulls equal.
 
-    One grouping both merges copies, before they are shuffled, and finds the stored rows.
+    `rows` is read several times. Only the related stored rows are shuffled, and one grouping both
+    merges copies and finds the stored ones.
     """
+    stored = stored.select(*rows.columns)
+    # Equal values of different types would hash differently.
+    rows = rows.to(stored.schema.toNullable())
+    related = related_rows(stored, rows, *rows.columns)
     both = rows.withColumn("_stored", F.lit(False)).unionByName(
-        stored.select(*rows.columns, F.lit(True).alias("_stored"))
+        related.withColumn("_stored", F.lit(True))
     )
     found = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
     return found.where("NOT _stored").drop("_stored")

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.time import calendar_fields
 from playmart.operators.joins import lookup_join
 from playmart.plans.lookups import artist_lookup, song_lookup, user_lookup
 from playmart.schemas import FACT_COLUMNS, TableSpec
-from playmart.storage.warehouse import Warehouse
+from playmart.storage import files
+from playmart.storage.layout import write_parquet
+
+log = logging.getLogger(__name__)
+
+# Marks a folder as an export, which a later one may take the place of.
+_MARKER = "_PLAYMART_EXPORT"
 
 WIDE_SONGPLAYS = TableSpec(
     "wide_songplays",
@@ -28,12 +37,18 @@ WIDE_SONGPLAYS = TableSpec(
 
 
 def export_wide_songplays(
-    target: Warehouse, facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
-) -> str:
-    """Replace the export with one row per fact row, and return the folder that holds it.
+    folder: str, facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
+) -> str | None:
+    """Put one row per fact row into `folder`, as plain Parquet that any tool can read.
 
-    It has a folder per year and month; undated plays go to Spark's folder for null values.
+    It has a folder per year and month; undated plays go to Spark's folder for null values. The new
+    export is written beside `folder` and takes its place once complete. An earlier export is kept
+    under another name, which is returned; a folder that is no export is refused.
     """
+    spark = facts.sparkSession
+    folder = files.qualified(spark, folder)
+    if files.exists(spark, folder) and not files.exists(spark, f"{folder}/{_MARKER}"):
+        raise FileExistsError(f"{folder} exists and is not an export")
     wide = facts
     for key, lookup in (
         ("song_id", song_lookup(songs).select("song_id", "title", "release_year")),
@@ -41,5 +56,20 @@ def export_wide_songplays(
         ("user_id", user_lookup(users)),
     ):
         wide = lookup_join(wide, lookup, key, "left")
-    target.write(WIDE_SONGPLAYS, wide.withColumns(calendar_fields("start_time")))
-    return target.paths(WIDE_SONGPLAYS)[0]
+    parent, _, name = folder.rpartition("/")
+    written = files.fresh_folder(parent, f"_{name}-next-")
+    write_parquet(wide.withColumns(calendar_fields("start_time")), WIDE_SONGPLAYS, written, 1)
+    files.write_note(spark, f"{written}/{_MARKER}", "")
+
+    earlier = None
+    if files.exists(spark, folder):
+        earlier = f"{parent}/_{name}-replaced-{uuid.uuid4().hex[:16]}"
+        files.move(spark, folder, earlier)
+        log.warning("the earlier export still takes up space in %s", earlier)
+    files.move(spark, written, folder)
+    return earlier
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of an export, typed even if there are none."""
+    return spark.read.schema(WIDE_SONGPLAYS.ddl).parquet(folder)

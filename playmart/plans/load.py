@@ -8,7 +8,6 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.plans import star
 from playmart.schemas import (
@@ -16,8 +15,11 @@ from playmart.schemas import (
     ARTISTS,
     SONGPLAYS,
     SONGS,
+    SOURCED_EVENTS,
+    SOURCED_SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     TIME,
     USERS,
     TableSpec,
@@ -26,7 +28,7 @@ from playmart.sources.feeds import LOG_MAPPING
 from playmart.sources.folders import read_json_auto, read_json_paths
 from playmart.sources.json_records import JsonMapping
 from playmart.storage import files
-from playmart.storage.warehouse import Warehouse, WriteMode
+from playmart.storage.warehouse import Note, Warehouse, WriteMode
 
 Builders = dict[TableSpec, Callable[[], DataFrame | None]]
 
@@ -41,14 +43,28 @@ class LoadRun:
     log_paths: list[str]
     mode: WriteMode
     buckets: int | None
+    whole_numbers: bool = False
+    bundled_songs: bool = False
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Leave all seven tables present, typed and empty; other tables are not touched."""
+def reset(warehouse: Warehouse) -> list[str]:
+    """Leave all seven tables present, typed and empty; other tables are not touched.
+
+    A run deletes only what it wrote itself. Returns the folders in which dropped rows of earlier
+    runs remain; until they are deleted, the reset has not freed that data.
+    """
     _remember(warehouse, None)
     for table in ALL_TABLES:
         warehouse.drop(table)
     warehouse.create(*ALL_TABLES)
+    return warehouse.report_leftovers("the reset", ALL_TABLES)
+
+
+def publish(warehouse: Warehouse, database: str) -> None:
+    """Open the seven tables to SQL as `<database>.<table>`, from now on and through every commit."""
+    warehouse.create(*ALL_TABLES)
+    for table in ALL_TABLES:
+        warehouse.publish(table, f"{database}.{table.name}")
 
 
 def stage_events(
@@ -58,13 +74,15 @@ def stage_events(
     mode: WriteMode = "overwrite",
 ) -> None:
     """Load every log file below `log_folder`; one invalid record stores nothing."""
-    warehouse.write(STAGING_EVENTS, read_json_paths(warehouse.spark, log_folder, mapping), mode)
+    warehouse.write(SOURCED_EVENTS, read_json_paths(warehouse.spark, log_folder, mapping), mode)
 
 
-def stage_songs(warehouse: Warehouse, song_folder: str, mode: WriteMode = "overwrite") -> None:
+def stage_songs(
+    warehouse: Warehouse, song_folder: str, mode: WriteMode = "overwrite", bundled: bool = False
+) -> None:
     """Load every song file below `song_folder`; one invalid record stores nothing."""
-    songs = read_json_auto(warehouse.spark, song_folder, STAGING_SONGS)
-    warehouse.write(STAGING_SONGS, songs, mode)
+    songs = read_json_auto(warehouse.spark, song_folder, STAGING_SONGS, bundled)
+    warehouse.write(SOURCED_SONGS, songs, mode)
 
 
 def stage(
@@ -73,9 +91,11 @@ def stage(
     song_folder: str,
     mapping: JsonMapping = LOG_MAPPING,
     mode: WriteMode = "overwrite",
+    bundled_songs: bool = False,
 ) -> None:
-    """Load both feeds, unfiltered, so that later jobs never parse JSON again."""
-    warehouse.write_all(_staging_builders(warehouse, log_folder, song_folder, mapping), mode)
+    """Load both feeds, unfiltered, committing the events and then the songs."""
+    builders = _staging_builders(warehouse, log_folder, song_folder, mapping, bundled_songs)
+    warehouse.write_all(builders, mode)
 
 
 def transform(
@@ -87,7 +107,8 @@ def transform(
     continues the fact's ids. `playmart.maintenance.facts` adds only what is new.
     `whole_numbers` drops the decimals of durations and coordinates.
     """
-    warehouse.write_all(_stored_star_builders(warehouse, mode, whole_numbers), mode)
+    builders = _stored_star_builders(warehouse, whole_numbers)
+    warehouse.write_all(builders, mode, coverage_note(warehouse, whole_numbers))
 
 
 def run(
@@ -97,10 +118,13 @@ def run(
     mapping: JsonMapping = LOG_MAPPING,
     mode: WriteMode = "overwrite",
     tables: Collection[TableSpec] = ALL_TABLES,
+    whole_numbers: bool = False,
+    bundled_songs: bool = False,
 ) -> None:
     """Stage both feeds and fill the star schema, committing table by table.
 
-    If the run stops, or `tables` leaves some out, `resume` finishes it.
+    If the run stops, or `tables` leaves some out, `resume` finishes it. `bundled_songs` says that
+    the song files are JSON text sequences of many songs each.
     """
     spark = warehouse.spark
     request = LoadRun(
@@ -110,13 +134,18 @@ def run(
         log_paths=list(mapping.paths),
         mode=mode,
         buckets=warehouse.buckets,
+        whole_numbers=whole_numbers,
+        bundled_songs=bundled_songs,
     )
     _remember(warehouse, request)
     _write_tables(warehouse, request, tables)
 
 
 def resume(warehouse: Warehouse) -> list[TableSpec]:
-    """Write the tables that the last run has not committed, and return them."""
+    """Write the tables that the last run has not committed, and return them.
+
+    Uncommitted output is never read. That of another process stays on disk and is reported.
+    """
     stored = files.read_note(warehouse.spark, _request_path(warehouse))
     if not stored:
         raise LookupError(f"there is no load to resume in {warehouse.root}")
@@ -129,23 +158,23 @@ def resume(warehouse: Warehouse) -> list[TableSpec]:
     for table in remaining:
         warehouse.discard_unused(table)
     _write_tables(Warehouse(warehouse.spark, warehouse.root, request.buckets), request, remaining)
+    warehouse.report_leftovers("cleaning up after the stopped run", ALL_TABLES)
     return remaining
 
 
-def next_songplay_id(warehouse: Warehouse) -> int:
-    """The id that the next row appended to the fact gets."""
-    if not warehouse.exists(SONGPLAYS):
-        return 0
-    last = warehouse.read(SONGPLAYS).agg(F.max("songplay_id")).first()[0]
-    return 0 if last is None else last + 1
+def coverage_note(warehouse: Warehouse, whole_numbers: bool) -> Note:
+    """For a star table's commit: that it covers all of staging as it is now, and with what numbers."""
+    staged = [name for table in STAGING_TABLES for name in warehouse.last_commit(table).folders]
+    return {"covers": staged, "whole_numbers": whole_numbers}
 
 
-def star_builders(
-    events: DataFrame, catalog: DataFrame, first_id: int = 0, whole_numbers: bool = False
-) -> Builders:
-    """How to build each table of the star schema, in the order they are committed."""
+def star_builders(events: DataFrame, catalog: DataFrame, whole_numbers: bool = False) -> Builders:
+    """How to build each table of the star schema, in the order they are committed.
+
+    The fact gets its ids as it is written.
+    """
     return {
-        SONGPLAYS: lambda: star.build_songplays(events, catalog, first_id),
+        SONGPLAYS: lambda: star.fact_rows(events, catalog),
         USERS: lambda: star.build_users(events),
         SONGS: lambda: star.build_songs(catalog, whole_numbers),
         ARTISTS: lambda: star.build_artists(catalog, whole_numbers),
@@ -163,31 +192,31 @@ def _write_tables(warehouse: Warehouse, request: LoadRun, tables: Collection[Tab
     # The run id is part of each table's commit, so rows and progress cannot disagree.
     note = {"run_id": request.run_id}
     mapping = JsonMapping(STAGING_EVENTS, request.log_paths)
-    staging = _staging_builders(warehouse, request.log_folder, request.song_folder, mapping)
+    folders = request.log_folder, request.song_folder
+    staging = _staging_builders(warehouse, *folders, mapping, request.bundled_songs)
     warehouse.write_all(_only(tables, staging), request.mode, note)
-    star_schema = _stored_star_builders(warehouse, request.mode)
-    warehouse.write_all(_only(tables, star_schema), request.mode, note)
+    star_schema = _stored_star_builders(warehouse, request.whole_numbers)
+    coverage = coverage_note(warehouse, request.whole_numbers)
+    warehouse.write_all(_only(tables, star_schema), request.mode, {**note, **coverage})
 
 
 def _staging_builders(
-    warehouse: Warehouse, log_folder: str, song_folder: str, mapping: JsonMapping
+    warehouse: Warehouse, log_folder: str, song_folder: str, mapping: JsonMapping, bundled: bool
 ) -> Builders:
     return {
-        STAGING_EVENTS: lambda: read_json_paths(warehouse.spark, log_folder, mapping),
-        STAGING_SONGS: lambda: read_json_auto(warehouse.spark, song_folder, STAGING_SONGS),
+        SOURCED_EVENTS: lambda: read_json_paths(warehouse.spark, log_folder, mapping),
+        SOURCED_SONGS: lambda: read_json_auto(warehouse.spark, song_folder, STAGING_SONGS, bundled),
     }
 
 
-def _stored_star_builders(
-    warehouse: Warehouse, mode: WriteMode, whole_numbers: bool = False
-) -> Builders:
-    first_id = next_songplay_id(warehouse) if mode == "append" else 0
+def _stored_star_builders(warehouse: Warehouse, whole_numbers: bool) -> Builders:
     events, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
-    return star_builders(events, catalog, first_id, whole_numbers)
+    return star_builders(events, catalog, whole_numbers)
 
 
 def _only(tables: Collection[TableSpec], builders: Builders) -> Builders:
-    return {table: build for table, build in builders.items() if table in tables}
+    names = {table.name for table in tables}
+    return {table: build for table, build in builders.items() if table.name in names}
 
 
 def _request_path(warehouse: Warehouse) -> str:

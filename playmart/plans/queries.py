@@ -5,8 +5,7 @@ Those that store tables do so in a temporary warehouse and answer from what was
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +28,15 @@ from playmart.schemas import (
 )
 from playmart.snapshot import Snapshot
 from playmart.sources.archive import restore_log_files, restore_song_files
-from playmart.storage.scratch import temporary_folder
+from playmart.storage.scratch import scratch_folder, temporary_folder
 from playmart.storage.warehouse import Warehouse
 
 
 def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw log and song folders into all seven tables; return the stored fact."""
     warehouse = Warehouse.temporary(spark)
-    with _raw_folders(Snapshot(spark, data_dir)) as folders:
-        load.run(warehouse, *folders)
+    with Snapshot(spark, data_dir).raw_folders() as folders:
+        load.run(warehouse, *folders, bundled_songs=True)
     return warehouse.read(SONGPLAYS)
 
 
@@ -62,8 +61,8 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both raw feeds; return rows, nulls and different values for each stored column."""
     warehouse = Warehouse.temporary(spark)
-    with _raw_folders(Snapshot(spark, data_dir)) as folders:
-        load.stage(warehouse, *folders)
+    with Snapshot(spark, data_dir).raw_folders() as folders:
+        load.stage(warehouse, *folders, bundled_songs=True)
     return _column_counts(warehouse, STAGING_TABLES)
 
 
@@ -77,10 +76,10 @@ def transform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same feeds twice in append mode; return how each table and the fact's ids grew."""
     warehouse = Warehouse.temporary(spark)
-    with _raw_folders(Snapshot(spark, data_dir)) as folders:
-        load.run(warehouse, *folders, mode="append")
+    with Snapshot(spark, data_dir).raw_folders() as folders:
+        load.run(warehouse, *folders, mode="append", bundled_songs=True)
         first = dict(_row_counts(warehouse).collect())
-        load.run(warehouse, *folders, mode="append")
+        load.run(warehouse, *folders, mode="append", bundled_songs=True)
 
     def growth(table: TableSpec) -> DataFrame:
         rows = warehouse.read(table)
@@ -101,8 +100,9 @@ def rerun_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop a load with `songs` written but not committed, then finish it."""
     stopped = Warehouse.temporary(spark)
-    with _raw_folders(Snapshot(spark, data_dir)) as folders:
-        load.run(stopped, *folders, tables=ALL_TABLES[: ALL_TABLES.index(SONGS)])
+    with Snapshot(spark, data_dir).raw_folders() as folders:
+        before_songs = ALL_TABLES[: ALL_TABLES.index(SONGS)]
+        load.run(stopped, *folders, tables=before_songs, bundled_songs=True)
     stopped.prepare(SONGS, star.build_songs(stopped.read(STAGING_SONGS)), "overwrite")
 
     restarted = Warehouse(spark, stopped.root)
@@ -128,7 +128,7 @@ def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tree of song files, matching keys to columns by name; return the staged rows."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     with temporary_folder(spark, "songs") as folder:
-        load.stage_songs(warehouse, restore_song_files(data.song_files, folder))
+        load.stage_songs(warehouse, restore_song_files(data.song_files, folder), bundled=True)
     return warehouse.read(STAGING_SONGS)
 
 
@@ -196,10 +196,7 @@ def colocated_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and the users by user, and measure how repeated user keys inflate the join."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
     load.store(warehouse, data.events, data.catalog, SONGPLAYS, USERS)
-    return stored_reads.user_join_inflation(
-        stored_reads.read_colocated(warehouse, SONGPLAYS),
-        stored_reads.read_colocated(warehouse, USERS),
-    )
+    return stored_reads.stored_join_inflation(warehouse)
 
 
 def sorted_time_range_read(
@@ -217,20 +214,10 @@ def sorted_time_range_read(
 
 def export_wide_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact with its dimensions attached as monthly folders; return the exported rows."""
-    data, target = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+    data, folder = Snapshot(spark, data_dir), f"{scratch_folder(spark, 'export')}/wide_songplays"
     users = star.build_users(data.events)
-    export.export_wide_songplays(target, data.facts, users, data.songs, data.artists)
-    return target.read(export.WIDE_SONGPLAYS).drop(*export.WIDE_SONGPLAYS.partition_by)
-
-
-@contextmanager
-def _raw_folders(data: Snapshot) -> Iterator[tuple[str, str]]:
-    """The archived delivery as a log folder and a song folder."""
-    with temporary_folder(data.spark, "feeds") as folder:
-        yield (
-            restore_log_files(data.log_lines, f"{folder}/log_data"),
-            restore_song_files(data.song_files, f"{folder}/song_data"),
-        )
+    export.export_wide_songplays(folder, data.facts, users, data.songs, data.artists)
+    return export.read_export(spark, folder).drop(*export.WIDE_SONGPLAYS.partition_by)
 
 
 def _row_counts(warehouse: Warehouse) -> DataFrame:

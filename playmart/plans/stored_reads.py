@@ -3,43 +3,57 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import TableSpec
-from playmart.storage.catalog import publish
+from playmart.schemas import EVEN_LANE, HOT_LANE, LANE, SONGPLAYS, USERS, TableSpec
+from playmart.storage.catalog import show_files
 from playmart.storage.layout import unsorted_files
 from playmart.storage.warehouse import Warehouse
 
-# A bucket is hot if it has this many times the bytes of the others, and is not small anyway.
-HOT_BUCKET_FACTOR = 4
-HOT_BUCKET_MIN_BYTES = 8 * 2**20
-
-
-def has_hot_bucket(warehouse: Warehouse, table: TableSpec) -> bool:
-    """Whether one bucket dwarfs the others, going by the file listing alone."""
-    listing = warehouse.spark.read.load(
-        warehouse.paths(table), format="binaryFile", recursiveFileLookup=True
-    )
-    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
-    sizes = listing.groupBy(bucket).agg(F.sum("length").alias("bytes"))
-    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).fillna(0).first()
-    typical = (total - largest) / max(warehouse.last_commit(table).buckets - 1, 1)
-    return largest > max(HOT_BUCKET_FACTOR * typical, HOT_BUCKET_MIN_BYTES)
-
 
 def read_colocated(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """Read a bucketed table so that joins and groups on its bucket key need no shuffle.
+    """The rows of a bucketed table outside its hot lane, for joining on the key without a shuffle.
 
-    Such a scan gives each bucket to one task. If a key has made one bucket hot, the table is read
-    in even splits instead, and Spark shuffles as usual.
+    Such a scan gives each bucket to one task, which is why hot keys are stored apart.
+    """
+    spark, commit, folder = warehouse.spark, warehouse.last_commit(table), warehouse.folder(table)
+    leaves = warehouse.leaf_folders(table, commit.folders)
+    if LANE in table.partition_by:
+        leaves = [leaf for leaf in leaves if f"{LANE}={EVEN_LANE}" in leaf.split("/")]
+    name = f"playmart_{uuid.uuid4().hex}_{table.name}"
+    show_files(spark, name, list(table.columns), table, folder, leaves, commit.buckets)
+    return spark.table(name)
+
+
+def join_by_user(
+    warehouse: Warehouse, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The union of a `join` of fact rows with `users` over both lanes of the fact.
+
+    Ordinary users meet bucket to bucket, with no exchange. The rows of hot users and of nobody are
+    read in even splits, like any large table. Appends may have put one user in both lanes.
     """
-    if has_hot_bucket(warehouse, table):
-        return warehouse.read(table)
-    entry = f"playmart_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.root).hex}_{table.name}"
-    return publish(warehouse, table, entry)
+    users = read_colocated(warehouse, USERS)
+    hot = warehouse.read(SONGPLAYS, F.col(LANE) == HOT_LANE)
+    return join(read_colocated(warehouse, SONGPLAYS), users).unionByName(join(hot, users))
+
+
+def stored_join_inflation(warehouse: Warehouse) -> DataFrame:
+    """`user_join_inflation` of the stored tables."""
+    return (
+        join_by_user(warehouse, user_join_inflation)
+        .groupBy("user_id")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.max("user_rows").alias("user_rows"),
+            F.sum("joined_rows").alias("joined_rows"),
+            F.sum("same_level_rows").alias("same_level_rows"),
+        )
+    )
 
 
 def user_join_inflation(songplays: DataFrame, users: DataFrame) -> DataFrame:

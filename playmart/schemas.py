@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+# A folder level that keeps null and very frequent bucket keys apart, so the buckets stay even.
+LANE, HOT_LANE, EVEN_LANE = "lane", "hot", "even"
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -18,7 +21,10 @@ class TableSpec:
         primary_key: The declared key, which is also the order rows are stored in.
         foreign_keys: For a column, the table whose primary key it points to.
         bucket_by: The column whose hash distributes rows, so that joins on it need no shuffle.
-        partition_by: The columns whose values each get a folder.
+        partition_by: The columns whose values each get a folder. One of them may be `LANE`.
+        layout_columns: Type and SQL expression of further columns, which are stored only so that
+            reads can skip folders and files.
+        numbered: Whether rows written without their primary key get the next free numbers.
     """
 
     name: str
@@ -27,12 +33,21 @@ class TableSpec:
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
     bucket_by: str | None = None
     partition_by: tuple[str, ...] = ()
+    layout_columns: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    numbered: bool = False
 
     @property
     def ddl(self) -> str:
         """The schema as a column list that readers and `CREATE TABLE` accept."""
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        """`ddl` followed by the columns that serve the layout."""
+        extra = [f"`{name}` {sql_type}" for name, (sql_type, _) in self.layout_columns.items()]
+        lane = [f"{LANE} string"] if LANE in self.partition_by else []
+        return ", ".join([self.ddl, *extra, *lane])
+
 
 STAGING_EVENTS = TableSpec(
     "staging_events",
@@ -74,11 +89,11 @@ STAGING_SONGS = TableSpec(
     },
 )
 
-# The same table as STAGING_EVENTS, with the place each event came from. The two extra columns are
-# null in rows from loads that do not record them.
-TRACED_EVENTS = TableSpec(
-    STAGING_EVENTS.name, {**STAGING_EVENTS.columns, "file_path": "string", "line_no": "bigint"}
-)
+# The staging tables again, with the place each record came from. The extra columns are null in
+# rows from loads that do not record them.
+SOURCED_EVENTS = TableSpec(STAGING_EVENTS.name, {**STAGING_EVENTS.columns, "file_path": "string"})
+SOURCED_SONGS = TableSpec(STAGING_SONGS.name, {**STAGING_SONGS.columns, "file_path": "string"})
+TRACED_EVENTS = TableSpec(STAGING_EVENTS.name, {**SOURCED_EVENTS.columns, "line_no": "bigint"})
 
 USERS = TableSpec(
     "users",
@@ -150,6 +165,12 @@ SONGPLAYS = TableSpec(
     primary_key="songplay_id",
     foreign_keys={"start_time": TIME, "user_id": USERS, "song_id": SONGS, "artist_id": ARTISTS},
     bucket_by="user_id",
+    partition_by=("play_month", LANE),
+    layout_columns={
+        "play_date": ("date", "to_date(start_time)"),
+        "play_month": ("date", "trunc(to_date(start_time), 'month')"),
+    },
+    numbered=True,
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

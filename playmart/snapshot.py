@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.sizing import spread
 from playmart.plans import star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playmart.sources.archive import restore_log_files, restore_song_files
 from playmart.sources.json_records import JsonMapping
+from playmart.storage.scratch import temporary_folder
 from playmart.storage.warehouse import Warehouse
 
 
@@ -77,6 +80,15 @@ class Snapshot:
         schema = "file_path string, modified_at timestamp_ntz, body string"
         return spread(self._read("song_files", schema), "file_path")
 
+    @contextmanager
+    def raw_folders(self) -> Iterator[tuple[str, str]]:
+        """The next delivery as a log folder and a folder of bundled songs, during the block."""
+        with temporary_folder(self.spark, "feeds") as folder:
+            yield (
+                restore_log_files(self.log_lines, f"{folder}/log_data"),
+                restore_song_files(self.song_files, f"{folder}/song_data"),
+            )
+
     def nested_mapping(self) -> JsonMapping:
         """`path_list`: where each column lies in a record of `nested_lines`."""
         path_list = self.spark.read.parquet(f"{self.folder}/path_list.parquet")

@@ -6,11 +6,19 @@ the same jobs that load live folders run on an archived delivery.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import task_count
 from playmart.sources.folders import DOCUMENT_SEPARATOR, LINE_SEPARATOR
+from playmart.storage import files
 
 
 def single_line(text: Column | str) -> Column:
@@ -30,7 +38,7 @@ def restore_song_files(documents: DataFrame, folder: str) -> str:
     """Write archived song files below their three folder levels, and return `folder`.
 
     The songs of a folder are bundled into JSON text sequences, since creating a file for each
-    would cost far more than loading it.
+    would cost far more than loading it. Load them with the option for bundles.
     """
     # A stray separator makes a body invalid; another control character keeps it so, in one piece.
     body = F.replace("body", F.lit(DOCUMENT_SEPARATOR), F.lit("\x1f"))
@@ -41,6 +49,30 @@ def restore_song_files(documents: DataFrame, folder: str) -> str:
     return folder
 
 
+def restore_each_file(archive: DataFrame, folder: str) -> None:
+    """Write archived log lines or song files under their own paths, for jobs that track files."""
+    files.make_folder(archive.sparkSession, folder)
+    address = quote(files.qualified(archive.sparkSession, folder), safe=":/@")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(address)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, parts in groupby(rows, itemgetter("file_path")):
+            if ".." in path.split("/"):
+                raise ValueError(f"the archived path {path} leads out of its folder")
+            file_system.create_dir(f"{root}/{path}".rpartition("/")[0])
+            with file_system.open_output_stream(f"{root}/{path}", None, 2**16) as out:
+                out.writelines(part["content"] for part in parts)
+        return iter(())
+
+    by_file, content = archive.repartition("file_path"), F.col("body")
+    if "line_text" in archive.columns:
+        by_file = by_file.sortWithinPartitions("file_path", "line_no")
+        content = F.concat(single_line("line_text"), F.lit(LINE_SEPARATOR))
+    contents = by_file.select("file_path", content.cast("binary").alias("content"))
+    contents.mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
+
+
 def _folder_levels(depth: int) -> dict[str, Column]:
     """The names of the first `depth` folders below the feed's own in `file_path`."""
     parents = F.split(F.regexp_extract("file_path", r"\A(.*)/", 1), "/")

@@ -55,9 +55,9 @@ def check_song_files(documents: DataFrame) -> DataFrame:
     return parse_records(documents, "body", SONG_MAPPING)
 
 
-def parse_events(lines: DataFrame, mapping: JsonMapping = LOG_MAPPING) -> DataFrame:
-    """Log lines as rows of `staging_events`; one invalid line fails the job."""
-    return require_valid(check_log_lines(lines, mapping), list(STAGING_EVENTS.columns))
+def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
+    """Log lines as rows of `staging_events`, plus columns to `keep`; one invalid line fails."""
+    return require_valid(check_log_lines(lines), [*STAGING_EVENTS.columns, *keep])
 
 
 def parse_songs(documents: DataFrame, *keep: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from playmart.sources.json_records import JsonMapping, parse_records, require_va
 from playmart.storage import files
 from playmart.storage.scratch import materialize
 
+# A folder, standing for every file at any depth below it, or a list of single files.
+Source = str | Sequence[str]
+
 LINE_SEPARATOR = "\n"
 # The record separator of JSON text sequences (RFC 7464). No JSON document can contain it.
 DOCUMENT_SEPARATOR = "\x1e"
@@ -24,38 +30,51 @@ _DOCUMENTS = (
 )
 
 
-def scan_text(spark: SparkSession, folder: str, separator: str) -> DataFrame:
-    """Every file at any depth below `folder`, cut at `separator` into rows of `value`.
+def scan_text(spark: SparkSession, source: Source, separator: str | None) -> DataFrame:
+    """The files of `source`, whole or cut at `separator`, as rows of `value`.
 
     A folder without files is an error, because it usually means a mistyped path or a missed
-    delivery, and loading it would silently empty the warehouse.
+    delivery, and loading it would silently empty the warehouse. As everywhere in Spark, files and
+    folders whose names start with `_` or `.` count as unfinished and are skipped.
     """
-    if not files.holds_files(spark, folder):
-        raise FileNotFoundError(f"there are no files below {folder}")
-    return spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+    if not isinstance(source, str):
+        source = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in source]
+    elif not files.holds_files(spark, source):
+        raise FileNotFoundError(f"there are no files below {source}")
+    whole = separator is None
+    return spark.read.text(source, wholetext=whole, lineSep=separator, recursiveFileLookup=True)
+
 
+def list_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """The non-empty files below `folders`: their `path`, `length`, and `file_path` as a URI."""
+    listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    return listing.select("path", "length", "_metadata.file_path")
 
-def read_json_paths(spark: SparkSession, folder: str, mapping: JsonMapping) -> DataFrame:
-    """The JSON lines below `folder` as typed rows, each column filled from its path.
+
+def read_json_paths(spark: SparkSession, source: Source, mapping: JsonMapping) -> DataFrame:
+    """The JSON lines of `source` as typed rows with their `file_path`, filled from JSON paths.
 
     An invalid record fails the job that reads them.
     """
-    parsed = parse_records(read_lines(spark, folder), "line_text", mapping)
-    return require_valid(parsed, list(mapping.table.columns))
+    parsed = parse_records(read_lines(spark, source), "line_text", mapping)
+    return require_valid(parsed, [*mapping.table.columns, "file_path"])
 
 
-def read_json_auto(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    """The JSON documents below `folder` as typed rows, each column filled from its own name.
+def read_json_auto(
+    spark: SparkSession, source: Source, table: TableSpec, bundled: bool = False
+) -> DataFrame:
+    """The JSON documents of `source` as typed rows with their `file_path`, filled by name.
 
     An invalid document fails the job that reads them.
     """
-    parsed = parse_records(read_documents(spark, folder), "body", JsonMapping.by_name(table))
-    return require_valid(parsed, list(table.columns))
+    documents = read_documents(spark, source, bundled)
+    parsed = parse_records(documents, "body", JsonMapping.by_name(table))
+    return require_valid(parsed, [*table.columns, "file_path"])
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `line_text` for each line of the files below `folder`."""
-    return scan_text(spark, folder, LINE_SEPARATOR).selectExpr(*_LINES)
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """`file_path` and `line_text` for each line of the files of `source`."""
+    return scan_text(spark, source, LINE_SEPARATOR).selectExpr(*_LINES)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,13 +102,13 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path`, `modified_at` (UTC) and `body` for each document below `folder`.
+def read_documents(spark: SparkSession, source: Source, bundled: bool = False) -> DataFrame:
+    """`file_path`, `modified_at` (UTC) and `body` for each document of `source`.
 
-    A file is one document however many lines it has, unless it is a JSON text sequence, which
-    bundles many.
+    A file is one document whatever it holds, unless files are declared to be `bundled` as JSON
+    text sequences.
     """
-    return scan_text(spark, folder, DOCUMENT_SEPARATOR).selectExpr(*_DOCUMENTS)
+    return scan_text(spark, source, DOCUMENT_SEPARATOR if bundled else None).selectExpr(*_DOCUMENTS)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -99,12 +118,13 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_documents` for files as they arrive."""
-    return _stream_text(spark, folder, DOCUMENT_SEPARATOR, options).selectExpr(*_DOCUMENTS)
+    return _stream_text(spark, folder, None, options).selectExpr(*_DOCUMENTS)
 
 
 def _stream_text(
-    spark: SparkSession, folder: str, separator: str, options: dict[str, str]
+    spark: SparkSession, folder: str, separator: str | None, options: dict[str, str]
 ) -> DataFrame:
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
-    return reader.text(folder, lineSep=separator, recursiveFileLookup=True)
+    whole = separator is None
+    return reader.text(folder, wholetext=whole, lineSep=separator, recursiveFileLookup=True)

@@ -1,43 +1,75 @@
-"""Warehouse tables as entries of the Spark catalog, for SQL users and shuffle-free joins."""
+"""Entries of the Spark catalog that show a table's committed files, bucketing included.
+
+A name is a view with the declared columns over an external table of the files. A commit registers
+its files under a second entry and then replaces the view, so a reader sees one commit or the next.
+Dropping such entries never touches a file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from playmart.schemas import TableSpec
-from playmart.storage.warehouse import SEGMENT, Warehouse
 
+SEGMENT = "segment_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def publish(warehouse: Warehouse, table: TableSpec, name: str) -> DataFrame:
-    """Point the external catalog table `name` at the committed files of `table` and return it.
+def require_free(spark: SparkSession, name: str, folder: str) -> None:
+    """Raise if `name` is taken by anything but an entry of the table in `folder`."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != folder:
+        raise ValueError(f"the catalog already has another table called {name}")
 
-    The entry carries the bucketing, which plain Parquet reads cannot see, and has `segment` as an
-    extra column. Publish again after a write. An entry of that name that does not belong to this
-    table is left alone and raises an error.
-    """
-    spark, commit = warehouse.spark, warehouse.last_commit(table)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != warehouse.folder(table):
-            raise ValueError(f"the catalog already has another table called {name}")
-        spark.sql(f"DROP TABLE {name}")
+
+def show_files(
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[str],
+    table: TableSpec,
+    folder: str,
+    leaves: Sequence[str],
+    buckets: int,
+) -> None:
+    """Make `name` show `columns` of the innermost folders `leaves` below the table's `folder`."""
+    require_free(spark, name, folder)
+    if database := name.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    entry, earlier = sorted(_file_entries(name), key=spark.catalog.tableExists)
+    _drop(spark, "TABLE", entry, folder)
     bucketing = (
-        f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.primary_key}) "
-        f"INTO {commit.buckets} BUCKETS"
+        f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.primary_key}) INTO {buckets} BUCKETS"
     )
-    location = _literal(warehouse.folder(table))
+    location = _literal(folder)
     spark.sql(
-        f"CREATE TABLE {name} ({table.ddl}, {SEGMENT} string) USING parquet "
+        f"CREATE TABLE {entry} ({table.stored_ddl}, {SEGMENT} string) USING parquet "
         f"PARTITIONED BY ({', '.join((SEGMENT, *table.partition_by))}) "
         f"{bucketing if table.bucket_by else ''} COMMENT {location} LOCATION {location}"
     )
-    leaves = warehouse.leaf_folders(table, commit.folders)
     if leaves:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, leaves))}")
-    return spark.table(name).select(*table.columns)
+        spark.sql(f"ALTER TABLE {entry} ADD {' '.join(map(_partition_clause, leaves))}")
+    shown = ", ".join(f"`{column}`" for column in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {location} AS SELECT {shown} FROM {entry}")
+    _drop(spark, "TABLE", earlier, folder)
+
+
+def withdraw(spark: SparkSession, name: str, folder: str) -> None:
+    """Remove the entries that `show_files` made."""
+    _drop(spark, "VIEW", name, folder)
+    for entry in _file_entries(name):
+        _drop(spark, "TABLE", entry, folder)
+
+
+def _file_entries(name: str) -> tuple[str, str]:
+    return f"{name}__files_a", f"{name}__files_b"
+
+
+def _drop(spark: SparkSession, kind: str, name: str, folder: str) -> None:
+    if spark.catalog.tableExists(name):
+        require_free(spark, name, folder)
+        spark.sql(f"DROP {kind} {name}")
 
 
 def _partition_clause(leaf: str) -> str:

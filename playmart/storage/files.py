@@ -48,6 +48,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """`path` as scans spell it in `file_path`: absolute and escaped, keeping a final slash."""
+    uri = _locate(spark, qualified(spark, path))[1].toUri().toString()
+    return f"{uri}/" if path.endswith("/") else uri
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create `path` and its parents unless they exist."""
     file_system, location = _locate(spark, path)

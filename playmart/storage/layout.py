@@ -7,19 +7,72 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.schemas import TableSpec
+from playmart.operators.numbering import with_surrogate_key
+from playmart.schemas import EVEN_LANE, HOT_LANE, LANE, TableSpec
+from playmart.storage.scratch import scratch_scope
 
 # Keeps files small enough for one task to check or rewrite.
 MAX_ROWS_PER_FILE = 20_000_000
 
 
-def write_parquet(rows: DataFrame, table: TableSpec, folder: str, buckets: int) -> None:
-    """Write `rows` to the new `folder`, bucketed, partitioned or sorted as `table` says."""
-    typed = rows.selectExpr(
-        *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
+def write_parquet(
+    rows: DataFrame,
+    table: TableSpec,
+    folder: str,
+    buckets: int,
+    first_id: int = 0,
+    ranges: int | None = None,
+) -> None:
+    """Write `rows` to the new `folder`, bucketed, partitioned or sorted as `table` says.
+
+    Rows that still need numbers get them from `first_id` on, by the same shuffle that lays them
+    out. A table with a primary key is written in that many `ranges`, or as many as Spark sees fit.
+    """
+    unnumbered = table.numbered and table.primary_key not in rows.columns
+    given = [name for name in table.columns if not (unnumbered and name == table.primary_key)]
+    typed = rows.selectExpr(*(f"CAST(`{n}` AS {table.columns[n]}) AS `{n}`" for n in given))
+    typed = typed.selectExpr("*", *(f"{sql} AS {n}" for n, (_, sql) in table.layout_columns.items()))
+    if LANE in table.partition_by:
+        typed = _with_lane(typed, table.bucket_by, buckets)
+    if not unnumbered:
+        _save(_arrange(typed, table, buckets, [table.primary_key], ranges), table, folder, buckets)
+        return
+    with scratch_scope(rows.sparkSession):
+        arranged = _arrange(typed, table, buckets, given, ranges)
+        _save(with_surrogate_key(arranged, table.primary_key, start=first_id), table, folder, buckets)
+
+
+def _with_lane(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Send null, and the keys that alone would fill half a bucket, to the hot lane.
+
+    Those are fewer than twice the buckets. A sketch finds them; its error can only move a key near
+    the limit to the other lane, which affects balance and never a result.
+    """
+    most = 2 * buckets
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {min(50 * most, 1_000_000)})")
+    hot = rows.agg(top.alias("top"), F.count("*").alias("total")).select(
+        F.filter("top", lambda entry: entry["count"] * most > F.col("total"))["item"]
     )
-    writer = _arrange(typed, table, buckets).write.format("parquet")
-    writer = writer.option("path", folder).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    is_hot = F.isnull(key) | F.array_contains(hot.scalar(), F.col(key))
+    return rows.withColumn(LANE, F.when(is_hot, HOT_LANE).otherwise(EVEN_LANE))
+
+
+def _arrange(
+    rows: DataFrame, table: TableSpec, buckets: int, order: list[str], ranges: int | None
+) -> DataFrame:
+    """Hand each writing task an even share of the rows that touches few files."""
+    if not table.primary_key:
+        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    # Ranges of (folder, bucket, order) spread a large bucket over many tasks, yet add no more
+    # than one file per task.
+    bucket = [F.pmod(F.hash(table.bucket_by), F.lit(buckets))] if table.bucket_by else []
+    keys = [*table.partition_by, *bucket, *order]
+    spread = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    return spread.sortWithinPartitions(*keys)
+
+
+def _save(rows: DataFrame, table: TableSpec, folder: str, buckets: int) -> None:
+    writer = rows.write.format("parquet").options(path=folder, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     if not table.bucket_by:
@@ -31,26 +84,12 @@ def write_parquet(rows: DataFrame, table: TableSpec, folder: str, buckets: int)
     rows.sparkSession.sql(f"DROP TABLE {entry}")
 
 
-def _arrange(rows: DataFrame, table: TableSpec, buckets: int) -> DataFrame:
-    """Hand each writing task an even share of the rows that touches few files."""
-    if table.bucket_by:
-        # Ranges of (bucket, key) spread a hot bucket over many tasks, yet give no more files
-        # than buckets plus tasks.
-        bucket = F.pmod(F.hash(table.bucket_by), F.lit(buckets))
-        return rows.repartitionByRange(bucket, table.primary_key)
-    if table.partition_by:
-        return rows.hint("rebalance", *table.partition_by)
-    if table.primary_key:
-        return rows.repartitionByRange(table.primary_key).sortWithinPartitions(table.primary_key)
-    return rows
-
-
-def unsorted_files(stored: DataFrame, key: str) -> DataFrame:
-    """The files of a Parquet scan that are out of `key` order or overlap an earlier file."""
+def file_key_ranges(stored: DataFrame, key: str) -> DataFrame:
+    """Each `file_path` of a Parquet scan with its `low` and `high` key, and whether one `descends`."""
     # Inside a struct a null key compares as the lowest value, which is where sorting puts it.
     rows = stored.select("_metadata.file_path", "_metadata.row_index", F.struct(key).alias("key"))
     in_file = Window.partitionBy("file_path").orderBy("row_index")
-    ranges = (
+    return (
         rows.withColumn("descends", F.col("key") < F.lag("key").over(in_file))
         .groupBy("file_path")
         .agg(
@@ -59,9 +98,14 @@ def unsorted_files(stored: DataFrame, key: str) -> DataFrame:
             F.bool_or("descends").alias("descends"),
         )
     )
+
+
+def unsorted_files(stored: DataFrame, key: str) -> DataFrame:
+    """The files of a Parquet scan that are out of `key` order or overlap an earlier file."""
     earlier_files = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranges.withColumn("overlaps", F.col("low") <= F.max("high").over(earlier_files))
+        file_key_ranges(stored, key)
+        .withColumn("overlaps", F.col("low") <= F.max("high").over(earlier_files))
         .where("descends OR overlaps")
         .select("file_path")
     )

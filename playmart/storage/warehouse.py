@@ -13,7 +13,8 @@ well, and leave the earlier table readable. Each table is meant to have one writ
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
@@ -21,28 +22,37 @@ from functools import partial
 from typing import Any, Literal, get_args
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
-from playmart.storage import files
+from playmart.storage import catalog, files
+from playmart.storage.catalog import SEGMENT
 from playmart.storage.layout import write_parquet
 from playmart.storage.scratch import scratch_folder, scratch_scope
 
 WriteMode = Literal["overwrite", "append", "replace_partitions"]
 Note = Mapping[str, Any]
 
-SEGMENT = "segment_id"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state; `note` is whatever its last writer needs to find after a restart."""
+    """A table's state; `note` is whatever its last writer needs to find after a restart.
+
+    `origin` names the write with which the table last began anew, `next_id` is the first number
+    that no row of a numbered table has had, and `published` has the columns of each SQL name.
+    """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     columns: Mapping[str, str] = field(default_factory=dict)
     buckets: int = 0
     note: Note = field(default_factory=dict)
+    origin: str = ""
+    next_id: int = 0
+    published: Mapping[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,7 @@ class PreparedWrite:
     mode: WriteMode
     buckets: int
     base_version: int
+    next_id: int
 
 
 class Warehouse:
@@ -100,13 +111,30 @@ class Warehouse:
             raise LookupError(f"there is no table {table.name} in {self.root}")
         return [f"{self.folder(table)}/{name}" for name in folders]
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """The table's committed rows."""
-        return self._scan(table, self.paths(table))
+    def read(
+        self, table: TableSpec, where: Column | None = None, folders: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The table's committed rows, or those of some `folders`; `where` may use layout columns."""
+        home = self.folder(table)
+        paths = self.paths(table) if folders is None else [f"{home}/{name}" for name in folders]
+        rows = self.spark.read.schema(table.stored_ddl).option("basePath", home).parquet(*paths)
+        rows = rows if where is None else rows.where(where)
+        return rows.selectExpr(*(f"`{name}`" for name in table.columns))
 
     def read_last_append(self, table: TableSpec) -> DataFrame:
         """The rows that the most recent append added."""
-        return self._scan(table, self.paths(table)[-1:])
+        return self.read(table, folders=self.last_commit(table).folders[-1:])
+
+    def publish(self, table: TableSpec, name: str) -> DataFrame:
+        """Give the table a SQL `name`, which follows every later commit by any process.
+
+        A catalog entry of that name that does not belong to this table raises an error.
+        """
+        catalog.require_free(self.spark, name, self.folder(table))
+        before = self.last_commit(table)
+        published = {**before.published, name: list(table.columns)}
+        self._record(table, before, replace(before, version=before.version + 1, published=published))
+        return self.spark.table(name)
 
     def create(self, *tables: TableSpec) -> None:
         """Create those of `tables` that are absent, typed and empty."""
@@ -123,7 +151,7 @@ class Warehouse:
         """Drop the table and its rows, if it is present."""
         before = self.last_commit(table)
         if before.folders:
-            self._record(table, before, Commit(before.version + 1))
+            self._record(table, before, Commit(before.version + 1, published=before.published))
 
     def write(
         self,
@@ -144,9 +172,10 @@ class Warehouse:
         mode: WriteMode = "overwrite",
         note: Note | None = None,
     ) -> None:
-        """Build and write independent tables side by side, then commit each in the given order.
+        """Build and write independent tables side by side, and commit them in the given order.
 
-        A builder that returns None leaves its table alone. If one fails, nothing is committed.
+        Each is committed as soon as it and those before it are written, so a failure keeps the
+        earlier tables. A builder that returns None leaves its table alone.
         """
 
         def prepare(table: TableSpec) -> PreparedWrite | None:
@@ -155,52 +184,71 @@ class Warehouse:
                 return None if rows is None else self.prepare(table, rows, mode)
 
         in_this_job = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(in_this_job(prepare), table) for table in builders]
         try:
-            prepared = [write.result() for write in writes]
+            with ThreadPoolExecutor() as pool:
+                for write in [pool.submit(in_this_job(prepare), table) for table in builders]:
+                    if prepared := write.result():
+                        self.commit(prepared, note)
         except Exception:
             for table in builders:
                 self.discard_unused(table)
             raise
-        for write in filter(None, prepared):
-            self.commit(write, note)
 
     def compact(self, table: TableSpec, keep: int = 0, note: Note | None = None) -> None:
         """Rewrite all but the `keep` oldest folders of a table as one segment in its layout."""
-        stored = self.as_stored(table)
-        write = self.prepare(stored, self._scan(stored, self.paths(table)[keep:]), "append")
-        before = self.last_commit(table)
-        self._commit_after(before, before.folders[:keep], write, note)
+        stored, merged = self.as_stored(table), self.last_commit(table).folders[keep:]
+        self.commit(self.prepare(stored, self.read(stored, folders=merged), "append"), note, merged)
 
-    def prepare(self, table: TableSpec, rows: DataFrame, mode: WriteMode) -> PreparedWrite:
+    def prepare(
+        self, table: TableSpec, rows: DataFrame, mode: WriteMode, ranges: int | None = None
+    ) -> PreparedWrite:
         """Write `rows` into a new segment that stays invisible until it is committed."""
         if mode not in get_args(WriteMode):
             raise ValueError(f"mode must be one of {get_args(WriteMode)}, not {mode!r}")
         if mode == "replace_partitions" and not table.partition_by:
             raise ValueError(f"{table.name} has no partitions to replace")
-        base = self.last_commit(table)
+        base, next_id = self.last_commit(table), 0
         buckets = self.buckets or base.buckets or self.spark.sparkContext.defaultParallelism
         if base.folders and mode != "overwrite":
-            buckets = base.buckets
+            buckets, next_id = base.buckets, base.next_id
         folder = files.fresh_folder(self.folder(table), f"{SEGMENT}=s")
-        write_parquet(rows, table, folder, buckets)
-        return PreparedWrite(table, folder.rpartition("/")[2], mode, buckets, base.version)
+        write_parquet(rows, table, folder, buckets, next_id, ranges)
+        segment = folder.rpartition("/")[2]
+        if table.numbered:
+            last = self.read(table, folders=[segment]).agg(F.max(table.primary_key)).first()[0]
+            next_id = next_id if last is None else max(next_id, last + 1)
+        return PreparedWrite(table, segment, mode, buckets, base.version, next_id)
+
+    def commit(
+        self, write: PreparedWrite, note: Note | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """Make a prepared segment part of its table and add `note` to the table's notes.
 
-    def commit(self, write: PreparedWrite, note: Note | None = None) -> None:
-        """Make a prepared segment part of its table and add `note` to the table's notes."""
+        An append that rewrites some of the table's segments or innermost folders names them in
+        `replacing`.
+        """
         table, before = write.table, self.last_commit(write.table)
-        if write.mode == "overwrite" or not before.folders:
-            kept = []
-        elif write.mode == "append":
-            kept = before.folders
-        else:
-            replaced = {_partition(leaf) for leaf in self.leaf_folders(table, [write.segment])}
-            leaves = self.leaf_folders(table, before.folders)
-            kept = [leaf for leaf in leaves if _partition(leaf) not in replaced]
-        self._commit_after(before, kept, write, note)
+        base = Commit() if write.mode == "overwrite" else before
         if write.mode == "replace_partitions":
-            self.discard_unused(table)
+            written = {_partition(leaf) for leaf in self.leaf_folders(table, [write.segment])}
+            leaves = self.leaf_folders(table, before.folders)
+            replacing = [leaf for leaf in leaves if _partition(leaf) in written]
+        kept = self._without(table, base.folders, set(replacing))
+        if before.version != write.base_version and (kept != before.folders or table.numbered):
+            raise RuntimeError(f"another writer changed {table.name} while it was being written")
+        after = Commit(
+            version=before.version + 1,
+            folders=[*kept, write.segment],
+            columns={**base.columns, **table.columns},
+            buckets=write.buckets,
+            note={**before.note, **(note or {})},
+            origin=base.origin or write.segment,
+            next_id=write.next_id,
+            published=before.published,
+        )
+        self._record(table, before, after)
+        for name in replacing:
+            files.discard(self.spark, f"{self.folder(table)}/{name}")
 
     def leaf_folders(self, table: TableSpec, folders: list[str]) -> list[str]:
         """Expand folders of a commit into the innermost partition folders below them."""
@@ -227,34 +275,41 @@ class Warehouse:
         for folder in self.unused_folders(table):
             files.discard(self.spark, folder)
 
-    def _scan(self, table: TableSpec, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.folder(table))
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in table.columns))
+    def report_leftovers(self, job: str, tables: Iterable[TableSpec]) -> list[str]:
+        """The unused folders of `tables`; if there are any, warn that `job` is not complete."""
+        leftovers = [folder for table in tables for folder in self.unused_folders(table)]
+        if leftovers:
+            log.warning("%s is incomplete until these folders are deleted: %s", job, leftovers)
+        return leftovers
+
+    def _without(self, table: TableSpec, folders: list[str], gone: set[str]) -> list[str]:
+        """`folders` less those `gone`; a segment that loses only some is listed by what remains."""
+        touched, kept = set(map(_segment, gone)), []
+        for name in (name for name in folders if name not in gone):
+            parts = self.leaf_folders(table, [name]) if name in touched else [name]
+            kept += [part for part in parts if part not in gone]
+        return kept
 
     def _commit_path(self, table: TableSpec, version: int) -> str:
         # Two records take turns, so a torn write always leaves the previous one intact.
         return f"{self.folder(table)}/_commit-{version % 2}.json"
 
-    def _commit_after(
-        self, before: Commit, kept: list[str], write: PreparedWrite, note: Note | None
-    ) -> None:
-        if before.version != write.base_version and kept != before.folders:
-            raise RuntimeError(f"another writer changed {write.table.name} during its rewrite")
-        after = Commit(
-            version=before.version + 1,
-            folders=[*kept, write.segment],
-            columns={**(before.columns if kept else {}), **write.table.columns},
-            buckets=write.buckets,
-            note={**before.note, **(note or {})},
-        )
-        self._record(write.table, before, after)
-
     def _record(self, table: TableSpec, before: Commit, after: Commit) -> None:
         path = self._commit_path(table, after.version)
         files.write_note(self.spark, path, json.dumps(asdict(after)))
+        self._update_names(table, after)
         for segment in set(map(_segment, before.folders)) - set(map(_segment, after.folders)):
             files.discard(self.spark, f"{self.folder(table)}/{segment}")
 
+    def _update_names(self, table: TableSpec, commit: Commit) -> None:
+        stored, home = replace(table, columns=commit.columns), self.folder(table)
+        for name, columns in commit.published.items():
+            if commit.folders:
+                leaves = self.leaf_folders(table, commit.folders)
+                catalog.show_files(self.spark, name, columns, stored, home, leaves, commit.buckets)
+            else:
+                catalog.withdraw(self.spark, name, home)
+
 
 def _segment(folder: str) -> str:
     return folder.partition("/")[0]

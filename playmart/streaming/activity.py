@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.events import is_error, is_play, latest_user_state
-from playmart.functions.time import (
-    HOUR_MS,
-    SECOND_MS,
-    hour_start,
-    seconds_to_timestamp,
-    utc_date,
-    whole_periods,
-)
-from playmart.operators.days import TouchedDays
+from playmart.functions.time import HOUR_MS, hour_start, whole_periods
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
-from playmart.operators.joins import lookup_join
+from playmart.operators.frames import union_all
+from playmart.operators.joins import related_rows
 from playmart.operators.ranking import top_k
 from playmart.plans.star import MATCH_KEY, plays
 from playmart.schemas import USERS, TableSpec
@@ -27,8 +20,8 @@ from playmart.streaming.sinks import (
     UpsertTable,
     dated_table,
     for_each_batch,
-    read_days,
-    with_day,
+    read_hours,
+    with_hour,
 )
 
 USER_TOTALS = TableSpec(
@@ -57,10 +50,11 @@ TRENDING_SONGS = TableSpec(
         "listeners": "bigint",
     },
 )
-# Who heard what in each step of the sliding window.
-SLOT_LISTENERS = dated_table(
-    "slot_listeners", {"slot": "bigint", "artist": "string", "song": "string", "user_id": "bigint"}
-)
+_SONG = dict.fromkeys(MATCH_KEY, "string")
+# Who heard what in the step of the sliding window that begins at `hour`.
+SLOT_LISTENERS = dated_table("slot_listeners", {**_SONG, "user_id": "bigint"})
+# The listeners that each batch added to a song in the window that begins at `hour`.
+WINDOW_GAINS = dated_table("window_gains", {**_SONG, "listeners": "bigint"})
 
 
 def user_totals(warehouse: Warehouse) -> UpsertTable:
@@ -114,18 +108,18 @@ def count_hours(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def handle(batch: Batch) -> None:
         new = batch.append_unseen(COUNTED_EVENTS, batch.rows)
         updated = (
-            new.unionByName(hours.read(), allowMissingColumns=True)
+            union_all([new, hours.read(keys=new.select("hour_start", "level"))])
             .groupBy("hour_start", "level")
-            .agg(F.count("day").alias("added"), *(F.sum(n).alias(n) for n in amounts))
+            .agg(F.count("hour").alias("added"), *(F.sum(n).alias(n) for n in amounts))
         )
         hours.upsert(batch, updated.where("added > 0"))
 
-    contributions = with_day(events.dropna(subset="ts"), utc_date("ts")).select(
+    contributions = with_hour(events.dropna(subset="ts"), whole_periods("ts", HOUR_MS)).select(
         hour_start("ts").alias("hour_start"),
         "level",
         *(amount.alias(name) for name, amount in amounts.items()),
         *fingerprint(events),
-        "day",
+        "hour",
         "week",
     )
     return for_each_batch(contributions, warehouse, "count_hours", handle, [COUNTED_EVENTS])
@@ -141,33 +135,49 @@ def chart_trends(
 ) -> DataStreamWriter:
     """Keep the `k` songs with most listeners in each window of `slots` times `slot_hours` hours.
 
-    A window starts at every slot. A batch recounts only the windows in which it brings a new
-    listener to some song.
+    A window starts at every slot. Counts only grow, so a batch adds up just the songs to which it
+    brings new listeners, and ranks them against the charts so far.
     """
-    chart = trending_songs(warehouse)
-    slot_ms = slot_hours * HOUR_MS
-    slot, window = F.col("slot"), F.col("window")
-    slot_day = utc_date(slot * slot_ms)
-    windows_of_slot = F.explode(F.sequence(slot - slots + 1, slot)).alias("window")
-
-    def handle(batch: Batch) -> None:
-        new = batch.append_unseen(SLOT_LISTENERS, batch.rows)
-        changed = new.select(slot).distinct().select(windows_of_slot).distinct()
-        needed = changed.select(F.explode(F.sequence(window, window + slots - 1)).alias("slot"))
-        nearby = read_days(warehouse, SLOT_LISTENERS, TouchedDays(needed, slot_day))
-        # A slot stands for its listener only in windows that their previous slot is not in.
-        previous = F.lag(slot).over(Window.partitionBy(*MATCH_KEY, "user_id").orderBy(slot))
-        nearby = nearby.withColumn("first_window", F.greatest(previous, slot - slots) + 1)
-        first_heard_in = F.explode(F.sequence("first_window", slot)).alias("window")
-        counts = (
-            lookup_join(nearby.select("*", first_heard_in), changed, "window", "left_semi")
-            .groupBy(window, *MATCH_KEY)
+    chart, hour, reach = trending_songs(warehouse), F.col("hour"), (slots - 1) * slot_hours
+    window_start = hour_start(hour * HOUR_MS).alias("window_start")
+
+    def shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
+        """Each row once for every slot from `first` to `last` hours after its own."""
+        return with_hour(rows, F.explode(F.sequence(hour + first, hour + last, F.lit(slot_hours))))
+
+    def gains(new: DataFrame) -> DataFrame:
+        """A listener is new to a window if all their stored slots in it are among the `new`."""
+        nearby = read_hours(warehouse, SLOT_LISTENERS, shifted(new.select(hour), -reach, reach))
+        stored = related_rows(nearby, new, *MATCH_KEY, "user_id")
+        signed = union_all([stored.withColumn("older", F.lit(1)), new.withColumn("older", F.lit(-1))])
+        return (
+            shifted(signed, -reach, 0)
+            .groupBy("hour", "week", *MATCH_KEY, "user_id")
+            .agg(F.sum("older").alias("older"))
+            .where("older = 0")
+            .groupBy("hour", "week", *MATCH_KEY)
             .agg(F.count("*").alias("listeners"))
         )
-        start = seconds_to_timestamp(window * (slot_ms // SECOND_MS))
-        leaders = top_k(counts, ["window"], [F.desc("listeners"), *MATCH_KEY], k)
-        chart.upsert(batch, leaders.withColumn("window_start", start))
 
-    slotted = plays(events).withColumn("slot", whole_periods("ts", slot_ms))
-    listens = with_day(slotted.select(slot, *MATCH_KEY, "user_id").dropna(), slot_day)
-    return for_each_batch(listens, warehouse, "chart_trends", handle, [SLOT_LISTENERS])
+    def handle(batch: Batch) -> None:
+        batch.commit({WINDOW_GAINS: gains(batch.append_unseen(SLOT_LISTENERS, batch.rows))})
+        gained = warehouse.read_last_append(WINDOW_GAINS)
+        risen = (
+            related_rows(read_hours(warehouse, WINDOW_GAINS, gained), gained, hour, *MATCH_KEY)
+            .groupBy(window_start, *MATCH_KEY)
+            .agg(F.sum("listeners").alias("listeners"))
+        )
+        contenders = (
+            union_all([risen, chart.read(keys=gained.select(window_start))])
+            .groupBy("window_start", *MATCH_KEY)
+            .agg(F.max("listeners").alias("listeners"))
+            .join(gained.select(window_start).distinct(), "window_start", "left_semi")
+        )
+        order = [F.desc("listeners"), *MATCH_KEY]
+        chart.upsert(batch, top_k(contenders, ["window_start"], order, k))
+
+    heard = plays(events).dropna(subset=["ts", *MATCH_KEY, "user_id"])
+    slot_start = whole_periods("ts", slot_hours * HOUR_MS) * slot_hours
+    listens = with_hour(heard, slot_start).select(*SLOT_LISTENERS.columns)
+    tables = [SLOT_LISTENERS, WINDOW_GAINS]
+    return for_each_batch(listens, warehouse, "chart_trends", handle, tables)

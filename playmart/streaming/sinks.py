@@ -5,7 +5,7 @@ same commit as the batch's rows, and ignores a repeat.
 
 The jobs may not drop late events, so they cannot use watermarks, and without watermarks a state
 store would grow forever. Their memory of past events is kept in dated tables instead, of which
-a batch reads only the days it touches.
+a batch reads only the hours it touches and shuffles only the rows that it could repeat.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.functions.time import week_start
-from playmart.operators.days import TouchedDays
-from playmart.operators.joins import missing_from
+from playmart.functions.time import HOUR_MS, utc_date, week_start
+from playmart.operators.days import touched_hours
+from playmart.operators.joins import missing_from, related_rows
 from playmart.schemas import TableSpec
 from playmart.storage.scratch import scratch_scope
 from playmart.storage.warehouse import Warehouse, WriteMode
@@ -57,7 +57,7 @@ class Batch:
         """Add those `rows` that a `dated_table` lacks, once each, and return them as stored."""
         if not self.is_committed(table):
             with cached(rows):
-                stored = read_days(self.warehouse, table, TouchedDays(rows, "day"))
+                stored = read_hours(self.warehouse, table, rows)
                 self.commit({table: missing_from(rows, stored)})
         return self.warehouse.read_last_append(table)
 
@@ -101,18 +101,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def dated_table(name: str, columns: Mapping[str, str]) -> TableSpec:
-    """A table of `columns` and a `day`, kept in a folder per week."""
-    return TableSpec(name, {**columns, "day": "date", "week": "date"}, partition_by=("week",))
+    """A table of `columns` and an `hour` since the epoch, kept in a folder per week."""
+    return TableSpec(name, {**columns, "hour": "bigint", "week": "date"}, partition_by=("week",))
 
 
-def with_day(rows: DataFrame, day: Column) -> DataFrame:
+def with_hour(rows: DataFrame, hour: Column) -> DataFrame:
     """Add the columns by which a `dated_table` is laid out."""
-    return rows.withColumn("day", day).withColumn("week", week_start("day"))
+    day = utc_date(F.col("hour") * HOUR_MS)
+    return rows.withColumn("hour", hour).withColumn("week", week_start(day))
 
 
-def read_days(warehouse: Warehouse, table: TableSpec, days: TouchedDays) -> DataFrame:
-    """The rows of a `dated_table` on `days`; folders and then file statistics rule out the rest."""
-    return warehouse.read(table).where(days.lie_in_week("week") & days.hold("day"))
+def read_hours(warehouse: Warehouse, table: TableSpec, batch: DataFrame) -> DataFrame:
+    """A `dated_table` around the hours of `batch`; folders and file statistics rule out the rest."""
+    return warehouse.read(table, touched_hours(batch, "hour", "week"))
 
 
 class UpsertTable:
@@ -131,11 +132,15 @@ class UpsertTable:
         self._versions = replace(table, columns=versioned)
         warehouse.create(self._versions)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows; a `where` on key columns is applied to the scan itself."""
-        versions = self._warehouse.read(self._versions)
-        if where is not None:
-            versions = versions.where(where)
+    def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, thinned out before older versions are resolved.
+
+        `where` is a condition on key columns. `keys` has some of the key columns; at least the
+        rows that agree with one of its rows are returned.
+        """
+        versions = self._warehouse.read(self._versions, where)
+        if keys is not None:
+            versions = related_rows(versions, keys, *keys.columns)
         return self._current(versions).select(*self._columns)
 
     def upsert(self, batch: Batch, rows: DataFrame, deleted: DataFrame | None = None) -> None:

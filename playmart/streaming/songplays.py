@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.functions.time import week_start
+from playmart.functions.time import HOUR_MS, SECOND_MS, week_start, whole_periods
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, related_rows
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, TableSpec
 from playmart.sources.feeds import check_log_lines, check_song_files
 from playmart.sources.json_records import valid_records
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import Batch, cached, dated_table, for_each_batch, with_day
+from playmart.streaming.sinks import Batch, cached, dated_table, for_each_batch, with_hour
 
 _SONG_IDS = {"song_id": "string", "artist_id": "string"}
 _TEXTS = dict.fromkeys(star.MATCH_KEY, "string")
@@ -46,8 +46,8 @@ def match_feeds(
 
     A play matches a song file that arrived at any time up to `wait_days` after it. Each batch joins
     its plays to all songs so far, and its songs to those earlier plays that are recent enough to
-    be still waiting. Unlike a stream-stream join, these are batch joins, so a hit song is split
-    over tasks, and a late play is never dropped.
+    be still waiting; of either, only those with one of its own spellings are shuffled. Unlike in a
+    stream-stream join, a hit song is split over tasks, and a late play is never dropped.
     """
 
     def pair(some_plays: DataFrame, some_songs: DataFrame) -> DataFrame:
@@ -62,9 +62,11 @@ def match_feeds(
 
     def new_matches(new_plays: DataFrame, new_songs: DataFrame) -> DataFrame:
         first_day = new_songs.select(F.date_sub(F.min("modified_at"), wait_days)).first()[0]
-        waiting = warehouse.read(ARRIVED_PLAYS).where(F.col("week") >= week_start(F.lit(first_day)))
-        all_songs = new_songs.unionByName(warehouse.read(ARRIVED_SONGS))
-        return pair(new_plays, all_songs).unionByName(pair(waiting, new_songs)).distinct()
+        recent = warehouse.read(ARRIVED_PLAYS, F.col("week") >= week_start(F.lit(first_day)))
+        waiting = related_rows(recent, new_songs, *star.MATCH_KEY)
+        known = related_rows(warehouse.read(ARRIVED_SONGS), new_plays, *star.MATCH_KEY)
+        found = [pair(new_plays, new_songs.unionByName(known)), pair(waiting, new_songs)]
+        return union_all(found).distinct()
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as rows:
@@ -88,4 +90,5 @@ def matched_feeds(warehouse: Warehouse) -> DataFrame:
 
 
 def _dated(plays: DataFrame) -> DataFrame:
-    return with_day(star.with_start_time(plays), F.to_date("start_time"))
+    start_ms = F.call_function("div", "ts", F.lit(SECOND_MS)) * SECOND_MS
+    return with_hour(star.with_start_time(plays), whole_periods(start_ms, HOUR_MS))

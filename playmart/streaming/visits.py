@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.events import is_play
-from playmart.functions.time import utc_date, whole_periods
+from playmart.functions.time import HOUR_MS, utc_date, whole_periods
 from playmart.operators.days import TouchedDays
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
 from playmart.schemas import TableSpec
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.sinks import Batch, UpsertTable, dated_table, for_each_batch, with_day
+from playmart.streaming.sinks import Batch, UpsertTable, dated_table, for_each_batch, with_hour
 
 IDLE_MS = 30 * 60 * 1_000
 
@@ -47,7 +47,8 @@ def track_visits(
 
     def handle(batch: Batch) -> None:
         new = batch.append_unseen(VISIT_EVENTS, batch.rows)
-        nearby = visits.read(TouchedDays(new, "day").come_near("first_ts", "last_ts", idle_ms))
+        near_in_time = TouchedDays(new, utc_date("ts")).come_near("first_ts", "last_ts", idle_ms)
+        nearby = visits.read(near_in_time, new.select("user_id"))
         affected = nearby.join(new.select("user_id").distinct(), "user_id", "left_semi")
         merged = merge_spans(event_spans(new, idle_ms).unionByName(affected), idle_ms)
         visits.upsert(batch, merged, deleted=affected)
@@ -55,7 +56,7 @@ def track_visits(
     activity = events.dropna(subset=["user_id", "ts"]).select(
         "user_id", "ts", is_play().alias("play"), *fingerprint(events)
     )
-    dated = with_day(activity, utc_date("ts"))
+    dated = with_hour(activity, whole_periods("ts", HOUR_MS))
     return for_each_batch(dated, warehouse, "track_visits", handle, [VISIT_EVENTS])
 
 
