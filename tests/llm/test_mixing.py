@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.llm import mixing
 from playmart.llm.flow import capped_shares, cheapest_flow
 from playmart.llm.mixing import mix_sources
+from playmart.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     FRAGMENTED,
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tests.settings import executed_plan, session_settings
+from tests.settings import executed_plan
 
 
 def test_excess_is_shared_again_until_no_cap_is_exceeded():

@@ -12,6 +12,7 @@ from playmart.llm import suffix_array
 from playmart.llm.anchors import cut_pieces
 from playmart.llm.passage_dedup import remove_repeated_passages
 from playmart.llm.suffix_array import repeated_windows, sort_suffixes
+from playmart.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     FRAGMENTED,
@@ -21,7 +22,6 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.settings import session_settings
 
 repetitive_texts = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"abcabcabc", b"\xff" * 6]), max_size=30).map(b"".join)
 quickly = settings(max_examples=150, deadline=None, database=None)
@@ -92,7 +92,7 @@ def test_thresholds_overlaps_and_odd_rows(spark):
         "y" * 401,
         "start " + "tick tock " * 300 + "end",
         f"{passage[500:950]}|{passage[500:950]}",
-        "é" + other[500:900] + "è",
+        "é" + other[500:900] + "!",
         "ɩ" + other[500:900] + "é",
         other[920:1150],
         other[1150:1400],
@@ -104,7 +104,7 @@ def test_thresholds_overlaps_and_odd_rows(spark):
     found = result.collect()
     assert_rows(outcome(found), plain_removal(rows, 400))
     kept = {row.doc_id: row.kept_text for row in found}
-    assert [kept[n] for n in (0, 2, 4, 5, 7, 8)] == ["<>", texts[2], texts[4], "", "|", "��"]
+    assert [kept[n] for n in (0, 2, 4, 5, 7, 8)] == ["<>", texts[2], texts[4], "", "|", "\ufffd!"]
     assert_clashes_survive(result, found)
 
 

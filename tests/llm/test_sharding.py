@@ -9,9 +9,10 @@ import pytest
 
 from playmart.llm import sharding
 from playmart.llm.sharding import Exchange, draw_without_replacement, shuffle_into_shards
+from playmart.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import FRAGMENTED, assert_clashes_survive, documents, odd_rows, with_clashes
-from tests.settings import executed_plan, session_settings
+from tests.settings import executed_plan
 
 
 def test_draws_have_hypergeometric_moments_even_from_a_huge_urn():
