@@ -68,6 +68,17 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, monkeypatch):
     assert {pair for pair in expected if pair[-1] == 1} <= set(found) <= expected
 
 
+def test_candidates_grow_far_less_than_fourfold_when_the_sets_double(spark):
+    # Made-up listeners who all favour the same popular artists.
+    def candidates(sets):
+        members = spark.range(sets * 16).selectExpr(
+            "id div 16 AS owner", "int(pow(2000, pmod(xxhash64(id), 9973) / 9973)) AS element", "1 AS size"
+        )
+        return set_similarity.colliding_sets(members, set_similarity.band_shape(sets, 0.5, 0.98), 4)
+
+    assert candidates(4_000).count() < 2.7 * candidates(2_000).count()
+
+
 def test_pagerank_handles_dead_ends_and_sharded_hubs(spark):
     edges = [("hub", f"n{n}", n) for n in range(1, 9)] + [("n1", "hub", 2), ("start", "n1", 1)]
     graph = frame(spark, edges, source="string", target="string", weight="int")
@@ -84,12 +95,21 @@ def test_communities_separate_loosely_linked_cliques(spark):
     assert found[0].modularity == pytest.approx(modularity(edges, communities))
 
 
-def test_communities_do_not_depend_on_the_order_of_the_edges(spark):
+def test_communities_leave_no_gaining_move_whatever_the_order_of_the_edges(spark):
     random = Random(0)
     edges = [(a, b, 3) for a, b in combinations(range(30), 2) if random.random() < 0.15]
     edges += [(b, a, weight) for a, b, weight in edges]
     first, second = (
-        detect_communities(frame(spark, rows, a="int", b="int", weight="int"), max_sweeps=3)
+        detect_communities(frame(spark, rows, a="int", b="int", weight="int"))
         for rows in (edges, random.sample(edges, len(edges)))
     )
     assert sorted(first.collect()) == sorted(second.collect())
+    found = {row.node: row.community for row in first.collect()}
+    moves = (found | {node: found[neighbour]} for node, neighbour, _ in edges)
+    assert max(modularity(edges, moved) for moved in moves) <= modularity(edges, found) + 1e-12
+
+
+def test_communities_that_do_not_settle_are_an_error(spark):
+    edges = frame(spark, [(1, 2, 3), (2, 1, 3)], a="int", b="int", weight="int")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        detect_communities(edges, max_sweeps=1)

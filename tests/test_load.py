@@ -2,14 +2,26 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.plans import load, queries, star, stored_reads
-from playmart.schemas import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playmart.schemas import (
+    ALL_TABLES,
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
+from playmart.session import session_settings
 from playmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows, fetch
 from tests.feeds import FACTS, TABLE_SIZES, write_feeds
 from tests.rows import catalog, events, play, track, write_file
-from tests.settings import NO_BROADCASTS, executed_plan, session_settings
+from tests.settings import NO_BROADCASTS, executed_plan
 
 
 @pytest.fixture
@@ -21,11 +33,18 @@ def sizes(warehouse):
     return {table.name: warehouse.read(table).count() for table in ALL_TABLES}
 
 
-def test_full_load_builds_the_star_schema_and_a_rerun_replaces_it(warehouse, feeds):
+def test_full_load_builds_the_star_schema_and_a_rerun_replaces_it(spark, warehouse, feeds):
     load.run(warehouse, *feeds)
     load.run(warehouse, *feeds)
     assert sizes(warehouse) == TABLE_SIZES
-    assert_rows(warehouse.read(SONGPLAYS).drop("location", "user_agent"), FACTS)
+    fact = warehouse.read(SONGPLAYS)
+    assert_rows(fact.drop("songplay_id", "location", "user_agent"), [row[1:] for row in FACTS])
+    assert_rows(fact.select("songplay_id"), zip(range(len(FACTS))))
+    staged = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    assert_rows(star.build_songplays(*staged).drop("location", "user_agent"), FACTS)
+    for table in ALL_TABLES:
+        in_file = spark.read.parquet(warehouse.read(table).inputFiles()[0])
+        assert in_file.dtypes[: len(table.columns)] == list(table.columns.items())
     assert_rows(
         warehouse.read(ARTISTS),
         [
@@ -65,46 +84,74 @@ def test_an_append_that_stopped_between_commits_resumes_without_doubling(
 # Damaged on purpose.
 @pytest.mark.parametrize(
     ("feed", "text"),
-    [(0, '{"ts":1}{"ts":2}'), (0, '{"userId":"abc"}'), (1, '{"year":1}\n{"year":2}')],
+    [
+        (0, '{"ts":1}{"ts":2}'),
+        (0, '{"userId":"abc"}'),
+        (1, '{"year":1}\n{"year":2}'),
+        (1, '{"year":1}\x1e{"year":2}'),
+    ],
 )
-def test_an_invalid_record_fails_the_load_and_stores_nothing(warehouse, feeds, feed, text):
+def test_an_invalid_record_fails_its_table_and_keeps_the_earlier(warehouse, feeds, feed, text):
     write_file(Path(feeds[feed]) / "deep/down/bad.json", text)
     with pytest.raises(Exception, match="invalid record in .*bad.json"):
         load.run(warehouse, *feeds)
-    assert not any(map(warehouse.exists, ALL_TABLES))
+    assert tuple(filter(warehouse.exists, ALL_TABLES)) == ALL_TABLES[:feed]
+
+
+def test_a_bad_coordinate_keeps_the_tables_before_artists(warehouse, feeds):
+    write_file(Path(feeds[1]) / "bad.json", '{"artist_id":"AR9","artist_latitude":"41N"}')
+    with pytest.raises(Exception, match="artist_latitude is not a decimal"):
+        load.run(warehouse, *feeds)
+    assert tuple(filter(warehouse.exists, ALL_TABLES))[2:] == (SONGPLAYS, USERS, SONGS)
+    assert warehouse.unused_folders(TIME) == []
 
 
 def test_reset_empties_the_seven_tables_and_no_other(spark, warehouse, feeds):
     other = TableSpec("other", {"id": "bigint"})
     warehouse.write(other, spark.range(3))
     load.stage(warehouse, *feeds)
-    load.reset(warehouse)
+    assert load.reset(warehouse) == []
     assert set(sizes(warehouse).values()) == {0}
-    assert all(warehouse.read(t).dtypes == list(t.columns.items()) for t in ALL_TABLES)
+    for table in ALL_TABLES:
+        assert list(warehouse.last_commit(table).columns.items()) == list(table.columns.items())
+        if not table.bucket_by:
+            in_files = spark.read.parquet(warehouse.folder(table)).drop("segment_id")
+            assert in_files.dtypes == list(table.columns.items()) and in_files.isEmpty()
     assert warehouse.read(other).count() == 3
     with pytest.raises(LookupError, match="no load to resume"):
         load.resume(warehouse)
 
 
-@pytest.mark.parametrize(("heavy_plays", "shuffles"), [(1, False), (20_000, True)])
-def test_fact_and_users_join_without_a_shuffle_unless_a_bucket_is_hot(
-    spark, warehouse, monkeypatch, heavy_plays, shuffles
-):
-    monkeypatch.setattr(stored_reads, "HOT_BUCKET_MIN_BYTES", 0)
-    history = [play(user, 0, level="free") for user in range(50)]
-    history += [play(0, second * 1_000, level="paid") for second in range(heavy_plays)]
-    load.store(warehouse, events(spark, history), catalog(spark, [track("S1")]), SONGPLAYS, USERS)
+def test_ordinary_users_join_without_a_shuffle_and_a_hot_one_is_spread(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=64)
+    history = [play(user, 0, level="free") for user in (None, *range(1_800))]
+    history += [play(0, second * 1_000, level="paid") for second in range(200)]
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.files.minPartitionNum": "48",
+    }
+    with session_settings(spark, many_tasks):
+        songs = catalog(spark, [track("S1")])
+        load.store(warehouse, events(spark, history), songs, SONGPLAYS, USERS)
+
+    def task_sizes(facts, users):
+        task = F.spark_partition_id().alias("task")
+        return facts.where("user_id = 0").select(task).groupBy("task").count()
+
     with session_settings(spark, NO_BROADCASTS):
         sides = (stored_reads.read_colocated(warehouse, table) for table in (SONGPLAYS, USERS))
-        joined = stored_reads.user_join_inflation(*sides)
-        assert ("Exchange" in executed_plan(joined)) == shuffles
-    rows = heavy_plays + 1
-    assert_rows(joined, [(0, rows, 2, 2 * rows, rows), *((n, 1, 1, 1, 1) for n in range(1, 50))])
+        ordinary = stored_reads.user_join_inflation(*sides)
+        assert "Exchange" not in executed_plan(ordinary)
+    others = [(user, 1, 1, 1, 1) for user in range(1, 1_800)]
+    assert_rows(ordinary, others)
+    assert stored_reads.join_by_user(warehouse, task_sizes).count() > 1
+    assert_rows(stored_reads.stored_join_inflation(warehouse), [(0, 201, 2, 402, 201), *others])
 
 
-def test_the_transform_can_drop_decimals(warehouse, feeds):
-    load.stage(warehouse, *feeds)
-    load.transform(warehouse, whole_numbers=True)
+def test_a_load_and_its_resumption_can_drop_decimals(warehouse, feeds):
+    load.run(warehouse, *feeds, tables=ALL_TABLES[:5], whole_numbers=True)
+    load.resume(warehouse)
     assert_rows(warehouse.read(SONGS).where("song_id = 'SO1'").select("duration"), [(200,)])
     assert_rows(warehouse.read(ARTISTS).select("latitude", "longitude").dropna(), [(41, -9)])
 

@@ -2,23 +2,23 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from playmart.functions.time import DAY_MS
 from playmart.maintenance import dimensions, facts, privacy, queries
-from playmart.plain_sql import plain_sql
 from playmart.plans import load, star
-from playmart.plans.export import WIDE_SONGPLAYS, export_wide_songplays
+from playmart.plans.export import export_wide_songplays
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.sources.feeds import parse_songs
 from playmart.storage import files
-from tests.compare import assert_matches_sql, assert_rows, fetch
+from tests.compare import assert_rows, fetch
 from tests.rows import SONG_FILE_COLUMNS, catalog, events, frame, play, track
+from tests.settings import executed_plan, shuffled_rows
 
 
-def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(facts, "ID_BLOCK", 1)
+def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, warehouse):
     songs = catalog(spark, [track("S1")])
     history = [play(1, 5_000), play(None, None)]
     load.store(warehouse, events(spark, history), songs, SONGPLAYS, USERS, TIME)
@@ -33,10 +33,18 @@ def test_a_delivery_adds_only_what_is_missing_to_fact_users_and_time(spark, ware
     assert warehouse.read(TIME).count() == 4
 
 
-def test_locating_days_by_id_does_not_change_what_is_appended(spark, snapshot_dir, monkeypatch):
-    monkeypatch.setattr(facts, "ID_BLOCK", 50)
-    query = queries.append_new_songplays
-    assert_matches_sql(query(spark, snapshot_dir), snapshot_dir, plain_sql(query))
+def test_an_append_opens_no_file_of_another_month_and_shuffles_only_related_rows(spark, warehouse):
+    songs = catalog(spark, [track("S1")])
+    history = [play(user, day * DAY_MS) for user in range(100) for day in (0, 40, 41)]
+    load.store(warehouse, events(spark, history), songs, SONGPLAYS)
+    # Ruined on purpose, so that reading any of them would fail.
+    for path in Path(warehouse.root.removeprefix("file:")).glob("*/*/*=1970-01-01/*/*.parquet"):
+        path.write_bytes(b"x" * path.stat().st_size)
+    delivery = star.fact_rows(events(spark, [play(1, 40 * DAY_MS), play(200, 40 * DAY_MS)]), songs)
+    new = facts.unstored(warehouse, SONGPLAYS, delivery)
+    assert shuffled_rows(new) < 10
+    assert_rows(new.select("user_id"), [(200,)])
+    assert "EqualTo(play_date,1970-02-10)" in executed_plan(new)
 
 
 def test_backfill_leaves_only_still_unmatched_plays_pending(spark, warehouse):
@@ -64,10 +72,16 @@ def test_refresh_touches_only_days_that_gain_rows(spark, warehouse):
 
 def test_erasure_keeps_other_rows_and_their_ids(spark, warehouse):
     closing = {"user_id": 2, "page": "Close Account", "ts": 1}
-    history = events(spark, [play(1, 1_000), play(2, 2_000), play(None, 3_000), closing])
+    history = events(spark, [play(1, 40 * DAY_MS), play(2, 2_000), play(None, 3_000), closing])
     load.store(warehouse, history, catalog(spark, [track("S1")]), STAGING_EVENTS, SONGPLAYS, USERS)
+    others = warehouse.read(SONGPLAYS).where("NOT user_id <=> 2").collect()
+    later_month = {name for name in warehouse.read(SONGPLAYS).inputFiles() if "1970-02" in name}
     assert_rows(privacy.erase_closed_accounts(warehouse), [(2, 1, 2, 1, 1, 0)])
-    assert_rows(warehouse.read(SONGPLAYS).select("songplay_id", "user_id"), [(0, 1), (2, None)])
+    assert_rows(warehouse.read(SONGPLAYS), others)
+    assert set() < later_month < set(warehouse.read(SONGPLAYS).inputFiles())
+    commit = warehouse.last_commit(SONGPLAYS)
+    assert privacy.erase_closed_accounts(warehouse).isEmpty()
+    assert warehouse.last_commit(SONGPLAYS) == commit
     assert_rows(warehouse.read(STAGING_EVENTS), history.where("NOT user_id <=> 2").collect())
     assert warehouse.unused_folders(STAGING_EVENTS) == []
 
@@ -101,19 +115,23 @@ def test_sampled_listeners_have_all_their_events_and_songs(spark, snapshot_dir):
     assert sample and sample < set(everyone)
 
 
-def test_an_export_has_a_folder_per_month_and_replaces_the_last_one(spark, warehouse):
+def test_an_export_has_a_folder_per_month_and_replaces_the_last_one(spark, tmp_path):
+    folder = f"{tmp_path}/wide"
     songs = catalog(spark, [track("S1", year=1999), track("S1", year=2001)])
 
     def export(*times):
         history = events(spark, [play(1, ts) for ts in times])
         dimensions = star.build_users(history), star.build_songs(songs), star.build_artists(songs)
-        return export_wide_songplays(warehouse, star.fact_rows(history, songs), *dimensions)
+        return export_wide_songplays(folder, star.fact_rows(history, songs), *dimensions)
 
-    export(400 * DAY_MS)
-    folder = export(0, 40 * DAY_MS, None)
+    assert export(400 * DAY_MS) is None
+    assert spark.read.parquet(f"{export(0, 40 * DAY_MS, None)}/year=1971").count() == 1
     assert files.subfolders(spark, folder) == ["year=1970", "year=__HIVE_DEFAULT_PARTITION__"]
     assert files.subfolders(spark, f"{folder}/year=1970") == ["month=1", "month=2"]
-    assert spark.read.parquet(warehouse.folder(WIDE_SONGPLAYS)).count() == 3
+    assert spark.read.parquet(folder).count() == 3
+    folder = str(tmp_path)
+    with pytest.raises(FileExistsError, match="not an export"):
+        export(0)
 
 
 def test_merging_songs_twice_changes_nothing_and_a_failed_merge_keeps_the_table(spark, warehouse):

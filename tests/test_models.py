@@ -1,7 +1,8 @@
 """Models are measured on held-out data, and must not see past their cutoff."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -9,13 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS, HOUR_MS, epoch_ms
-from playmart.models import embeddings, forecast, fraud, matcher, propensity, recommender, segments
+from playmart.models import (
+    embeddings,
+    forecast,
+    fraud,
+    matcher,
+    propensity,
+    queries,
+    recommender,
+    segments,
+)
 from playmart.models.release_year import impute_years
 from playmart.models.tracking import MODEL_METRICS, load_model
 from playmart.plans import star
 from playmart.snapshot import Snapshot
 from tests.brute_force import sets_by_key
-from tests.compare import assert_rows
+from tests.compare import assert_rows, fetch
 from tests.rows import catalog, events, play, track
 
 CUTOFF = date(2020, 2, 10)
@@ -39,11 +49,15 @@ def before(rows, day):
     return rows.where(F.col("ts") < epoch_ms(day))
 
 
-def test_lapse_model_ranks_well_and_ignores_the_future(warehouse, large):
-    scored = propensity.predict_lapse(warehouse, large.events, CUTOFF)
-    assert metrics(warehouse)["auc"] > 0.8
+def area_under_roc(rows, score, label):
+    true, false = (np.array([row[score] for row in rows if row[label] == side]) for side in (1, 0))
+    return (np.sign(true[:, None] - false).mean() + 1) / 2
+
+
+def test_lapse_model_ranks_well_and_ignores_the_future(spark, warehouse, large):
+    scored = queries.predict_listener_lapse(spark, large.folder)
+    assert area_under_roc(scored.collect(), "probability", "lapsed") > 0.8
     assert abs(scored.selectExpr("avg(probability - int(lapsed))").first()[0]) < 0.05
-    assert len(load_model(warehouse, "listener_lapse").stages) == 2
 
     ts, start = F.col("ts"), epoch_ms(CUTOFF)
     outcomes = large.events.groupBy("user_id").agg(
@@ -52,12 +66,15 @@ def test_lapse_model_ranks_well_and_ignores_the_future(warehouse, large):
     assert_rows(scored.drop("probability"), outcomes.dropna().collect())
     blind = propensity.predict_lapse(warehouse, before(large.events, CUTOFF), CUTOFF)
     assert_rows(blind.drop("lapsed"), scored.drop("lapsed").collect())
+    assert len(load_model(warehouse, "listener_lapse").stages) == 2
 
 
-def test_upgrade_model_beats_ranking_by_activity(warehouse, large):
-    propensity.predict_upgrade(warehouse, large.events, date(2020, 1, 27))
-    measured = metrics(warehouse)
-    assert measured["auc"] > max(0.7, measured["baseline_auc"] + 0.05)
+def test_upgrade_model_beats_ranking_by_activity_and_ignores_the_future(spark, warehouse, large):
+    rows, cutoff = queries.predict_upgrade(spark, large.folder).collect(), date(2020, 1, 27)
+    baseline = area_under_roc(rows, "past_events", "upgraded")
+    assert area_under_roc(rows, "probability", "upgraded") > max(0.7, baseline + 0.05)
+    blind = propensity.predict_upgrade(warehouse, before(large.events, cutoff), cutoff)
+    assert_rows(blind.drop("upgraded"), [(*row[:2], row.probability) for row in rows])
 
 
 def test_upgrade_scores_only_users_who_are_free_at_the_cutoff(spark, warehouse):
@@ -76,11 +93,20 @@ def test_upgrade_scores_only_users_who_are_free_at_the_cutoff(spark, warehouse):
     assert_rows(scored, [(1, 2, True, 0.5), (2, 1, False, 0.5)])
 
 
-def test_recommendations_are_unheard_and_beat_popularity(warehouse, large):
-    picks = recommender.backtest(warehouse, large.matched_plays, CUTOFF).collect()
-    measured = metrics(warehouse)
-    assert measured["hits"] > 2 * measured["baseline_hits"]
-    heard = sets_by_key(before(large.matched_plays, CUTOFF).select("user_id", "song_id").collect())
+def test_recommendations_are_unheard_and_beat_popularity(spark, large):
+    picks = queries.recommend_songs(spark, large.folder).collect()
+    heard, later = (
+        sets_by_key(fetch(large.folder, f"SELECT user_id, song_id FROM matched_plays WHERE {when}"))
+        for when in (f"ts < {epoch_ms(CUTOFF)}", f"ts >= {epoch_ms(CUTOFF)}")
+    )
+    listeners = Counter(song for songs in heard.values() for song in songs)
+    popular = sorted(listeners, key=lambda song: (-listeners[song], song))
+    baseline_hits = sum(
+        song in later.get(user, ())
+        for user, known in heard.items()
+        for song in islice((song for song in popular if song not in known), 10)
+    )
+    assert sum(row.song_id in later.get(row.user_id, ()) for row in picks) > 2 * baseline_hits
     lists = sets_by_key((row.user_id, (row.rank, -row.score, row.song_id)) for row in picks)
     assert lists.keys() == heard.keys()
     for user, entries in lists.items():
@@ -93,6 +119,33 @@ def test_recommendations_ignore_the_future_and_the_order_of_plays(warehouse, sma
     past = before(small.matched_plays, CUTOFF).repartition(5)
     picks = [recommender.backtest(warehouse, rows, CUTOFF) for rows in (small.matched_plays, past)]
     assert sorted(picks[0].collect()) == sorted(picks[1].collect())
+    assert metrics(warehouse).keys() == {"hits", "baseline_hits"}
+
+
+def test_recommendations_equal_scoring_every_song(spark, warehouse):
+    # Everyone else has heard fewer of the songs than the fan, who knows the artist's top 15.
+    random = Random(0)
+    titles = [(f"S{n:02}", "AR1" if n < 20 else f"AR{n}") for n in range(40)]
+    plays = [(0, n) for n in range(15)] + [(user, n) for user in range(1, 21) for n in range(user)]
+    plays += [(user, random.randrange(20, 40)) for user in range(21, 40) for _ in range(6)]
+    songs = catalog(spark, [track(song, song, artist_id=artist) for song, artist in titles])
+    history = [play(user, ts, f"S{n:02}", session_id=1) for ts, (user, n) in enumerate(plays)]
+    picks = recommender.backtest(warehouse, star.match_catalog(events(spark, history), songs), CUTOFF)
+
+    tables = recommender.SONG_POPULARITY, recommender.ARTIST_PICKS, recommender.SUCCESSOR_PICKS
+    popularity, by_artist, by_song = (warehouse.read(table).collect() for table in tables)
+    expected = []
+    for user in range(40):
+        known, artists = map(Counter, zip(*(titles[n] for owner, n in plays if owner == user)))
+        offers = [(recommender.POPULARITY_WEIGHT / row.place, row.song_id) for row in popularity]
+        offers += [(artists[row.artist_id] * row.weight, row.pick) for row in by_artist]
+        followers = (row for row in by_song if row.song_id in known)
+        offers += [(recommender.SUCCESSOR_WEIGHT * row.weight, row.pick) for row in followers]
+        ranked = sorted((-score, song) for score, song in offers if song not in known)
+        best = list(dict.fromkeys(song for _, song in ranked))[:10]
+        expected += [(user, *entry) for entry in enumerate(best, 1)]
+    assert_rows(picks.drop("score"), expected)
+    assert expected[0] == (0, 1, "S15")
 
 
 def test_recommendations_run_out_only_with_the_songs_played_before_the_cutoff(spark, warehouse):
@@ -127,19 +180,26 @@ def test_four_different_profiles_get_four_segments(spark, warehouse):
     assert Counter(row.segment for row in found) == {0: 50, 1: 1, 2: 1, 3: 1}
 
 
-def test_forecast_beats_last_week_and_ignores_the_future(warehouse, large):
-    first_day = date(2020, 2, 17)
-    week = forecast.forecast_week(warehouse, large.events, first_day)
-    measured = metrics(warehouse)
-    assert week.count() == 336 and measured["error"] < 0.8 * measured["baseline_error"]
+def test_forecast_beats_last_week_and_ignores_the_future(spark, warehouse, large):
+    first_day, week = date(2020, 2, 17), queries.forecast_hourly_plays(spark, large.folder)
+    hourly = "SELECT level, date_trunc('hour', make_timestamp(ts * 1000)) FROM unique_plays"
+    plays, rows = Counter(fetch(large.folder, hourly)), week.collect()
+    assert len(rows) == 336 and min(row.hour_start for row in rows).date() == first_day
+    for level, hour, *counts, _ in rows:
+        assert counts == [plays[level, hour], plays[level, hour - timedelta(days=7)]]
+    actual, baseline, predicted = np.array([row[2:] for row in rows]).T
+    assert abs(predicted - actual).sum() < 0.8 * abs(baseline - actual).sum()
     blind = forecast.forecast_week(warehouse, before(large.events, first_day), first_day)
     assert_rows(blind.drop("actual_plays"), week.drop("actual_plays").collect())
 
 
-def test_release_years_beat_the_median_without_seeing_held_out_years(warehouse, large):
-    estimates = impute_years(warehouse, large.catalog)
-    measured = metrics(warehouse)
-    assert measured["error"] < 0.3 * measured["baseline_error"]
+def test_release_years_beat_the_median_without_seeing_held_out_years(spark, warehouse, large):
+    estimates = queries.impute_release_year(spark, large.folder)
+    rows = estimates.collect()
+    assert all(row.held_out == bool(row.known_year and row.song_id[-1:] in ("0", "1")) for row in rows)
+    median = np.median([row.known_year for row in rows if row.known_year and not row.held_out])
+    true, estimated = np.array([(r.known_year, r.estimated_year) for r in rows if r.held_out]).T
+    assert abs(estimated - true).mean() < 0.3 * abs(median - true).mean()
     held_out = F.col("song_id").rlike("[01]$") & (F.col("year") > 0)
     altered = large.catalog.withColumn("year", F.when(held_out, 1).otherwise(F.col("year")))
     assert_rows(
@@ -166,23 +226,31 @@ def test_song_vectors_predict_transitions_they_were_not_trained_on(warehouse, la
     assert embeddings.similar_songs(stored, song_id).first().song_id == closest
 
 
-def test_matcher_recovers_mistyped_plays_and_leaves_unknown_songs(warehouse, small):
-    # Two kinds of lost play are made up for the test: titles with their first letters swapped, a
-    # mistake the model is not trained on, and songs that are taken out of the catalog.
+def test_matcher_recovers_damaged_plays_and_leaves_unknown_songs(warehouse, small):
+    # Lost plays are made up for the test, in ways the model is not trained on: swapped letters,
+    # songs taken out of the catalog, typos in both texts, and a suffix with a slipped length.
     known = small.matched_plays.where("length(song) > 5")
     truth = sets_by_key(known.select("ts", "song_id").collect())
-    fate = F.pmod(F.xxhash64("song"), F.lit(4))
-    swapped = F.expr("concat(substr(song, 2, 1), left(song, 1), substr(song, 3))")
-    typed = F.when(fate == 0, swapped).otherwise(F.col("song"))
-    plays = known.withColumns({"item_in_session": fate.cast("int"), "song": typed})
-    songs = small.catalog.where(F.pmod(F.xxhash64("title"), F.lit(4)) != 1)
+    damage = {
+        "song": """CASE item_in_session
+            WHEN 0 THEN concat(substr(song, 2, 1), left(song, 1), substr(song, 3))
+            WHEN 2 THEN overlay(song, 'x', 3, 0)
+            WHEN 3 THEN concat(song, ' (Live)')
+            ELSE song END""",
+        "artist": "IF(item_in_session = 2, concat(artist, 's'), artist)",
+        "length": "CAST(length + int(item_in_session = 3) AS decimal(18,5))",
+    }
+    plays = known.withColumn("item_in_session", F.pmod(F.xxhash64("song"), F.lit(9)).cast("int"))
+    plays = plays.withColumns({name: F.expr(sql) for name, sql in damage.items()})
+    songs = small.catalog.where(F.pmod(F.xxhash64("title"), F.lit(9)) != 1)
 
     links = matcher.link_unmatched_plays(warehouse, plays.drop("song_id", "artist_id"), songs)
     rows = links.dropna(subset="ts").fillna({"confidence": 0}).collect()
-    mistyped, unknown = ([row for row in rows if row.item_in_session == n] for n in (0, 1))
-    recovered = [row.confidence >= 0.5 and row.song_id in truth.get(row.ts, ()) for row in mistyped]
-    assert np.mean(recovered) > 0.9
-    assert np.mean([row.confidence >= 0.5 for row in unknown]) < 0.05
+    for fate in (0, 2, 3):
+        damaged = [row for row in rows if row.item_in_session == fate]
+        recovered = [r.confidence >= 0.5 and r.song_id in truth.get(r.ts, ()) for r in damaged]
+        assert np.mean(recovered) > 0.9
+    assert np.mean([row.confidence >= 0.5 for row in rows if row.item_in_session == 1]) < 0.05
 
 
 def test_scripts_stand_out_from_ordinary_listeners(spark, small):

@@ -14,15 +14,15 @@ from playmart.operators import days, joins, sizing
 from playmart.operators.dedup import once_per_row
 from playmart.operators.diff import diff_tables
 from playmart.operators.edit_join import join_within_edits
-from playmart.operators.heavy_hitters import heavy_hitters
 from playmart.operators.numbering import with_surrogate_key
 from playmart.operators.profile import profile_columns
 from playmart.operators.ranking import top_k
 from playmart.operators.scans import SLICE_BITS, with_next_position, with_preceding, with_previous
+from playmart.session import session_settings
 from tests.brute_force import edit_distance
 from tests.compare import assert_rows
 from tests.rows import frame
-from tests.settings import NO_BROADCASTS, executed_plan, session_settings
+from tests.settings import NO_BROADCASTS, executed_plan
 
 # Makes a few thousand rows count as a skewed partition.
 EAGER_SKEW_HANDLING = {
@@ -136,18 +136,6 @@ def test_edit_join_finds_every_close_pair(spark, max_edits):
     assert_rows(close, [pair for pair in distances if pair[-1] <= max_edits])
 
 
-@pytest.mark.parametrize("arrange", [sorted, list], ids=["clustered", "mixed"])
-def test_heavy_hitters_keep_their_bounds_when_summaries_overflow(spark, arrange):
-    random = Random(0)
-    values = arrange(int(random.paretovariate(0.3)) % 10**9 for _ in range(30_000))
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
-        found = heavy_hitters(frame(spark, zip(values), value="bigint"), 0.02, 0.01).collect()
-    counts = Counter(values)
-    assert {value for value in counts if counts[value] >= 600} <= {row.value for row in found}
-    for value, estimate, total in found:
-        assert total == 30_000 and 300 <= estimate <= counts[value] <= estimate + 300
-
-
 @pytest.mark.parametrize("max_days", [5, 100])
 def test_day_filters_never_lose_a_touched_day(spark, monkeypatch, max_days):
     monkeypatch.setattr(days, "MAX_DAYS", max_days)
@@ -159,7 +147,7 @@ def test_day_filters_never_lose_a_touched_day(spark, monkeypatch, max_days):
     )
     for keeps in (
         touched.hold("day"),
-        touched.lie_in_week(F.trunc("day", "week")),
+        touched.lie_in_month(F.trunc("day", "month")),
         touched.come_near("ts", "ts", 1),
     ):
         kept = {row.id for row in stored.where(keeps).collect()}

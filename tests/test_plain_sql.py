@@ -4,8 +4,9 @@ import pytest
 
 from playmart.plain_sql import plain_sql
 from playmart.queries import all_queries
+from playmart.session import session_settings
 from tests.compare import assert_matches_sql
-from tests.settings import NO_BROADCASTS, session_settings
+from tests.settings import NO_BROADCASTS
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 

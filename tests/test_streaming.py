@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.time import DAY_MS
 from playmart.ingest.admission import QUARANTINE
 from playmart.operators.frames import stack
+from playmart.operators.joins import missing_from
 from playmart.schemas import TRACED_EVENTS, TableSpec
 from playmart.sources.folders import stream_documents, stream_lines
 from playmart.streaming import activity, sinks, songplays, staging, visits
@@ -19,6 +20,7 @@ from playmart.streaming.replay import Replay
 from playmart.streaming.sinks import Batch, UpsertTable
 from tests.compare import assert_rows
 from tests.rows import events, frame, play, track, write_file, write_json_lines
+from tests.settings import shuffled_rows
 
 IDLE = visits.IDLE_MS
 
@@ -88,6 +90,30 @@ def test_hours_count_a_copy_once_across_batches(warehouse, run_batches):
     )
 
 
+def test_a_listener_counts_once_per_window_across_batches(warehouse, run_batches):
+    def daily_leader(stream, target):
+        return activity.chart_trends(stream, target, k=1, slot_hours=24, slots=2)
+
+    first = [play(1, 0), play(2, 0), play(3, 0, "Echo")]
+    late = [play(1, DAY_MS), play(4, DAY_MS, "Echo"), play(5, DAY_MS, "Echo")]
+    run_batches(daily_leader, activity.WINDOW_GAINS, first, late)
+    assert_rows(
+        activity.trending_songs(warehouse).read().select(F.day("window_start"), "song", "listeners"),
+        [(31, "Tide", 2), (1, "Echo", 3), (2, "Echo", 2)],
+    )
+
+
+def test_a_small_batch_reads_its_hours_and_shuffles_only_related_rows(spark, warehouse):
+    table = sinks.dated_table("seen", {"id": "bigint"})
+    hour = F.expr("nullif(id div 100, 0) - 50")
+    warehouse.write(table, sinks.with_hour(spark.range(0, 10_000, 2), hour))
+    batch = sinks.with_hour(frame(spark, zip([0, 1, 4_950, 4_951, 9_000]), id="bigint"), hour)
+    nearby = sinks.read_hours(warehouse, table, batch)
+    new = missing_from(batch, nearby).select("id")
+    assert nearby.count() == 150 and shuffled_rows(new) < 20
+    assert_rows(new, [(1,), (4_951,)])
+
+
 def test_user_state_survives_a_repeated_batch(warehouse, run_batches):
     batches = [play(1, 9, level="paid")], [play(1, 1, level="free")], [{"user_id": 1}]
     run_batches(activity.track_users, activity.USER_TOTALS, *batches)

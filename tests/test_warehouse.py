@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
+from playmart.session import session_settings
 from playmart.storage import files
-from playmart.storage.catalog import publish
 from playmart.storage.layout import unsorted_files
 from playmart.storage.scratch import materialize, scratch_folder, scratch_scope
 from playmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.rows import frame, write_file
-from tests.settings import session_settings
 
 PLAIN = TableSpec("plain", {"id": "bigint"})
 SORTED = TableSpec("sorted", {"id": "bigint"}, primary_key="id")
@@ -86,12 +85,27 @@ def test_compaction_keeps_the_columns_of_every_writer(spark, warehouse):
     assert_rows(warehouse.read(wider), [(0, None), (1, "a.json"), (2, None)])
 
 
-def test_one_failing_table_commits_none(spark, warehouse):
+def test_a_failing_table_keeps_those_before_it_and_discards_those_after(spark, warehouse):
     failing = spark.range(1).select(F.raise_error(F.lit("broken")).alias("id"))
+    later = spark.range(3).withColumn("owner", F.col("id"))
     with pytest.raises(Exception, match="broken"):
-        warehouse.write_all({SORTED: lambda: spark.range(3), PLAIN: lambda: failing})
-    assert not warehouse.exists(SORTED)
-    assert not list(local(warehouse.root).rglob("*.parquet"))
+        warehouse.write_all({SORTED: lambda: later, PLAIN: lambda: failing, BUCKETED: lambda: later})
+    assert ids(warehouse, SORTED) == [0, 1, 2]
+    assert not warehouse.exists(PLAIN) and not warehouse.exists(BUCKETED)
+    assert not list(local(warehouse.folder(BUCKETED)).rglob("*.parquet"))
+
+
+def test_numbers_go_on_after_appends_and_are_not_reused_after_a_rewrite(spark, warehouse):
+    table = TableSpec("numbered", {"id": "bigint", "owner": "bigint"}, "id", numbered=True)
+    rows = spark.range(2).toDF("owner")
+    warehouse.write(table, rows)
+    warehouse.write(table, rows, "append")
+    rewrite = warehouse.prepare(table, warehouse.read(table).where("id < 3"), "append")
+    warehouse.commit(rewrite, replacing=warehouse.last_commit(table).folders)
+    warehouse.write(table, rows, "append")
+    assert ids(warehouse, table) == [0, 1, 2, 4, 5]
+    warehouse.write(table, rows)
+    assert ids(warehouse, table) == [0, 1]
 
 
 def test_folders_of_an_earlier_run_are_reported_but_never_removed(spark, warehouse, monkeypatch):
@@ -124,7 +138,7 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     assert_rows(warehouse.read(DATED), expected)
     assert untouched < set(warehouse.read(DATED).inputFiles())
     assert warehouse.unused_folders(DATED) == []
-    assert_rows(publish(warehouse, DATED, "published_days"), expected)
+    assert_rows(warehouse.publish(DATED, "published_days"), expected)
 
 
 def test_sorted_tables_have_sorted_files_that_do_not_overlap(spark, warehouse):
@@ -151,17 +165,23 @@ def test_appends_keep_the_bucket_count_of_the_table(spark, warehouse):
     rows = spark.range(100).withColumn("owner", F.col("id"))
     warehouse.write(BUCKETED, rows)
     Warehouse(spark, warehouse.root, buckets=7).write(BUCKETED, rows, "append")
-    published = publish(warehouse, BUCKETED, "published_buckets")
+    published = warehouse.publish(BUCKETED, "published_buckets")
     assert_rows(published.groupBy("owner").count(), [(owner, 2) for owner in range(100)])
 
 
-def test_publishing_replaces_only_its_own_catalog_entry(spark, warehouse):
+def test_a_sql_name_follows_every_commit_and_never_replaces_another_entry(spark, warehouse):
     warehouse.create(PLAIN, SORTED)
-    publish(warehouse, PLAIN, "published_plain")
-    warehouse.write(PLAIN, spark.range(2))
-    assert publish(warehouse, PLAIN, "published_plain").count() == 2
+    warehouse.publish(PLAIN, "published_plain")
+    write = warehouse.prepare(PLAIN, spark.range(2), "overwrite")
+    assert spark.table("published_plain").isEmpty()
+    Warehouse(spark, warehouse.root).commit(write)
+    assert_rows(spark.sql("SELECT * FROM published_plain"), [(0,), (1,)])
+    warehouse.drop(PLAIN)
+    assert not spark.catalog.tableExists("published_plain")
+    warehouse.write(PLAIN, spark.range(1), "append")
+    assert_rows(spark.table("published_plain"), [(0,)])
     with pytest.raises(ValueError, match="another table"):
-        publish(warehouse, SORTED, "published_plain")
+        warehouse.publish(SORTED, "published_plain")
 
 
 def test_scratch_lies_in_the_configured_folder_and_is_freed_with_its_scope(spark, tmp_path):
