@@ -34,7 +34,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def within_radius(
     fingerprints: np.ndarray, lows: np.ndarray, highs: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded portions, the pairs (i, j) within `radius` bits that have lows[i] <= j < highs[i]."""
+    """The pairs (i, j) within `radius` bits with lows[i] <= j < highs[i], in bounded portions."""
     planes = bit_planes(fingerprints)
     first_blocks = lows // _LANES
     block_counts = np.where(lows < highs, (highs - 1) // _LANES - first_blocks + 1, 0)

@@ -26,7 +26,7 @@ from playmart.operators.frames import union_all
 from playmart.operators.numbering import with_running_totals
 
 # Kana and Han characters, which are written without spaces, each count as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _TEXT_BYTES_AT_ONCE = 2**19
 _MATCHES = pa.schema(
@@ -116,7 +116,8 @@ def _match_block(texts: DataFrame, table: SeedTable, min_coverage: float) -> Dat
             for first, stop in bounded_ranges(sizes, _TEXT_BYTES_AT_ONCE):
                 rows = batch.slice(first, stop - first).to_pylist()
                 found = seeds.value.matches([row["text"] for row in rows], min_coverage)
-                yield pa.RecordBatch.from_pylist([rows[row] | match for row, match in found], _MATCHES)
+                matches = [rows[row] | match for row, match in found]
+                yield pa.RecordBatch.from_pylist(matches, _MATCHES)
 
     matches = settle(map_batches(texts, match_items, from_arrow_schema(_MATCHES)))
     seeds.unpersist()

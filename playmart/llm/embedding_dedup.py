@@ -152,7 +152,7 @@ def _compare_buckets(distinct: DataFrame, min_cosine: float, stripe_size: int) -
 
     def compare_vectors(batches: Batches) -> Batches:
         for rows, bounds in whole_groups(batches, *TILE_KEYS):
-            tiles = (rows.slice(low, high - low) for low, high in pairwise(bounds) if high > low + 1)
+            tiles = (rows[low:high] for low, high in pairwise(bounds.tolist()) if high > low + 1)
             found = [links for tile in tiles if (links := _link_tile(tile, min_cosine))]
             if found:
                 yield pa.concat_batches(found)

@@ -98,7 +98,8 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         for batch in batches:
             digests, rows, positions = [], [], []
             for row, text in enumerate(batch["text"]):
-                for position, line in enumerate(map(bytes.strip, text.as_py().lower().split(b"\n"))):
+                lines = map(bytes.strip, text.as_py().lower().split(b"\n"))
+                for position, line in enumerate(lines):
                     if len(line[: 4 * min_chars].decode(errors="replace")) >= min_chars:
                         digests.append(blake2b(line, digest_size=16).digest())
                         rows.append(row)

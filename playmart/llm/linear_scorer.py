@@ -37,7 +37,8 @@ def fit_soft_labels(features: SparseRows, beliefs: np.ndarray, penalty: float) -
 
     def loss(weights: np.ndarray) -> float:
         margins = features.margins(weights)
-        return np.mean(np.logaddexp(0, margins) - beliefs * margins) + penalty / 2 * weights @ weights
+        cross_entropy = np.mean(np.logaddexp(0, margins) - beliefs * margins)
+        return cross_entropy + penalty / 2 * weights @ weights
 
     def curvature_times(vector: np.ndarray) -> np.ndarray:
         spread = predicted * (1 - predicted)

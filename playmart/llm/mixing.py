@@ -149,14 +149,15 @@ def _stretches(
         for source, tokens in flow[pattern].items():
             if tokens:
                 laps, end = divmod(begin + tokens, size)
-                stretches.append((names[pattern], source, laps, tape_start + begin, tape_start + end))
+                places = tape_start + begin, tape_start + end
+                stretches.append((names[pattern], source, laps, *places))
                 begin = end
         tape_start += size
     return stretches
 
 
 def _thresholds(tape: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Per pattern its stretches, each end replaced by the `order` of the last document before it."""
+    """Each pattern's stretches, an end being given by the `order` of the document before it."""
     placed = with_running_totals(tape, ["pattern", "order"], reach=F.col("size"))
 
     def last_before(place: str) -> Column:

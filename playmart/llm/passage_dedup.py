@@ -36,6 +36,7 @@ from playmart.storage.scratch import release
 MAX_WINDOW = 2**16
 # How much text the array code takes at once, which keeps its work in the processor's cache.
 _PORTION_BYTES = 2**17
+_PIECES = "key binary, start bigint, length bigint, anchor bigint, periodic boolean, digest binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -116,8 +117,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
             if portions := list(_describe_pieces(batch, window, gram)):
                 yield pa.concat_batches(portions)
 
-    schema = "key binary, start bigint, length bigint, anchor bigint, periodic boolean, digest binary"
-    pieces = settle(map_batches(texts.select("key", "body"), list_pieces, schema))
+    pieces = settle(map_batches(texts.select("key", "body"), list_pieces, _PIECES))
     buckets = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(periodic) AS shared"))
     shared = settle(lookup_join(pieces, buckets.where("shared").select("anchor"), "anchor"))
     release(pieces)
@@ -230,5 +230,5 @@ def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         starts, ends = ([span[side] for span in spans] for side in ("start", "end"))
         return b"".join(text[low:high] for low, high in zip([0, *ends], [*starts, None]))
 
-    pairs = zip(texts, span_lists.to_pylist())
-    return pa.array([spans and remainder(text.as_py(), spans) for text, spans in pairs], pa.binary())
+    pairs = zip(texts.to_pylist(), span_lists.to_pylist())
+    return pa.array([spans and remainder(text, spans) for text, spans in pairs], pa.binary())

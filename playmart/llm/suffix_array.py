@@ -25,7 +25,7 @@ _STEP_SUFFIXES = 2**15
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of `data` in the order of their suffixes, compared to at least `depth` bytes."""
+    """The positions of `data` in the order of their suffixes' first `depth` bytes, or more."""
     if len(data) > MAX_TEXT_BYTES:
         raise ValueError(f"a task can sort at most {MAX_TEXT_BYTES} bytes at once")
     order = np.empty(len(data), np.int64)
@@ -34,7 +34,9 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     shared = np.full(len(data) + depth, depth, np.int32)
     unfinished: deque[np.ndarray] = deque()
 
-    def store(slots: np.ndarray, words: np.ndarray, suffixes: np.ndarray, known: np.ndarray) -> None:
+    def store(
+        slots: np.ndarray, words: np.ndarray, suffixes: np.ndarray, known: np.ndarray
+    ) -> None:
         heads = run_heads(words >> _POSITION_BITS)
         order[slots], shared[suffixes] = suffixes, known
         pointers[suffixes] = np.maximum.accumulate(slots * heads) + 1

@@ -27,7 +27,8 @@ from playmart.operators.numbering import with_running_totals
 from playmart.storage import files
 from playmart.storage.scratch import release
 
-_MANIFEST = "file string, n_docs bigint, n_tokens bigint, start bigint"
+_SHARDS = "file string, n_docs bigint, n_tokens bigint"
+_MANIFEST = f"{_SHARDS}, start bigint"
 _TEXT_BYTES_AT_ONCE = 2**21
 _TOKENS_PER_BATCH = 2**19
 _SHARDS_PER_TASK = 2
@@ -72,7 +73,7 @@ def write_token_store(
         F.make_valid_utf8(text_bytes().cast("string")).alias("text"),
     )
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = settle(map_batches(ordered, write_shards, "file string, n_docs bigint, n_tokens bigint"))
+    shards = settle(map_batches(ordered, write_shards, _SHARDS))
     placed = with_running_totals(shards, ["file"], end=F.col("n_tokens"))
     manifest = placed.selectExpr("file", "n_docs", "n_tokens", "end - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
@@ -184,7 +185,7 @@ class TokenStore:
         return per_shard.groupBy("token").agg(F.sum("found").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every `position` of `token`, with the `doc_id` there and the `offset` in that document."""
+        """Every `position` of `token`, with its `doc_id` and its `offset` in that document."""
 
         def select(matrix: WaveletMatrix, shard_start: int) -> Batches:
             (doc_ids, bounds), places = _contents(matrix), matrix.positions(token)

@@ -1,6 +1,6 @@
 """Web archives that are read through an index.
 
-Writing an archive also stores each record's file, offset, length, URL and digest as a Parquet table.
+Writing an archive also stores each record's file, offset, length, URL and digest in Parquet.
 A reader selects rows of that index with any DataFrame operation. The selected records are sorted
 by their place, and neighbours are fetched together as one byte range.
 """
@@ -72,7 +72,9 @@ def write_archive(
         return _index_batches(_write_files(packed, folder, date, max_file_bytes))
 
     identified = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_bytes("html").alias("payload")
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string"),
+        text_bytes("html").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = settle(
         identified.where(F.length("payload") >= min_revisit_bytes)
@@ -92,7 +94,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Build an index, by one scan, of the `.warc.gz` files that another tool left below `folder`."""
+    """Index, by one scan, the `.warc.gz` files that another tool left below `folder`."""
     folder = files.qualified(spark, folder)
 
     def entries(name: str) -> Iterator[dict]:
@@ -131,7 +133,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 2**16) -> Data
     places = settle(selected.select("file", "offset", "length").dropna())
     total_bytes = places.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    order = ["file", "offset"]
+    ordered = places.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return map_batches(ordered, fetch_records, from_arrow_schema(RECORDS))
 
 

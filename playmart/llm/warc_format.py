@@ -57,9 +57,10 @@ def _parse(content: bytes) -> Record:
     version, *lines = head.decode(errors="replace").split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-    if not version.startswith("WARC/") or not 0 <= int(headers.get("content-length", -1)) <= len(rest):
+    length = int(headers.get("content-length", -1))
+    if not version.startswith("WARC/") or not 0 <= length <= len(rest):
         raise ValueError("damaged WARC record: no version line, or a wrong Content-Length")
-    block = rest[: int(headers["content-length"])]
+    block = rest[:length]
     is_http = headers.get("content-type", "").startswith("application/http")
     return Record(headers, block.partition(_BLANK_LINE)[2] if is_http else block)
 

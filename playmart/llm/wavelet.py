@@ -99,7 +99,7 @@ class WaveletMatrix:
         return len(self._bottom_range(self._code_bits(token), first, last))
 
     def positions(self, token: int, occurrences: slice = slice(None)) -> np.ndarray:
-        """Where `token` occurs, ascending, by a select per plane; `occurrences` picks among them."""
+        """The ascending positions of all or some `occurrences` of `token`, by select."""
         code_bits = self._code_bits(token)
         chosen = self._bottom_range(code_bits, 0, len(self))[occurrences]
         places = np.arange(chosen.start, chosen.stop, chosen.step)

@@ -14,7 +14,9 @@ from playmart.llm.tasks import bounded_ranges
 FEATURE_BITS = 16
 SIGNALS = ("words", "plain", "symbolic", "shouted", "stuttered", "repeated_pairs", "variety")
 
-_SPACE, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _EXCLAMATION, _SYMBOL, _WIDE = 0, *(2**n for n in range(7))
+# Kinds of byte, as flags that add up to the kinds in a word.
+_SPACE, _LOWER, _UPPER, _DIGIT = 0, 1, 2, 4
+_PUNCTUATION, _EXCLAMATION, _SYMBOL, _WIDE = 8, 16, 32, 64
 _TEXT_BYTES_AT_ONCE = 2**19
 _TEXTS_AT_ONCE = 2**12
 # A feature's count is divided by the words plus this, so a few odd words condemn no short text.
@@ -68,7 +70,7 @@ class Words:
         outline = self._kinds.astype(np.uint64) << 16 | kinds[starts].astype(np.uint64) << 8
         self._shapes = outline | kinds[stops - 1]
 
-        # For each word but the first of its text: that text, and the word's pair with the one before.
+        # Each word but the first of its text forms a pair with the one before it.
         self._follower = np.flatnonzero(~run_heads(self._text))
         self._pair_text = self._text[self._follower]
         previous, current = self._hashes[self._follower - 1], self._hashes[self._follower]

@@ -29,7 +29,9 @@ def prose(words: int, seed: int) -> str:
     generator, sentences = random.Random(seed), []
     while words > 0:
         length = min(words, generator.randint(5, 14))
-        parts = ("".join(generator.choices(_SYLLABLES, k=generator.randint(1, 4))) for _ in range(length))
+        parts = (
+            "".join(generator.choices(_SYLLABLES, k=generator.randint(1, 4))) for _ in range(length)
+        )
         sentences.append(" ".join(parts).capitalize() + ".")
         words -= length
     return " ".join(sentences)
@@ -38,7 +40,7 @@ def prose(words: int, seed: int) -> str:
 def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, repeated rows, a shared id and null ids."""
     repeated = prose(120, 901)
-    texts = [None, "", " \t\r\n\x0b\x0c", "\x00", "漢字🙂 İẞ x", prose(60_000, 900)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "\x00", "漢字🙂 İẞ\u00a0x", prose(60_000, 900)]
     return [
         *enumerate(texts, first_id),
         *[(first_id + 10, repeated)] * 2,

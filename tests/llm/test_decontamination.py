@@ -43,20 +43,34 @@ def item_table(spark, rows):
 @quickly
 @given(token_lists, token_lists, st.integers(1, 4))
 def test_tiles_equal_exhaustive_tiling(item, doc, min_match):
-    assert greedy_tiles(np.array(item), np.array(doc), min_match) == plain_tiles(item, doc, min_match)
+    assert greedy_tiles(np.array(item), np.array(doc), min_match) == plain_tiles(
+        item, doc, min_match
+    )
 
 
 @quickly
-@given(st.lists(token_lists, max_size=3), st.lists(st.lists(st.integers(1, 4), max_size=25), min_size=1, max_size=3))
+@given(
+    st.lists(token_lists, max_size=3),
+    st.lists(st.lists(st.integers(1, 4), max_size=25), min_size=1, max_size=3),
+)
 def test_the_seed_join_loses_no_pair(items, docs):
     def spelled(tokens):
         return " ".join(map(str, tokens)).encode()
 
     seeds = SeedTable([(n, spelled(item)) for n, item in enumerate(items)], 3)
-    found = {(n, match["item_id"]): match["tiles"] for n, match in seeds.matches([*map(spelled, docs)], 0.5)}
-    tiled = {(d, i): plain_tiles(item, doc, 3) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    found = {
+        (n, match["item_id"]): match["tiles"]
+        for n, match in seeds.matches([*map(spelled, docs)], 0.5)
+    }
+    tiled = {
+        (d, i): plain_tiles(item, doc, 3)
+        for d, doc in enumerate(docs)
+        for i, item in enumerate(items)
+    }
     assert found == {
-        (d, i): tiles for (d, i), tiles in tiled.items() if 2 * sum(t[2] for t in tiles) >= len(items[i]) > 0
+        (d, i): tiles
+        for (d, i), tiles in tiled.items()
+        if 2 * sum(t[2] for t in tiles) >= len(items[i]) > 0
     }
 
 
@@ -71,8 +85,14 @@ def test_copied_reordered_and_edited_items_are_caught_and_clean_documents_stay(s
         3: (" ".join("other" if n % 10 == 9 else word for n, word in enumerate(words)), 0.9),
         4: (" ".join(words[:20]), 0.5),
     }
-    clean = [(5, " ".join(words[:19])), (6, " ".join(words[:10] * 9)), (7, " ".join(words[::-1])), *odd_rows()]
-    rows = [(n, text) for n, (text, _) in leaks.items()] + [(None, item)] * 2 + [(8, "前文。天地玄黄宇宙洪荒。")]
+    clean = [
+        (5, " ".join(words[:19])),
+        (6, " ".join(words[:10] * 9)),
+        (7, " ".join(words[::-1])),
+        *odd_rows(),
+    ]
+    rows = [(n, text) for n, (text, _) in leaks.items()]
+    rows += [(None, item)] * 2 + [(8, "前文。天地玄黄宇宙洪荒。")]
     items = [(11, item), (10, item), (None, "天地玄黄宇宙洪荒"), (12, None), (13, ""), (14, words[0])]
     items += [(n, prose(30, n)) for n in range(20, 24)]
     docs = with_clashes(documents(spark, rows + clean), "coverage", "item_id", "contaminated")
@@ -80,13 +100,16 @@ def test_copied_reordered_and_edited_items_are_caught_and_clean_documents_stay(s
 
     flagged = flag_contaminated(docs, matches)
     found = flagged.collect()
-    expected = [(n, 10, share) for n, (_, share) in leaks.items()] + [(None, 10, 1.0)] * 2 + [(8, None, 1.0)]
+    expected = [(n, 10, share) for n, (_, share) in leaks.items()]
+    expected += [(None, 10, 1.0)] * 2 + [(8, None, 1.0)]
     assert_rows([(r.doc_id, r.item_id, r.coverage) for r in found if r.contaminated], expected)
     assert [tuple(*row.tiles) for row in found if row.doc_id == 1] == [(0, 30_000, 40)]
     assert len(found) == len(rows + clean)
     assert_clashes_survive(flagged, found)
     assert_rows(drop_contaminated(docs, matches).select("doc_id", "text"), clean)
-    assert_rows(benchmark_matches(docs, item_table(spark, items), block_bytes=400), matches.collect())
+    assert_rows(
+        benchmark_matches(docs, item_table(spark, items), block_bytes=400), matches.collect()
+    )
 
 
 def test_empty_tables(spark):

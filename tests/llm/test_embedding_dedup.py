@@ -56,14 +56,18 @@ def test_groups_equal_brute_force_with_chains_copies_and_a_crowded_bucket(spark,
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     components = smallest_reachable(ids, zip(*np.nonzero(linked)))
     expected = [(i, n, c, i == c) for i, n, c in zip(ids, linked.sum(axis=1).tolist(), components)]
-    with session_settings(spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with session_settings(
+        spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    ):
         vectors = vector_table(spark, zip(ids, (2 * units).tolist()))
         assert_rows(embedding_groups(vectors, recall=1 - 1e-7, stripe_size=32), expected)
 
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
+    rows = [
+        *enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])
+    ]
     rows += [(22, [1.0, 1.0, 0.0])] + [(23, [-1.0, -1.0])] * 2 + [(None, [1.0] * 5000)]
     expected = [(n, 0, n, True) for n in [*range(12), 22]] + [(23, 1, 23, True)] * 2
     expected += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (None, 0, None, True)]

@@ -24,7 +24,10 @@ def plain_dedup(rows, min_documents):
         return line.encode().strip().lower().decode()
 
     holders = defaultdict(set)
-    ranked = [(doc_id, -1 if doc_id is None else doc_id, (text or "").split("\n")) for doc_id, text in rows]
+    ranked = [
+        (doc_id, -1 if doc_id is None else doc_id, (text or "").split("\n"))
+        for doc_id, text in rows
+    ]
     for _, rank, lines in ranked:
         for line in lines:
             holders[key(line)].add(rank)
@@ -32,7 +35,9 @@ def plain_dedup(rows, min_documents):
         kept = [
             line
             for line in lines
-            if len(key(line)) < 20 or len(holders[key(line)]) < min_documents or rank == max(holders[key(line)])
+            if len(key(line)) < 20
+            or len(holders[key(line)]) < min_documents
+            or rank == max(holders[key(line)])
         ]
         yield doc_id, "\n".join(kept), len(lines) - len(kept)
 
@@ -43,7 +48,7 @@ def test_hand_worked_case(spark):
         (1, f"first\n  ALL Rights are reserved\r\n{short}\n"),
         (2, f"{footer}"),
         (3, f"{footer}\n{short}\n{footer}\nonly two documents hold this"),
-        (0, f"{short}\nonly two documents hold this\nonly two documents hold this\n{footer} "),
+        (0, f"{short}\nonly two documents hold this\nonly two documents hold this\n{footer}\u00a0"),
     ]
     result = drop_shared_lines(documents(spark, rows)).select("doc_id", "kept_text", "n_dropped")
     assert_rows(result, [(1, f"first\n{short}\n", 1), (2, "", 1), (*rows[2], 0), (*rows[3], 0)])
@@ -59,7 +64,9 @@ def test_runs_that_cross_batches_and_ranges(spark, min_documents, partitions):
     with session_settings(spark, FRAGMENTED | {"spark.sql.shuffle.partitions": str(partitions)}):
         result = drop_shared_lines(docs, min_documents=min_documents)
         found = result.collect()
-    assert_rows([(r.doc_id, r.kept_text, r.n_dropped) for r in found], plain_dedup(rows, min_documents))
+    assert_rows(
+        [(r.doc_id, r.kept_text, r.n_dropped) for r in found], plain_dedup(rows, min_documents)
+    )
     assert_clashes_survive(result, found)
 
 

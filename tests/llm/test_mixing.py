@@ -47,7 +47,9 @@ def test_flow_is_largest_and_cheapest(seed):
     quotas = {source: generator.randint(0, 20) for source in "abc"}
 
     def feasible(loads):
-        subsets = ([p for p, chosen in zip(patterns, mask) if chosen] for mask in product((0, 1), repeat=3))
+        subsets = (
+            [p for p, chosen in zip(patterns, mask) if chosen] for mask in product((0, 1), repeat=3)
+        )
         given = dict(zip(patterns, loads))
         return all(
             sum(given[p] for p in subset) <= sum(quotas[s] for s in set().union(*subset))
@@ -69,7 +71,9 @@ def test_overlapping_sources_reach_their_targets_without_needless_repeats(spark)
     kinds = [["web"]] * 6 + [["web", "news"], ["news", "web", "news"], ["code"], []]
     rows = [(n, generator.choice(kinds), generator.randint(1, 30)) for n in range(1500)]
     docs = table(spark, rows, doc_id=pa.int64(), tags=pa.list_(pa.string()), tokens=pa.int64())
-    settings = {"weights": {"web": 5, "news": 3, "code": 4}, "sources": "tags", "size": F.col("tokens")}
+    settings = {
+        "weights": {"web": 5, "news": 3, "code": 4}, "sources": "tags", "size": F.col("tokens")
+    }
     mix = mix_sources(docs, **settings)
     decisions, taken = mix.decisions.collect(), Counter()
     for row in decisions:
@@ -84,20 +88,30 @@ def test_overlapping_sources_reach_their_targets_without_needless_repeats(spark)
 
     drawn = mix.documents()
     assert "ShuffleQueryStage" not in executed_plan(drawn)
-    assert Counter(row.doc_id for row in drawn.collect()) == +Counter({r.doc_id: r.copies for r in decisions})
+    assert_rows(drawn.select("doc_id"), [row[:1] for row in decisions for _ in range(row.copies)])
     with session_settings(spark, FRAGMENTED):
-        assert sorted(mix_sources(docs.repartition(5), **settings).decisions.collect()) == sorted(decisions)
+        rerun = mix_sources(docs.repartition(5), **settings)
+        assert sorted(rerun.decisions.collect()) == sorted(decisions)
 
 
 def test_odd_rows_have_defined_sizes_and_weights_follow_code_points(spark):
     rows = [(*row, "Z") for row in odd_rows()]
-    rows += [(n, "one\ttwo half", [None, "a", "é"][n % 3]) for n in range(30)] + [(99, None, "void")]
+    rows += [(n, "one\ttwo\u00a0half", [None, "a", "é"][n % 3]) for n in range(30)]
+    rows += [(99, None, "void")]
     mix = mix_sources(with_clashes(documents(spark, rows), "copies", "draws"), (1, 0, 1), budget=5)
     words = sum(len((text or "").encode().split()) for _, text in odd_rows())
-    expected = [("Z", words, 2.0 * words), ("a", 20, 0.0), ("void", 0, 0.0), ("é", 20, 40.0), (None, 20, 0.0)]
+    expected = [
+        ("Z", words, 2.0 * words),
+        ("a", 20, 0.0),
+        ("void", 0, 0.0),
+        ("é", 20, 40.0),
+        (None, 20, 0.0),
+    ]
     assert_rows(mix.quotas.drop("routed"), expected)
     found = mix.decisions.collect()
-    assert_rows([(row.source, row.copies) for row in found], [(s, 2 * (s in ("Z", "é"))) for *_, s in rows])
+    assert_rows(
+        [(row.source, row.copies) for row in found], [(s, 2 * (s in ("Z", "é"))) for *_, s in rows]
+    )
     assert_clashes_survive(mix.decisions, found)
 
 

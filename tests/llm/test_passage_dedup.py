@@ -23,13 +23,16 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
-repetitive_texts = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"abcabcabc", b"\xff" * 6]), max_size=30).map(b"".join)
+scraps = st.sampled_from([b"a", b"ab", b"\0", b"abcabcabc", b"\xff" * 6])
+repetitive_texts = st.lists(scraps, max_size=30).map(b"".join)
 quickly = settings(max_examples=150, deadline=None, database=None)
 
 
 def plain_removal(rows, window):
     bodies = [(text or "").encode() for _, text in rows]
-    seen = Counter(hash(body[n : n + window]) for body in bodies for n in range(len(body) - window + 1))
+    seen = Counter(
+        hash(body[n : n + window]) for body in bodies for n in range(len(body) - window + 1)
+    )
     for (doc_id, _), body in zip(rows, bodies):
         removed = np.zeros(len(body), bool)
         for start in range(len(body) - window + 1):
@@ -41,7 +44,9 @@ def plain_removal(rows, window):
 
 
 def outcome(found):
-    return [(row.doc_id, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in found]
+    return [
+        (row.doc_id, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in found
+    ]
 
 
 def joined(texts):
@@ -100,7 +105,9 @@ def test_thresholds_overlaps_and_odd_rows(spark):
         long_text[120_000:130_000],
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    result = remove_repeated_passages(with_clashes(documents(spark, rows), "kept_bytes", "removed_spans"))
+    result = remove_repeated_passages(
+        with_clashes(documents(spark, rows), "kept_bytes", "removed_spans")
+    )
     found = result.collect()
     assert_rows(outcome(found), plain_removal(rows, 400))
     kept = {row.doc_id: row.kept_text for row in found}
@@ -110,12 +117,16 @@ def test_thresholds_overlaps_and_odd_rows(spark):
 
 def test_crowded_buckets_are_split_without_changing_the_result(spark):
     generator, passage = random.Random(3), prose(14, 4)
-    rows = [
-        (n, "".join(generator.choices("ab", k=30)) + passage[: generator.choice([20, 44, 47, 200])]
-         + "".join(generator.choices("ab", k=30)) + "-" * generator.choice([0, 47, 60]))
-        for n in range(80)
-    ]
-    with session_settings(spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+
+    def surrounded():
+        before, after = ("".join(generator.choices("ab", k=30)) for _ in range(2))
+        shared, rule = passage[: generator.choice([20, 44, 47, 200])], generator.choice([0, 47, 60])
+        return before + shared + after + "-" * rule
+
+    rows = [(n, surrounded()) for n in range(80)]
+    with session_settings(
+        spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}
+    ):
         result = remove_repeated_passages(documents(spark, rows), window=48, max_bucket_bytes=150)
         assert_rows(outcome(result.collect()), plain_removal(rows, 48))
 

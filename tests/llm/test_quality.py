@@ -28,14 +28,17 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert fitted.accuracy_on_good == pytest.approx(on_good, abs=0.02)
     assert fitted.accuracy_on_bad == pytest.approx(on_bad, abs=0.02)
     is_good = truth[:, 0] > 0
-    assert ((fitted.posterior(votes) > 0.5) == is_good).mean() > ((votes.sum(axis=1) >= 0) == is_good).mean()
+    by_model, by_majority = fitted.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
+    assert (by_model == is_good).mean() > (by_majority == is_good).mean()
 
 
 def test_signals_of_a_hand_worked_text():
     (words,) = split_words(pa.array([b"", b"go go go NOW!\n| 12 far, far", b" "]))
     signals = {name: values.tolist() for name, values in words.signals().items()}
     assert signals.pop("variety")[1] == pytest.approx(np.log(7) / np.log(9))
-    counts = {"words": 64, "plain": 5, "symbolic": 2, "shouted": 1, "stuttered": 2, "repeated_pairs": 1}
+    counts = {
+        "words": 64, "plain": 5, "symbolic": 2, "shouted": 1, "stuttered": 2, "repeated_pairs": 1
+    }
     assert signals == {name: [0, count / 8, 0] for name, count in counts.items()}
 
 
@@ -50,7 +53,9 @@ def test_scoring_uses_the_features_of_training_whatever_the_neighbours():
 
 
 def test_held_out_accuracy(spark, data_root, model):
-    docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")
+    )
     judged = model.score(docs.join(labels, "doc_id"))
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.995 and kept[0] < 0.03
@@ -61,7 +66,9 @@ def test_odd_rows_get_defined_scores(spark, model):
     scored = model.score(with_clashes(documents(spark, odd_rows()), "keep", "quality_score"))
     found = scored.collect()
     assert len(found) == len(odd_rows()) and all(0 <= row.quality_score <= 1 for row in found)
-    assert {(row.quality_score, row.keep) for row in found if not (row.text or "").strip()} == {(0, False)}
+    assert {
+        (row.quality_score, row.keep) for row in found if not (row.text or "").strip()
+    } == {(0, False)}
     assert all(row.keep for row in found if len(row.text or "") > 100)
     assert_clashes_survive(scored, found)
 

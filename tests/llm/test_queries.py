@@ -28,9 +28,13 @@ def corpus_dir(data_root, tmp_path_factory):
     for name in ("embeddings", "benchmark"):
         shutil.copyfile(sample / f"{name}.parquet", folder / f"{name}.parquet")
     docs, pages = (pq.read_table(sample / f"{name}.parquet") for name in ("documents", "pages"))
-    more_docs = [{"doc_id": 5000}, {"doc_id": 5001, "text": ""}, {"doc_id": -1, "text": prose(300, 1)}]
+    more_docs = [
+        {"doc_id": 5000}, {"doc_id": 5001, "text": ""}, {"doc_id": -1, "text": prose(300, 1)}
+    ]
     more_pages = [page | {"page_id": 999 - page["page_id"]} for page in pages.to_pylist()[:20]]
-    for name, rows, more in (("documents", docs, more_docs), ("pages", pages, [*more_pages, {"page_id": -1}])):
+    for name, rows, more in (
+        ("documents", docs, more_docs), ("pages", pages, [*more_pages, {"page_id": -1}])
+    ):
         extended = pa.concat_tables([rows, pa.Table.from_pylist(more, rows.schema)])
         pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
@@ -49,14 +53,18 @@ def test_query_matches_its_sql(spark, corpus_dir, query):
 
 def test_shuffled_shards(spark, corpus_dir, texts):
     found = queries.shuffled_shards(spark, corpus_dir).collect()
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for n, text in texts.items()]
+    expected = [
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for n, text in texts.items()
+    ]
     assert_rows([row[:4] for row in found], expected)
     assert {(row.slot, row.shard) for row in found} == {divmod(n, 16) for n in range(len(texts))}
 
 
 def test_source_mix(spark, corpus_dir, texts):
     found = queries.source_mix(spark, corpus_dir).collect()
-    assert {row.doc_id: row.size for row in found} == {n: len(t.encode().split()) for n, t in texts.items()}
+    assert {row.doc_id: row.size for row in found} == {
+        n: len(t.encode().split()) for n, t in texts.items()
+    }
     targets = {row.source: row.target for row in found}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in found))
     for source, target in targets.items():
@@ -81,11 +89,15 @@ def test_simhash_near_duplicates(spark, corpus_dir, texts):
 
 
 def test_stored_tokens(spark, corpus_dir, texts):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.STANDARD_TOKENIZER))
+    tokenizer = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], queries.STANDARD_TOKENIZER)
+    )
     expected, start = [], 0
     for doc_id, text in sorted(texts.items()):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
-        expected.append((doc_id, start, len(ids), zlib.crc32(b"".join(n.to_bytes(4, "little") for n in ids))))
+        expected.append(
+            (doc_id, start, len(ids), zlib.crc32(b"".join(n.to_bytes(4, "little") for n in ids)))
+        )
         start += len(ids)
     assert_rows(queries.stored_tokens(spark, corpus_dir), expected)
 
@@ -93,7 +105,9 @@ def test_stored_tokens(spark, corpus_dir, texts):
 def test_benchmark_leaks_include_every_literal_copy(spark, corpus_dir, texts):
     items = pq.read_table(f"{corpus_dir}/benchmark.parquet")["text"].to_pylist()
     literal = {n for n, text in texts.items() if any(item in text for item in items)}
-    flags = dict(queries.benchmark_leaks(spark, corpus_dir).select("doc_id", "contaminated").collect())
+    flags = dict(
+        queries.benchmark_leaks(spark, corpus_dir).select("doc_id", "contaminated").collect()
+    )
     assert flags.keys() == texts.keys() and literal
     assert all(flags[n] for n in literal) and sum(flags.values()) < 0.1 * len(texts)
 
@@ -106,7 +120,10 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, corpus_dir):
     junk += [prose(90, seed).replace(" ", "### ") for seed in range(74, 78)]
     junk += ["".join(f"{word} " * 12 for word in prose(9, seed).split()) for seed in range(78, 82)]
     planted = [(200, clean[0]), (201, clean[60] + " More."), (300, f"{prose(99, 90)} {item}")]
-    rows = [(*row, f"s{n % 4}") for n, row in enumerate([*enumerate(clean), *enumerate(junk, 100), *planted])]
+    rows = [
+        (*row, f"s{n % 4}")
+        for n, row in enumerate([*enumerate(clean), *enumerate(junk, 100), *planted])
+    ]
     docs = with_clashes(documents(spark, rows + odd_rows()), "keep", "copies", "draws", "coverage")
     lost = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -124,6 +141,8 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, corpus_dir):
 
 def test_pipeline_on_an_empty_corpus(spark, corpus_dir, tmp_path):
     shutil.copyfile(f"{corpus_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
-    pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet")[:0], tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(f"{corpus_dir}/documents.parquet")[:0], tmp_path / "documents.parquet"
+    )
     report = corpus_pipeline.run(spark, str(tmp_path))
     assert report.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and report.isEmpty()

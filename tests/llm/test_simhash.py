@@ -49,7 +49,9 @@ def drifting_fingerprints(count, seed):
     """Different fingerprints, most of them a few bits from an earlier one."""
     generator, values = random.Random(seed), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in generator.sample(range(64), generator.choice([1, 2, 3, 4, 5, 30])))
+        flips = sum(
+            1 << bit for bit in generator.sample(range(64), generator.choice([1, 2, 3, 4, 5, 30]))
+        )
         values = list(dict.fromkeys([*values, generator.choice(values) ^ flips]))
     return values
 
@@ -57,8 +59,13 @@ def drifting_fingerprints(count, seed):
 @pytest.fixture(scope="module")
 def corpus():
     original = prose(1500, 1).split(" ")
-    edits = [" ".join(original[:place] + ["changed"] + original[place + 1 :]) for place in range(0, 900, 30)]
-    texts = [*edits, *(prose(60, seed) for seed in range(2, 30)), "Two words", "TWO\twords\n", "É", "é"]
+    edits = [
+        " ".join(original[:place] + ["changed"] + original[place + 1 :])
+        for place in range(0, 900, 30)
+    ]
+    texts = [
+        *edits, *(prose(60, seed) for seed in range(2, 30)), "Two words", "TWO\twords\n", "É", "é"
+    ]
     rows = [*enumerate(texts), *odd_rows(), (None, edits[0])]
     prints = [plain_fingerprint(text) for _, text in rows]
     return rows, prints, smallest_reachable([doc_id for doc_id, _ in rows], close_pairs(prints, 3))
@@ -85,8 +92,12 @@ def test_some_table_avoids_any_three_differing_bits(fingerprints):
 def test_crowded_buckets_lose_no_link(spark):
     values = drifting_fingerprints(400, 9)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    with session_settings(spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "90"}):
-        links = link_fingerprints(table(spark, zip(signed), node=pa.int64()), 3, stripe_size=20).collect()
+    with session_settings(
+        spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "90"}
+    ):
+        links = link_fingerprints(
+            table(spark, zip(signed), node=pa.int64()), 3, stripe_size=20
+        ).collect()
     found = smallest_reachable(signed, [map(signed.index, link) for link in links])
     assert found == smallest_reachable(signed, close_pairs(values, 3))
 
@@ -111,7 +122,9 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     docs = with_clashes(documents(spark, rows))
     result = drop_near_duplicates(docs)
     found = result.collect()
-    assert_rows([row[:2] for row in found], {row for row, first in zip(rows, components) if row[0] == first})
+    assert_rows(
+        [row[:2] for row in found], {row for row, first in zip(rows, components) if row[0] == first}
+    )
     assert result.columns == docs.columns
     assert_clashes_survive(result, found)
 

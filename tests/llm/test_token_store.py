@@ -20,7 +20,14 @@ from playmart.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import FRAGMENTED, documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 ᠎   　.,'7aZé漢🙂́", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u2029\u205f\u3000.,'7aZé漢🙂\u0301",
+    "  ",
+    "'s",
+    "'ll",
+    "word",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +54,9 @@ def assert_same_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
 
-@pytest.mark.parametrize("size, alphabet", [(0, 1), (9, 1), (70, 2), (2 * BLOCK_BITS, 300), (150_001, 200_000)])
+@pytest.mark.parametrize(
+    "size, alphabet", [(0, 1), (9, 1), (70, 2), (2 * BLOCK_BITS, 300), (150_001, 200_000)]
+)
 def test_matrix_answers_like_the_array(size, alphabet):
     generator = np.random.default_rng(size)
     tokens = (generator.zipf(1.2, size) * 7919 % alphabet).astype(np.uint32)
@@ -75,7 +84,11 @@ def test_a_shard_is_near_its_entropy_and_must_be_complete():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
+@given(
+    texts=st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4
+    )
+)
 def test_encoding_by_words_gives_the_tokenizers_own_ids(encoders, texts):
     assert_same_ids(encoders, texts)
 
@@ -99,17 +112,28 @@ def test_store_round_trip_and_searches(spark, tmp_path, tokenizer_file):
     assert store.manifest.count() > 4
     assert_rows(
         [(row.doc_id, row.ids) for row in found],
-        [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 70_000]) for n, text in rows],
+        [
+            (n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 70_000])
+            for n, text in rows
+        ],
     )
-    assert [row.doc_id for row in found] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [None, None, *ascending]
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found[:-1])]
     checksums = [(*row[:2], len(row.ids), zlib.crc32(np.array(row.ids, "<u4"))) for row in found]
     assert_rows(store.checksums(), checksums)
 
     stream, stop = [token for row in found for token in row.ids], tokenizer.token_to_id(".")
     assert_rows(store.tokens(900, 5000), list(enumerate(stream))[900:5000])
-    assert_rows(store.counts([stop, 70_000, 60_000]), [(stop, Counter(stream)[stop]), (70_000, len(rows))])
-    expected = [(row.start + n, row.doc_id, n) for row in found for n, token in enumerate(row.ids) if token == stop]
+    assert_rows(
+        store.counts([stop, 70_000, 60_000]), [(stop, Counter(stream)[stop]), (70_000, len(rows))]
+    )
+    expected = [
+        (row.start + n, row.doc_id, n)
+        for row in found
+        for n, token in enumerate(row.ids)
+        if token == stop
+    ]
     assert_rows(store.occurrences(stop), expected)
 
 

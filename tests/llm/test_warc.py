@@ -45,9 +45,16 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(archive):
     resolved = [(row, responses[row.refers_to_record or row.record_id]) for row in records]
     assert_rows(
         [(row.page_id, bytes(full.payload), row.payload_digest) for row, full in resolved],
-        [(n, (html or "").encode(), sha1((html or "").encode()).hexdigest()) for n, _, html in PAGES],
+        [
+            (n, (html or "").encode(), sha1((html or "").encode()).hexdigest())
+            for n, _, html in PAGES
+        ],
     )
-    revisits = [(row.page_id, full.page_id, bytes(row.payload)) for row, full in resolved if row.record_type == "revisit"]
+    revisits = [
+        (row.page_id, full.page_id, bytes(row.payload))
+        for row, full in resolved
+        if row.record_type == "revisit"
+    ]
     assert_rows(revisits, [(1, 7, b""), (3, 7, b""), (None, 7, b"")])
     urls = {row.page_id: row.url for row in records}
     assert (urls[12], urls[13]) == ("about:blank", "https://example.org/ü%20b%0D%0AWARC-Type:%20x")
@@ -94,7 +101,9 @@ def test_near_ranges_become_one_read_of_bounded_size():
 
 def test_a_cut_off_archive_is_refused():
     member = warc_format.pack({"WARC-Type": "resource"}, b"content", 1)
-    assert [r.payload for *_, r in warc_format.scan(pa.BufferReader(member * 2))] == [b"content"] * 2
+    assert [
+        r.payload for *_, r in warc_format.scan(pa.BufferReader(member * 2))
+    ] == [b"content"] * 2
     with pytest.raises(ValueError, match="cut off"):
         list(warc_format.scan(pa.BufferReader(member + member[:-3])))
 
