@@ -84,8 +84,8 @@ def artist_shares(facts: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy("artist_id")
         .agg(F.sum("count").alias("plays"), seconds.alias("track_seconds"))
     )
-    plays = F.col("plays")
-    ranked = with_running_totals(by_artist, [plays.desc(), "artist_id"], rank=F.lit(1), so_far=plays)
+    plays, order = F.col("plays"), [F.desc("plays"), "artist_id"]
+    ranked = with_running_totals(by_artist, order, rank=F.lit(1), so_far=plays)
     total = ranked.select(F.sum("plays")).scalar()
     return ranked.select(
         "artist_id",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.maintenance.facts import read_days_of

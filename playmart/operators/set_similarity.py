@@ -78,7 +78,7 @@ def band_shape(sets: int, threshold: float, recall: float) -> BandShape:
 
 
 def colliding_sets(members: DataFrame, shape: BandShape, tasks: int) -> DataFrame:
-    """From (owner, element, size), the sets `a < b` once per band whose smallest hashes they share."""
+    """From (owner, element, size), the sets `a < b` once per band in which they agree."""
     # Bringing each piece of a set together first lets tasks reduce it before bands are shuffled.
     piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / PIECE_SIZE))
     extra, *smallest = (

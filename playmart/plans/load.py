@@ -61,7 +61,7 @@ def reset(warehouse: Warehouse) -> list[str]:
 
 
 def publish(warehouse: Warehouse, database: str) -> None:
-    """Open the seven tables to SQL as `<database>.<table>`, from now on and through every commit."""
+    """Open the seven tables to SQL as `<database>.<table>`, through every later commit."""
     warehouse.create(*ALL_TABLES)
     for table in ALL_TABLES:
         warehouse.publish(table, f"{database}.{table.name}")
@@ -163,7 +163,7 @@ def resume(warehouse: Warehouse) -> list[TableSpec]:
 
 
 def coverage_note(warehouse: Warehouse, whole_numbers: bool) -> Note:
-    """For a star table's commit: that it covers all of staging as it is now, and with what numbers."""
+    """For a star table's commit: that it covers all of staging, and with which numbers."""
     staged = [name for table in STAGING_TABLES for name in warehouse.last_commit(table).folders]
     return {"covers": staged, "whole_numbers": whole_numbers}
 

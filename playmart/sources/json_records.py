@@ -192,7 +192,7 @@ def _parse_top_level(text: Column, keys: Sequence[str]) -> Column:
 def _parsing_steps(table: TableSpec, *paths: str) -> list[dict[str, Column]]:
     """Projections that lead from column `_text` to the columns that `parse_records` adds."""
     routes = [
-        tuple(int(index) if index else name or quoted for name, quoted, index in _STEP.findall(path))
+        tuple(int(index) if index else key or quoted for key, quoted, index in _STEP.findall(path))
         for path in paths
     ]
     firsts = (route[0] for route in routes if route and isinstance(route[0], str))
@@ -221,7 +221,8 @@ def _parsing_steps(table: TableSpec, *paths: str) -> list[dict[str, Column]]:
         texts[as_text] = F.when(trusted, plain_texts[place]).otherwise(member_text(marked[place]))
         record[name], bad = F.col(as_text), _is_nested(marked[place])
         if sql_type != "string":
-            numbers[as_number], record[name] = try_number(F.col(as_text), sql_type), F.col(as_number)
+            numbers[as_number] = try_number(F.col(as_text), sql_type)
+            record[name] = F.col(as_number)
             bad |= F.isnull(as_number) & (F.col(as_text) != "")
         unfit.append(F.when(bad, name))
     record["bad_column"] = F.col("_bad")

@@ -31,7 +31,7 @@ def write_parquet(
     unnumbered = table.numbered and table.primary_key not in rows.columns
     given = [name for name in table.columns if not (unnumbered and name == table.primary_key)]
     typed = rows.selectExpr(*(f"CAST(`{n}` AS {table.columns[n]}) AS `{n}`" for n in given))
-    typed = typed.selectExpr("*", *(f"{sql} AS {n}" for n, (_, sql) in table.layout_columns.items()))
+    typed = typed.withColumns({n: F.expr(sql) for n, (_, sql) in table.layout_columns.items()})
     if LANE in table.partition_by:
         typed = _with_lane(typed, table.bucket_by, buckets)
     if not unnumbered:
@@ -39,7 +39,8 @@ def write_parquet(
         return
     with scratch_scope(rows.sparkSession):
         arranged = _arrange(typed, table, buckets, given, ranges)
-        _save(with_surrogate_key(arranged, table.primary_key, start=first_id), table, folder, buckets)
+        numbered = with_surrogate_key(arranged, table.primary_key, start=first_id)
+        _save(numbered, table, folder, buckets)
 
 
 def _with_lane(rows: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -85,7 +86,7 @@ def _save(rows: DataFrame, table: TableSpec, folder: str, buckets: int) -> None:
 
 
 def file_key_ranges(stored: DataFrame, key: str) -> DataFrame:
-    """Each `file_path` of a Parquet scan with its `low` and `high` key, and whether one `descends`."""
+    """Each `file_path` of a scan with its `low` and `high` key, and whether any `descends`."""
     # Inside a struct a null key compares as the lowest value, which is where sorting puts it.
     rows = stored.select("_metadata.file_path", "_metadata.row_index", F.struct(key).alias("key"))
     in_file = Window.partitionBy("file_path").orderBy("row_index")

@@ -114,7 +114,7 @@ class Warehouse:
     def read(
         self, table: TableSpec, where: Column | None = None, folders: Iterable[str] | None = None
     ) -> DataFrame:
-        """The table's committed rows, or those of some `folders`; `where` may use layout columns."""
+        """The committed rows, or those of some `folders`; `where` may use layout columns."""
         home = self.folder(table)
         paths = self.paths(table) if folders is None else [f"{home}/{name}" for name in folders]
         rows = self.spark.read.schema(table.stored_ddl).option("basePath", home).parquet(*paths)
@@ -133,7 +133,8 @@ class Warehouse:
         catalog.require_free(self.spark, name, self.folder(table))
         before = self.last_commit(table)
         published = {**before.published, name: list(table.columns)}
-        self._record(table, before, replace(before, version=before.version + 1, published=published))
+        after = replace(before, version=before.version + 1, published=published)
+        self._record(table, before, after)
         return self.spark.table(name)
 
     def create(self, *tables: TableSpec) -> None:

@@ -149,9 +149,9 @@ def chart_trends(
         """A listener is new to a window if all their stored slots in it are among the `new`."""
         nearby = read_hours(warehouse, SLOT_LISTENERS, shifted(new.select(hour), -reach, reach))
         stored = related_rows(nearby, new, *MATCH_KEY, "user_id")
-        signed = union_all([stored.withColumn("older", F.lit(1)), new.withColumn("older", F.lit(-1))])
+        signed = [stored.withColumn("older", F.lit(1)), new.withColumn("older", F.lit(-1))]
         return (
-            shifted(signed, -reach, 0)
+            shifted(union_all(signed), -reach, 0)
             .groupBy("hour", "week", *MATCH_KEY, "user_id")
             .agg(F.sum("older").alias("older"))
             .where("older = 0")

@@ -112,7 +112,7 @@ def with_hour(rows: DataFrame, hour: Column) -> DataFrame:
 
 
 def read_hours(warehouse: Warehouse, table: TableSpec, batch: DataFrame) -> DataFrame:
-    """A `dated_table` around the hours of `batch`; folders and file statistics rule out the rest."""
+    """A `dated_table` in the hours of `batch`; folders and file statistics rule out the rest."""
     return warehouse.read(table, touched_hours(batch, "hour", "week"))
 
 

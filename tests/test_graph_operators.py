@@ -72,7 +72,9 @@ def test_candidates_grow_far_less_than_fourfold_when_the_sets_double(spark):
     # Made-up listeners who all favour the same popular artists.
     def candidates(sets):
         members = spark.range(sets * 16).selectExpr(
-            "id div 16 AS owner", "int(pow(2000, pmod(xxhash64(id), 9973) / 9973)) AS element", "1 AS size"
+            "id div 16 AS owner",
+            "int(pow(2000, pmod(xxhash64(id), 9973) / 9973)) AS element",
+            "16 AS size",
         )
         return set_similarity.colliding_sets(members, set_similarity.band_shape(sets, 0.5, 0.98), 4)
 

@@ -130,7 +130,9 @@ def test_recommendations_equal_scoring_every_song(spark, warehouse):
     plays += [(user, random.randrange(20, 40)) for user in range(21, 40) for _ in range(6)]
     songs = catalog(spark, [track(song, song, artist_id=artist) for song, artist in titles])
     history = [play(user, ts, f"S{n:02}", session_id=1) for ts, (user, n) in enumerate(plays)]
-    picks = recommender.backtest(warehouse, star.match_catalog(events(spark, history), songs), CUTOFF)
+    picks = recommender.backtest(
+        warehouse, star.match_catalog(events(spark, history), songs), CUTOFF
+    )
 
     tables = recommender.SONG_POPULARITY, recommender.ARTIST_PICKS, recommender.SUCCESSOR_PICKS
     popularity, by_artist, by_song = (warehouse.read(table).collect() for table in tables)
@@ -196,7 +198,9 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark, warehouse, large
 def test_release_years_beat_the_median_without_seeing_held_out_years(spark, warehouse, large):
     estimates = queries.impute_release_year(spark, large.folder)
     rows = estimates.collect()
-    assert all(row.held_out == bool(row.known_year and row.song_id[-1:] in ("0", "1")) for row in rows)
+    assert all(
+        row.held_out == bool(row.known_year and row.song_id[-1:] in ("0", "1")) for row in rows
+    )
     median = np.median([row.known_year for row in rows if row.known_year and not row.held_out])
     true, estimated = np.array([(r.known_year, r.estimated_year) for r in rows if r.held_out]).T
     assert abs(estimated - true).mean() < 0.3 * abs(median - true).mean()

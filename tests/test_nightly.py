@@ -90,9 +90,13 @@ def test_a_retraction_keeps_what_other_files_support_and_can_be_repeated(
     with monkeypatch.context() as patch, stopping_at(TIME, warehouse, patch):
         retract_files(warehouse, withdrawn)
 
-    assert_rows(retract_files(warehouse, withdrawn), [("time", None, FACTS[1][1], None, None, None)])
+    assert_rows(
+        retract_files(warehouse, withdrawn), [("time", None, FACTS[1][1], None, None, None)]
+    )
     assert_equals_rebuild(warehouse)
-    assert {row.song_id for row in before ^ set(warehouse.read(SONGPLAYS).collect())} == {"SO2", "SO3"}
+    assert {row.song_id for row in before ^ set(warehouse.read(SONGPLAYS).collect())} == {
+        "SO2", "SO3"
+    }
     settled = commits(warehouse)
     assert retract_files(warehouse, withdrawn).isEmpty()
     assert commits(warehouse) == settled
@@ -112,7 +116,9 @@ def test_compaction_aims_at_the_file_size_and_happens_once(spark, warehouse):
 
 def test_compacted_star_tables_keep_their_rows_in_fewer_files(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    report = {row.table_name: row for row in queries.compact_star_tables(spark, data_dir, 2).collect()}
+    report = {
+        row.table_name: row for row in queries.compact_star_tables(spark, data_dir, 2).collect()
+    }
     ((facts,),) = fetch(data_dir, "SELECT count(*) FROM facts")
     assert len(report) == 5 and report["songplays"][1:4] == (facts, facts, facts)
     for row in report.values():

@@ -82,7 +82,9 @@ ON_THE_HISTORY = {
         *((weekday, hour, "paid", 1, 1, 1 / 3) for weekday, hour in [(1, 0), (1, 1), (2, 0)]),
         (1, 0, "free", 1, 1, 1.0),
     ],
-    analytics.plays_by_release_decade: [(JANUARY, 1990, 2, 1, 1, 0.5), (JANUARY, None, 2, 1, 2, 0.5)],
+    analytics.plays_by_release_decade: [
+        (JANUARY, 1990, 2, 1, 1, 0.5), (JANUARY, None, 2, 1, 2, 0.5)
+    ],
     analytics.plays_by_artist_origin: [(-5, 10, 3, 1, 1), (None, None, 2, 1, 2)],
     analytics.active_listeners_rolling: [
         (MONDAY, 3, 3, 3, 3),
@@ -137,7 +139,9 @@ def test_cumulative_shares_are_summed_by_many_tasks(spark, run):
 
 
 def test_heavy_songs_are_counted_without_python(run):
-    heavy = run(analytics.approx_heavy_songs, [play(1, T)] * 1_997 + [echo(1, T)] * 2 + HISTORY[-1:])
+    heavy = run(
+        analytics.approx_heavy_songs, [play(1, T)] * 1_997 + [echo(1, T)] * 2 + HISTORY[-1:]
+    )
     assert not any(node in executed_plan(heavy) for node in ("Python", "Arrow", "Pandas"))
     assert_rows(heavy, [("Mora", "Tide", 1_997, 2_000), ("Vell", "Echo", 2, 2_000)])
 
@@ -208,7 +212,9 @@ def test_sessions_clash_if_they_share_an_instant_in_different_places(run):
 
 
 def test_lost_plays_are_explained_recovered_or_given_a_suggestion(run):
-    history = [play(1, T, " TIDE"), *[play(2, T, "Tid")] * 2, play(3, T, " "), play(4, T, artist="Nym")]
+    history = [
+        play(1, T, " TIDE"), *[play(2, T, "Tid")] * 2, play(3, T, " "), play(4, T, artist="Nym")
+    ]
     causes = [
         ("Mora", " TIDE", "spelling"),
         ("Mora", "Tid", "unknown_title"),
@@ -218,7 +224,9 @@ def test_lost_plays_are_explained_recovered_or_given_a_suggestion(run):
     assert_rows(run(matching.unmatched_plays_report, history), [(*row, 1, 1) for row in causes])
     loose = run(matching.songplays_loose_match, [*history, play(5, T)])
     assert_rows(loose.select("user_id", "match_kind"), [(1, "loose"), (5, "exact")])
-    assert_rows(run(matching.fuzzy_title_candidates, history), [("Mora", "Tid", "S1", "Tide", 1, 1)])
+    assert_rows(
+        run(matching.fuzzy_title_candidates, history), [("Mora", "Tid", "S1", "Tide", 1, 1)]
+    )
 
 
 def test_ambiguous_songs_are_listed_and_decided_by_length(run):
@@ -235,10 +243,14 @@ def test_ambiguous_songs_are_listed_and_decided_by_length(run):
 
 def test_artists_are_merged_and_clustered(run):
     aliases = [("AR1", "Nym"), ("AR3", " NYM"), ("AR3", "Oak"), ("AR4", "oak")]
-    catalog = CATALOG + [track(None, artist_id=artist, artist_name=name) for artist, name in aliases]
+    catalog = CATALOG + [
+        track(None, artist_id=artist, artist_name=name) for artist, name in aliases
+    ]
     golden = run(matching.artist_golden_records, [], catalog).where("artist_id IN ('AR1', 'AR3')")
     assert_rows(
-        golden, [("AR1", "Mora", None, Decimal("-0.1"), 12, 2), ("AR3", " NYM", None, None, None, 0)]
+        golden, [
+            ("AR1", "Mora", None, Decimal("-0.1"), 12, 2), ("AR3", " NYM", None, None, None, 0)
+        ]
     )
     assert_rows(
         run(matching.artist_identity_clusters, [], catalog),
@@ -273,7 +285,9 @@ def test_every_missed_day_is_reported_and_a_far_future_event_changes_nothing(run
 def test_resent_events_are_told_from_new_ones(run, tmp_path):
     lines = [("a", 1, '{"ts":1}'), ("a", 2, '{"ts":2}'), ("b", 1, '{"ts":"2"}'), ("b", 2, "")]
     pq.write_table(arrow_table(LINE_COLUMNS, lines), tmp_path / "log_lines.parquet")
-    assert_rows(run(quality.resent_events_report, [{"ts": 1}]), [("a", 2, 1, 0, 1), ("b", 1, 0, 1, 0)])
+    assert_rows(
+        run(quality.resent_events_report, [{"ts": 1}]), [("a", 2, 1, 0, 1), ("b", 1, 0, 1, 0)]
+    )
 
 
 def test_packed_songs_keep_numbers_as_written(run, tmp_path):

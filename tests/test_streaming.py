@@ -98,7 +98,9 @@ def test_a_listener_counts_once_per_window_across_batches(warehouse, run_batches
     late = [play(1, DAY_MS), play(4, DAY_MS, "Echo"), play(5, DAY_MS, "Echo")]
     run_batches(daily_leader, activity.WINDOW_GAINS, first, late)
     assert_rows(
-        activity.trending_songs(warehouse).read().select(F.day("window_start"), "song", "listeners"),
+        activity.trending_songs(warehouse).read().select(
+            F.day("window_start"), "song", "listeners"
+        ),
         [(31, "Tide", 2), (1, "Echo", 3), (2, "Echo", 2)],
     )
 

@@ -89,7 +89,9 @@ def test_a_failing_table_keeps_those_before_it_and_discards_those_after(spark, w
     failing = spark.range(1).select(F.raise_error(F.lit("broken")).alias("id"))
     later = spark.range(3).withColumn("owner", F.col("id"))
     with pytest.raises(Exception, match="broken"):
-        warehouse.write_all({SORTED: lambda: later, PLAIN: lambda: failing, BUCKETED: lambda: later})
+        warehouse.write_all(
+            {SORTED: lambda: later, PLAIN: lambda: failing, BUCKETED: lambda: later}
+        )
     assert ids(warehouse, SORTED) == [0, 1, 2]
     assert not warehouse.exists(PLAIN) and not warehouse.exists(BUCKETED)
     assert not list(local(warehouse.folder(BUCKETED)).rglob("*.parquet"))
