@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import combine_hashes, merge_components
 from playmart.llm.neighbours import TILE_KEYS, in_tiles, name_components
 from playmart.llm.tasks import Batches, batch_function, map_batches, settle, whole_groups
+from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import release
 
@@ -34,6 +35,7 @@ def embedding_groups(
     min_cosine: float = 0.9,
     recall: float = 0.999,
     stripe_size: int = 1024,
+    tables_per_pass: int = 32,
     seed: int = 0,
 ) -> DataFrame:
     """For each row (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -41,7 +43,9 @@ def embedding_groups(
     Two rows are linked if their cosine, in double precision, is at least `min_cosine`. No other
     pair is; a pair right at the threshold is found with probability `recall` at every table size,
     and closer pairs more surely. `component_id` is the smallest id that links lead to, and `kept`
-    says whether it is the row's own.
+    says whether it is the row's own. Each table shuffles one copy of the vectors, and
+    `tables_per_pass` bounds how many are on disk at once; neither it nor `stripe_size`, which
+    bounds a task's memory, changes the result.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do
     two of different length. Equal vectors, repeated rows included, are compared once and linked to
@@ -66,13 +70,17 @@ def embedding_groups(
         .withColumn("buckets", buckets("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = settle(_compare_buckets(distinct, min_cosine, stripe_size))
+    passes = []
+    for first in range(0, family.tables, tables_per_pass):
+        entries = _entries(distinct, first, tables_per_pass)
+        passes.append(settle(_compare_buckets(entries, min_cosine, stripe_size)))
+    found = union_all(passes)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(degrees, "node", "left").selectExpr(
         "node", "first_id", "digest", "copies - 1 + zeroifnull(links) AS n_links"
     )
     named = name_components(nodes, found.select("node", "root"))
-    release(distinct, found)
+    release(distinct, *passes)
     component_id = F.coalesce("component_id", "vec_id").cast("bigint")
     return lookup_join(rows, named, "digest", "left").select(
         "vec_id",
@@ -144,7 +152,15 @@ class HashFamily:
         return bucket
 
 
-def _compare_buckets(distinct: DataFrame, min_cosine: float, stripe_size: int) -> DataFrame:
+def _entries(distinct: DataFrame, first_table: int, tables: int) -> DataFrame:
+    """Each vector once for each of some tables, with its buckets in all `earlier` tables."""
+    each_bucket = F.posexplode(F.slice("buckets", first_table + 1, tables)).alias("table", "bucket")
+    earlier = F.slice("buckets", 1, F.col("table") + first_table).alias("earlier")
+    entries = distinct.select("*", each_bucket)
+    return entries.select("bucket", "node", "copies", "embedding", earlier)
+
+
+def _compare_buckets(entries: DataFrame, min_cosine: float, stripe_size: int) -> DataFrame:
     """Per tile and linked `node`: how many rows it `links` to there, and its local `root`.
 
     The pairs themselves never leave the task, so a group of near copies costs a row per member.
@@ -157,9 +173,6 @@ def _compare_buckets(distinct: DataFrame, min_cosine: float, stripe_size: int) -
             if found:
                 yield pa.concat_batches(found)
 
-    entries = distinct.selectExpr("*", "posexplode(buckets) AS (table, bucket)").selectExpr(
-        "bucket", "node", "copies", "embedding", "slice(buckets, 1, table) AS earlier"
-    )
     schema = "node bigint, links bigint, root bigint"
     return map_batches(in_tiles(entries, stripe_size), compare_vectors, schema)
 

@@ -50,8 +50,12 @@ def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             *nodes.columns, F.coalesce("component", "node").alias("root")
         )
     )
-    linked = lookup_join(rooted, rooted.where("node != root").select("root").distinct(), "root")
-    names = settle(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    names = settle(
+        rooted.groupBy("root")
+        .agg(F.min("first_id").alias("component_id"), F.count("*").alias("nodes"))
+        .where("nodes > 1")
+        .drop("nodes")
+    )
     return lookup_join(rooted, names, "root", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )

@@ -9,7 +9,7 @@ locally, exchanging and permuting every cell again therefore gives a uniform per
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -94,6 +94,7 @@ class Exchange:
     block_bounds: np.ndarray
     cell_bounds: np.ndarray
     seed: int
+    _current: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def plan(cls, file_rows: list[tuple[int, int]], shards: int, seed: int) -> Exchange:
@@ -129,9 +130,13 @@ class Exchange:
 
     def cells(self, block: int) -> np.ndarray:
         """The local permutation: the cell to which each row of `block` goes."""
-        counts = self.counts(block)
-        generator = np.random.default_rng([self.seed, block, block + 1])
-        return generator.permutation(np.repeat(np.arange(len(counts)), counts))
+        # A block comes in many batches, one after another.
+        if block not in self._current:
+            counts = self.counts(block)
+            generator = np.random.default_rng([self.seed, block, block + 1])
+            self._current.clear()
+            self._current[block] = generator.permutation(np.repeat(np.arange(len(counts)), counts))
+        return self._current[block]
 
     def route(self, files: pa.Array, row_numbers: pa.Array) -> pa.StructArray:
         """Each row's shard, the first slot of its cell, and its number in the whole input."""

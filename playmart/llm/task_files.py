@@ -20,9 +20,9 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 
 
 def attempt_file_name(number: int, extension: str) -> str:
-    """The name of the running task attempt's file with that `number`."""
+    """The name of the running task attempt's file with that `number`; names sort like tasks."""
     task = TaskContext.get()
-    return f"{task.partitionId():06d}-{number:05d}-{task.taskAttemptId()}.{extension}"
+    return f"{task.partitionId():010d}-{number:06d}-{task.taskAttemptId()}.{extension}"
 
 
 def create(folder: str, name: str) -> pa.NativeFile:

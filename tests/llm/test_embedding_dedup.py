@@ -60,7 +60,8 @@ def test_groups_equal_brute_force_with_chains_copies_and_a_crowded_bucket(spark,
         spark, FRAGMENTED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
     ):
         vectors = vector_table(spark, zip(ids, (2 * units).tolist()))
-        assert_rows(embedding_groups(vectors, recall=1 - 1e-7, stripe_size=32), expected)
+        found = embedding_groups(vectors, recall=1 - 1e-7, stripe_size=32, tables_per_pass=16)
+        assert_rows(found, expected)
 
 
 def test_odd_vectors_link_with_nothing(spark):
