@@ -14,7 +14,10 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """A self-contained statement over the snapshot's tables, or None if SQL cannot state it."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    path = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_definitions(path.read_text()) if path.is_file() else None
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import EVEN_LANE, HOT_LANE, LANE, SONGPLAYS, USERS, TableSpec
+from playmart.schemas import HOT_LANE, LANE, SONGPLAYS, USERS, TableSpec
 from playmart.storage.catalog import show_files
 from playmart.storage.layout import unsorted_files
 from playmart.storage.warehouse import Warehouse
@@ -21,11 +21,12 @@ def read_colocated(warehouse: Warehouse, table: TableSpec) -> DataFrame:
     Such a scan gives each bucket to one task, which is why hot keys are stored apart.
     """
     spark, commit, folder = warehouse.spark, warehouse.last_commit(table), warehouse.folder(table)
-    leaves = warehouse.leaf_folders(table, commit.folders)
-    if LANE in table.partition_by:
-        leaves = [leaf for leaf in leaves if f"{LANE}={EVEN_LANE}" in leaf.split("/")]
-    name = f"playmart_{uuid.uuid4().hex}_{table.name}"
-    show_files(spark, name, list(table.columns), table, folder, leaves, commit.buckets)
+    state = uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}/{commit.folders}")
+    name = f"playmart_{state.hex}_{table.name}"
+    if not spark.catalog.tableExists(name):
+        leaves = warehouse.leaf_folders(table, commit.folders)
+        even = [leaf for leaf in leaves if f"{LANE}={HOT_LANE}" not in leaf.split("/")]
+        show_files(spark, name, list(table.columns), table, folder, even, commit.buckets)
     return spark.table(name)
 
 

@@ -12,19 +12,16 @@ from pyspark.sql import SparkSession
 from playmart.session import build_session
 from playmart.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_snapshot
+from tests.settings import SMALL_JOBS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
+    settings = SMALL_JOBS | {
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Jobs this small end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -13,6 +13,7 @@ from playmart.session import build_session
 from playmart.storage.warehouse import Warehouse
 from tests.feeds import write_feeds
 from tests.rows import catalog, events, play, track
+from tests.settings import SMALL_JOBS
 
 
 def export(spark, folder: str, *times: int) -> str | None:
@@ -22,8 +23,7 @@ def export(spark, folder: str, *times: int) -> str | None:
 
 
 def main(folder: Path) -> None:
-    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.warehouse.dir": f"{folder}/catalog"}
-    spark = build_session("local[2]", settings)
+    spark = build_session("local[2]", SMALL_JOBS | {"spark.sql.warehouse.dir": f"{folder}/catalog"})
     history = events(spark, [play(1, 0), play(2, 0), {"user_id": 2, "page": "Close Account"}])
     songs = catalog(spark, [track("S1")])
     load.store(Warehouse(spark, f"{folder}/staged"), history, songs, STAGING_EVENTS)

@@ -38,9 +38,9 @@ def drain_with_failure(job, warehouse, table, monkeypatch):
     """Fail right after the batch is committed to `table`, then restart, which repeats the batch."""
     commit = warehouse.commit
 
-    def commit_then_fail(write, note):
-        commit(write, note)
-        if write.table.name == table.name:
+    def commit_then_fail(write, note, replacing=()):
+        commit(write, note, replacing)
+        if write.table.name == table.name and not replacing:
             raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch:
