@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.maintenance.queries import append_new_songplays
+from playmart.plain_sql import with_shared_definitions
 from playmart.plans import load, queries, star, stored_reads
 from playmart.schemas import (
     ALL_TABLES,
@@ -18,7 +20,7 @@ from playmart.schemas import (
 )
 from playmart.session import session_settings
 from playmart.storage.warehouse import Warehouse
-from tests.compare import assert_rows, fetch
+from tests.compare import assert_matches_sql, assert_rows, fetch
 from tests.feeds import FACTS, TABLE_SIZES, write_feeds
 from tests.rows import catalog, events, play, track, write_file
 from tests.settings import NO_BROADCASTS, executed_plan
@@ -156,11 +158,23 @@ def test_a_load_and_its_resumption_can_drop_decimals(warehouse, feeds):
     assert_rows(warehouse.read(ARTISTS).select("latitude", "longitude").dropna(), [(41, -9)])
 
 
-def test_unordered_fact_ids_are_gapless_too(spark, snapshot_dir):
-    songplays = queries.build_songplays(spark, snapshot_dir)
-    expected = fetch(snapshot_dir, "SELECT * FROM facts")
-    assert_rows(songplays.drop("songplay_id"), expected)
-    assert_rows(songplays.select("songplay_id"), zip(range(len(expected))))
+@pytest.mark.parametrize(
+    ("query", "rows", "earlier_rows"),
+    [
+        (queries.build_songplays, "facts", None),
+        (queries.run_full_load, "delivered_facts", None),
+        (append_new_songplays, "new_facts", "facts"),
+    ],
+)
+def test_facts_in_open_order_have_the_stated_rows_and_gapless_ids(
+    spark, snapshot_dir, query, rows, earlier_rows
+):
+    songplays, statement = query(spark, snapshot_dir), f"SELECT * FROM {rows}"
+    assert songplays.dtypes == list(SONGPLAYS.columns.items())
+    facts = songplays.drop("songplay_id")
+    assert_matches_sql(facts, snapshot_dir, with_shared_definitions(statement))
+    first_id = len(fetch(snapshot_dir, f"SELECT * FROM {earlier_rows}")) if earlier_rows else 0
+    assert_rows(songplays.select("songplay_id"), zip(range(first_id, first_id + facts.count())))
 
 
 def test_artists_with_unreadable_coordinates_fail(spark):
