@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from playmart.llm.documents import spare_name, text_bytes
 from playmart.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, logistic
 from playmart.llm.linear_scorer import SparseRows, fit_soft_labels
-from playmart.llm.tasks import Batches, batch_function, map_batches
+from playmart.llm.tasks import Batches, batch_function, map_batches, settle
 from playmart.llm.word_features import FEATURE_BITS, SIGNALS, split_words
+from playmart.storage.scratch import release
 
 # From the struct of `SIGNALS`, and any column of the documents: true for good, false for bad, or
 # null to abstain.
@@ -104,7 +105,10 @@ def train_quality_model(
     label_model = LabelModel.fit(_unpack(patterns, len(labellers)), counts)
 
     sample = docs.sample(min(1.0, max_training_words / max(float(words.sum()), 1)), seed)
-    examples = _features(_votes(sample, labellers).where("words > 0")).toArrow()
+    # Chained in one task, these steps would each start a Python worker that stays for good.
+    voted = settle(_votes(sample, labellers))
+    examples = _features(voted.where("words > 0")).toArrow()
+    release(voted)
     weights = np.append(np.zeros(2**FEATURE_BITS), 1.0)
     if len(examples):
         beliefs = label_model.posterior(_unpack(examples["votes"].to_numpy(), len(labellers)))
