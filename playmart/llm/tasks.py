@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -41,12 +43,34 @@ def _ship_library(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def return_free_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Their two allocators each keep their own peak for reuse, and a worker lives through all stages
+    of a job, so it would otherwise come to hold the sum of those peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := sys.platform == "linux" and getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that calls into this library."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def tidy_between(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch
+            return_free_memory()
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(tidy_between(batches))
+        return_free_memory()
+
+    apply.__name__ = function.__name__
+    return rows.mapInArrow(apply, schema)
 
 
 def batch_function(
@@ -56,7 +80,9 @@ def batch_function(
     _ship_library(spark)
 
     def apply(*columns):
-        return function(*columns)
+        result = function(*columns)
+        return_free_memory()
+        return result
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)

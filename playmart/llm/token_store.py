@@ -21,7 +21,7 @@ from playmart.llm import task_files
 from playmart.llm.arrays import flat_bytes
 from playmart.llm.documents import text_bytes
 from playmart.llm.encoding import Encoder, load_encoder
-from playmart.llm.tasks import Batches, bounded_ranges, map_batches, settle
+from playmart.llm.tasks import Batches, bounded_ranges, map_batches, return_free_memory, settle
 from playmart.llm.wavelet import WaveletMatrix, write_matrix
 from playmart.operators.numbering import with_running_totals
 from playmart.storage import files
@@ -29,7 +29,7 @@ from playmart.storage.scratch import release
 
 _SHARDS = "file string, n_docs bigint, n_tokens bigint"
 _MANIFEST = f"{_SHARDS}, start bigint"
-_TEXT_BYTES_AT_ONCE = 2**21
+_TEXT_BYTES_AT_ONCE = 2**20
 _TOKENS_PER_BATCH = 2**19
 _SHARDS_PER_TASK = 2
 
@@ -61,8 +61,8 @@ def write_token_store(
     def write_shards(batches: Batches) -> Batches:
         runs = _encode(batches, load_encoder(definition.value), end_id, shard_tokens)
         for number, first in zip(count(), runs):
-            shard = _take_shard(chain([first], runs), shard_tokens)
-            yield _write_shard(shard, folder, task_files.attempt_file_name(number, "wm"))
+            name = task_files.attempt_file_name(number, "wm")
+            yield _write_shard(_take_shard(chain([first], runs), shard_tokens), folder, name)
 
     # The input partition only orders equal rows, so that masses of them can fill several ranges.
     order = ["doc_id", "text_hash", "input_partition"]
@@ -103,6 +103,7 @@ def _take_shard(runs: Iterator[_Run], shard_tokens: int) -> _Run:
 
 
 def _write_shard(shard: _Run, folder: str, name: str) -> pa.RecordBatch:
+    return_free_memory()
     with task_files.create(folder, name) as out:
         write_matrix(
             out,

@@ -35,20 +35,23 @@ def write_matrix(out: pa.NativeFile, tokens: np.ndarray, **attachments: np.ndarr
     by_frequency = np.argsort(-frequencies, kind="stable")
     alphabet = by_frequency[: np.count_nonzero(frequencies)].astype(np.uint32)
     code_of = np.argsort(by_frequency).astype(np.min_scalar_type(len(frequencies)))
-    blocks = [code_of.take(block) for block in np.split(tokens, cuts)]
+    codes = code_of[tokens]
 
     depth = max(len(alphabet) - 1, 1).bit_length()
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
-    ones, lengths = np.zeros((depth, len(blocks) + 1), np.int64), [0]
+    ones, lengths = np.zeros((depth, len(cuts) + 2), np.int64), [0]
     for plane in range(depth):
-        front, back = [], []
-        for codes in blocks:
-            bits = codes & 1 << depth - 1 - plane != 0
+        # Codes with a 0 move forward in place; only those with a 1 wait in a second buffer.
+        zeros, back = 0, []
+        for block in np.split(codes, cuts):
+            bits = block & 1 << depth - 1 - plane != 0
             lengths.append(out.write(compressor.compress(np.packbits(bits).tobytes())))
-            front.append(codes.compress(~bits))
-            back.append(codes.compress(bits))
+            back.append(block.compress(bits))
+            front = block.compress(~bits)
+            codes[zeros : zeros + len(front)] = front
+            zeros += len(front)
         ones[plane, 1:] = np.cumsum([len(part) for part in back])
-        blocks = np.split(np.concatenate(front + back), cuts)
+        np.concatenate(back, out=codes[zeros:])
 
     directory = io.BytesIO()
     tables = {"alphabet": alphabet, "ones": ones, "offsets": np.cumsum(lengths)}
