@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import combine_hashes, merge_components
+from playmart.llm.arrays import merge_components
 from playmart.llm.neighbours import TILE_KEYS, in_tiles, name_components
 from playmart.llm.tasks import Batches, batch_function, map_batches, settle, whole_groups
 from playmart.operators.frames import union_all
@@ -28,6 +29,10 @@ _CELL_WIDTH = 4.0
 # How many unrelated vectors should share a bucket. Comparing that many costs about as much as
 # shuffling one, so smaller buckets would not pay for the extra tables that they need.
 _CHANCE_NEIGHBOURS = 512
+# Projections multiply numbers with this many binary places. Their sums are exact in a double, so a
+# vector gets the same buckets on every machine and in every batch.
+_BINARY_PLACES = 20
+_TABLES_AT_ONCE = 16
 
 
 def embedding_groups(
@@ -35,7 +40,7 @@ def embedding_groups(
     min_cosine: float = 0.9,
     recall: float = 0.999,
     stripe_size: int = 1024,
-    tables_per_pass: int = 32,
+    tables_per_pass: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """For each row (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -58,7 +63,6 @@ def embedding_groups(
         "digest", F.unhex(F.md5(F.col("embedding").cast("string")))
     )
     family = HashFamily.tuned(vectors.count(), min_cosine, recall, seed)
-    buckets = batch_function(vectors.sparkSession, family.buckets, "array<bigint>")
     distinct = settle(
         rows.where("embedding IS NOT NULL")
         .groupBy("digest")
@@ -67,13 +71,12 @@ def embedding_groups(
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
         )
-        .withColumn("buckets", buckets("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     passes = []
     for first in range(0, family.tables, tables_per_pass):
-        entries = _entries(distinct, first, tables_per_pass)
-        passes.append(settle(_compare_buckets(entries, min_cosine, stripe_size)))
+        entries = _entries(distinct, family, slice(first, first + tables_per_pass))
+        passes.append(settle(_compare_buckets(entries, family, min_cosine, stripe_size)))
     found = union_all(passes)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(degrees, "node", "left").selectExpr(
@@ -129,38 +132,58 @@ class HashFamily:
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
         return cls(tables, projections, width, seed % 2**64)
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
-        lengths = vectors.value_lengths().to_numpy()
-        buckets = np.empty((len(vectors), self.tables), np.uint64)
+    def buckets(self, vectors: pa.Array, tables: slice = slice(None)) -> pa.Array:
+        """Each vector's bucket in each of the `tables`."""
+        lengths, count = vectors.value_lengths().to_numpy(), len(range(self.tables)[tables])
+        buckets = np.empty((len(vectors), count), np.int64)
         for length in np.unique(lengths).tolist():
             alike = np.flatnonzero(lengths == length)
-            units = _matrix(vectors.take(alike))
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-            for table in range(self.tables):
-                buckets[alike, table] = self._hash(units, table)
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.tables
-        return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
-
-    def _hash(self, units: np.ndarray, table: int) -> np.ndarray:
-        generator = np.random.default_rng([self.seed, units.shape[1], table])
-        directions = generator.standard_normal((self.projections, units.shape[1]))
-        shifts = generator.random((self.projections, 1))
-        bucket = np.full(len(units), generator.integers(2**63), np.uint64)
-        for cells in np.floor(directions @ units.T / self.width + shifts).astype(np.int64):
-            bucket = combine_hashes(bucket, cells.view(np.uint64))
-        return bucket
-
-
-def _entries(distinct: DataFrame, first_table: int, tables: int) -> DataFrame:
-    """Each vector once for each of some tables, with its buckets in all `earlier` tables."""
-    each_bucket = F.posexplode(F.slice("buckets", first_table + 1, tables)).alias("table", "bucket")
-    earlier = F.slice("buckets", 1, F.col("table") + first_table).alias("earlier")
-    entries = distinct.select("*", each_bucket)
-    return entries.select("bucket", "node", "copies", "embedding", earlier)
-
-
-def _compare_buckets(entries: DataFrame, min_cosine: float, stripe_size: int) -> DataFrame:
+            buckets[alike] = self.hash_rows(_matrix(vectors.take(alike)), tables)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+
+    def hash_rows(self, vectors: np.ndarray, tables: slice) -> np.ndarray:
+        """The buckets of the rows of a matrix, with a column for each of the `tables`."""
+        drawn = _draw_projections(self, vectors.shape[1])
+        directions, shifts, multipliers, salts = (part[tables] for part in drawn)
+        units = _rounded(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+        cells = np.floor(np.tensordot(units, directions, (1, 2)) / self.width + shifts)
+        return np.einsum("vtp,tp->vt", cells.astype(np.int64), multipliers) + salts
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * 2**_BINARY_PLACES) / 2**_BINARY_PLACES
+
+
+@lru_cache(maxsize=2)
+def _draw_projections(family: HashFamily, dimensions: int) -> tuple[np.ndarray, ...]:
+    """Per table: its directions and shifts, and the multipliers and salt that name its buckets."""
+    generator = np.random.default_rng([family.seed, dimensions])
+    shape = family.tables, family.projections
+    return (
+        _rounded(generator.standard_normal((*shape, dimensions))),
+        generator.random(shape),
+        generator.integers(2**63, size=shape),
+        generator.integers(2**63, size=family.tables),
+    )
+
+
+def _entries(distinct: DataFrame, family: HashFamily, tables: slice) -> DataFrame:
+    """Each vector once for each `table` of some, with its `bucket` there."""
+
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        return family.buckets(vectors, tables)
+
+    buckets = batch_function(distinct.sparkSession, hash_vectors, "array<bigint>")("embedding")
+    entries = distinct.select(
+        "node", "copies", "embedding", F.posexplode_outer(buckets).alias("table", "bucket")
+    )
+    return entries.withColumn("table", F.col("table") + tables.start)
+
+
+def _compare_buckets(
+    entries: DataFrame, family: HashFamily, min_cosine: float, stripe_size: int
+) -> DataFrame:
     """Per tile and linked `node`: how many rows it `links` to there, and its local `root`.
 
     The pairs themselves never leave the task, so a group of near copies costs a row per member.
@@ -169,7 +192,7 @@ def _compare_buckets(entries: DataFrame, min_cosine: float, stripe_size: int) ->
     def compare_vectors(batches: Batches) -> Batches:
         for rows, bounds in whole_groups(batches, *TILE_KEYS):
             tiles = (rows[low:high] for low, high in pairwise(bounds.tolist()) if high > low + 1)
-            found = [links for tile in tiles if (links := _link_tile(tile, min_cosine))]
+            found = [links for tile in tiles if (links := _link_tile(tile, family, min_cosine))]
             if found:
                 yield pa.concat_batches(found)
 
@@ -177,14 +200,14 @@ def _compare_buckets(entries: DataFrame, min_cosine: float, stripe_size: int) ->
     return map_batches(in_tiles(entries, stripe_size), compare_vectors, schema)
 
 
-def _link_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch | None:
-    left, right = _close_pairs(_matrix(tile["embedding"]), tile["side"].to_numpy(), min_cosine)
+def _link_tile(
+    tile: pa.RecordBatch, family: HashFamily, min_cosine: float
+) -> pa.RecordBatch | None:
+    vectors = _matrix(tile["embedding"])
+    left, right = _close_pairs(vectors, tile["side"].to_numpy(), min_cosine)
+    left, right = _first_met(vectors, left, right, family, tile["table"][0].as_py())
     if not len(left):
         return None
-    # A pair counts in the first table in which it shares a bucket.
-    for buckets in tile["earlier"].flatten().to_numpy().reshape(len(tile), -1).T:
-        new = buckets[left] != buckets[right]
-        left, right = left[new], right[new]
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, left, copies[right])
@@ -195,6 +218,26 @@ def _link_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch | None
     return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _first_met(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, family: HashFamily, table: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no bucket before `table`, so that each is counted in just one.
+
+    The earlier buckets are computed again for the linked vectors, not shuffled with all of them.
+    """
+    for first in range(0, table, _TABLES_AT_ONCE):
+        if not len(left):
+            break
+        linked = np.zeros(len(vectors), bool)
+        linked[left] = linked[right] = True
+        places = np.cumsum(linked) - 1
+        earlier = slice(first, min(first + _TABLES_AT_ONCE, table))
+        for buckets in family.hash_rows(vectors[linked], earlier)[places].T:
+            new = buckets[left] != buckets[right]
+            left, right = left[new], right[new]
+    return left, right
+
+
 def _close_pairs(
     vectors: np.ndarray, sides: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:

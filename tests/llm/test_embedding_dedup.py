@@ -43,6 +43,15 @@ def test_recall_at_the_threshold_holds_for_every_table_size(table_rows):
     assert chance < max(1000 / table_rows, 1e-5)
 
 
+def test_buckets_do_not_depend_on_the_batch_or_the_pass():
+    units = random_units(300, np.random.default_rng(2))
+    family = HashFamily.tuned(10**6, 0.9, 0.999, 0)
+    together = family.hash_rows(units, slice(None))
+    alone = np.concatenate([family.hash_rows(unit[None], slice(5, 8)) for unit in units])
+    assert (alone == together[:, 5:8]).all()
+    assert not set(together[:, 0]) & set(together[:, 1])
+
+
 def test_groups_equal_brute_force_with_chains_copies_and_a_crowded_bucket(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_CHANCE_NEIGHBOURS", 30)
     generator = np.random.default_rng(1)
