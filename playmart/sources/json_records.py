@@ -209,29 +209,38 @@ def _parsing_steps(table: TableSpec, *paths: str) -> list[dict[str, Column]]:
             {"_ok": plain.isNotNull() & ~doubt.eqNullSafe(True)},
         ]
     descent, marked = _follow(routes, F.col("_marked"), keys)
+    # Lambdas are not compiled. Using them for the marked records keeps the generated code that
+    # every record runs through below the size at which the JVM stops optimising it.
+    unmarked = F.transform("_values", member_text)
     steps += [
         {"_pair": F.when(~trusted, _parse_top_level(_marked(text), keys))},
         {"_marked": _unsealed(F.col("_pair"), "key_0")},
         *descent,
+        {"_values": F.when(F.isnotnull("_marked"), F.array(*marked))},
+        {
+            "_texts": F.when(trusted, F.array(*plain_texts)).otherwise(unmarked),
+            "_first_nested": F.array_position(F.transform("_values", _is_nested), True),
+        },
     ]
+    return [*steps, *_typing_steps(table)]
 
-    texts, numbers, record, unfit = {}, {}, {}, []
+
+def _typing_steps(table: TableSpec) -> list[dict[str, Column]]:
+    """Projections from the array `_texts`, null for a malformed record, to the typed record."""
+    numbers, record, unfit = {}, {}, [F.nullifzero("_first_nested")]
     for place, (name, sql_type) in enumerate(table.columns.items()):
-        as_text, as_number = f"_text_{place}", f"_number_{place}"
-        texts[as_text] = F.when(trusted, plain_texts[place]).otherwise(member_text(marked[place]))
-        record[name], bad = F.col(as_text), _is_nested(marked[place])
+        record[name] = text = F.get("_texts", place)
         if sql_type != "string":
-            numbers[as_number] = try_number(F.col(as_text), sql_type)
-            record[name] = F.col(as_number)
-            bad |= F.isnull(as_number) & (F.col(as_text) != "")
-        unfit.append(F.when(bad, name))
-    record["bad_column"] = F.col("_bad")
+            numbers[f"_number_{place}"] = try_number(text, sql_type)
+            record[name] = F.col(f"_number_{place}")
+            unfit.append(F.when(record[name].isNull() & (text != ""), place + 1))
+    record["bad_column"] = F.get(F.lit(list(table.columns)), F.col("_first_unfit") - 1)
     record["outcome"] = (
-        F.when(~trusted & F.isnull("_marked"), MALFORMED)
-        .when(F.isnotnull("_bad"), BAD_VALUE)
+        F.when(F.isnull("_texts"), MALFORMED)
+        .when(F.isnotnull("_first_unfit"), BAD_VALUE)
         .otherwise(LOADED)
     )
-    return [*steps, texts, numbers, {"_bad": F.coalesce(*unfit)}, record]
+    return [numbers, {"_first_unfit": F.least(*unfit, F.lit(None)).cast("int")}, record]
 
 
 def _follow(
