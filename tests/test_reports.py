@@ -294,3 +294,33 @@ def test_packed_songs_keep_numbers_as_written(run, tmp_path):
     bodies = [("a.json", None, '{"song_id":1e3,"title":"old","title":1.50}')]
     pq.write_table(arrow_table(SONG_FILE_COLUMNS, bodies), tmp_path / "song_files.parquet")
     assert_rows(run(ingest.compact_song_files), [("a.json", "1e3", "1.50", 3)])
+
+
+def test_foreign_keys_of_a_delivery_are_checked_against_the_history(run, tmp_path):
+    plays = [(1, T), (9, T), (9, T + 1000), ("", T)]
+    template = '{{"page":"NextSong","artist":"Nova","song":"Glow","userId":"{}","ts":{}}}'
+    lines = [("a", number, template.format(*row)) for number, row in enumerate(plays)]
+    song = '{"song_id":"S9","title":"Glow","artist_id":"","artist_name":"Nova"}'
+    bodies = [("a.json", None, song), ("b.json", None, '{"song_id":"S8","artist_id":"AR1"}')]
+    pq.write_table(arrow_table(LINE_COLUMNS, lines), tmp_path / "log_lines.parquet")
+    pq.write_table(arrow_table(SONG_FILE_COLUMNS, bodies), tmp_path / "song_files.parquet")
+    assert_rows(
+        run(quality.foreign_key_audit),
+        [
+            ("songplays.start_time", "2020-01-06 00:00:01", 1),
+            ("songplays.user_id", "9", 2),
+            ("songplays.song_id", "S9", 4),
+            ("songplays.artist_id", "", 4),
+            ("songs.artist_id", "", 1),
+        ],
+    )
+
+
+def test_column_profiles_count_every_row_and_measure_bytes(run):
+    history = [{"song": "é", "ts": 1}, {"song": "é", "ts": 1}, {"song": "", "ts": 2}, {"ts": 1}]
+    profiles = {row[:2]: row[2:] for row in run(quality.profile_staging_columns, history).collect()}
+    assert len(profiles) == 28
+    assert profiles["activity_log", "song"] == (4, 1, 2, 2, 1, 2)
+    assert profiles["activity_log", "ts"] == (4, 0, 2, 3, None, None)
+    assert profiles["activity_log", "artist"] == (4, 4, 0, 0, 0, None)
+    assert profiles["song_catalog", "artist_id"] == (4, 0, 2, 3, 0, 3)
