@@ -24,7 +24,21 @@ def normal_form(name: str) -> Column:
     Spark SQL has no Unicode normaliser, so text beyond ASCII is handed to the ICU library that
     ships with Spark. Select the result into a column before joining or grouping on it.
     """
+    return F.trim(F.regexp_replace(F.lower(_normalised(name, "compose")), r"\s+", " "))
+
+
+def plain_form(name: str) -> Column:
+    """The words of column `name` in lower case, without accents and apostrophes, one space apart.
+
+    A text without letters or digits is only trimmed, and a blank one is null. Like `normal_form`,
+    it should be selected into a column before it is used.
+    """
+    bare = F.regexp_replace(F.lower(_normalised(name, "decompose")), r"[\p{M}'’]", "")
+    words = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
+    return F.coalesce(null_if_empty(words), null_if_empty(F.trim(name)))
+
+
+def _normalised(name: str, direction: str) -> Column:
     text = F.col(name)
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    nfc = F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
-    return F.trim(F.regexp_replace(F.lower(nfc), r"\s+", " "))
+    changed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(direction), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), changed).otherwise(text)

@@ -1,7 +1,8 @@
 """Scoring accounts for listening that no person could or would do.
 
-There are no confirmed cases to learn from, so each account is measured on signals that streaming
-farms and looping scripts raise, and scored by how far it lies above the typical account.
+This needs no confirmed cases: each account is measured on signals that streaming farms and looping
+scripts raise, and scored by how far it lies above the typical account. Where staff have reviewed
+accounts, `playmart.models.screening` learns from their verdicts.
 """
 
 from __future__ import annotations
@@ -38,11 +39,8 @@ PRIOR_DAYS = 2
 NORMAL_IQR = 1.349
 
 
-def account_signals(events: DataFrame) -> DataFrame:
-    """Per account, its `plays` and the raw `SIGNALS`.
-
-    `peak_load` is the most hours of music started within one clock hour.
-    """
+def play_timeline(events: DataFrame) -> DataFrame:
+    """Each moment at which an account began a song: hashed texts, `length` and `next_ts`."""
     moment = [*SESSION_KEY, "ts"]
     dated = plays(events).dropna(subset=["user_id", "ts"])
     starts = dated.groupBy(*moment).agg(
@@ -50,8 +48,14 @@ def account_signals(events: DataFrame) -> DataFrame:
         F.min(F.when(F.isnotnull("song"), F.xxhash64(*MATCH_KEY))).alias("song"),
         F.greatest(F.max("length"), F.lit(0)).alias("length"),
     )
-    timeline = materialize(with_next_position(starts, SESSION_KEY, "ts", "next_ts"))
+    return materialize(with_next_position(starts, SESSION_KEY, "ts", "next_ts"))
+
 
+def account_signals(timeline: DataFrame) -> DataFrame:
+    """Per account of a `play_timeline`, its `plays` and the raw `SIGNALS`.
+
+    `peak_load` is the most hours of music started within one clock hour.
+    """
     hours = timeline.groupBy("user_id", whole_periods("ts", HOUR_MS).alias("hour")).agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("next_ts") - F.col("ts") < SHORT_PLAY_MS).alias("short_plays"),
@@ -79,7 +83,7 @@ def score_accounts(events: DataFrame, alarm: float = 6.0) -> DataFrame:
     The score is the distance, in robust standard deviations, by which the account exceeds the
     median over all signals together. Being below the median adds nothing.
     """
-    accounts = materialize(account_signals(events))
+    accounts = materialize(account_signals(play_timeline(events)))
     # Rounding bounds the different values, and with them the state of an exact percentile.
     levels = {name: F.round(F.log1p(name), 3) for name in SIGNALS}
     quartiles = accounts.agg(

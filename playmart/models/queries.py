@@ -18,6 +18,7 @@ from playmart.models import (
     propensity,
     recommender,
     release_year,
+    screening,
     segments,
 )
 from playmart.plans.star import plays
@@ -83,3 +84,17 @@ def learned_catalog_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_artificial_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored for automated listening that would distort charts and artist shares."""
     return fraud.score_accounts(Snapshot(spark, data_dir).events)
+
+
+def link_partner_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unmatched play of partner players with its likely song, learned from staff reviews."""
+    data = Snapshot(spark, data_dir)
+    warehouse, partner_plays = Warehouse.temporary(spark), plays(data.partner_events)
+    return matcher.link_with_reviews(warehouse, partner_plays, data.catalog, data.match_reviews)
+
+
+def screen_partner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner account's probability of being run by a script, learned from staff reviews."""
+    data = Snapshot(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    return screening.screen_accounts(warehouse, data.partner_events, data.account_reviews)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.sizing import spread
 from playmart.plans import star
@@ -80,6 +81,28 @@ class Snapshot:
         schema = "file_path string, modified_at timestamp_ntz, body string"
         return spread(self._read("song_files", schema), "file_path")
 
+    @property
+    def partner_events(self) -> DataFrame:
+        """`partner_log`: requests from other makers' players, in the schema of `staging_events`.
+
+        They did not pass the strict load. A `length` with more digits than its type allows, which
+        Parquet can store but most readers refuse, is read as null.
+        """
+        fits = F.abs(F.col("length").cast("double")) < 1e13
+        staged = self._read("partner_log", STAGING_EVENTS.ddl)
+        return staged.withColumn("length", F.when(fits, F.col("length")))
+
+    @property
+    def match_reviews(self) -> DataFrame:
+        """The catalog song that staff chose for some unmatched plays; null if they found none."""
+        schema = "user_id bigint, session_id bigint, ts bigint, song_id string"
+        return self._read("match_reviews", schema)
+
+    @property
+    def account_reviews(self) -> DataFrame:
+        """Whether staff judged some partner accounts to be 'human', 'automated' or 'unclear'."""
+        return self._read("account_reviews", "user_id bigint, verdict string")
+
     @contextmanager
     def raw_folders(self) -> Iterator[tuple[str, str]]:
         """The next delivery as a log folder and a folder of bundled songs, during the block."""
