@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 from playmart.llm.arrays import combine_hashes, eight_byte_grams, flat_bytes, run_heads
 from playmart.llm.tasks import bounded_ranges
@@ -62,11 +63,7 @@ class Words:
         self._text = np.repeat(np.arange(self.texts), self._counts)
         self._kinds = np.bitwise_or.reduceat(kinds, starts)
 
-        # A word is known by its length and its first and last eight bytes.
-        lengths, grams = (stops - starts).astype(np.uint64), eight_byte_grams(spaced)
-        unused_bits = 64 - 8 * np.minimum(lengths, 8)
-        head, tail = (grams[at] << unused_bits for at in (starts, np.maximum(stops - 8, starts)))
-        self._hashes = combine_hashes(head + lengths, tail >> unused_bits)
+        self._hashes = _word_hashes(spaced, starts, stops)
         outline = self._kinds.astype(np.uint64) << 16 | kinds[starts].astype(np.uint64) << 8
         self._shapes = outline | kinds[stops - 1]
 
@@ -130,6 +127,20 @@ class Words:
         return np.bincount(texts, amounts, self.texts)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each word; `data` goes on for eight bytes after the last one."""
+    lengths, grams = (stops - starts).astype(np.uint64), eight_byte_grams(data)
+    unused_bits = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = (grams[at] << unused_bits for at in (starts, np.maximum(stops - 8, starts)))
+    hashes = combine_hashes(head + lengths, tail >> unused_bits)
+    # The first and last eight bytes cover most words; the longer ones are hashed one by one.
+    longer, view = np.flatnonzero(lengths > 16), memoryview(data)
+    spans = zip(starts[longer].tolist(), stops[longer].tolist())
+    digests = (xxh64_intdigest(view[start:stop]) for start, stop in spans)
+    hashes[longer] = np.fromiter(digests, np.uint64, len(longer))
+    return hashes
+
+
 def _repeats(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The text of every occurrence of a hash that is not its first in that text."""
     text_bits = _TEXTS_AT_ONCE.bit_length()

@@ -42,6 +42,24 @@ def test_signals_of_a_hand_worked_text():
     assert signals == {name: [0, count / 8, 0] for name, count in counts.items()}
 
 
+@pytest.mark.parametrize("length", [1, 8, 9, 16, 17, 24, 25, 300])
+def test_every_byte_of_a_word_tells_it_from_others(length):
+    word = b"a" * length
+    changed = [word[:at] + b"b" + word[at + 1 :] for at in range(length)]
+    (words,) = split_words(pa.array([word + b" " + other for other in [word, *changed]]))
+    assert words.signals()["stuttered"].tolist() == [0.5] + [0] * length
+
+
+def test_long_words_with_the_same_ends_are_not_repetitions():
+    # The addresses are made up for the test.
+    links = [f"https://example.org/{n:03}/index.html".encode() for n in range(30)]
+    (words,) = split_words(pa.array([b" ".join(links), links[0], links[1], links[0]]))
+    signals = words.signals()
+    assert [signals[name][0] for name in ("stuttered", "repeated_pairs", "variety")] == [0, 0, 1]
+    _, first, second, again = words.margins(np.random.default_rng(0).random(2**FEATURE_BITS))
+    assert first == again != second
+
+
 def test_scoring_uses_the_features_of_training_whatever_the_neighbours():
     weights = np.random.default_rng(0).standard_normal(2**FEATURE_BITS)
     texts = [prose(50, 1).encode(), b"a a a b", prose(9, 2).encode()]
