@@ -5,18 +5,24 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.frames import union_all
+from playmart.operators.joins import broadcast_or_salt, lookup_join
 from playmart.operators.pairs import candidate_pairs, chunked
 from playmart.operators.sizing import task_count
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import materialize, materialize_in_passes
 
 # Sets are compared in pieces of this many elements.
 PIECE_SIZE = 4_096
 # Unrelated sets that share only popular elements are taken to reach this share of the threshold.
 CHANCE_SIMILARITY = 0.4
+# Only this many bands are on disk at a time, however many the number of sets calls for.
+BANDS_PER_PASS = 128
+# Each set has a bitmap of this many 64-bit words, in which every element sets one bit.
+BITMAP_WORDS = 4
+_KEYS_PER_TASK = 500_000
 
 
 class BandShape(NamedTuple):
@@ -26,6 +32,11 @@ class BandShape(NamedTuple):
     short_bands: int
     long_bands: int
 
+    @property
+    def bands(self) -> range:
+        """The numbers of all bands, the short ones first."""
+        return range(1, self.short_bands + self.long_bands + 1)
+
 
 def similar_sets(
     rows: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.98
@@ -46,11 +57,21 @@ def similar_sets(
     firsts = sets.groupBy("size", "digest").agg(F.min("owner").alias("first"))
     owners = materialize(lookup_join(sets, firsts, ["size", "digest"]).drop("digest"))
     originals = owners.where("owner = first").select("owner", "size")
-    searched = lookup_join(members, originals, "owner")
+    searched = materialize(lookup_join(members, originals, "owner"))
 
     shape = band_shape(originals.count(), threshold, recall)
-    candidates = colliding_sets(searched, shape, task_count(members))
-    plausible = candidates.where(F.col("a.size") >= threshold * F.col("b.size")).distinct()
+    passes = math.ceil(len(shape.bands) / BANDS_PER_PASS)
+    tasks = max(task_count(members), originals.count() * BANDS_PER_PASS // _KEYS_PER_TASK)
+
+    def plausible_in(number: int) -> DataFrame:
+        candidates = colliding_sets(searched, shape, tasks, shape.bands[number::passes])
+        return (
+            candidates.where(_may_reach(threshold))
+            .selectExpr("a.owner AS a", "b.owner AS b", "a.size + b.size AS sizes")
+            .distinct()
+        )
+
+    plausible = materialize_in_passes(rows.sparkSession, passes, plausible_in).distinct()
     similar = _measure(plausible, searched).where(F.col("similarity") >= threshold)
     for side in "ab":
         copies = owners.select(F.col("first").alias(side), "owner")
@@ -77,27 +98,61 @@ def band_shape(sets: int, threshold: float, recall: float) -> BandShape:
     return BandShape(hashes, math.ceil(short * (1 - longer_share)), math.ceil(long * longer_share))
 
 
-def colliding_sets(members: DataFrame, shape: BandShape, tasks: int) -> DataFrame:
-    """From (owner, element, size), the sets `a < b` once per band in which they agree."""
-    # Bringing each piece of a set together first lets tasks reduce it before bands are shuffled.
-    piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / PIECE_SIZE))
+def colliding_sets(
+    members: DataFrame, shape: BandShape, tasks: int, bands: range | None = None
+) -> DataFrame:
+    """From (owner, element, size), the sets `a < b` once per band in which they agree.
+
+    Each is a struct of its size, its owner and the words of its bitmap. `bands` defaults to all.
+    """
+    bands = bands or shape.bands
+    hashed = members.withColumn("element", F.xxhash64("element"))
+    each_band = f"explode(sequence({bands[0]}, {bands[-1]}, {bands.step})) AS band"
     extra, *smallest = (
         F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(shape.hashes + 1)
     )
-    keys = materialize(
-        members.withColumn("element", F.xxhash64("element"))
-        .repartition(tasks, "owner", piece)
-        .selectExpr("*", f"explode(sequence(1, {shape.short_bands + shape.long_bands})) AS band")
-        .groupBy("size", "owner", "band")
-        .agg(F.xxhash64(*smallest, F.when(F.col("band") > shape.short_bands, extra)).alias("key"))
-        .select(F.struct("size", "owner").alias("set"), "key")
+    key = F.xxhash64(*smallest, F.when(F.col("band") > shape.short_bands, extra)).alias("key")
+    # A set of one piece is reduced to its keys in one task; only larger ones shuffle their minima.
+    whole = F.col("size") <= PIECE_SIZE
+    piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / PIECE_SIZE))
+    keys = union_all(
+        dealt.selectExpr("*", each_band).groupBy("owner", "band").agg(key).drop("band")
+        for dealt in (
+            hashed.where(whole).repartition(tasks, "owner"),
+            hashed.where(~whole).repartition(tasks, "owner", piece),
+        )
+    )
+    met = (
+        keys.repartition(tasks, "key")
+        .withColumn("sets", F.count("*").over(Window.partitionBy("key")))
+        .where("sets > 1")
+        .drop("sets")
+    )
+    sets = materialize(_bitmaps(hashed))
+    described = broadcast_or_salt(materialize(met), sets, ["owner"])
+    return candidate_pairs(described.withColumn("set", F.struct(*sets.columns)), ["key"], "set")
+
+
+def _bitmaps(hashed: DataFrame) -> DataFrame:
+    word = F.pmod(F.shiftright("element", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(element & 63))")
+    bitmap = (
+        F.bit_or(F.when(word == n, bit).otherwise(0)).alias(f"word_{n}")
+        for n in range(BITMAP_WORDS)
     )
-    return candidate_pairs(keys, ["key"], "set")
+    return hashed.groupBy("size", "owner").agg(*bitmap)
+
+
+def _may_reach(threshold: float) -> Column:
+    """False only for sets that are too unlike: each differing bit is an element that one lacks."""
+    apart = F.expr(" + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(BITMAP_WORDS)))
+    smaller, larger = F.col("a.size"), F.col("b.size")
+    best_case = (smaller + larger - apart) / (smaller + larger + apart)
+    return (smaller >= threshold * larger) & (best_case >= threshold)
 
 
-def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _measure(pairs: DataFrame, members: DataFrame) -> DataFrame:
     pieces = chunked(members, ["owner"], "element", PIECE_SIZE).select("owner", "items")
-    pairs = candidates.selectExpr("a.owner AS a", "b.owner AS b", "a.size + b.size AS sizes")
     for side in "ab":
         pairs = lookup_join(pairs, pieces.toDF(side, f"items_{side}"), side)
     return (
