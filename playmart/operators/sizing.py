@@ -14,6 +14,8 @@ _MIN_SPREAD_BYTES = 256 * 2**10
 # A Parquet row group, which only one task can read, is usually no larger.
 _ROW_GROUP_BYTES = 128 * 2**20
 _STORED_BYTES_PER_TASK = 16 * 2**20
+# A task can sort or group this many rows of a few hundred bytes in memory.
+ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,6 +44,12 @@ def task_count(stored: DataFrame) -> int:
     return max(cores, estimated_bytes(stored) // _STORED_BYTES_PER_TASK)
 
 
+def tasks_for_rows(stored: DataFrame, copies: int = 1) -> int:
+    """How many tasks hold about `ROWS_PER_TASK` at most, when each stored row becomes `copies`."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(cores, stored.count() * copies // ROWS_PER_TASK + 1)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` out by a unique `key`, if their row groups may be too few to fill all cores.
 

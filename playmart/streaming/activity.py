@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.events import is_error, is_play, latest_user_state
 from playmart.functions.time import HOUR_MS, hour_start, whole_periods
+from playmart.operators.days import touched_hours
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
 from playmart.operators.frames import union_all
 from playmart.operators.joins import related_rows
 from playmart.operators.ranking import top_k
+from playmart.operators.sizing import tasks_for_rows
 from playmart.plans.star import MATCH_KEY, plays
 from playmart.schemas import USERS, TableSpec
 from playmart.storage.warehouse import Warehouse
@@ -53,8 +55,11 @@ TRENDING_SONGS = TableSpec(
 _SONG = dict.fromkeys(MATCH_KEY, "string")
 # Who heard what in the step of the sliding window that begins at `hour`.
 SLOT_LISTENERS = dated_table("slot_listeners", {**_SONG, "user_id": "bigint"})
-# The listeners that each batch added to a song in the window that begins at `hour`.
-WINDOW_GAINS = dated_table("window_gains", {**_SONG, "listeners": "bigint"})
+# The listeners that each batch added to a song, or took back, in the window that begins at `hour`
+# and in `earlier_windows` before it; null stands for none.
+WINDOW_GAINS = dated_table(
+    "window_gains", {**_SONG, "listeners": "bigint", "earlier_windows": "int"}
+)
 
 
 def user_totals(warehouse: Warehouse) -> UpsertTable:
@@ -136,7 +141,8 @@ def chart_trends(
     """Keep the `k` songs with most listeners in each window of `slots` times `slot_hours` hours.
 
     A window starts at every slot. Counts only grow, so a batch adds up just the songs to which it
-    brings new listeners, and ranks them against the charts so far.
+    brings new listeners, and ranks them against the charts so far. A play crosses every shuffle as
+    one row, and is copied into its windows only in the task that adds them up.
     """
     chart, hour, reach = trending_songs(warehouse), F.col("hour"), (slots - 1) * slot_hours
     window_start = hour_start(hour * HOUR_MS).alias("window_start")
@@ -145,35 +151,58 @@ def chart_trends(
         """Each row once for every slot from `first` to `last` hours after its own."""
         return with_hour(rows, F.explode(F.sequence(hour + first, hour + last, F.lit(slot_hours))))
 
+    def earlier_windows(previous: Column) -> Column:
+        """How many windows begin before a slot and hold it, but not the `previous` one."""
+        return F.least((hour - previous) / slot_hours, F.lit(slots)).cast("int") - 1
+
     def gains(new: DataFrame) -> DataFrame:
-        """A listener is new to a window if all their stored slots in it are among the `new`."""
-        nearby = read_hours(warehouse, SLOT_LISTENERS, shifted(new.select(hour), -reach, reach))
-        stored = related_rows(nearby, new, *MATCH_KEY, "user_id")
-        signed = [stored.withColumn("older", F.lit(1)), new.withColumn("older", F.lit(-1))]
+        """A listener counts at their first slot in a window, which a `new` slot can take over."""
+        nearby = touched_hours(shifted(new.select(hour), -reach, reach), "hour", "week")
+        older_folders = warehouse.last_commit(SLOT_LISTENERS).folders[:-1]
+        older = warehouse.read(SLOT_LISTENERS, nearby, older_folders)
+        stored = related_rows(older, new, *MATCH_KEY, "user_id").withColumn("stored_hour", hour)
+        in_order = Window.partitionBy(*MATCH_KEY, "user_id").orderBy(hour)
+        last_stored = F.max("stored_hour").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            union_all([stored, new])
+            .withColumn("now", earlier_windows(F.lag(hour).over(in_order)))
+            .withColumn("was", F.when(F.isnotnull("stored_hour"), earlier_windows(last_stored)))
+            .where("now IS DISTINCT FROM was")
+            .selectExpr("*", "stack(2, now, 1, was, -1) AS (earlier_windows, change)")
+            .dropna(subset="earlier_windows")
+            .groupBy("hour", "week", *MATCH_KEY, "earlier_windows")
+            .agg(F.sum("change").alias("listeners"))
+        )
+
+    def totals(gained: DataFrame) -> DataFrame:
+        """Listeners per song and window: exact where it `gained`, and never too many elsewhere."""
+        nearby = read_hours(warehouse, WINDOW_GAINS, shifted(gained.select(hour), -reach, reach))
+        # The slots within reach of a gain lie in the stretches of the first and the last of them.
+        stretch = whole_periods("hour", 2 * reach + slot_hours)
+        ends = gained.withColumn("hour", F.explode(F.array(hour - reach, hour + reach)))
+        first = hour - F.zeroifnull("earlier_windows") * slot_hours
         return (
-            shifted(union_all(signed), -reach, 0)
-            .groupBy("hour", "week", *MATCH_KEY, "user_id")
-            .agg(F.sum("older").alias("older"))
-            .where("older = 0")
-            .groupBy("hour", "week", *MATCH_KEY)
-            .agg(F.count("*").alias("listeners"))
+            related_rows(nearby, ends, stretch, *MATCH_KEY)
+            .drop("week")
+            .repartition(tasks_for_rows(gained, slots), *MATCH_KEY)
+            .withColumn("hour", F.explode(F.sequence(first, hour, F.lit(slot_hours))))
+            .groupBy("hour", *MATCH_KEY)
+            .agg(F.sum("listeners").alias("listeners"))
+            .select(window_start, *MATCH_KEY, "listeners")
         )
 
     def handle(batch: Batch) -> None:
         batch.commit({WINDOW_GAINS: gains(batch.append_unseen(SLOT_LISTENERS, batch.rows))})
         gained = warehouse.read_last_append(WINDOW_GAINS)
-        risen = (
-            related_rows(read_hours(warehouse, WINDOW_GAINS, gained), gained, hour, *MATCH_KEY)
-            .groupBy(window_start, *MATCH_KEY)
-            .agg(F.sum("listeners").alias("listeners"))
-        )
+        windows = shifted(gained.select(hour).distinct(), -reach, 0).select(window_start).distinct()
+        order = [F.desc("listeners"), *MATCH_KEY]
+        risen = top_k(totals(gained), ["window_start"], order, k)
         contenders = (
-            union_all([risen, chart.read(keys=gained.select(window_start))])
+            union_all([risen, chart.read(keys=windows)])
             .groupBy("window_start", *MATCH_KEY)
             .agg(F.max("listeners").alias("listeners"))
-            .join(gained.select(window_start).distinct(), "window_start", "left_semi")
+            .join(windows, "window_start")
         )
-        order = [F.desc("listeners"), *MATCH_KEY]
         chart.upsert(batch, top_k(contenders, ["window_start"], order, k))
 
     heard = plays(events).dropna(subset=["ts", *MATCH_KEY, "user_id"])

@@ -2,7 +2,8 @@
 
 import json
 import os
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -203,3 +204,16 @@ def test_upserts_skip_repeated_batches_and_are_compacted(spark, warehouse):
     assert_rows(table.read(), [(1, 11), (None, 0)])
     upsert("query with a new checkpoint", 0, (None, 1))
     assert_rows(warehouse.read(spec), [(1, 11), (None, 1)])
+
+
+def test_trends_store_a_play_once_for_all_its_windows(warehouse, run_batches):
+    slot = DAY_MS // 4
+    first = [play(1, 10 * slot), play(1, 16 * slot), play(2, 11 * slot)]
+    late = [play(1, 8 * slot), play(1, 13 * slot), play(2, 12 * slot), play(3, 30 * slot)]
+    run_batches(activity.chart_trends, activity.WINDOW_GAINS, first, late)
+    heard = {(row["ts"] // slot - n, row["user_id"]) for row in first + late for n in range(4)}
+    listeners = Counter(datetime(1970, 1, 1) + timedelta(hours=6 * start) for start, _ in heard)
+    chart = activity.trending_songs(warehouse).read()
+    assert_rows(chart.select("window_start", "listeners"), list(listeners.items()))
+    # A row for each play, and two for each stored play that a late one now precedes.
+    assert warehouse.read(activity.WINDOW_GAINS).count() == 7 + 2 * 2
