@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import play_counts
 from playmart.functions.text import null_if_empty
 from playmart.matching.rules import NORMAL_KEY, with_normal_key
-from playmart.operators.dedup import once_per_row
+from playmart.operators.dedup import fingerprint, once_per_row
 from playmart.operators.joins import lookup_join
 from playmart.plans.star import MATCH_KEY, by_match_key, join_catalog, unmatched
 from playmart.storage.scratch import materialize
@@ -16,7 +16,8 @@ from playmart.storage.scratch import materialize
 
 def unmatched_spellings(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays, listeners and the normal form of each artist and title without an exact match."""
-    lost = once_per_row(unmatched(play_events, catalog), *MATCH_KEY, "user_id")
+    narrow = play_events.select(*MATCH_KEY, "user_id", *fingerprint(play_events))
+    lost = once_per_row(unmatched(narrow, catalog), *MATCH_KEY, "user_id")
     return with_normal_key(lost.groupBy(*MATCH_KEY).agg(*play_counts()))
 
 

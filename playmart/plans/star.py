@@ -59,7 +59,9 @@ def match_catalog(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that `match_catalog` drops."""
-    return join_catalog(play_events, by_match_key(catalog), "left_anti")
+    # Spark would move an anti join ahead of the steps that narrow the plays, and shuffle them wide.
+    joined = join_catalog(play_events, by_match_key(catalog), "left")
+    return joined.where(F.isnull("catalog_rows")).drop("catalog_rows")
 
 
 def with_start_time(events: DataFrame) -> DataFrame:
