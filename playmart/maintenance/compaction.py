@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import stack
+from playmart.operators.sizing import tasks_for_rows
 from playmart.schemas import STAR_TABLES, TableSpec
 from playmart.sources.folders import list_files
 from playmart.storage.catalog import SEGMENT
-from playmart.storage.layout import file_key_ranges
+from playmart.storage.layout import Ranges, file_key_ranges
 from playmart.storage.warehouse import Warehouse
 
 
@@ -30,11 +31,13 @@ def compact_tables(
 def _compact(warehouse: Warehouse, table: TableSpec, file_bytes: int) -> DataFrame:
     commit, earlier = warehouse.last_commit(table), warehouse.read(table)
     rows_before, changed_rows = earlier.count(), 0
-    files_before, groups, total_bytes = _measure(warehouse, table)
+    files_before, groups, total_bytes, largest_group = _measure(warehouse, table)
     ranges = max(math.ceil(total_bytes / file_bytes), 1)
     settled = commit.note.get("compacted") == [commit.folders, file_bytes]
     if not settled and files_before > groups + ranges - 1:
-        write = warehouse.prepare(table, earlier, "append", ranges)
+        # Groups that each fit a file get a task each, which then sorts one file and not many.
+        tasks = Ranges(groups, whole_groups=True) if largest_group <= file_bytes else Ranges(ranges)
+        write = warehouse.prepare(table, earlier, "append", tasks)
         rewritten = warehouse.read(table, folders=[write.segment])
         changed_rows = _changed_rows(earlier, rewritten)
         if changed_rows or not _unsorted(rewritten, table).isEmpty():
@@ -53,19 +56,24 @@ def _compact(warehouse: Warehouse, table: TableSpec, file_bytes: int) -> DataFra
     ).withColumn("unsorted_files", _unsorted(stored, table).select(F.count("*")).scalar())
 
 
-def _measure(warehouse: Warehouse, table: TableSpec) -> tuple[int, int, int]:
-    """A table's files, the pairs of partition and bucket that each need one, and its bytes."""
+def _measure(warehouse: Warehouse, table: TableSpec) -> tuple[int, int, int, int]:
+    """A table's files, its groups of partition and bucket, its bytes, and the most in a group."""
     partition = F.regexp_extract("path", f".*/{SEGMENT}=[^/]*(.*)/", 1)
     bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
     listing = list_files(warehouse.spark, warehouse.paths(table))
-    sizes = F.count("*"), F.count_distinct(partition, bucket), F.zeroifnull(F.sum("length"))
-    return tuple(listing.agg(*sizes).first())
+    groups = listing.groupBy(partition, bucket).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
+    sizes = F.sum("files"), F.count("*"), F.sum("bytes"), F.max("bytes")
+    return tuple(groups.agg(*map(F.zeroifnull, sizes)).first())
 
 
 def _changed_rows(before: DataFrame, after: DataFrame) -> int:
     """How many whole rows, repeats counted, only one of the two has."""
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    balances = signed.groupBy(*before.columns).agg(F.abs(F.sum("_sign")).alias("_balance"))
+    # Dealing the rows out first spares each reading task a table of all the rows of its files.
+    dealt = signed.repartition(tasks_for_rows(before), *before.columns)
+    balances = dealt.groupBy(*before.columns).agg(F.abs(F.sum("_sign")).alias("_balance"))
     return balances.agg(F.zeroifnull(F.sum("_balance"))).first()[0]
 
 

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.numbering import with_surrogate_key
+from playmart.operators.sizing import tasks_for_rows
 from playmart.schemas import EVEN_LANE, HOT_LANE, LANE, TableSpec
 from playmart.storage.scratch import scratch_scope
 
 # Keeps files small enough for one task to check or rewrite.
 MAX_ROWS_PER_FILE = 20_000_000
+# The order of a file is checked in slices of this many rows.
+ROWS_PER_SLICE = 10_000
+
+
+class Ranges(NamedTuple):
+    """How many tasks write a table, and whether the rows of one folder and bucket stay together."""
+
+    tasks: int
+    whole_groups: bool = False
 
 
 def write_parquet(
@@ -21,12 +32,12 @@ def write_parquet(
     folder: str,
     buckets: int,
     first_id: int = 0,
-    ranges: int | None = None,
+    ranges: Ranges | None = None,
 ) -> None:
     """Write `rows` to the new `folder`, bucketed, partitioned or sorted as `table` says.
 
     Rows that still need numbers get them from `first_id` on, by the same shuffle that lays them
-    out. A table with a primary key is written in that many `ranges`, or as many as Spark sees fit.
+    out. A table with a primary key is written in those `ranges`, or in as many as Spark sees fit.
     """
     unnumbered = table.numbered and table.primary_key not in rows.columns
     given = [name for name in table.columns if not (unnumbered and name == table.primary_key)]
@@ -59,7 +70,7 @@ def _with_lane(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def _arrange(
-    rows: DataFrame, table: TableSpec, buckets: int, order: list[str], ranges: int | None
+    rows: DataFrame, table: TableSpec, buckets: int, order: list[str], ranges: Ranges | None
 ) -> DataFrame:
     """Hand each writing task an even share of the rows that touches few files."""
     if not table.primary_key:
@@ -67,9 +78,12 @@ def _arrange(
     # Ranges of (folder, bucket, order) spread a large bucket over many tasks, yet add no more
     # than one file per task.
     bucket = [F.pmod(F.hash(table.bucket_by), F.lit(buckets))] if table.bucket_by else []
-    keys = [*table.partition_by, *bucket, *order]
-    spread = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
-    return spread.sortWithinPartitions(*keys)
+    group = [*table.partition_by, *bucket]
+    keys = [*group, *order]
+    if not ranges:
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    bounds = group if ranges.whole_groups and group else keys
+    return rows.repartitionByRange(ranges.tasks, *bounds).sortWithinPartitions(*keys)
 
 
 def _save(rows: DataFrame, table: TableSpec, folder: str, buckets: int) -> None:
@@ -86,12 +100,16 @@ def _save(rows: DataFrame, table: TableSpec, folder: str, buckets: int) -> None:
 
 
 def file_key_ranges(stored: DataFrame, key: str) -> DataFrame:
-    """Each `file_path` of a scan with its `low` and `high` key, and whether any `descends`."""
+    """Each `file_path` of a full scan with its `low` and `high` key, and whether any `descends`."""
     # Inside a struct a null key compares as the lowest value, which is where sorting puts it.
     rows = stored.select("_metadata.file_path", "_metadata.row_index", F.struct(key).alias("key"))
-    in_file = Window.partitionBy("file_path").orderBy("row_index")
+    # The last row of a slice also opens the next, so every row meets the one before it.
+    slices = F.sequence(*(F.expr(f"(row_index + {n}) div {ROWS_PER_SLICE}") for n in (0, 1)))
+    in_slice = Window.partitionBy("file_path", "slice").orderBy("row_index")
     return (
-        rows.withColumn("descends", F.col("key") < F.lag("key").over(in_file))
+        rows.withColumn("slice", F.explode(slices))
+        .repartition(tasks_for_rows(stored), "file_path", "slice")
+        .withColumn("descends", F.col("key") < F.lag("key").over(in_slice))
         .groupBy("file_path")
         .agg(
             F.min("key").alias("low"),

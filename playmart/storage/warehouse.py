@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from playmart.schemas import TableSpec
 from playmart.storage import catalog, files
 from playmart.storage.catalog import SEGMENT
-from playmart.storage.layout import write_parquet
+from playmart.storage.layout import Ranges, write_parquet
 from playmart.storage.scratch import scratch_folder, scratch_scope
 
 WriteMode = Literal["overwrite", "append", "replace_partitions"]
@@ -201,7 +201,7 @@ class Warehouse:
         self.commit(self.prepare(stored, self.read(stored, folders=merged), "append"), note, merged)
 
     def prepare(
-        self, table: TableSpec, rows: DataFrame, mode: WriteMode, ranges: int | None = None
+        self, table: TableSpec, rows: DataFrame, mode: WriteMode, ranges: Ranges | None = None
     ) -> PreparedWrite:
         """Write `rows` into a new segment that stays invisible until it is committed."""
         if mode not in get_args(WriteMode):
