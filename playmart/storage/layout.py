@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.operators.numbering import with_surrogate_key
 from playmart.operators.sizing import tasks_for_rows
 from playmart.schemas import EVEN_LANE, HOT_LANE, LANE, TableSpec
-from playmart.storage.scratch import scratch_scope
+from playmart.storage.scratch import materialize, scratch_scope
 
 # Keeps files small enough for one task to check or rewrite.
 MAX_ROWS_PER_FILE = 20_000_000
@@ -43,12 +43,15 @@ def write_parquet(
     given = [name for name in table.columns if not (unnumbered and name == table.primary_key)]
     typed = rows.selectExpr(*(f"CAST(`{n}` AS {table.columns[n]}) AS `{n}`" for n in given))
     typed = typed.withColumns({n: F.expr(sql) for n, (_, sql) in table.layout_columns.items()})
-    if LANE in table.partition_by:
-        typed = _with_lane(typed, table.bucket_by, buckets)
+    laned = LANE in table.partition_by
     if not unnumbered:
+        typed = _with_lane(typed, table.bucket_by, buckets) if laned else typed
         _save(_arrange(typed, table, buckets, [table.primary_key], ranges), table, folder, buckets)
         return
     with scratch_scope(rows.sparkSession):
+        if laned:
+            # Finding the hot keys would otherwise repeat every join and shuffle behind new rows.
+            typed = _with_lane(materialize(typed), table.bucket_by, buckets)
         arranged = _arrange(typed, table, buckets, given, ranges)
         numbered = with_surrogate_key(arranged, table.primary_key, start=first_id)
         _save(numbered, table, folder, buckets)
