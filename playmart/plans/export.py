@@ -8,11 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.time import calendar_fields
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_or_split
 from playmart.plans.lookups import artist_lookup, song_lookup, user_lookup
 from playmart.schemas import FACT_COLUMNS, TableSpec
 from playmart.storage import files
 from playmart.storage.layout import write_parquet
+from playmart.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -49,16 +50,17 @@ def export_wide_songplays(
     folder = files.qualified(spark, folder)
     if files.exists(spark, folder) and not files.exists(spark, f"{folder}/{_MARKER}"):
         raise FileExistsError(f"{folder} exists and is not an export")
-    wide = facts
-    for key, lookup in (
-        ("song_id", song_lookup(songs).select("song_id", "title", "release_year")),
-        ("artist_id", artist_lookup(artists)),
-        ("user_id", user_lookup(users)),
-    ):
-        wide = lookup_join(wide, lookup, key, "left")
     parent, _, name = folder.rpartition("/")
     written = files.fresh_folder(parent, f"_{name}-next-")
-    write_parquet(wide.withColumns(calendar_fields("start_time")), WIDE_SONGPLAYS, written, 1)
+    with scratch_scope(spark):
+        wide = materialize(facts)
+        for key, lookup in (
+            ("song_id", song_lookup(songs).select("song_id", "title", "release_year")),
+            ("artist_id", artist_lookup(artists)),
+            ("user_id", user_lookup(users)),
+        ):
+            wide = broadcast_or_split(wide, materialize(lookup), [key], "left")
+        write_parquet(wide.withColumns(calendar_fields("start_time")), WIDE_SONGPLAYS, written, 1)
     files.write_note(spark, f"{written}/{_MARKER}", "")
 
     earlier = None
