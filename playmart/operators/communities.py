@@ -27,13 +27,15 @@ def detect_communities(edges: DataFrame, max_sweeps: int = 1_000) -> DataFrame:
     go on until no node can gain by moving; `max_sweeps` is a safety limit that raises an error.
     The result depends on the edges alone.
     """
-    edges = materialize(edges.toDF("node", "neighbour", "weight"))
-    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    given = materialize(edges.toDF("node", "neighbour", "weight"))
+    strengths = given.groupBy("node").agg(F.sum("weight").alias("strength"))
     alone = materialize(strengths.withColumn("community", F.col("node")))
     total = alone.agg(F.sum("strength")).first()[0]
     if not total:
         return alone.withColumn("modularity", F.lit(0.0))
 
+    edges = materialize(lookup_join(given, alone.drop("community"), "node"))
+    release(given)
     options = LoopState(_weigh_moves(edges, alone, total))
     moving_share, previous = MOVING_SHARE, -1.0
     for sweep in range(max_sweeps):
@@ -67,25 +69,25 @@ def _weigh_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
 
     A fit is the weight that links the node to a community's other members, less what chance gives.
     """
+    # Left to itself, Spark would broadcast these tables, and so pass every node through the driver
+    # in every sweep.
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+    homes = lookup_join(labels, volumes.hint("shuffle_hash"), "community")
+    theirs = homes.selectExpr("node AS neighbour", "community", "volume").hint("shuffle_hash")
     links = (
-        lookup_join(edges, labels.selectExpr("node AS neighbour", "community"), "neighbour")
-        .drop("neighbour")
-        .unionByName(labels.selectExpr("node", "0 AS weight", "community"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+        lookup_join(edges, theirs, "neighbour")
+        .selectExpr(*homes.columns, "weight", "false AS at_home")
+        .unionByName(homes.selectExpr("*", "0 AS weight", "true AS at_home"))
+        .groupBy(*homes.columns)
+        .agg(F.sum("weight").alias("weight"), F.bool_or("at_home").alias("at_home"))
     )
-    homes = labels.withColumnRenamed("community", "home")
-    at_home = F.col("community") == F.col("home")
+    at_home = F.col("at_home")
     others = F.col("volume") - F.when(at_home, F.col("strength")).otherwise(0)
     fit = F.col("weight") - F.col("strength") * (others / total)
-    return (
-        lookup_join(lookup_join(links, volumes, "community"), homes, "node")
-        .groupBy("node", "strength", F.col("home").alias("community"))
-        .agg(
-            F.max(F.when(at_home, fit)).alias("fit"),
-            F.max(F.struct(fit.alias("fit"), at_home.alias("stays"), "community")).alias("move"),
-        )
+    return links.groupBy("node", "strength").agg(
+        F.max(F.when(at_home, F.col("community"))).alias("community"),
+        F.max(F.when(at_home, fit)).alias("fit"),
+        F.max(F.struct(fit.alias("fit"), at_home.alias("stays"), "community")).alias("move"),
     )
 
 

@@ -11,9 +11,11 @@ from playmart.operators.communities import detect_communities
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import shared_groups
 from playmart.operators.pagerank import pagerank
+from playmart.storage.scratch import LoopState
 from tests.brute_force import modularity, pagerank_rows, sets_by_key, similar_pairs
 from tests.compare import assert_rows
 from tests.rows import frame
+from tests.settings import executed_plan
 
 
 def test_components_follow_long_chains(spark):
@@ -115,3 +117,18 @@ def test_communities_that_do_not_settle_are_an_error(spark):
     edges = frame(spark, [(1, 2, 3), (2, 1, 3)], a="int", b="int", weight="int")
     with pytest.raises(RuntimeError, match="did not settle"):
         detect_communities(edges, max_sweeps=1)
+
+
+def test_community_sweeps_send_no_table_through_the_driver(spark, monkeypatch):
+    advance, plans = LoopState.advance, []
+
+    def recording(state, rows):
+        plans.append(executed_plan(rows))
+        advance(state, rows)
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    edges = [(a, b, 3) for a, b in permutations(range(4), 2)]
+    found = detect_communities(frame(spark, edges, a="int", b="int", weight="int"))
+    assert_rows(found.select("node", "community"), [(node, 0) for node in range(4)])
+    assert plans
+    assert not any("Broadcast" in plan for plan in plans)
