@@ -20,6 +20,7 @@ from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_surrogate_key
 from playmart.operators.ranking import top_k
+from playmart.operators.sizing import tasks_for_rows
 from playmart.schemas import TableSpec
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
@@ -141,8 +142,10 @@ def _popular(warehouse: Warehouse, history: DataFrame, k: int) -> DataFrame:
 
 def _best_unheard(candidates: list[DataFrame], history: DataFrame, k: int) -> DataFrame:
     heard = history.select("user_id", "song_id", F.lit(True).alias("heard"))
+    # Candidates seldom repeat in the task that lists them, so grouping there only fills memory.
     scored = (
         union_all([*candidates, heard])
+        .repartition(tasks_for_rows(history, k), "user_id", "song_id")
         .groupBy("user_id", "song_id")
         .agg(F.max("score").alias("score"), F.count("heard").alias("heard"))
         .where("heard = 0")
