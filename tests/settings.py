@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "8",
@@ -33,3 +36,18 @@ def shuffled_rows(rows: DataFrame) -> int:
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Call `work` and return how many rows the shuffles of all its jobs wrote."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs, tracker = context.statusTracker().getJobIdsForTag(tag), spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    ran = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
