@@ -27,6 +27,8 @@ class TableSpec:
         numbered: Whether rows written without their primary key get the next free numbers.
         merges_copies: Whether equal rows of one write are stored once. The shuffle that lays them
             out finds them, so writers need none of their own.
+        arranged: Whether the rows of a write are already dealt out so that each task touches few
+            folders and buckets. They are then stored as they come, without a shuffle.
     """
 
     name: str
@@ -38,6 +40,7 @@ class TableSpec:
     layout_columns: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     numbered: bool = False
     merges_copies: bool = False
+    arranged: bool = False
 
     @property
     def ddl(self) -> str:

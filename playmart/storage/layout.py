@@ -84,6 +84,8 @@ def _arrange(
     merge_copies: bool,
 ) -> DataFrame:
     """Hand each writing task an even share of the rows that touches few files."""
+    if table.arranged:
+        return rows
     if not table.primary_key and not merge_copies:
         return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
     # Ranges of (folder, bucket, order) spread a large bucket over many tasks, yet add no more

@@ -58,7 +58,7 @@ class Batch:
         if not self.is_committed(table):
             with cached(rows):
                 stored = read_hours(self.warehouse, table, rows)
-                self.commit({table: missing_from(rows, stored)})
+                self.commit({replace(table, arranged=True): missing_from(rows, stored, "hour")})
         return self.warehouse.read_last_append(table)
 
 
