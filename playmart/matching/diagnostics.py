@@ -28,9 +28,10 @@ def explain_unmatched(play_events: DataFrame, catalog: DataFrame) -> DataFrame:
     the artist) or 'unknown_artist'.
     """
     known = materialize(with_normal_key(by_match_key(catalog).distinct()).select(*NORMAL_KEY))
-    titles = known.select(*NORMAL_KEY, F.lit(True).alias("title_known")).distinct()
+    titles = known.distinct().withColumn("title_known", F.lit(True))
     artists = known.select("normal_artist", F.lit(True).alias("artist_known")).distinct()
-    lost = lookup_join(unmatched_spellings(play_events, catalog), titles, NORMAL_KEY, "left")
+    # A spelling is one row however often it was played, so the titles can stay where they are.
+    lost = unmatched_spellings(play_events, catalog).join(titles, list(NORMAL_KEY), "left")
     no_text = null_if_empty("normal_artist").isNull() | null_if_empty("normal_song").isNull()
     cause = (
         F.when(no_text, "missing_text")

@@ -1,10 +1,11 @@
 """Counting unmatched plays moves only the columns that the count needs."""
 
-from playmart.matching.diagnostics import unmatched_spellings
+from playmart.matching.diagnostics import explain_unmatched, unmatched_spellings
 from playmart.operators import sizing
 from playmart.session import session_settings
 from tests.compare import assert_rows
 from tests.rows import catalog, events, play, track
+from tests.settings import rows_shuffled_by
 
 
 def shuffled_columns(node) -> str:
@@ -24,3 +25,16 @@ def test_plays_are_narrowed_before_they_meet_a_large_catalog(spark, monkeypatch)
     assert "user_id" in moved
     assert "user_agent" not in moved
     assert_rows(lost.select("song", "plays", "listeners"), [("Tyde", 2, 1)])
+
+
+def test_a_large_catalog_is_not_shuffled_again_after_it_was_grouped(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10_000)
+    log = events(spark, [play(1, 1, song) for song in ("Tyde", "tide 7", "Tide 7", None)])
+    songs, found = catalog(spark, [track(f"S{n}", f"Tide {n}") for n in range(1_000)]), []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        moved = rows_shuffled_by(
+            spark, lambda: found.extend(explain_unmatched(log, songs).collect())
+        )
+    causes = {("Tyde", "unknown_title"), ("tide 7", "spelling"), (None, "missing_text")}
+    assert len(found) == 3 and {(row.song, row.cause) for row in found} == causes
+    assert 1_000 <= moved < 3_500
