@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.functions.numbers import required_number
 from playmart.functions.time import calendar_fields, epoch_ms_to_timestamp
+from playmart.operators.dedup import once_per_row
 from playmart.operators.joins import broadcast_or_split
 from playmart.operators.numbering import with_surrogate_key
 from playmart.schemas import FACT_COLUMNS, SONGS, USERS
@@ -74,9 +75,13 @@ def as_facts(matched_plays: DataFrame) -> DataFrame:
     return with_start_time(matched_plays).select(*FACT_COLUMNS)
 
 
-def distinct_facts(matched_plays: DataFrame) -> DataFrame:
-    """Matched plays as fact rows; a request retried within one second collapses into one."""
-    return as_facts(matched_plays).distinct()
+def distinct_facts(matched_plays: DataFrame, *columns: Column | str) -> DataFrame:
+    """Matched plays as fact rows; a request retried within one second collapses into one.
+
+    With `columns`, each fact row gives only those, and the rest is shuffled as a fingerprint.
+    """
+    facts = as_facts(matched_plays)
+    return once_per_row(facts, *columns) if columns else facts.distinct()
 
 
 def fact_rows(events: DataFrame, catalog: DataFrame, merged_on_write: bool = False) -> DataFrame:

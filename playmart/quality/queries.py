@@ -49,9 +49,9 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_with_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays per day, user and song that the fact would gain or lose by matching on length."""
     data = Snapshot(spark, data_dir)
-    proposed = star.distinct_facts(match_on_length(star.plays(data.events), data.catalog))
     grain = (F.to_date("start_time").alias("play_date"), "user_id", "song_id")
-    return diff_tables(proposed.select(*grain), data.facts.select(*grain))
+    proposed = star.distinct_facts(match_on_length(star.plays(data.events), data.catalog), *grain)
+    return diff_tables(proposed, data.select_facts(*grain))
 
 
 def daily_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import spread
@@ -50,6 +50,12 @@ class Snapshot:
         facts = self._stored_or(SONGPLAYS, lambda: star.distinct_facts(self.matched_plays))
         return facts.drop("songplay_id")
 
+    def select_facts(self, *columns: Column | str) -> DataFrame:
+        """`columns` of each row of `facts`, without shuffling the other columns."""
+        if Warehouse(self.spark, self.folder).exists(SONGPLAYS):
+            return self.facts.select(*columns)
+        return star.distinct_facts(self.matched_plays, *columns)
+
     @property
     def songs(self) -> DataFrame:
         """The song dimension of the catalog."""
