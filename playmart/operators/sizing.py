@@ -16,6 +16,8 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _STORED_BYTES_PER_TASK = 16 * 2**20
 # A task can sort or group this many rows of a few hundred bytes in memory.
 ROWS_PER_TASK = 500_000
+# Fewer rows than this are not worth a file of their own.
+_MIN_ROWS_PER_FILE = 20_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -50,6 +52,13 @@ def tasks_for_rows(stored: DataFrame, copies: int = 1) -> int:
     return max(cores, stored.count() * copies // ROWS_PER_TASK + 1)
 
 
+def writing_tasks(*stored: DataFrame) -> int:
+    """Like `tasks_for_rows` for all of `stored`, but leaving cores idle to avoid tiny files."""
+    rows = sum(part.count() for part in stored)
+    cores = stored[0].sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, rows // _MIN_ROWS_PER_FILE), rows // ROWS_PER_TASK + 1)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` out by a unique `key`, if their row groups may be too few to fill all cores.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import joins, sizing
 from playmart.streaming import sinks
 from tests.compare import assert_rows
 from tests.settings import rows_shuffled_by
@@ -20,3 +20,13 @@ def test_a_large_batch_moves_once_and_leaves_stored_rows_in_place(spark, warehou
     moved = rows_shuffled_by(spark, lambda: batch.append_unseen(SEEN, rows))
     assert_rows(warehouse.read(SEEN).select("id"), list(zip(range(5_000))))
     assert 2_000 <= moved < 3_000
+
+
+def test_the_rows_of_one_hour_are_shared_among_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    warehouse.create(SEEN)
+    rows = sinks.with_hour(spark.range(4_000), F.lit(7).cast("bigint"))
+    stored = sinks.Batch(warehouse, "query", 0, rows).append_unseen(SEEN, rows)
+    assert_rows(stored.select("id"), list(zip(range(4_000))))
+    per_file = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in per_file.collect()) < 400
