@@ -10,7 +10,9 @@ from playmart.functions.events import is_play
 from playmart.functions.time import HOUR_MS, utc_date, whole_periods
 from playmart.operators.days import TouchedDays
 from playmart.operators.dedup import FINGERPRINT_COLUMNS, fingerprint
+from playmart.operators.sizing import writing_tasks
 from playmart.schemas import TableSpec
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.sinks import Batch, UpsertTable, dated_table, for_each_batch, with_hour
 
@@ -48,10 +50,12 @@ def track_visits(
     def handle(batch: Batch) -> None:
         new = batch.append_unseen(VISIT_EVENTS, batch.rows)
         near_in_time = TouchedDays(new, utc_date("ts")).come_near("first_ts", "last_ts", idle_ms)
-        nearby = visits.read(near_in_time, new.select("user_id"))
-        affected = nearby.join(new.select("user_id").distinct(), "user_id", "left_semi")
-        merged = merge_spans(event_spans(new, idle_ms).unionByName(affected), idle_ms)
-        visits.upsert(batch, merged, deleted=affected)
+        listeners = materialize(new.select("user_id").distinct())
+        nearby = visits.read(near_in_time, listeners)
+        affected = materialize(nearby.join(listeners, "user_id", "left_semi"))
+        spans = event_spans(new, idle_ms).unionByName(affected)
+        dealt = spans.repartition(writing_tasks(new, affected), "user_id")
+        visits.upsert(batch, merge_spans(dealt, idle_ms), deleted=affected)
 
     activity = events.dropna(subset=["user_id", "ts"]).select(
         "user_id", "ts", is_play().alias("play"), *fingerprint(events)

@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from playmart.operators import joins, sizing
-from playmart.streaming import sinks
+from playmart.streaming import sinks, visits
+from playmart.streaming.replay import Replay
 from tests.compare import assert_rows
+from tests.rows import events, play
 from tests.settings import rows_shuffled_by
 
 SEEN = sinks.dated_table("seen", {"id": "bigint"})
@@ -30,3 +32,17 @@ def test_the_rows_of_one_hour_are_shared_among_tasks(spark, warehouse, monkeypat
     assert_rows(stored.select("id"), list(zip(range(4_000))))
     per_file = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(row["count"] for row in per_file.collect()) < 400
+
+
+def test_the_visits_of_a_large_batch_are_merged_in_many_tasks(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    log = events(spark, [play(user, 5) for user in range(2_000)])
+    replay = Replay.of_rows(log, str(tmp_path / "replay"), F.lit(0))
+    replay.release(*replay.deliveries)
+    job = visits.track_visits(replay.stream, warehouse)
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert_rows(visits.stored_visits(warehouse).read(), [(n, 5, 5, 1, 1) for n in range(2_000)])
+    files = warehouse.read(visits.VISITS).select(F.input_file_name().alias("file"))
+    assert max(row["count"] for row in files.groupBy("file").count().collect()) < 200
