@@ -1,6 +1,7 @@
 """Storing and changing the fact moves its rows no more often than it must."""
 
 from playmart.maintenance import facts
+from playmart.plans import star
 from playmart.schemas import SONGPLAYS
 from tests.compare import assert_rows
 from tests.rows import catalog, events, play, track
@@ -16,3 +17,22 @@ def test_one_shuffle_merges_copies_and_lays_the_fact_out(spark, warehouse):
     assert_rows(stored.select("songplay_id"), list(zip(range(1_000))))
     assert_rows(warehouse.read(facts.PENDING_PLAYS).select("song"), [("Tyde",)])
     assert 1_000 <= moved < 1_500
+
+
+def test_a_refresh_does_not_shuffle_the_rows_that_a_day_already_has(spark, warehouse):
+    table, songs = facts.DAILY_SONGPLAYS, catalog(spark, [track("S1")])
+    history = events(spark, [play(user, 0) for user in [*range(1_000), 7]])
+    warehouse.write(table, facts.with_play_date(star.fact_rows(history, songs)))
+    delivery = star.fact_rows(events(spark, [play(7, 0), play(None, 0)]), songs)
+    moved = rows_shuffled_by(spark, lambda: facts.refresh_days(warehouse, delivery))
+    assert_rows(warehouse.read(table).select("user_id"), list(zip([None, *range(1_000)])))
+    assert 0 < moved < 100
+
+
+def test_one_shuffle_merges_copies_and_deals_out_the_days(spark, warehouse):
+    history = events(spark, [play(user, ts) for user in range(500) for ts in (0, None)])
+    matched = star.match_catalog(history.union(history.limit(9)), catalog(spark, [track("S1")]))
+    rows = facts.with_play_date(star.with_start_time(matched))
+    moved = rows_shuffled_by(spark, lambda: warehouse.write(facts.DAILY_SONGPLAYS, rows))
+    assert warehouse.read(facts.DAILY_SONGPLAYS).count() == 1_000
+    assert 1_000 <= moved < 1_500
