@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ def remove_rows(warehouse: Warehouse, table: TableSpec, doomed: DataFrame) -> No
     folders = sorted(row[0] for row in located.select("_folder").distinct().collect())
     if folders:
         remaining = matching(warehouse.read(stored, folders=folders), doomed, "left_anti")
-        warehouse.commit(warehouse.prepare(stored, remaining, "append"), replacing=folders)
+        # The rows are read by folder and bucket already. Only a table that is sorted across its
+        # files needs new ranges.
+        target = replace(stored, arranged=bool(table.bucket_by or not table.primary_key))
+        warehouse.commit(warehouse.prepare(target, remaining, "append"), replacing=folders)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:

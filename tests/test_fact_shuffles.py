@@ -1,10 +1,12 @@
 """Storing and changing the fact moves its rows no more often than it must."""
 
 from playmart.maintenance import facts
+from playmart.maintenance.removal import remove_rows
 from playmart.plans import star
 from playmart.schemas import SONGPLAYS
+from playmart.storage.layout import file_key_ranges
 from tests.compare import assert_rows
-from tests.rows import catalog, events, play, track
+from tests.rows import catalog, events, frame, play, track
 from tests.settings import rows_shuffled_by
 
 
@@ -36,3 +38,16 @@ def test_one_shuffle_merges_copies_and_deals_out_the_days(spark, warehouse):
     moved = rows_shuffled_by(spark, lambda: warehouse.write(facts.DAILY_SONGPLAYS, rows))
     assert warehouse.read(facts.DAILY_SONGPLAYS).count() == 1_000
     assert 1_000 <= moved < 1_500
+
+
+def test_removing_rows_does_not_shuffle_those_that_stay(spark, warehouse):
+    history = events(spark, [play(user, 0) for user in range(1_000)])
+    warehouse.write(SONGPLAYS, star.fact_rows(history, catalog(spark, [track("S1")])))
+    others = warehouse.read(SONGPLAYS).where("user_id != 7").collect()
+    doomed = frame(spark, [(7,)], user_id="bigint")
+    moved = rows_shuffled_by(spark, lambda: remove_rows(warehouse, SONGPLAYS, doomed))
+    stored = warehouse.read(SONGPLAYS)
+    assert_rows(stored, others)
+    assert len(stored.inputFiles()) == warehouse.buckets
+    assert file_key_ranges(stored, "songplay_id").where("descends").isEmpty()
+    assert 0 < moved < 100
